@@ -1,0 +1,45 @@
+"""Choices that depend on how large a table is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Limits on the optimizer's estimate, which for Parquet is the compressed size of the columns read.
+BROADCAST_BYTES = 8 << 20
+SMALL_INPUT_BYTES = 32 << 20
+
+SMALL_INPUT_TASKS = 64
+JOIN_SALTS = 16
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size. It runs no job, and is huge where the size is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *keys: str, read_from: DataFrame | None = None) -> DataFrame:
+    """Share a small input among the cores, by the keys that the next step groups on.
+
+    A few megabytes of Parquet make a single scan task, yet take seconds to parse. Larger inputs, or
+    rows that were `read_from` one, are left as they are and get reduced before any shuffle.
+    """
+    if estimated_bytes(rows if read_from is None else read_from) > SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_TASKS), *keys)
+
+
+def look_up(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts, of which very many may share a key, to a table with one row per key.
+
+    The table is broadcast if it is known to be small. Otherwise each key's facts are salted by their
+    `spread_by` columns. No later step can reuse the salted partitioning, which leaves adaptive
+    execution free to split a partition that is still too large.
+    """
+    if estimated_bytes(table) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(table), list(on), how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(JOIN_SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

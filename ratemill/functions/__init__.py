@@ -1 +1 @@
-"""Column functions. All are built from Spark's own expressions and run in the JVM."""
+"""Column functions. All but those that read HTML are built from Spark's own expressions."""

@@ -1,5 +1,6 @@
 """Read, print and shift the dates of rates, requests and reports."""
 
+import calendar
 import datetime as dt
 import re
 
@@ -71,10 +72,16 @@ def previous_month(as_of: Column | str) -> Column:
 def reporting_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """The first and last day of the calendar month before `as_of`."""
     year, months_past = divmod(as_of.year * 12 + as_of.month - 2, 12)
-    return dt.date(year, months_past + 1, 1), dt.date.fromordinal(as_of.toordinal() - as_of.day)
+    month = months_past + 1
+    return dt.date(year, month, 1), dt.date(year, month, calendar.monthrange(year, month)[1])
 
 
 def days_between(first: Column | str, last: Column | str) -> Column:
     """All days from `first` to `last` inclusive; null, which explodes to nothing, if `last` is earlier."""
     first, last = column(first), column(last)
     return F.when(first <= last, F.sequence(first, last))
+
+
+def moment(utc: dt.datetime) -> Column:
+    """A point in time as the landed tables hold it, whatever the time zone of the session."""
+    return F.lit(utc.isoformat()).cast("timestamp_ntz")

@@ -1,157 +1,124 @@
-"""Select elements of an HTML page and read their texts and attributes.
+"""Select elements of HTML pages, which Spark has no function for.
 
-An *element* here is a string column: a start tag and everything up to the matching end tag.
-`document` turns a page into one, and `descendants` and `children` give arrays of them, which
-Spark's array functions can filter, index and explode:
+A *reader* says which parts of a page it wants, and becomes a column function:
 
-    rows = descendants(document("body_text"), "tr")
-    first_cells = F.transform(rows, lambda row: text(first(row, "td")))
+    @reader("array<array<string>>")
+    def table_rows(page: Elements) -> pa.Array:
+        return page.find("tr").each(lambda row: row.find("td").each(Elements.text))
 
-Each selection is one linear scan with possessive patterns, so pages of any length are safe. Tag and
-attribute names ignore case, and an element without an end tag ends where its parent does.
+It reads like code for one page, but each step handles a whole Arrow batch with array operations, which
+is several times faster than regular expressions in the JVM. Tag and attribute names ignore case.
+Comments, scripts and styles hold neither elements nor text.
 """
 
-import json
-import re
-from html.entities import html5
+from collections.abc import Callable
+from functools import wraps
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.text import column, let, trimmed
+from ratemill.functions.html_tags import Tags, attributes
+from ratemill.functions.text import WHITE_SPACE
 
-# How deep elements of one name may nest inside a selected element, such as tables in tables.
-MAX_NESTING = 24
 
-# Elements that never have content.
-VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+class Elements:
+    """Elements of a batch of pages, grouped at `offsets` by the elements from which they were found."""
 
-_NAME = r"[a-z][^\s/>]*+"
-_NAME_END = r"(?![^\s/>])"
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_TAG_REST = rf"[^>=]*+(?:=\s*+(?:{_QUOTED})?+[^>=]*+)*+>?+"
-_OWN_START_TAG = rf"(?:\A<{_TAG_REST})?+"
+    def __init__(self, tags: Tags, starts: np.ndarray, offsets: np.ndarray):
+        self._tags, self._starts, self._offsets = tags, starts, offsets
 
+    @classmethod
+    def of_pages(cls, pages: pa.Array) -> "Elements":
+        """Each whole page as one element. A null page is empty."""
+        tags = Tags(pages.cast(pa.string()).fill_null(""))
+        return cls(tags, tags.page_starts, np.arange(len(pages) + 1))
 
-def _text_or_tag(unless: str) -> str:
-    """A run of text or one whole tag, unless what follows the tag's `<` matches `unless`."""
-    return rf"[^<]++|<(?!{unless})(?:[a-z]{_TAG_REST})?+"
+    def find(self, name: str | None = None, css_class: str | None = None) -> "Elements":
+        """The elements at any depth inside each of these that have the name and the class, in document order."""
+        wanted = self._tags.start_tags(name, css_class)
+        return self._slices(wanted, *wanted.searchsorted([self._starts + 1, self._tags.ends[self._starts]]))
 
+    def earlier_siblings(self, name: str) -> "Elements":
+        """The elements of that name that stand before each of these under the same parent."""
+        parents, size = self._tags.parents, len(self._tags.ends)
+        wanted = self._tags.start_tags(name)
+        by_parent, own_parent = np.sort(parents[wanted] * size + wanted), parents[self._starts] * size
+        return self._slices(by_parent % size, *by_parent.searchsorted([own_parent, own_parent + self._starts]))
 
-def _element(group: str) -> str:
-    """A whole element, whose tag name is captured as `group` and balanced against its end tag."""
-    same_name = rf"\k<{group}>{_NAME_END}"
-    inert = _text_or_tag(f"/?{same_name}")
-    rest = _TAG_REST
-    for _ in range(MAX_NESTING):
-        rest = rf"{_TAG_REST}(?:(?<=/>)|(?:{inert}|<(?!/){rest})*+(?:</[^>]*+>?+)?+)"
-    return rf"<(?>(?:{VOID_TAGS}){_NAME_END}{_TAG_REST}|(?<{group}>{_NAME}){rest})"
+    def parent(self) -> "Elements":
+        return Elements(self._tags, self._tags.parents[self._starts], self._offsets)
 
+    def where(self, keep: np.ndarray) -> "Elements":
+        return Elements(self._tags, self._starts[keep], np.append(0, keep.cumsum())[self._offsets])
 
-def _up_to_value(attribute_name: str) -> str:
-    """From the end of a tag name to the value of the first attribute of that name."""
-    wanted = rf"[\s/]*+{re.escape(attribute_name)}(?![^\s/>=])"
-    other = rf"[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-    return rf"(?:(?!{wanted}){other})*+{wanted}\s*+=\s*+"
+    def is_inside(self, outer: "Elements") -> np.ndarray:
+        """Whether each element lies in any of the `outer` ones, which must be in document order."""
+        reach = np.maximum.accumulate(np.append(0, self._tags.ends[outer._starts]))
+        return reach[outer._starts.searchsorted(self._starts)] > self._starts
 
+    def has_class(self, css_class: str) -> np.ndarray:
+        """Whether the class is one of the words of each element's class attribute."""
+        return np.isin(self._starts, self._tags.start_tags(css_class=css_class))
 
-def _selector(tag: str | None, css_class: str | None) -> str:
-    """What follows the `<` of a wanted start tag."""
-    name = f"{tag}{_NAME_END}" if tag else _NAME
-    if css_class is None:
-        return name
-    word = f"(?-i:{re.escape(css_class)})"
-    holds_word = rf""""(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>]"""
-    return f"{name}{_up_to_value('class')}(?:{holds_word})"
+    def has_attribute(self, name: str) -> np.ndarray:
+        return np.asarray(self.attribute(name).is_valid())
 
+    def is_exactly(self, name: str, class_attribute: str) -> np.ndarray:
+        """Whether each element has the name, and just this text as its class attribute."""
+        same_class = pc.equal(self.attribute("class"), class_attribute).fill_null(False)
+        return np.asarray(same_class) & np.isin(self._starts, self._tags.start_tags(name))
 
-def document(page: Column | str) -> Column:
-    """The whole page as one element, without its comments, declarations, scripts and styles."""
-    code = f"(?:script|style){_NAME_END}"
-    hidden = (
-        r"<!--.*?(?:-->|\z)|<[!?][^>]*+>?+|"
-        rf"<(script|style){_TAG_REST}.*?(?:</\2{_NAME_END}[^>]*+>?+|\z)"
-    )
-    visible = F.regexp_replace(page, rf"(?is)\G((?:{_text_or_tag(f'[!?]|{code}')})*+)(?:{hidden})", "$1")
-    return F.concat(F.lit("<document>"), visible)
+    def attribute(self, name: str) -> pa.Array:
+        """The value of each element's attribute, or null."""
+        spellings, places = np.unique(self._tags.spelling[self._starts], return_inverse=True)
+        values = [attributes(tag).get(name) for tag in self._tags.spellings.take(spellings).to_pylist()]
+        return pa.array(values, pa.string()).take(places)
 
+    def text(self) -> pa.Array:
+        """All text inside each element, with entities decoded, trimmed."""
+        places, offsets = _ranges(self._starts, self._tags.ends[self._starts])
+        pieces = pa.ListArray.from_arrays(offsets, self._tags.texts.take(places))
+        return pc.utf8_trim(pc.binary_join(pieces, ""), WHITE_SPACE)
 
-def descendants(element: Column | str, tag: str | None = None, css_class: str | None = None) -> Column:
-    """The elements at any depth inside `element` that have the tag and the class, in document order."""
-    skipped = _text_or_tag(_selector(tag, css_class))
-    pattern = rf"(?i)\G{_OWN_START_TAG}(?:{skipped})*+(?=({_element('found')}))<{_TAG_REST}"
-    return F.regexp_extract_all(element, F.lit(pattern), 1)
+    def each(self, read: Callable[["Elements"], pa.Array]) -> pa.Array:
+        """Read a value from every element: one list for each element from which they were found."""
+        return pa.ListArray.from_arrays(self._offsets, read(self))
 
+    def count(self) -> np.ndarray:
+        """How many were found from each element."""
+        return np.diff(self._offsets).astype(np.int32)
 
-def children(element: Column | str, tag: str) -> Column:
-    """The elements with the tag whose parent is `element`, in document order."""
-    skipped = rf"[^<]++|<(?![a-z])|(?!<{_selector(tag, None)}){_element('other')}"
-    pattern = rf"(?i)\G{_OWN_START_TAG}(?:{skipped})*+({_element('found')})"
-    return F.regexp_extract_all(element, F.lit(pattern), 1)
+    def _slices(self, candidates: np.ndarray, first: np.ndarray, last: np.ndarray) -> "Elements":
+        places, offsets = _ranges(first, last)
+        return Elements(self._tags, candidates[places], offsets)
 
 
-def first(element: Column | str, tag: str | None = None, css_class: str | None = None) -> Column:
-    """The first of the `descendants`, or null."""
-    return F.get(descendants(element, tag, css_class), 0)
+def reader(return_type: str) -> Callable[[Callable[[Elements], pa.Array]], Callable[[Column | str], Column]]:
+    """Turn a function that reads one value from each page into a function of a text column."""
 
+    def decorate(read: Callable[[Elements], pa.Array]) -> Callable[[Column | str], Column]:
+        def read_pages(pages: pa.Array) -> pa.Array:
+            return read(Elements.of_pages(pages))
 
-def outermost(element: Column | str, tag: str, css_class: str | None = None) -> Column:
-    """One element that holds just the wanted descendants, with nested ones only once."""
-    skipped = _text_or_tag(_selector(tag, css_class))
-    pattern = rf"(?i)\G{_OWN_START_TAG}(?:{skipped})*+({_element('found')})"
-    return F.concat(F.lit("<document>"), F.array_join(F.regexp_extract_all(element, F.lit(pattern), 1), ""))
+        @wraps(read)
+        def of_column(page: Column | str) -> Column:
+            # Declared nondeterministic only to keep the optimizer from copying the call into filters.
+            return F.arrow_udf(read_pages, return_type).asNondeterministic()(page)
 
+        return of_column
 
-def numbered(element: Column | str, tag: str, attribute_name: str) -> Column:
-    """Give each `tag` that has attributes one more, holding its place in document order."""
-    pieces = F.split(element, rf"(?i)<{tag}(?=\s)")
-    start = F.lit(f"<{tag} {attribute_name}=")
-    stamped = F.transform(pieces, lambda piece, n: F.concat(F.when(n > 0, F.concat(start, n)).otherwise(""), piece))
-    return F.array_join(stamped, "")
+    return decorate
 
 
-def has_class(element: Column | str, css_class: str) -> Column:
-    """Whether the class is one of the words of the element's class attribute."""
-    return column(element).rlike(rf"(?i)\A<{_selector(None, css_class)}")
+def record(**fields: pa.Array | np.ndarray) -> pa.Array:
+    """Several values for each element, as a struct."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def attribute(element: Column | str, name: str) -> Column:
-    """The value of one of the element's own attributes as written, or null."""
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return F.get(F.regexp_extract_all(element, F.lit(rf"(?i)\A<{_NAME}{_up_to_value(name)}{value}"), 1), 0)
-
-
-def text(element: Column | str) -> Column:
-    """All text inside the element, with entities decoded, trimmed."""
-    bare = F.regexp_replace(element, rf"</?[a-zA-Z]{_TAG_REST}", "")
-    return trimmed(let(bare, lambda found: F.when(found.contains("&"), _unescape(found)).otherwise(found)))
-
-
-# Entities are looked up by a scan, so the ones that rate tables are full of come first.
-_ENTITIES = json.dumps({f"&{name}": html5[name] for name in ("nbsp;", "amp;", *html5)})
-_WITHOUT_SEMICOLON = "|".join(sorted((name for name in html5 if not name.endswith(";")), reverse=True))
-_ENTITY_OR_TEXT = rf"[^&]++|&#[0-9]++;?|&#[xX]\p{{XDigit}}++;?|&\p{{Alnum}}++;|&(?:{_WITHOUT_SEMICOLON})?"
-
-
-def _unescape(escaped: Column) -> Column:
-    named = F.from_json(F.lit(_ENTITIES), "map<string,string>")
-
-    def decode(token: Column) -> Column:
-        by_name = F.coalesce(F.try_element_at(named, token), token)
-        return F.when(~token.startswith("&"), token).when(token.startswith("&#"), _by_number(token)).otherwise(by_name)
-
-    return F.array_join(F.transform(F.regexp_extract_all(escaped, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
-
-
-def _by_number(reference: Column) -> Column:
-    """The character of `&#160;` or `&#xA0;`. As in browsers, 128 to 159 count as Windows-1252."""
-    digits = F.regexp_extract(reference, r"(?i)\A&#x?0*(\p{XDigit}{1,7});?\z", 1)
-    number = F.when(reference.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
-    controls = bytes(code for code in range(0x80, 0xA0) if bytes([code]).decode("cp1252", errors="ignore"))
-
-    def character(code: Column) -> Column:
-        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        decoded = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
-        return F.translate(decoded, controls.decode("latin-1"), controls.decode("cp1252"))
-
-    return F.when(reference == "&#160;", " ").otherwise(let(number, character))
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each `first` to just before its `last`, and the offsets at which the ranges begin."""
+    offsets = np.append(0, (last - first).cumsum())
+    return np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], last - first), offsets

@@ -5,18 +5,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.text import column
-
-DECIMAL_STYLES = ("plain", "comma", "thousands")
+from ratemill.functions.text import column, let
 
 # Stricter than a cast, which would also accept texts such as "1.5d", "nan" and "inf".
 _NUMBER = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
+# Nearly all rates look like this, and need neither trimming nor a check for overflow.
+_ORDINARY_NUMBER = r"\A[0-9]{1,20}+\.[0-9]*+\z"
+
+
+def is_finite(number: Column | str) -> Column:
+    """Whether a number is neither infinite nor NaN, which Spark sorts above infinity."""
+    return F.abs(number) < math.inf
 
 
 def finite_or_null(number: Column | str) -> Column:
-    """The number, or null if it is infinite or NaN. The argument is evaluated only once."""
-    boxed = F.array(F.nanvl(number, F.lit(math.inf)))
-    return F.get(F.array_remove(F.array_remove(boxed, math.inf), -math.inf), 0)
+    return F.when(is_finite(number), column(number))
 
 
 def to_number(text: Column | str, style: Column | str = "decimal_style") -> Column:
@@ -28,7 +31,32 @@ def to_number(text: Column | str, style: Column | str = "decimal_style") -> Colu
     style = column(style)
     comma_means = F.when(style == "comma", ".").when(style == "thousands", "").when(style.isNotNull(), ",")
     pointed = F.replace(text, F.lit(","), comma_means)
-    return finite_or_null(F.get(F.regexp_extract_all(pointed, F.lit(_NUMBER), 1), 0).cast("double"))
+    unusual = finite_or_null(F.get(F.regexp_extract_all(pointed, F.lit(_NUMBER), 1), 0).cast("double"))
+    return F.when(pointed.rlike(_ORDINARY_NUMBER), pointed.cast("double")).otherwise(unusual)
+
+
+def array_median(numbers: Column | str) -> Column:
+    """The exact median of an array without nulls; null if it is empty."""
+
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+
+    return let(F.sort_array(numbers), middle)
+
+
+def median_of_three(a: Column, b: Column, c: Column) -> Column:
+    """The middle one of three numbers. If some are null, one of the others."""
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+
+
+def array_sum(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def array_mean(numbers: Column | str) -> Column:
+    """The mean of an array without nulls; null if it is empty."""
+    return F.try_divide(array_sum(numbers), F.size(numbers))
 
 
 def four_decimals(rate: Column | str) -> Column:

@@ -34,7 +34,7 @@ def trimmed(text: Column | str) -> Column:
 
 def trimmed_or_null(text: Column | str) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return F.get(F.array_remove(F.array(trimmed(text)), ""), 0)
+    return F.when(~is_blank(text), trimmed(text))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -1,52 +1,62 @@
-"""Turn payloads of any shape into *entries*: one currency's date and rate as a payload shows them."""
+"""Turn payloads of any shape into *entries*: one currency's date and rate as a payload shows them.
+
+Nothing here needs a shuffle, and all shapes are read in one pass over the payloads.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions import html
 from ratemill.functions.dates import month_of, to_date
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import trimmed_or_null
 from ratemill.operators.layouts import LAYOUTS
 from ratemill.operators.payloads import succeeded
-from ratemill.vocabulary import (
-    BOTH,
-    HTML_SHAPES,
-    PAYLOAD_SHAPES,
-    PER_CURRENCY_SHAPES,
-    PER_DAY_SHAPES,
-    REPORT_CURRENCIES,
-)
+from ratemill.vocabulary import BOTH, PAYLOAD_SHAPES, PER_CURRENCY_SHAPES, PER_DAY_SHAPES, REPORT_CURRENCIES
 
 UNANSWERED = "unanswered"
 
 
-def extract_entries(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
-    """One row per entry of payloads that carry their spec and `body_text`. Needs no shuffle.
+def with_lines(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
+    """Add the `lines` that each payload's layout finds in its `body_text`; null if it has none.
+
+    Naming the `shapes` that occur only keeps the plan small.
+    """
+    shape, currency = F.col("shape"), F.col("currency")
+    off_topic = shape.isin(*PER_CURRENCY_SHAPES) & ~F.coalesce(currency.isin(*REPORT_CURRENCIES), F.lit(False))
+    lines = F.when(~succeeded() | off_topic, None)
+    for known in shapes or PAYLOAD_SHAPES:
+        # HTML readers are called for every row, so each gets the texts of its own shape only.
+        has_shape = shape == known
+        lines = lines.when(has_shape, LAYOUTS[known](F.when(has_shape, F.col("body_text")), currency))
+    return pages.withColumn("lines", lines)
+
+
+def entries_of(parsed: DataFrame) -> DataFrame:
+    """One row per entry of payloads that carry their spec and `lines`.
 
     Adds `month_start`, `entry_no`, `date_text`, `rate_date`, `rate_text`, `rate` and `problem`, which is
     null if the entry is readable. `currency` becomes the entry's; the request's is `asked_currency`.
     Nothing is lost: a payload without entries keeps one row whose `entry_no` is null.
-    Naming the `shapes` that occur only keeps the plan small.
     """
-    shapes = shapes or PAYLOAD_SHAPES
-    lines = pages.withColumnRenamed("currency", "asked_currency").select("*", F.inline_outer(_lines(shapes)))
-    dated = lines.drop("body_text").withColumn("date_text", _cell_text("date_cell", shapes))
-    entries = dated.select(
-        "*",
-        month_of("payload_date"),
-        F.when(_asked_by_day(), F.col("payload_date")).otherwise(to_date("date_text")).alias("rate_date"),
-    ).select("*", F.explode_outer("rate_cells").alias("currency", "rate_cell"))
+    lines = parsed.withColumnRenamed("currency", "asked_currency").select("*", F.inline_outer("lines"))
+    asked_by_day = F.col("shape").isin(*PER_DAY_SHAPES) & F.col("entry_no").isNotNull()
+    rate_date = F.when(asked_by_day, F.col("payload_date")).otherwise(to_date("date_text"))
     return (
-        entries.withColumn("rate_text", trimmed_or_null(_cell_text("rate_cell", shapes)))
-        .withColumn("rate", to_number("rate_text"))
+        lines.select("*", month_of("payload_date"), rate_date.alias("rate_date"))
+        .select("*", F.explode_outer("rate_texts").alias("currency", "printed"))
+        .withColumns({"rate_text": trimmed_or_null("printed"), "rate": to_number("printed")})
         .withColumn("problem", _problem())
-        .drop("date_cell", "rate_cells", "rate_cell", "date_format", "decimal_style")
+        .drop("body_text", "lines", "rate_texts", "printed", "date_format", "decimal_style")
     )
 
 
+def extract_entries(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
+    """The entries of payloads that carry their spec and `body_text`; see `entries_of`."""
+    return entries_of(with_lines(pages, shapes))
+
+
 def readable(entries: DataFrame) -> DataFrame:
     """The entries that have a date and a number."""
     return entries.filter(F.col("problem").isNull())
@@ -62,6 +72,7 @@ def quarantined(entries: DataFrame) -> DataFrame:
         F.col("problem").alias("reason"),
         "rate_text",
         "date_text",
+        "fetched_at",
         "month_start",
     )
 
@@ -84,25 +95,6 @@ def in_payload_month() -> Column:
     return F.trunc("rate_date", "month") == F.col("month_start")
 
 
-def _lines(shapes: Sequence[str]) -> Column:
-    shape, currency = F.col("shape"), F.col("asked_currency")
-    off_topic = shape.isin(*PER_CURRENCY_SHAPES) & ~F.coalesce(currency.isin(*REPORT_CURRENCIES), F.lit(False))
-    lines = F.when(~succeeded() | off_topic, None)
-    for known in shapes:
-        lines = lines.when(shape == known, LAYOUTS[known](F.col("body_text"), currency))
-    return lines
-
-
-def _asked_by_day() -> Column:
-    return F.col("shape").isin(*PER_DAY_SHAPES) & F.col("entry_no").isNotNull()
-
-
-def _cell_text(cell: str, shapes: Sequence[str]) -> Column:
-    if set(shapes).isdisjoint(HTML_SHAPES):
-        return F.col(cell)
-    return F.when(F.col("shape").isin(*HTML_SHAPES), html.text(cell)).otherwise(F.col(cell))
-
-
 def _problem() -> Column:
     return (
         F.when(~succeeded(), UNANSWERED)

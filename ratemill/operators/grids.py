@@ -1,12 +1,13 @@
 """Spreadsheets of monthly figures, whose column names are stacked over three header rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import date_text, to_date
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank, trimmed_or_null
-from ratemill.operators.sizing import look_up, spread
+from ratemill.operators.ordering import top_rows
+from ratemill.operators.skew import look_up, spread
 from ratemill.vocabulary import MONTHLY_GRID
 
 DOWNLOAD = ("source", "fetched_at")
@@ -31,15 +32,19 @@ def downloads(grids: DataFrame, specs: DataFrame, latest_only: bool = False) ->
     def header_row(row_no: int) -> Column:
         return F.max(F.when(F.col("row_no") == row_no, F.col("cells")))
 
-    headers = grids.groupBy(*DOWNLOAD).agg(
-        header_row(CURRENCY_ROW).alias("currencies"), header_row(MEASURE_ROW).alias("measures")
+    # A download without header rows still counts, and hides earlier ones. Finding it reads no cells.
+    headers = grids.filter(F.col("row_no").isin(CURRENCY_ROW, MEASURE_ROW))
+    header_rows = headers.unionByName(grids.select(*DOWNLOAD).distinct(), allowMissingColumns=True)
+    formats = specs.filter(F.col("shape") == MONTHLY_GRID).select("source", "date_format", "decimal_style")
+    named = (
+        look_up(header_rows, formats, ["source"], ["fetched_at"])
+        .groupBy(*DOWNLOAD, "date_format", "decimal_style")
+        .agg(header_row(CURRENCY_ROW).alias("currencies"), header_row(MEASURE_ROW).alias("measures"))
     )
     if latest_only:
-        newest_first = Window.partitionBy("source").orderBy(F.desc("fetched_at"))
-        headers = headers.withColumn("_rank", F.row_number().over(newest_first)).filter(F.col("_rank") == 1)
-    formats = specs.filter(F.col("shape") == MONTHLY_GRID).select("source", "date_format", "decimal_style")
-    named = headers.select(*DOWNLOAD, column_names(F.col("currencies"), F.col("measures")).alias("column_names"))
-    return look_up(named, formats, ["source"], ["fetched_at"])
+        named = top_rows(named, ["source"], [F.desc("fetched_at")]).drop("rank")
+    names = column_names(F.col("currencies"), F.col("measures"))
+    return named.withColumn("column_names", names).drop("currencies", "measures")
 
 
 def column_names(currencies: Column, measures: Column) -> Column:
@@ -63,7 +68,7 @@ def data_rows(grids: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of the `chosen` downloads that begin with a readable `period`, once each."""
     key = [*DOWNLOAD, "row_no"]
     body = spread(grids.filter(F.col("row_no") >= FIRST_DATA_ROW), *key).select(*key, "cells").distinct()
-    dated = body.join(chosen, list(DOWNLOAD)).withColumn("period", to_date(F.get("cells", 0)))
+    dated = look_up(body, chosen, DOWNLOAD, ["row_no"]).withColumn("period", to_date(F.get("cells", 0)))
     return dated.filter(F.col("period").isNotNull())
 
 
@@ -101,7 +106,6 @@ def year_table(grids: DataFrame, latest: DataFrame) -> DataFrame:
         for figure, name in YEAR_TABLE_COLUMNS.items()
     }
     complete = data_rows(grids, latest).withColumns(cells).filter(~F.greatest(*map(is_blank, cells)))
-    from_the_end = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("row_no")))
-    last_rows = complete.withColumn("_rank", from_the_end).filter(F.col("_rank") <= YEAR_TABLE_ROWS)
+    last_rows = top_rows(complete, ["source"], [F.desc("row_no")], YEAR_TABLE_ROWS)
     figures = (to_number(figure).alias(figure) for figure in cells)
     return last_rows.select("source", "row_no", "period", date_text("period").alias("period_text"), *figures)

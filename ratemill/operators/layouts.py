@@ -1,17 +1,19 @@
 """Where dates and rates stand in each shape of payload.
 
-A layout turns the `body_text` of a payload into an array of *lines*. A line has a position
-(`entry_no`), a `date_cell` and a map of `rate_cells` by currency. Cells of HTML pages are still
-markup. To support a new shape, write its layout and add it to `LAYOUTS`.
+A layout turns the text of a payload into an array of *lines*. A line has a position (`entry_no`), a
+`date_text` and a map of `rate_texts` by currency. To support a new shape, write its layout and add it
+to `LAYOUTS`.
 """
 
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratemill import vocabulary
 from ratemill.functions import csv, html
+from ratemill.functions.html import Elements
 from ratemill.functions.json import top_level_field
 from ratemill.functions.text import let
 from ratemill.vocabulary import EUR, REPORT_CURRENCIES, USD
@@ -29,47 +31,55 @@ JSON_RATE_KEY = "Cur_OfficialRate"
 WIDE_CSV_FIELDS = {"date": 0, EUR: 1, USD: 2}
 LONG_CSV_FIELDS = {"date": 0, "name": 1, "code": 2, "rate": 4}
 
-_PLACE = "data-document-place"
 
+def cell_texts(row: Elements) -> pa.Array:
+    return row.find("td").each(Elements.text)
 
-def table_rows(element: Column) -> Column:
-    """Every row inside the element, as an array of its cells. Header rows are empty arrays."""
-    return F.transform(html.descendants(element, "tr"), lambda row: html.descendants(row, "td"))
 
+@html.reader("array<array<string>>")
+def table_rows(page: Elements) -> pa.Array:
+    """Every row of a page as the texts of its cells. Header rows are empty arrays."""
+    return page.find("tr").each(cell_texts)
 
-def labelled_offers(page: Column) -> Column:
-    """The rates of a labelled page in document order: each `rate_cell` with the `labels` to its left."""
 
-    def rate_span(cell: Column) -> Column:
-        spans = html.children(cell, "span")
-        return F.get(F.filter(spans, lambda span: html.attribute(span, "class") == LABELLED_PAGE_CLASSES["rate"]), 0)
+@html.reader("array<struct<labels: array<string>, rate_text: string>>")
+def labelled_rates(page: Elements) -> pa.Array:
+    """The rates of a labelled page in document order, each with the texts of the cells to its left."""
+    cell_class, rate_class = LABELLED_PAGE_CLASSES["cell"], LABELLED_PAGE_CLASSES["rate"]
+    spans = page.find("span", rate_class)
+    rates = spans.where(spans.is_exactly("span", rate_class) & spans.parent().is_exactly("td", cell_class))
+    return rates.each(
+        lambda rate: html.record(labels=rate.parent().earlier_siblings("td").each(Elements.text), rate_text=rate.text())
+    )
+
 
-    def offers_in(cells: Column) -> Column:
-        def offer(span: Column, position: Column) -> Column:
-            place = html.attribute(span, _PLACE).try_cast("int").alias("place")
-            labels = F.transform(F.slice(cells, 1, position), html.text).alias("labels")
-            return F.when(span.isNotNull(), F.struct(place, span.alias("rate_cell"), labels))
+@html.reader("array<array<string>>")
+def _listing_rows(page: Elements) -> pa.Array:
+    bodies, rows = page.find("tbody"), page.find("tr")
+    listings = bodies.where(bodies.is_inside(page.find("table", PAGED_TABLE_CLASS)))
+    return rows.where(rows.is_inside(listings)).each(cell_texts)
 
-        def span_in(cell: Column) -> Column:
-            return F.when(html.attribute(cell, "class") == LABELLED_PAGE_CLASSES["cell"], rate_span(cell))
 
-        return F.array_compact(F.transform(F.transform(cells, span_in), offer))
+@html.reader("struct<date: array<string>, rate: array<string>>")
+def _marked_cells(page: Elements) -> pa.Array:
+    return _marked_texts(page, "td", CLASS_CELLS_CLASSES)
 
-    rows = html.descendants(html.numbered(page, "span", _PLACE), "tr")
-    with_rates = F.filter(rows, lambda row: row.contains(LABELLED_PAGE_CLASSES["rate"]))
-    return F.sort_array(F.flatten(F.transform(F.transform(with_rates, lambda row: html.children(row, "td")), offers_in)))
 
+@html.reader("array<struct<date: array<string>, rate: array<string>>>")
+def _marked_rows(page: Elements) -> pa.Array:
+    rows = page.find(css_class=PAGED_CLASS_CLASSES["row"])
+    return rows.each(lambda row: _marked_texts(row, None, PAGED_CLASS_CLASSES))
 
-def first_offer(offers: Column, code: Column | str) -> Column:
-    """The `rate_cell` of the first offer that has the currency code among its `labels`."""
-    return F.get(F.filter(offers, lambda offer: F.array_contains(offer["labels"], code)), 0)["rate_cell"]
 
+def _marked_texts(within: Elements, tag: str | None, classes: Mapping[str, str]) -> pa.Array:
+    return html.record(**{role: within.find(tag, classes[role]).each(Elements.text) for role in ("date", "rate")})
 
-def _line(entry_no: Column | int, date_cell: Column | None, *currencies_and_cells: Column | str) -> Column:
+
+def _line(entry_no: Column | int, date_text: Column | None, *currencies_and_texts: Column | str) -> Column:
     return F.struct(
         F.lit(entry_no).alias("entry_no"),
-        F.lit(date_cell).cast("string").alias("date_cell"),
-        F.create_map(*map(F.lit, currencies_and_cells)).alias("rate_cells"),
+        F.lit(date_text).cast("string").alias("date_text"),
+        F.create_map(*map(F.lit, currencies_and_texts)).alias("rate_texts"),
     )
 
 
@@ -84,53 +94,57 @@ def _lines_by_position(rows: Column, positions: Mapping[str, int]) -> Column:
 
 
 def _daily_table(body_text: Column, currency: Column) -> Column:
-    def rate_rows(rows: Column) -> Column:
-        both = F.array(*(F.get(rows, DAILY_TABLE_ROWS[code]) for code in (USD, EUR)))
-        return F.transform(both, lambda row: html.descendants(row, "td"))
-
-    def lines(pair: Column) -> Column:
-        usd, eur = (F.get(pair[side], DAILY_TABLE_CELLS["rate"]) for side in (0, 1))
-        return F.when(F.forall(pair, lambda cells: F.size(cells) > 0), F.array(_line(0, None, USD, usd, EUR, eur)))
+    def lines(rows: Column) -> Column:
+        usd_row, eur_row = (F.get(rows, DAILY_TABLE_ROWS[code]) for code in (USD, EUR))
+        usd, eur = (F.get(row, DAILY_TABLE_CELLS["rate"]) for row in (usd_row, eur_row))
+        return F.when((F.size(usd_row) > 0) & (F.size(eur_row) > 0), F.array(_line(0, None, USD, usd, EUR, eur)))
 
-    return let(let(html.descendants(html.document(body_text), "tr"), rate_rows), lines)
+    return let(table_rows(body_text), lines)
 
 
 def _range_table(body_text: Column, currency: Column) -> Column:
-    return _lines_by_position(table_rows(html.document(body_text)), RANGE_TABLE_CELLS)
+    return _lines_by_position(table_rows(body_text), RANGE_TABLE_CELLS)
 
 
 def _labelled_page(body_text: Column, currency: Column) -> Column:
-    def lines(offers: Column) -> Column:
-        usd, eur = first_offer(offers, USD), first_offer(offers, EUR)
+    def first_beside(rates: Column, code: str) -> Column:
+        return F.get(F.filter(rates, lambda rate: F.array_contains(rate["labels"], code)), 0)["rate_text"]
+
+    def lines(rates: Column) -> Column:
+        usd, eur = first_beside(rates, USD), first_beside(rates, EUR)
         return F.when(usd.isNotNull() & eur.isNotNull(), F.array(_line(0, None, USD, usd, EUR, eur)))
 
-    return let(labelled_offers(html.document(body_text)), lines)
+    return let(labelled_rates(body_text), lines)
 
 
 def _class_cells(body_text: Column, currency: Column) -> Column:
-    def pairs(page: Column) -> Column:
-        dates, rates = (html.descendants(page, "td", CLASS_CELLS_CLASSES[role]) for role in ("date", "rate"))
-        return F.zip_with(dates, rates, lambda date, rate: F.array(date, rate))
+    pairs = let(_marked_cells(body_text), lambda cells: F.zip_with(cells["date"], cells["rate"], _pair))
+    return F.transform(pairs, lambda pair, entry_no: _line(entry_no, pair[0], currency, pair[1]))
+
 
-    return F.transform(let(html.document(body_text), pairs), lambda pair, n: _line(n, pair[0], currency, pair[1]))
+def _pair(date_text: Column, rate_text: Column) -> Column:
+    return F.array(date_text, rate_text)
 
 
 def _paged_class(body_text: Column, currency: Column) -> Column:
     def line(row: Column, entry_no: Column) -> Column:
-        date, rate = (html.first(row, css_class=PAGED_CLASS_CLASSES[role]) for role in ("date", "rate"))
-        return _line(entry_no, date, currency, rate)
+        return _line(entry_no, F.get(row["date"], 0), currency, F.get(row["rate"], 0))
 
-    return F.transform(html.descendants(html.document(body_text), css_class=PAGED_CLASS_CLASSES["row"]), line)
+    return F.transform(_marked_rows(body_text), line)
 
 
 def _paged_table(body_text: Column, currency: Column) -> Column:
-    bodies = html.outermost(html.outermost(html.document(body_text), "table", PAGED_TABLE_CLASS), "tbody")
-    return _lines_by_position(table_rows(bodies), PAGED_TABLE_CELLS)
+    return _lines_by_position(_listing_rows(body_text), PAGED_TABLE_CELLS)
+
+
+def json_rate_text(body_text: Column | str) -> Column:
+    """The rate of a JSON answer as text. A JSON number is printed so that every style reads it back exactly."""
+    field = top_level_field(body_text, JSON_RATE_KEY)
+    return let(field, lambda rate: F.coalesce(rate["string"], rate["number"].cast("string")))
 
 
 def _json_rate(body_text: Column, currency: Column) -> Column:
-    rate = let(top_level_field(body_text, JSON_RATE_KEY), lambda field: F.coalesce(field["string"], field["number"].cast("string")))
-    return F.array(_line(0, None, currency, rate))
+    return F.array(_line(0, None, currency, json_rate_text(body_text)))
 
 
 def _wide_csv(body_text: Column, currency: Column) -> Column:

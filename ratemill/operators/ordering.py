@@ -1,15 +1,17 @@
-"""Ordered work on groups that may be too large for one task.
+"""Running totals and carried values along groups that may be too large for one task.
 
-A window puts each group into a single task. Where a group can be a large share of a table, it is
-cut into blocks of neighbouring rows instead. Windows then run inside the blocks, and only one
-summary row per block meets the rest of its group.
+A window puts each group into a single task. Crowded groups are cut into blocks of neighbouring rows
+instead. Windows then run inside the blocks, and only one summary per block meets the rest of its group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratemill.workspace import stage
+
 
 def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -23,46 +25,91 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def carry_across_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: str,
-    summary: Mapping[str, Column],
-    carried: Callable[[WindowSpec], Mapping[str, Column]],
-) -> DataFrame:
-    """Add to each row what its block needs to know about the other blocks of its group.
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int = 1) -> DataFrame:
+    """The first rows of each group, with their `rank` from 1.
 
-    `summary` holds the aggregates that describe one block. `carried` gets a window over a group's
-    summaries, in block order, and returns the columns to add. Keys and blocks must not be null.
+    Spark applies the limit before the shuffle too, so even a huge group sends only a few rows from each task.
     """
-    blocks = rows.groupBy(*keys, block).agg(*(value.alias(name) for name, value in summary.items()))
-    added = carried(Window.partitionBy(*keys).orderBy(block))
-    return rows.join(blocks.select(*keys, block, *(value.alias(name) for name, value in added.items())), [*keys, block])
-
-
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column | None = None,
-    totals: Mapping[str, Column] | None = None,
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).filter(F.col("rank") <= limit)
+
+
+@dataclass(frozen=True)
+class Sum:
+    """The sum of `value` over the rows `before` or `up_to` the current one, or over the `whole` group."""
+
+    value: Column
+    frame: Callable[[WindowSpec], WindowSpec] = up_to
+
+    def of(self, values: Column) -> Column:
+        return F.sum(values)
+
+    def of_block(self, position: Column) -> Column:
+        return F.sum(self.value)
+
+    def combine(self, carried: Column, own: Column) -> Column:
+        return carried if self.frame is whole else F.coalesce(carried + own, carried, own)
+
+
+@dataclass(frozen=True)
+class Latest:
+    """The last `value` that is not null among the rows `before` or `up_to` the current one."""
+
+    value: Column
+    frame: Callable[[WindowSpec], WindowSpec] = up_to
+
+    def of(self, values: Column) -> Column:
+        return F.last(values, ignorenulls=True)
+
+    def of_block(self, position: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), position))
+
+    def combine(self, carried: Column, own: Column) -> Column:
+        return F.coalesce(own, carried)
+
+
+def row_number() -> Sum:
+    """Numbers the rows of a group from 1."""
+    return Sum(F.lit(1))
+
+
+def along(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: Column | None, **columns: Sum | Latest
 ) -> DataFrame:
-    """Number the rows of each group from 1, and add the sums of `totals` over the whole group.
+    """Add `columns` that are computed along each group, in which `order` must tell all rows apart.
 
-    Give a `block`, which must never fall along the order, if a group may be too large for one task.
+    `crowded` picks the groups that are cut into blocks; see `ratemill.operators.skew.crowding`.
     """
-    totals = totals or {}
-    if block is None:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        sums = {total: F.sum(value).over(whole(group)) for total, value in totals.items()}
-        return rows.withColumns({name: F.row_number().over(group), **sums})
-
-    def carried(blocks: WindowSpec) -> dict[str, Column]:
-        sums = {total: F.sum(total).over(whole(blocks)) for total in totals}
-        return {"_rows_before": F.coalesce(F.sum("_rows").over(before(blocks)), F.lit(0)), **sums}
-
-    summary = {"_rows": F.count("*"), **{total: F.sum(value) for total, value in totals.items()}}
-    placed = carry_across_blocks(rows.withColumn("_block", block), keys, "_block", summary, carried)
-    in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
-    return placed.withColumn(name, (F.col("_rows_before") + in_block).cast("int")).drop("_block", "_rows_before")
+    if crowded is None:
+        return rows.withColumns(_over(columns, Window.partitionBy(*keys).orderBy(*order)))
+    rows = stage(rows)
+    ordinary = along(rows.filter(~crowded), keys, order, None, **columns)
+    return ordinary.unionByName(_along_blocks(rows.filter(crowded), keys, order, columns))
+
+
+def _over(columns: Mapping[str, Sum | Latest], window: WindowSpec) -> dict[str, Column]:
+    return {name: column.of(column.value).over(column.frame(window)) for name, column in columns.items()}
+
+
+def _along_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Sum | Latest]
+) -> DataFrame:
+    # The ranges come from a sample, so they are written down before two steps rely on them.
+    blocks = stage(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    summaries = blocks.groupBy(F.struct(*keys).alias("_keys"), "_block").agg(
+        *(column.of_block(F.struct(*order)).alias(name) for name, column in columns.items())
+    )
+    group = Window.partitionBy("_keys").orderBy("_block")
+    carried = summaries.select(
+        "_keys",
+        "_block",
+        *(
+            column.of(F.col(name)).over(whole(group) if column.frame is whole else before(group)).alias(f"_{name}_in")
+            for name, column in columns.items()
+        ),
+    )
+    # There are at most as many summaries as ranges plus crowded groups, however many rows these hold.
+    joined = blocks.withColumn("_keys", F.struct(*keys)).join(F.broadcast(carried), ["_keys", "_block"])
+    own = _over(columns, Window.partitionBy(*keys, "_block").orderBy(*order))
+    combined = {name: column.combine(F.col(f"_{name}_in"), own[name]) for name, column in columns.items()}
+    return joined.withColumns(combined).drop(*carried.columns)

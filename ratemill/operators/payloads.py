@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.text import decode_body
-from ratemill.operators.sizing import look_up, spread
+from ratemill.operators.ordering import top_rows
+from ratemill.operators.skew import look_up, spread
 from ratemill.vocabulary import HTTP_OK, REQUEST
 
+FETCH_ORDER = ("fetched_at", "payload_id")
+
 
 def succeeded() -> Column:
     """Whether an attempt was answered with status 200. A timeout, which has no status, was not."""
@@ -32,13 +35,13 @@ def with_body_text(payloads: DataFrame) -> DataFrame:
 
 
 def best_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per request: its last successful attempt, or its last attempt if none succeeded.
+    """One row per request: its last successful attempt, or its last attempt if none succeeded."""
+    return top_rows(attempts, REQUEST, [succeeded().desc(), F.desc("fetched_at"), F.desc("payload_id")]).drop("rank")
 
-    Spark applies the limit of one row before the shuffle too, so a request that is polled all day
-    sends at most one row from each input partition.
-    """
-    best_first = Window.partitionBy(*REQUEST).orderBy(succeeded().desc(), F.desc("fetched_at"), F.desc("payload_id"))
-    return attempts.withColumn("_rank", F.row_number().over(best_first)).filter(F.col("_rank") == 1).drop("_rank")
+
+def distinct_attempts(payloads: DataFrame, *others: Column | str) -> DataFrame:
+    """Each fetch attempt once, without its body: its request, `fetched_at`, `payload_id` and `others`."""
+    return payloads.select(*REQUEST, *FETCH_ORDER, *others).distinct()
 
 
 def settled_requests(payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:

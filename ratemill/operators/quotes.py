@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank
-from ratemill.operators.sizing import look_up, spread
-from ratemill.vocabulary import EUR, REPORT_CURRENCIES, SERIES, SERIES_DAY, USD
+from ratemill.operators.reports import of_currency
+from ratemill.operators.skew import look_up, spread
+from ratemill.vocabulary import RATE_COLUMNS, REPORT_CURRENCIES, SERIES, SERIES_DAY, SOURCE_DAY
 
 USABLE = "usable"
 
@@ -23,10 +24,14 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("rate_date")
 
 
-def judged_quotes(quotes: DataFrame, specs: DataFrame) -> DataFrame:
-    """Each quote once, with its number as `rate` and a `verdict` that is `usable` or says why it is not."""
-    distinct = spread(quotes, "quote_id").distinct()
-    styled = look_up(distinct, specs.select("source", "decimal_style"), ["source"], ["quote_id"], "left")
+def with_rate(quotes: DataFrame, specs: DataFrame, spec_columns: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """Add each quote's `decimal_style` and its number, or null, as `rate`. Unknown sources need `how="left"`."""
+    styled = look_up(quotes, specs.select("source", "decimal_style", *spec_columns), ["source"], ["quote_id"], how)
+    return styled.withColumn("rate", to_number("rate_text"))
+
+
+def with_verdict(quotes: DataFrame, specs: DataFrame) -> DataFrame:
+    """Add each quote's `rate` and a `verdict` that is `usable` or says why it is not."""
     verdict = (
         F.when(F.col("decimal_style").isNull(), "unknown_source")
         .when(F.col("rate_date").isNull(), "no_date")
@@ -35,42 +40,36 @@ def judged_quotes(quotes: DataFrame, specs: DataFrame) -> DataFrame:
         .when(is_blank("rate_text"), "missing_rate")
         .otherwise("bad_number")
     )
-    return styled.withColumn("rate", to_number("rate_text")).withColumn("verdict", verdict).drop("decimal_style")
+    return with_rate(quotes, specs, how="left").withColumn("verdict", verdict).drop("decimal_style")
 
 
-def dated_quotes(
-    quotes: DataFrame, specs: DataFrame, grouped_by: Sequence[str] = SERIES_DAY, spec_columns: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of known sources that have a date and a currency, with their number, or null, as `rate`.
+def in_series(quotes: DataFrame) -> DataFrame:
+    """The quotes that have a date and a currency, ready to be aggregated by day."""
+    return spread(quotes.filter(F.col("rate_date").isNotNull() & F.col("currency").isNotNull()), *SOURCE_DAY)
 
-    `grouped_by` names the keys that the caller aggregates by next. Callers skip null rates inside their
-    aggregates: a filter would be pushed down and parse every text a second time.
-    """
-    dated = spread(quotes.filter(F.col("rate_date").isNotNull() & F.col("currency").isNotNull()), *grouped_by)
-    styled = look_up(dated, specs.select("source", "decimal_style", *spec_columns), ["source"], ["quote_id"])
-    return styled.withColumn("rate", to_number("rate_text"))
 
+def in_report_currencies(quotes: DataFrame) -> DataFrame:
+    """The dated quotes in USD and EUR, ready to be aggregated by day."""
+    return in_series(quotes.filter(F.col("currency").isin(*REPORT_CURRENCIES)))
 
-def report_quotes(quotes: DataFrame, specs: DataFrame, spec_columns: Sequence[str] = ()) -> DataFrame:
-    """The `dated_quotes` in USD and EUR, ready to be aggregated by source and day."""
-    wanted = quotes.filter(F.col("currency").isin(*REPORT_CURRENCIES))
-    return dated_quotes(wanted, specs, ["source", "rate_date"], spec_columns)
 
+def last_fetched(rate: Column, *others: str) -> Column:
+    """Aggregate to the last quote in fetch order that has a rate: `fetched_at`, `quote_id`, `rate` and `others`.
 
-def last_fetched(rate: Column) -> Column:
-    """Aggregate to the last quote in fetch order whose rate is not null: `fetched_at`, `quote_id`, `rate`."""
-    return F.max(F.when(rate.isNotNull(), F.struct("fetched_at", "quote_id", rate.alias("rate"))))
+    Null rates are skipped here because a filter would be pushed down and parse every text a second time.
+    """
+    return F.max(F.when(rate.isNotNull(), F.struct("fetched_at", "quote_id", rate.alias("rate"), *others)))
 
 
-def latest_per_day(rated: DataFrame) -> DataFrame:
+def latest_per_day(rated: DataFrame, *others: str) -> DataFrame:
     """Keep the last quote with a `rate` of each series and day. Applying it again to merged results is safe."""
-    days = rated.groupBy(*SERIES_DAY).agg(last_fetched(F.col("rate")).alias("quote"))
-    return days.filter(F.col("quote").isNotNull()).select(*SERIES_DAY, "quote.rate", "quote.quote_id", "quote.fetched_at")
+    days = rated.groupBy(*SERIES_DAY).agg(last_fetched(F.col("rate"), *others).alias("quote"))
+    return days.filter(F.col("quote").isNotNull()).select(*SERIES_DAY, "quote.*")
 
 
 def standing_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per series and day with a usable quote: its `rate`, `quote_id` and `fetched_at`."""
-    return latest_per_day(dated_quotes(quotes, specs))
+    return latest_per_day(with_rate(in_series(quotes), specs))
 
 
 def positive_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
@@ -80,12 +79,15 @@ def positive_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
 
 def standing_pairs(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per source and day with a USD or EUR standing rate: `usd_rate` and `eur_rate`."""
-    rates = [
-        last_fetched(F.when(F.col("currency") == code, F.col("rate")))["rate"].alias(name)
-        for code, name in ((USD, "usd_rate"), (EUR, "eur_rate"))
-    ]
-    days = report_quotes(quotes, specs).groupBy("source", "rate_date").agg(*rates)
-    return days.filter(F.coalesce("usd_rate", "eur_rate").isNotNull())
+    rates = (last_fetched(of_currency(code))["rate"].alias(name) for name, code in RATE_COLUMNS.items())
+    days = with_rate(in_report_currencies(quotes), specs).groupBy(*SOURCE_DAY).agg(*rates)
+    return days.filter(F.coalesce(*RATE_COLUMNS).isNotNull())
+
+
+def cross_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
+    """The price of a euro in dollars (`cross_rate`) that each source implies on days with both rates."""
+    both = standing_pairs(quotes, specs).filter((F.col("usd_rate") > 0) & (F.col("eur_rate") > 0))
+    return both.select(*SOURCE_DAY, F.try_divide("eur_rate", "usd_rate").alias("cross_rate"))
 
 
 def with_ratio(rates: DataFrame) -> DataFrame:

@@ -7,42 +7,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import date_text
+from ratemill.functions.text import column
 from ratemill.operators.entries import UNANSWERED, in_payload_month
 from ratemill.operators.filling import as_printed, fill_days, without_placeholders
-from ratemill.operators.ordering import number_rows, whole
-from ratemill.vocabulary import CSV_SHAPES, EUR, LONG_CSV, PAYLOAD_SHAPES, SOURCE_MONTH, SUMMARY_LABEL, USD, WIDE_CSV
+from ratemill.operators.ordering import Sum, along, row_number, whole
+from ratemill.vocabulary import (
+    CSV_SHAPES,
+    LONG_CSV,
+    PAYLOAD_SHAPES,
+    RATE_COLUMNS,
+    SOURCE_MONTH,
+    SUMMARY_LABEL,
+    USD,
+    WIDE_CSV,
+)
 
 REPORT_COLUMNS = ("source", "month_start", "line_no", "date_text", "usd_rate", "eur_rate")
 
-# A source-month with more entries than this is ordered by many tasks, in blocks of the sizes below.
-CROWDED_ENTRIES = 1_000_000
-PAGES_PER_BLOCK = 1024
-REPEATS_PER_BLOCK = 65_536
-
 _DAY_COLUMNS = ("source", "shape", "month_start", "rate_date", "repeat_no", "usd_rate", "eur_rate")
 
 
-def is_crowded(entries: DataFrame) -> bool:
-    """Whether some source-month has too many entries for one task. Runs a job."""
-    largest = entries.groupBy(*SOURCE_MONTH).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > CROWDED_ENTRIES
-
-
-def page_block() -> Column:
-    """Cuts a listing into blocks of neighbouring pages."""
-    return F.floor(F.col("page_no") / PAGES_PER_BLOCK)
-
-
 def of_currency(code: str, value: Column | str = "rate") -> Column:
     """The value in rows of one currency, else null. Aggregating it pivots that currency into a column."""
-    return F.when(F.col("currency") == code, F.col(value) if isinstance(value, str) else value)
+    return F.when(F.col("currency") == code, column(value))
 
 
-def day_rows(entries: DataFrame, shapes: Sequence[str] | None = None, crowded: bool = True) -> DataFrame:
+def day_rows(entries: DataFrame, crowded: Column | None, shapes: Sequence[str] | None = None) -> DataFrame:
     """The day rows of all reports: `rate_date`, `repeat_no` (from 1), `usd_rate` and `eur_rate`.
 
     CSV downloads list working days only and are filled; all other shapes are reported as listed.
-    Pass the result of `is_crowded` to get a plan with a single shuffle where that is safe.
+    `crowded` is the `crowding` of the entries' source-months.
     """
     shapes = set(shapes or PAYLOAD_SHAPES)
     parts = []
@@ -50,23 +44,21 @@ def day_rows(entries: DataFrame, shapes: Sequence[str] | None = None, crowded: b
         parts.append(_listed_days(entries, crowded))
     if shapes.intersection(CSV_SHAPES):
         trimmed_off = (F.col("shape") == LONG_CSV) & F.col("is_pool_end")
-        parts.append(pooled_days(entries).filter(~trimmed_off).withColumn("repeat_no", F.lit(1)))
+        parts.append(pooled_days(entries).filter(~trimmed_off).withColumn("repeat_no", F.lit(1).cast("long")))
     return reduce(DataFrame.union, (part.select(*_DAY_COLUMNS) for part in parts))
 
 
-def _listed_days(entries: DataFrame, crowded: bool) -> DataFrame:
+def _listed_days(entries: DataFrame, crowded: Column | None) -> DataFrame:
     """Align the currencies by date: the k-th USD and k-th EUR entry of a day make one row."""
+    keys, order = [*SOURCE_MONTH, "rate_date", "currency"], ["page_no", "payload_id", "entry_no"]
     listed = entries.filter(~F.col("shape").isin(*CSV_SHAPES) & in_payload_month())
-    numbered = number_rows(
-        listed if crowded else listed.repartition(*SOURCE_MONTH),
-        "repeat_no",
-        keys=[*SOURCE_MONTH, "rate_date", "currency"],
-        order=["page_no", "payload_id", "entry_no"],
-        block=page_block() if crowded else None,
-    )
-    return numbered.groupBy(*SOURCE_MONTH, "shape", "rate_date", "repeat_no").agg(
-        F.max(of_currency(USD)).alias("usd_rate"), F.max(of_currency(EUR)).alias("eur_rate")
-    )
+    listed = listed.select(*keys, *order, "shape", "rate")
+    if crowded is None:
+        # Each source-month fits a task, so this one shuffle also serves the steps after it.
+        listed = listed.repartition(*SOURCE_MONTH)
+    numbered = along(listed, keys, order, crowded, repeat_no=row_number())
+    rates = (F.max(of_currency(code)).alias(name) for name, code in RATE_COLUMNS.items())
+    return numbered.groupBy(*SOURCE_MONTH, "shape", "rate_date", "repeat_no").agg(*rates)
 
 
 def pooled_days(entries: DataFrame) -> DataFrame:
@@ -79,14 +71,11 @@ def pooled_days(entries: DataFrame) -> DataFrame:
     wide = F.col("shape") == WIDE_CSV
     long = (F.col("shape") == LONG_CSV) & F.col("rate").isNotNull()
     value = as_printed(F.col("rate"), F.col("rate_text").isNotNull())
+    rates = (F.avg(of_currency(code, value)).alias(name) for name, code in RATE_COLUMNS.items())
     quoted = (
         entries.filter((wide | long) & F.col("rate_date").isNotNull())
         .groupBy(*SOURCE_MONTH, "shape", "rate_date")
-        .agg(
-            F.avg(of_currency(USD, value)).alias("usd_rate"),
-            F.avg(of_currency(EUR, value)).alias("eur_rate"),
-            (F.count(_wide_record_date()) > 1).alias("is_repeated"),
-        )
+        .agg(*rates, (F.count(_wide_record_date()) > 1).alias("is_repeated"))
     )
     pool = whole(Window.partitionBy(*SOURCE_MONTH).orderBy("rate_date"))
     bounded = quoted.withColumns(
@@ -97,33 +86,35 @@ def pooled_days(entries: DataFrame) -> DataFrame:
         }
     )
     month = (F.col("month_start"), F.last_day("month_start"))
-    filled = fill_days(bounded.filter(~F.col("is_rejected")), SOURCE_MONTH, ["usd_rate", "eur_rate"], within=month)
+    filled = fill_days(bounded.filter(~F.col("is_rejected")), SOURCE_MONTH, list(RATE_COLUMNS), within=month)
     is_pool_end = F.col("rate_date").isin(F.col("first_date"), F.col("last_date")).alias("is_pool_end")
-    days = filled.select(*SOURCE_MONTH, "shape", "rate_date", "usd_rate", "eur_rate", is_pool_end)
-    return without_placeholders(days, "usd_rate", "eur_rate")
+    days = filled.select(*SOURCE_MONTH, "shape", "rate_date", *RATE_COLUMNS, is_pool_end)
+    return without_placeholders(days, *RATE_COLUMNS)
 
 
-def report_lines(days: DataFrame, crowded: bool = True) -> DataFrame:
+def report_lines(days: DataFrame, crowded: Column | None) -> DataFrame:
     """Number the day rows of each source-month and end them with a line of their means.
 
     Returns `REPORT_COLUMNS`, `rate_date` (null in the summary line) and any further columns of `days`,
-    which must be constant within a source-month.
+    which must be constant within a source-month. The last day row emits the summary, so the days are
+    computed only once.
     """
-    block = F.struct("rate_date", F.floor(F.col("repeat_no") / REPEATS_PER_BLOCK))
-    totals = {"_days": F.lit(1)}
-    for rate in ("usd_rate", "eur_rate"):
-        totals |= {f"_sum_{rate}": F.col(rate), f"_count_{rate}": F.col(rate).isNotNull().cast("int")}
-    numbered = number_rows(days, "line_no", SOURCE_MONTH, ["rate_date", "repeat_no"], block if crowded else None, totals)
-
-    day = F.struct("line_no", date_text("rate_date").alias("date_text"), "usd_rate", "eur_rate", "rate_date")
+    totals = {"n_days": Sum(F.lit(1), whole)}
+    for rate in RATE_COLUMNS:
+        totals[f"sum_{rate}"] = Sum(F.col(rate), whole)
+        totals[f"n_{rate}"] = Sum(F.col(rate).isNotNull().cast("int"), whole)
+    numbered = along(days, SOURCE_MONTH, ["rate_date", "repeat_no"], crowded, day_no=row_number(), **totals)
+
+    line_no = F.col("day_no").cast("int")
+    day = F.struct(line_no.alias("line_no"), date_text("rate_date").alias("date_text"), *RATE_COLUMNS, "rate_date")
     summary = F.struct(
-        (F.col("line_no") + 1).alias("line_no"),
+        (line_no + 1).alias("line_no"),
         F.lit(SUMMARY_LABEL).alias("date_text"),
-        *(F.try_divide(f"_sum_{rate}", f"_count_{rate}").alias(rate) for rate in ("usd_rate", "eur_rate")),
+        *(F.try_divide(f"sum_{rate}", f"n_{rate}").alias(rate) for rate in RATE_COLUMNS),
         F.lit(None).cast("date").alias("rate_date"),
     )
-    lines = F.when(F.col("line_no") == F.col("_days"), F.array(day, summary)).otherwise(F.array(day))
-    return numbered.select(*days.drop("rate_date", "repeat_no", "usd_rate", "eur_rate").columns, F.inline(lines))
+    lines = F.when(F.col("day_no") == F.col("n_days"), F.array(day, summary)).otherwise(F.array(day))
+    return numbered.select(*days.drop("rate_date", "repeat_no", *RATE_COLUMNS).columns, F.inline(lines))
 
 
 def monthly_summaries(days: DataFrame, *constants: str) -> DataFrame:
@@ -169,4 +160,4 @@ def source_outcomes(entries: DataFrame) -> DataFrame:
 
 def _wide_record_date() -> Column:
     """The date of a wide CSV record, on just one of its two entries."""
-    return F.when((F.col("shape") == WIDE_CSV) & (F.col("currency") == USD), F.col("rate_date"))
+    return F.when(F.col("shape") == WIDE_CSV, of_currency(USD, "rate_date"))

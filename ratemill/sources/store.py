@@ -7,25 +7,25 @@ still found in one folder, and replacing it rewrites that folder alone.
 
 import datetime as dt
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratemill import settings
 from ratemill.folders import Location
+from ratemill.operators.skew import look_up
 from ratemill.workspace import new_folder
 
 BUCKET = "source_bucket"
-BUCKETS_SETTING = "spark.ratemill.sourceBuckets"
-LANDED_BYTES_PER_BUCKET = 8 << 30
 MAX_BUCKETS = 4096
 
 
-def source_bucket(buckets: int) -> Column:
-    """The bucket, from 0, that holds a row's source."""
-    return F.pmod(F.xxhash64("source"), F.lit(buckets)).cast("int").alias(BUCKET)
+def source_bucket(buckets: int, source: Column | str = "source") -> Column:
+    """The bucket, from 0, that holds a source."""
+    return F.pmod(F.xxhash64(source), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Table:
     """Names a stored table. Its rows have a `source` and, if it is `monthly`, a `month_start`."""
 
     name: str
-    order: Sequence[str] = ()
+    order: tuple[str, ...] = ()
     monthly: bool = True
 
 
@@ -48,14 +48,12 @@ class Store:
     def open(cls, spark: SparkSession, output_dir: str | None = None, sized_for: str | None = None) -> "Store":
         """The store in `output_dir`, or a new one in the shared checkpoint folder.
 
-        New tables get `spark.ratemill.sourceBuckets` buckets, or as many as suit the size of the input
-        folder `sized_for`. Existing tables keep their own number.
+        New tables get as many buckets as suit the size of the input folder `sized_for`. Existing tables
+        keep their own number.
         """
         root = Location(spark, str(output_dir)) if output_dir else new_folder(spark, "output")
-        if configured := spark.conf.get(BUCKETS_SETTING, None):
-            return cls(root, int(configured))
         landed_bytes = Location(spark, str(sized_for)).size() if sized_for else 0
-        return cls(root, min(1 + landed_bytes // LANDED_BYTES_PER_BUCKET, MAX_BUCKETS))
+        return cls(root, min(1 + landed_bytes // settings.BYTES_PER_BUCKET.read(spark), MAX_BUCKETS))
 
     def __getitem__(self, table: Table) -> "StoredTable":
         return StoredTable(self, table)
@@ -66,6 +64,10 @@ class Store:
         rows.write.mode("overwrite").parquet(path)
         return self.root.spark.read.schema(rows.schema).parquet(path)
 
+    def load(self, name: str) -> DataFrame:
+        """Read a table that `save` wrote."""
+        return self.root.spark.read.parquet((self.root / name).path)
+
 
 class StoredTable:
     """A partitioned table of a `Store`."""
@@ -83,18 +85,21 @@ class StoredTable:
             description = json.loads(self._description.read_text())
             self._schema, self._buckets = StructType.fromJson(description["schema"]), description["buckets"]
 
+    @property
+    def _names(self) -> list[str]:
+        return self._schema.names
+
     def exists(self) -> bool:
         return self._schema is not None
 
     def read(self) -> DataFrame:
         """All rows. Filters on `month_start` skip the folders of other months."""
-        return self._scan(self.location).select(self._schema.names)
+        return self._scan(self.location).select(self._names)
 
     def read_source(self, source: str) -> DataFrame:
         """The rows of one source, read from its bucket alone."""
-        bucket = F.pmod(F.xxhash64(F.lit(source)), F.lit(self._buckets))
-        wanted = (F.col(BUCKET) == bucket) & (F.col("source") == source)
-        return self._scan(self.location).filter(wanted).select(self._schema.names)
+        wanted = (F.col(BUCKET) == source_bucket(self._buckets, F.lit(source))) & (F.col("source") == source)
+        return self._scan(self.location).filter(wanted).select(self._names)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The rows of the partitions that hold the sources, and if given the months, in `keys`."""
@@ -126,7 +131,8 @@ class StoredTable:
             return self.overwrite(rows)
         self.recover()
         touched = self._folders_of(keys, self._partitioning)
-        kept = self._read_folders(touched, self._partitioning).join(keys.distinct(), keys.columns, "left_anti")
+        stored = self._read_folders(touched, self._partitioning)
+        kept = look_up(stored, keys.distinct(), keys.columns, ["source", *self._table.order], "left_anti")
         return self._rewrite(kept.unionByName(rows), touched) if touched else self.read()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -149,7 +155,7 @@ class StoredTable:
         Spark swaps partitions in one at a time, and a stop between two steps would lose rows that were
         only being kept. So the new content is saved first, where `recover` finds it.
         """
-        self._write(self._gather(rows.select(self._schema.names)), self._redo, "static")
+        self._write(self._gather(rows.select(self._names)), self._redo, "static")
         (self._redo / "_touched.json").create_text(json.dumps(touched))
         self._publish()
         return self.read()
@@ -178,8 +184,8 @@ class StoredTable:
         return self.spark.read.schema(StructType(list(self._schema)).add(BUCKET, "integer")).parquet(folder.path)
 
     def _read_folders(self, folders: list[str], columns: list[str]) -> DataFrame:
-        wanted = F.array_contains(F.split(F.lit(",".join(folders)), ","), _folder_name(columns))
-        return self._scan(self.location).filter(wanted).select(self._schema.names)
+        wanted = f"_folder IN ({', '.join(map(repr, folders))})" if folders else "false"
+        return self._scan(self.location).withColumn("_folder", _folder_name(columns)).filter(wanted).select(self._names)
 
     def _folders_of(self, rows: DataFrame, columns: list[str]) -> list[str]:
         """The partition folders that rows fall into: at most months times buckets, however many rows."""

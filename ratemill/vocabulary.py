@@ -4,8 +4,12 @@
 USD = "USD"
 EUR = "EUR"
 REPORT_CURRENCIES = (USD, EUR)
+RATE_COLUMNS = {"usd_rate": USD, "eur_rate": EUR}
 BOTH = "BOTH"
 
+# What the code of any currency looks like.
+CURRENCY_CODE = r"\A[A-Z]{3}\z"
+
 # What reports call the summary line of a month, and the sheet of twelve published months.
 SUMMARY_LABEL = "Среднее за месяц"
 YEAR_SHEET_NAME = "Курс за год"
@@ -30,8 +34,9 @@ PAYLOAD_SHAPES = (*HTML_SHAPES, JSON_RATE, *CSV_SHAPES)
 PER_DAY_SHAPES = (DAILY_TABLE, LABELLED_PAGE, JSON_RATE)
 PER_CURRENCY_SHAPES = (CLASS_CELLS, PAGED_CLASS, JSON_RATE)
 
-# The columns that identify a request, a series of rates, one day of a series and one report.
+# The columns that identify a request, a series of rates, one of its days, a source's day and its report.
 REQUEST = ("source", "currency", "payload_date", "page_no")
 SERIES = ("source", "currency")
 SERIES_DAY = (*SERIES, "rate_date")
+SOURCE_DAY = ("source", "rate_date")
 SOURCE_MONTH = ("source", "month_start")

@@ -1,10 +1,9 @@
-"""Where jobs keep intermediate results, and how they share one among several outputs."""
+"""Where jobs keep intermediate results, and how they write several outputs at once."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,8 +30,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """An unused path inside the shared folder."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder. All paths of one application have a common parent."""
+    return shared_folder(spark) / f"ratemill-{spark.sparkContext.applicationId}" / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -46,16 +45,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory or on disk while several outputs are written from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that small outputs fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

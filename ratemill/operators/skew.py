@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from ratemill import settings
 
-# The largest groups get special treatment. Any other holds less than this fraction's worth of the rows.
+# The largest groups get special treatment. Each of the others holds less than a ten-thousandth of the rows.
 MAX_CROWDED_GROUPS = 10_000
 MAX_PARTS_PER_GROUP = 10_000
 
-# Below this size, Spark reads a table with too few tasks to keep even a small machine busy.
-SMALL_INPUT_BYTES = 16 << 20
 SMALL_INPUT_TASKS = 64
 
 
@@ -30,7 +28,7 @@ def spread(rows: DataFrame, *keys: str, read_from: DataFrame | None = None) -> D
     A few megabytes of Parquet make a single scan task, yet take seconds to parse. Larger inputs, or
     rows that were `read_from` one, are left as they are and get reduced before any shuffle.
     """
-    if estimated_bytes(rows if read_from is None else read_from) > SMALL_INPUT_BYTES:
+    if estimated_bytes(rows if read_from is None else read_from) > settings.SMALL_INPUT_BYTES.read(rows.sparkSession):
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_TASKS), *keys)
 

@@ -19,5 +19,8 @@ BROADCAST_BYTES = Setting("spark.ratemill.broadcastBytes", 8 << 20)
 # A group with more rows than this is shared among several tasks.
 CROWDED_ROWS = Setting("spark.ratemill.crowdedRows", 100_000)
 
+# An input up to this size is shuffled before it is parsed, because Spark reads it with too few tasks.
+SMALL_INPUT_BYTES = Setting("spark.ratemill.smallInputBytes", 16 << 20)
+
 # New stored tables get one bucket of sources for this many bytes of landed input.
 BYTES_PER_BUCKET = Setting("spark.ratemill.landedBytesPerBucket", 8 << 30)

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.text import column
+from ratemill.functions.expressions import column
 
 # How sources print dates on their pages, and how they want them in URLs.
 DATE_FORMATS = ("dd.MM.yyyy", "yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")

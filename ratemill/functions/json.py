@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import column, let
 from ratemill.functions.numbers import finite_or_null
-from ratemill.functions.text import column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.text import column, let
+from ratemill.functions.expressions import column, let
+from ratemill.functions.text import trimmed
 
 # Stricter than a cast, which would also accept texts such as "1.5d", "nan" and "inf".
-_NUMBER = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
+_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 # Nearly all rates look like this, and need neither trimming nor a check for overflow.
 _ORDINARY_NUMBER = r"\A[0-9]{1,20}+\.[0-9]*+\z"
 
@@ -30,9 +31,12 @@ def to_number(text: Column | str, style: Column | str = "decimal_style") -> Colu
     """
     style = column(style)
     comma_means = F.when(style == "comma", ".").when(style == "thousands", "").when(style.isNotNull(), ",")
-    pointed = F.replace(text, F.lit(","), comma_means)
-    unusual = finite_or_null(F.get(F.regexp_extract_all(pointed, F.lit(_NUMBER), 1), 0).cast("double"))
-    return F.when(pointed.rlike(_ORDINARY_NUMBER), pointed.cast("double")).otherwise(unusual)
+
+    def number_like(pattern: str, printed: Column | str) -> Column:
+        pointed = F.replace(printed, F.lit(","), comma_means)
+        return F.when(pointed.rlike(pattern), pointed.cast("double"))
+
+    return F.coalesce(number_like(_ORDINARY_NUMBER, text), finite_or_null(number_like(_NUMBER, trimmed(text))))
 
 
 def array_median(numbers: Column | str) -> Column:

@@ -1,10 +1,10 @@
 """Decode landed bytes and clean the texts in them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import column
+
 # The code points with the Unicode property White_Space.
 _WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
 _WHITE_SPACE_CODES += (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -17,16 +17,6 @@ REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def column(value: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly `value` once, however often `body` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def trimmed(text: Column | str) -> Column:
     """The text without white space at its ends. Unlike `trim`, this also removes no-break spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

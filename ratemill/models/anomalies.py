@@ -59,10 +59,13 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     def distance(side: str) -> Column:
         return F.abs(F.log("rate") - F.col(side)) / F.col("usual_move")
 
+    def is_shifted_from(side: str) -> Column:
+        places = F.abs(F.log("rate") - F.col(side)) / math.log(10)
+        return (places > 0.5) & (F.abs(places - F.rint(places)) < DECIMAL_SLACK)
+
     nearer_side = F.when(distance("later") < distance("earlier"), F.col("later"))
     verdict, surprise = F.col("verdict"), F.col("surprise")
-    places = F.abs(F.log("rate") - F.col("expected")) / math.log(10)
-    is_decimal_shift = (places > 0.5) & (F.abs(places - F.rint(places)) < DECIMAL_SLACK)
+    is_decimal_shift = is_shifted_from("earlier") | is_shifted_from("later")
     kind = (
         F.when(verdict != USABLE, verdict)
         .when(F.col("rate") <= 0, "not_positive")

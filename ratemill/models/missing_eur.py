@@ -30,7 +30,8 @@ def with_market(days: DataFrame) -> DataFrame:
     views = placed.groupBy("rate_date", "panel").agg(F.percentile_approx("log_cross", 0.5).alias("view"))
     all_views = F.collect_list(F.struct("panel", "view")).over(Window.partitionBy("rate_date"))
     other_views = F.array_compact(F.filter("views", lambda other: other["panel"] != F.col("panel"))["view"])
-    markets = views.withColumn("views", all_views).select("rate_date", "panel", array_median(other_views).alias("market"))
+    market = array_median(other_views).alias("market")
+    markets = views.withColumn("views", all_views).select("rate_date", "panel", market)
     # One row per panel and calendar day, however many sources there are.
     return placed.join(F.broadcast(markets), ["rate_date", "panel"]).drop("panel")
 
@@ -90,6 +91,6 @@ def missing_eur_estimate(
 
     corrected = F.exp(F.col("guess") + ordinary_or_zero(stored_correction(store, "eur_model")))
     estimated = F.when(is_finite(corrected) & (corrected > 0), corrected).otherwise(F.col("carried_eur"))
-    scored = examples.filter(~is_past).select(*SOURCE_DAY, "actual_eur", "carried_eur", estimated.alias("estimated_eur"))
+    scored = examples.filter(~is_past).withColumn("estimated_eur", estimated).drop("guess", *ESTIMATE_FEATURES)
     store.save("eur_errors", relative_errors(scored, "actual_eur", model="estimated_eur", baseline="carried_eur"))
     return scored

@@ -33,12 +33,10 @@ def rate_regime_clusters(
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     rates = positive_rates(landing.quotes.filter(F.col("currency") == USD), landing.specs)
     moves = with_ratio(rates).groupBy(*SERIES).agg(F.collect_list(F.abs(F.log("ratio"))).alias("moves"))
-    n_still = F.size("moves") - F.size(F.array_remove("moves", 0.0))
-    points = stage(
-        moves.filter(F.size("moves") >= min_moves).select(
-            "source", (n_still / F.size("moves")).alias("still_share"), (100 * array_median("moves")).alias("typical_move")
-        )
-    )
+    n_moves = F.size("moves")
+    still_share = ((n_moves - F.size(F.array_remove("moves", 0.0))) / n_moves).alias("still_share")
+    typical_move = (100 * array_median("moves")).alias("typical_move")
+    points = stage(moves.filter(n_moves >= min_moves).select("source", still_share, typical_move))
 
     calmest_first = sorted(_centres(points, clusters), key=lambda centre: (centre[1], -centre[0]))
     listed = (F.struct(*map(F.lit, (cluster, *centre))) for cluster, centre in enumerate(calmest_first))

@@ -54,7 +54,8 @@ def cross_rate_source_bias(spark: SparkSession, input_dir: str) -> DataFrame:
 def _panel(crosses: DataFrame) -> DataFrame:
     """One row per source: the numbers of its kept `days` in order, and the `logs` of its crosses on them."""
     kept = crosses.filter(F.col("cross_rate").between(*(F.col("median") * bound for bound in KEPT_RANGE)))
-    cells = F.sort_array(F.collect_list(F.struct(F.unix_date("rate_date").alias("day"), F.log("cross_rate").alias("log"))))
+    cell = F.struct(F.unix_date("rate_date").alias("day"), F.log("cross_rate").alias("log"))
+    cells = F.sort_array(F.collect_list(cell))
     return kept.groupBy("source").agg(cells["day"].alias("days"), cells["log"].alias("logs"))
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_of, to_date
+from ratemill.functions.expressions import built_once
 from ratemill.functions.numbers import to_number
-from ratemill.functions.text import trimmed_or_null
+from ratemill.functions.text import is_blank, trimmed_or_null
 from ratemill.operators.layouts import LAYOUTS
 from ratemill.operators.payloads import succeeded
 from ratemill.vocabulary import BOTH, PAYLOAD_SHAPES, PER_CURRENCY_SHAPES, PER_DAY_SHAPES, REPORT_CURRENCIES
 
 UNANSWERED = "unanswered"
+MISSING_RATE = "missing_rate"
 
 
 def with_lines(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
@@ -23,31 +25,28 @@ def with_lines(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFra
 
     Naming the `shapes` that occur only keeps the plan small.
     """
-    shape, currency = F.col("shape"), F.col("currency")
-    off_topic = shape.isin(*PER_CURRENCY_SHAPES) & ~F.coalesce(currency.isin(*REPORT_CURRENCIES), F.lit(False))
-    lines = F.when(~succeeded() | off_topic, None)
-    for known in shapes or PAYLOAD_SHAPES:
-        # HTML readers are called for every row, so each gets the texts of its own shape only.
-        has_shape = shape == known
-        lines = lines.when(has_shape, LAYOUTS[known](F.when(has_shape, F.col("body_text")), currency))
-    return pages.withColumn("lines", lines)
+    return pages.withColumn("lines", _lines(*(shapes or PAYLOAD_SHAPES)))
 
 
 def entries_of(parsed: DataFrame) -> DataFrame:
     """One row per entry of payloads that carry their spec and `lines`.
 
-    Adds `month_start`, `entry_no`, `date_text`, `rate_date`, `rate_text`, `rate` and `problem`, which is
-    null if the entry is readable. `currency` becomes the entry's; the request's is `asked_currency`.
+    Adds `month_start`, `entry_no`, `rate_date` and `rate`. An unreadable entry also gets a `problem`, and keeps
+    its `date_text` and `rate_text`. `currency` becomes the entry's; the request's is `asked_currency`.
     Nothing is lost: a payload without entries keeps one row whose `entry_no` is null.
     """
+
+    def if_unreadable(text: Column) -> Column:
+        return F.when(F.col("problem").isNotNull(), text)
+
+    rate_text = trimmed_or_null("printed")
     lines = parsed.withColumnRenamed("currency", "asked_currency").select("*", F.inline_outer("lines"))
-    asked_by_day = F.col("shape").isin(*PER_DAY_SHAPES) & F.col("entry_no").isNotNull()
-    rate_date = F.when(asked_by_day, F.col("payload_date")).otherwise(to_date("date_text"))
     return (
-        lines.select("*", month_of("payload_date"), rate_date.alias("rate_date"))
+        lines.select("*", month_of("payload_date"), _rate_date().alias("rate_date"))
         .select("*", F.explode_outer("rate_texts").alias("currency", "printed"))
-        .withColumns({"rate_text": trimmed_or_null("printed"), "rate": to_number("printed")})
+        .withColumn("rate", to_number("printed"))
         .withColumn("problem", _problem())
+        .withColumns({"date_text": if_unreadable(F.col("date_text")), "rate_text": if_unreadable(rate_text)})
         .drop("body_text", "lines", "rate_texts", "printed", "date_format", "decimal_style")
     )
 
@@ -95,12 +94,29 @@ def in_payload_month() -> Column:
     return F.trunc("rate_date", "month") == F.col("month_start")
 
 
+@built_once
+def _lines(*shapes: str) -> Column:
+    shape, currency = F.col("shape"), F.col("currency")
+    off_topic = shape.isin(*PER_CURRENCY_SHAPES) & ~F.coalesce(currency.isin(*REPORT_CURRENCIES), F.lit(False))
+    lines = F.when(~succeeded() | off_topic, None)
+    for known in shapes:
+        # HTML readers are called for every row, so each gets the texts of its own shape only.
+        has_shape = shape == known
+        lines = lines.when(has_shape, LAYOUTS[known](F.when(has_shape, F.col("body_text")), currency))
+    return lines
+
+
+@built_once
+def _rate_date() -> Column:
+    asked_by_day = F.col("shape").isin(*PER_DAY_SHAPES) & F.col("entry_no").isNotNull()
+    return F.when(asked_by_day, F.col("payload_date")).otherwise(to_date("date_text"))
+
+
 def _problem() -> Column:
     return (
         F.when(~succeeded(), UNANSWERED)
         .when(F.col("shape").isNull(), "unknown_source")
         .when(F.col("entry_no").isNull(), "no_entries")
         .when(F.col("rate_date").isNull(), "bad_date")
-        .when(F.col("rate_text").isNull(), "missing_rate")
-        .when(F.col("rate").isNull(), "bad_number")
+        .when(F.col("rate").isNull(), F.when(is_blank("printed"), MISSING_RATE).otherwise("bad_number"))
     )

@@ -18,10 +18,10 @@ def fill_days(
 ) -> DataFrame:
     """Give each group a row for every day from its first to its last `rate_date`.
 
-    `rows` has at most one row per group and day, so the calendar bounds a group's size. A restored day
-    copies the row before it, whose day is kept as `quote_date`. Nulls in the `carried` columns take the
-    latest earlier value. Only days `within` the bounds are made, and groups where `only_if` is false
-    are left as they are. Each row is stretched up to the next one, so no calendar has to be joined.
+    Each row is stretched up to the day before the next one, so no calendar has to be joined, and of two rows
+    for one day only the second stays. Its own day is kept as `quote_date`. Nulls in the `carried` columns
+    take the latest earlier value. Only days `within` the bounds are made, and groups where `only_if` is
+    false are left as they are. `rows` must be reduced by day already, so that the calendar bounds a group.
     """
     group = Window.partitionBy(*keys).orderBy("rate_date")
     changes = {name: F.last(name, ignorenulls=True).over(up_to(group)) for name in carried}

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ratemill import vocabulary
 from ratemill.functions import csv, html
+from ratemill.functions.expressions import let
 from ratemill.functions.html import Elements
 from ratemill.functions.json import top_level_field
-from ratemill.functions.text import let
 from ratemill.vocabulary import EUR, REPORT_CURRENCIES, USD
 
 # The positions (from 0), class names and keys under which publishers show dates and rates.
@@ -110,20 +110,19 @@ def _labelled_page(body_text: Column, currency: Column) -> Column:
     def first_beside(rates: Column, code: str) -> Column:
         return F.get(F.filter(rates, lambda rate: F.array_contains(rate["labels"], code)), 0)["rate_text"]
 
-    def lines(rates: Column) -> Column:
-        usd, eur = first_beside(rates, USD), first_beside(rates, EUR)
+    def lines(pair: Column) -> Column:
+        usd, eur = pair[0], pair[1]
         return F.when(usd.isNotNull() & eur.isNotNull(), F.array(_line(0, None, USD, usd, EUR, eur)))
 
-    return let(labelled_rates(body_text), lines)
+    pair = let(labelled_rates(body_text), lambda rates: F.array(first_beside(rates, USD), first_beside(rates, EUR)))
+    return let(pair, lines)
 
 
 def _class_cells(body_text: Column, currency: Column) -> Column:
-    pairs = let(_marked_cells(body_text), lambda cells: F.zip_with(cells["date"], cells["rate"], _pair))
-    return F.transform(pairs, lambda pair, entry_no: _line(entry_no, pair[0], currency, pair[1]))
+    def pairs(cells: Column) -> Column:
+        return F.zip_with(cells["date"], cells["rate"], lambda date, rate: F.array(date, rate))
 
-
-def _pair(date_text: Column, rate_text: Column) -> Column:
-    return F.array(date_text, rate_text)
+    return F.transform(let(_marked_cells(body_text), pairs), lambda pair, n: _line(n, pair[0], currency, pair[1]))
 
 
 def _paged_class(body_text: Column, currency: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_of
 from ratemill.operators.ordering import Latest, along
+from ratemill.operators.quotes import in_series, with_rate
 from ratemill.operators.skew import crowding, look_up
 from ratemill.vocabulary import SERIES, SERIES_DAY
 from ratemill.workspace import stage
@@ -50,28 +51,30 @@ def with_standing_rate(lookups: DataFrame, rates: DataFrame) -> DataFrame:
     return as_of_join(lookups, facts, SERIES, ("value_date", "lookup_id"), ("rate_date", "quote_id"), crowded)
 
 
-def with_quote_known_then(lookups: DataFrame, usable: DataFrame) -> DataFrame:
+def with_quote_known_then(lookups: DataFrame, quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """Add as `rate_date` and `match` the quote that each lookup would have got from those fetched by `asked_at`.
 
-    The first step finds the latest day that had any quote by then, the second that day's last quote by then.
+    The first step finds the latest day that had a usable quote by then. The second reads just those days
+    again, to find each one's last quote by then.
     """
-    usable = stage(usable.select(*SERIES_DAY, "fetched_at", "quote_id", "rate"))
-    indexed = look_up(lookups, _first_fetches(usable), SERIES, ["lookup_id"], "left")
+    indexed = look_up(lookups, _first_fetches(with_rate(in_series(quotes), specs)), SERIES, ["lookup_id"], "left")
     dated = stage(indexed.select(*lookups.columns, _latest_day_known(F.col("months")).alias("rate_date")))
 
     asked_days = dated.select(*SERIES_DAY)
-    candidates = stage(look_up(usable, asked_days.distinct(), SERIES_DAY, ["quote_id"], "left_semi").distinct())
+    rated = with_rate(look_up(quotes, asked_days.distinct(), SERIES_DAY, ["quote_id"], "left_semi"), specs)
+    candidates = stage(rated.select(*SERIES_DAY, "fetched_at", "quote_id", "rate").distinct()).dropna()
     crowded = crowding(asked_days.union(candidates.select(*SERIES_DAY)), SERIES_DAY)
     return as_of_join(dated, candidates, SERIES_DAY, ("asked_at", "lookup_id"), ("fetched_at", "quote_id"), crowded)
 
 
-def _first_fetches(usable: DataFrame) -> DataFrame:
-    """For each series, `since` when each of its `months` and their `days` have had a quote, latest first."""
+def _first_fetches(rated: DataFrame) -> DataFrame:
+    """For each series, `since` when each of its `months` and their `days` have had a usable quote, latest first."""
 
     def latest_first(*fields: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(*fields)), asc=False)
 
-    days = usable.groupBy(*SERIES_DAY).agg(F.min("fetched_at").alias("since")).repartition(*SERIES)
+    since = F.min(F.when(F.col("rate").isNotNull(), F.col("fetched_at")))
+    days = rated.groupBy(*SERIES_DAY).agg(since.alias("since")).dropna().repartition(*SERIES)
     months = days.groupBy(*SERIES, month_of("rate_date")).agg(
         latest_first("rate_date", "since").alias("days"), F.min("since").alias("since")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import date_text
-from ratemill.functions.text import column
-from ratemill.operators.entries import UNANSWERED, in_payload_month
+from ratemill.functions.expressions import column
+from ratemill.operators.entries import MISSING_RATE, UNANSWERED, in_payload_month
 from ratemill.operators.filling import as_printed, fill_days, without_placeholders
 from ratemill.operators.ordering import Sum, along, row_number, whole
 from ratemill.vocabulary import (
@@ -70,7 +70,7 @@ def pooled_days(entries: DataFrame) -> DataFrame:
     """
     wide = F.col("shape") == WIDE_CSV
     long = (F.col("shape") == LONG_CSV) & F.col("rate").isNotNull()
-    value = as_printed(F.col("rate"), F.col("rate_text").isNotNull())
+    value = as_printed(F.col("rate"), ~F.col("problem").eqNullSafe(MISSING_RATE))
     rates = (F.avg(of_currency(code, value)).alias(name) for name, code in RATE_COLUMNS.items())
     quoted = (
         entries.filter((wide | long) & F.col("rate_date").isNotNull())

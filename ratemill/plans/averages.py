@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_number, month_of
+from ratemill.functions.expressions import let
 from ratemill.functions.numbers import array_mean, array_sum
-from ratemill.functions.text import let
 from ratemill.jobs import job
 from ratemill.operators.filling import fill_days
 from ratemill.operators.grids import YEAR_TABLE_COLUMNS, YEAR_TABLE_ROWS

@@ -32,7 +32,7 @@ def backfill_all_sources(spark: SparkSession, input_dir: str, output_dir: str |
     """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
     harvest = Harvest.of(landing.payloads, landing.specs)
-    days = harvest.days()
+    days = write_tables(store, {DAILY: harvest.days(), **harvest.findings()}, StoredTable.overwrite)[DAILY]
     monthly = monthly_summaries(days, "shape").select(
         *SOURCE_MONTH,
         "shape",
@@ -40,8 +40,7 @@ def backfill_all_sources(spark: SparkSession, input_dir: str, output_dir: str |
         F.row_number().over(Window.partitionBy("source").orderBy("month_start")).alias("month_no"),
         *("n_days", "n_usd", "n_eur", "avg_usd", "avg_eur"),
     )
-    contents = {DAILY: days, MONTHLY: monthly, REPORT: harvest.report(), **harvest.findings()}
-    return write_tables(store, contents, StoredTable.overwrite)[MONTHLY]
+    return write_tables(store, {MONTHLY: monthly, REPORT: harvest.report(days=days)}, StoredTable.overwrite)[MONTHLY]
 
 
 class Backfill:

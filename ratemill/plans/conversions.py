@@ -8,7 +8,7 @@ from ratemill.functions.numbers import finite_or_null, is_finite
 from ratemill.jobs import job
 from ratemill.operators.lookups import with_quote_known_then, with_standing_rate
 from ratemill.operators.ordering import up_to
-from ratemill.operators.quotes import in_series, standing_rates, with_rate
+from ratemill.operators.quotes import standing_rates
 from ratemill.sources.landing import Landing
 from ratemill.vocabulary import SERIES, SERIES_DAY
 
@@ -31,8 +31,7 @@ def asof_rate_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
 def known_at_rate_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reproduce the rate that each lookup would have got when it was asked, before later fetches and corrections."""
     landing = Landing(spark, input_dir)
-    usable = with_rate(in_series(landing.quotes), landing.specs).filter(F.col("rate").isNotNull())
-    answered = with_quote_known_then(landing.lookups.drop("amount"), usable)
+    answered = with_quote_known_then(landing.lookups.drop("amount"), landing.quotes, landing.specs)
     return answered.select("lookup_id", "match.quote_id", F.col("rate_date").alias("quote_date"), "match.rate")
 
 

@@ -2,13 +2,13 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import moment, month_of
 from ratemill.jobs import job
 from ratemill.operators.filling import fill_days
-from ratemill.operators.ordering import up_to, whole
+from ratemill.operators.ordering import whole
 from ratemill.operators.quotes import along_series, standing_pairs, standing_rates
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, StoredTable, Table
@@ -20,6 +20,7 @@ FILLED_SERIES = Table("filled_series", order=("currency", "rate_date"))
 
 # The quote that is in force on a day of `FILLED_SERIES`. In this order, a greater one supersedes a lesser.
 _QUOTE = ("quote_date", "fetched_at", "quote_id", "rate")
+_SERIES_MONTH = (*SERIES, "month_start")
 
 
 @job
@@ -38,54 +39,60 @@ def fill_daily_rates(spark: SparkSession, input_dir: str, output_dir: str | None
     return stored.drop("month_start")
 
 
-def filled_series(rates: DataFrame) -> DataFrame:
-    """The rows of `FILLED_SERIES` for some standing rates. `is_last` marks the last day of each series."""
-    marked = rates.withColumn("is_last", F.lead("rate_date").over(along_series()).isNull())
-    return fill_days(marked, SERIES).select(*SERIES_DAY, *_QUOTE, "is_last", month_of("rate_date"))
+def filled_series(rates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The rows of `FILLED_SERIES` for some standing rates, merged with whole `stored` months of their series."""
+    quotes = rates.withColumn("quote_date", F.col("rate_date")).select(*SERIES_DAY, *_QUOTE)
+    if stored is not None:
+        # The first of each month brings in the quote that the month opens with. Other carried days add nothing.
+        anchors = stored.filter((F.col("rate_date") == F.col("quote_date")) | (F.day("rate_date") == 1))
+        quotes = quotes.union(anchors.select(quotes.columns))
+    series = along_series()
+    in_force = quotes.select(
+        *SERIES_DAY,
+        F.max(F.struct(*_QUOTE)).over(series).alias("quote"),
+        F.max("rate_date").over(whole(series)).alias("last_date"),
+    )
+    in_last_month = (F.last_day("rate_date") >= F.col("last_date")).alias("in_last_month")
+    return fill_days(in_force, SERIES).select(*SERIES_DAY, "quote.*", in_last_month, month_of("rate_date"))
 
 
-def changed_days(table: StoredTable, delivered: DataFrame) -> DataFrame:
-    """The rows of `FILLED_SERIES` that `delivered` standing rates add or alter, each with its `old_rate`.
+def months_at_stake(table: StoredTable, delivered: DataFrame) -> DataFrame:
+    """The stored rows that `delivered` standing rates can alter or continue.
 
-    Only the series that got a rate are looked at, and only from their earliest delivered day on.
+    These are, for just the series that got a rate, the months from the first such rate on and the last month.
     """
-    earliest = delivered.agg(F.min("rate_date")).first()[0]
-    starts = delivered.groupBy(*SERIES).agg(F.min("rate_date").alias("start"))
-    day, is_last = F.col("rate_date"), F.col("is_last")
-    tails = table.read_near(starts).filter((day >= F.lit(earliest)) | is_last).join(starts, list(SERIES))
-    stored = tails.filter((day >= F.col("start")) | is_last).select(
-        *SERIES_DAY, F.struct(*_QUOTE).alias("old"), is_last.alias("was_last")
-    )
-    arrived = delivered.withColumn("quote_date", day).select(*SERIES_DAY, F.struct(*_QUOTE).alias("new"))
-    days = (
-        stored.unionByName(arrived, allowMissingColumns=True)
-        .repartition(*SERIES)
-        .groupBy(*SERIES_DAY)
-        .agg(*(F.max(name).alias(name) for name in ("old", "new", "was_last")))
-        .withColumn("quote", F.max(F.greatest("old", "new")).over(up_to(along_series())))
-        .withColumn("is_last", F.lead("rate_date").over(along_series()).isNull())
-    )
-    was_stored = (day == F.col("quote_date")) & F.col("old").isNotNull()
-    is_unchanged = was_stored & (F.col("old") == F.col("quote")) & (F.col("was_last") == is_last)
-    old_rate = F.when(was_stored, F.col("old.rate")).alias("old_rate")
-    changed = fill_days(days, SERIES).filter(~is_unchanged)
-    return changed.select(*SERIES_DAY, "quote.*", "is_last", month_of("rate_date"), old_rate)
+    starts = delivered.groupBy(*SERIES).agg(F.trunc(F.min("rate_date"), "month").alias("start"))
+
+    def reaches(start: Column) -> Column:
+        return (F.col("rate_date") >= start) | F.col("in_last_month")
 
+    # The earliest start of all is a constant, and so lets the scan skip the files of older months.
+    recent = table.read_near(starts).filter(reaches(F.lit(starts.agg(F.min("start")).first()[0])))
+    return recent.join(starts, list(SERIES)).filter(reaches(F.col("start"))).drop("start")
 
-def apply_changes(table: StoredTable, changed: DataFrame) -> DataFrame:
-    """Write `changed_days` into their table. Partitions without any are not touched."""
-    return table.replace(changed.drop("old_rate"), keys=changed.select(*SERIES_DAY, "month_start"))
+
+def replace_series_months(table: StoredTable, refilled: DataFrame) -> None:
+    table.replace(refilled, keys=refilled.select(*_SERIES_MONTH))
 
 
 def refresh_filled_series(store: Store, quotes: DataFrame, specs: DataFrame) -> DataFrame:
-    """Merge new and corrected quotes into the stored `FILLED_SERIES`, and list the days whose rate changed."""
-    table = store[FILLED_SERIES]
-    changed = stage(changed_days(table, stage(standing_rates(quotes, specs))))
-    kind = F.when(F.col("old_rate").isNull(), "insert").otherwise("update").alias("change")
-    differing = changed.filter(~F.col("old_rate").eqNullSafe(F.col("rate")))
-    changes = differing.select(*SERIES_DAY, kind, "old_rate", F.col("rate").alias("new_rate"))
-    listed = store.save("filled_series_changes", changes)
-    apply_changes(table, changed)
+    """Merge new and corrected quotes into the stored `FILLED_SERIES`, and list the days whose rate changed.
+
+    Only the months of a series in which something differs are written, so repeating a merge writes none.
+    """
+    table, delivered = store[FILLED_SERIES], stage(standing_rates(quotes, specs))
+    stored = months_at_stake(table, delivered)
+    content = F.struct("quote_id", "rate", "in_last_month")
+    before = stored.select(*SERIES_DAY, content.alias("old"))
+    days = stage(filled_series(delivered, stored).join(before, list(SERIES_DAY), "left"))
+
+    old_rate, new_rate = F.col("old.rate"), F.col("rate")
+    kind = F.when(old_rate.isNull(), "insert").when(old_rate != new_rate, "update")
+    changes = days.select(*SERIES_DAY, kind.alias("change"), old_rate.alias("old_rate"), new_rate.alias("new_rate"))
+    listed = store.save("filled_series_changes", changes.dropna(subset="change"))
+
+    altered = days.filter(~content.eqNullSafe(F.col("old"))).select(*_SERIES_MONTH).distinct()
+    replace_series_months(table, days.drop("old").join(altered, list(_SERIES_MONTH), "left_semi"))
     return listed
 
 

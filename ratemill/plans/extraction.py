@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_of
+from ratemill.functions.expressions import let
 from ratemill.functions.numbers import to_number
-from ratemill.functions.text import REPLACEMENT_CHARACTER, let
+from ratemill.functions.text import REPLACEMENT_CHARACTER
 from ratemill.jobs import job
 from ratemill.operators.entries import extract_entries, in_payload_month, quarantined, readable
 from ratemill.operators.layouts import DAILY_TABLE_CELLS, labelled_rates, table_rows

@@ -44,9 +44,10 @@ def planned_requests(runs: DataFrame, specs: DataFrame) -> DataFrame:
         "date_from": F.when(by_day, day).otherwise(F.date_sub(day, "pad_days")),
         "date_to": F.when(by_day, day).otherwise(F.date_add(F.last_day(day), "pad_days")),
     }
+    fillers = {"{from}": request_text("date_from"), "{to}": request_text("date_to"), "{currency}": F.col("currency")}
     url = F.col("url_template")
-    for name, value in {"from": request_text("date_from"), "to": request_text("date_to"), "currency": "currency"}.items():
-        url = F.replace(url, F.lit(f"{{{name}}}"), value)
+    for placeholder, value in fillers.items():
+        url = F.replace(url, F.lit(placeholder), value)
     return (
         months.withColumn("payload_date", F.explode(days))
         .withColumn("currency", F.explode(currencies))

@@ -33,12 +33,8 @@ class Harvest:
     @classmethod
     def of(cls, payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> "Harvest":
         """Parse the current payload of each request, for the sources of some `shapes` or for all."""
-        return cls.of_entries(extract_entries(settled_requests(payloads, specs, shapes), shapes), shapes)
-
-    @classmethod
-    def of_entries(cls, entries: DataFrame, shapes: Sequence[str] | None = None) -> "Harvest":
-        staged = stage(entries)
-        return cls(staged, crowding(staged, SOURCE_MONTH), shapes)
+        entries = stage(extract_entries(settled_requests(payloads, specs, shapes), shapes))
+        return cls(entries, crowding(entries, SOURCE_MONTH), shapes)
 
     def source_months(self) -> DataFrame:
         """Every source-month with a request, whether or not it gives a report."""
@@ -47,9 +43,12 @@ class Harvest:
     def days(self) -> DataFrame:
         return day_rows(self.entries, self.crowded, self.shapes)
 
-    def report(self, load_no: int = 1) -> DataFrame:
-        """The rows of the `REPORT` table. `load_no` tells readers which run wrote a source-month."""
-        lines = report_lines(self.days(), self.crowded)
+    def report(self, load_no: int = 1, days: DataFrame | None = None) -> DataFrame:
+        """The rows of the `REPORT` table, from the `days` if these are stored already.
+
+        `load_no` tells readers which run wrote a source-month.
+        """
+        lines = report_lines(self.days() if days is None else days, self.crowded)
         return lines.withColumns({"month_label": month_label("month_start"), "load_no": F.lit(load_no)})
 
     def findings(self) -> dict[Table, DataFrame]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import csv
 from ratemill.functions.dates import to_date
+from ratemill.functions.expressions import column
 from ratemill.functions.numbers import to_number
-from ratemill.functions.text import column, decode_body, is_blank, trimmed_or_null
+from ratemill.functions.text import decode_body, is_blank, trimmed_or_null
 from ratemill.jobs import job
 from ratemill.operators.grids import DOWNLOAD
 from ratemill.operators.layouts import LONG_CSV_FIELDS, WIDE_CSV_FIELDS

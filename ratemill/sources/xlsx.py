@@ -4,7 +4,7 @@ import datetime as dt
 import io
 import posixpath
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
@@ -16,6 +16,7 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _CONTENT_TYPE = "application/vnd.openxmlformats-{}+xml"
+_ROW, _CELL, _VALUE, _TEXT = (f"{{{_MAIN}}}{name}" for name in ("row", "c", "v", "t"))
 
 # Dates are numbers of days since this one, shown in one of these built-in formats or in a custom one.
 _DAY_ZERO = dt.date(1899, 12, 30)
@@ -23,7 +24,7 @@ _DAY_ZERO_1904 = dt.date(1904, 1, 1)
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 
 # Characters that XML cannot hold are spelled `_xHHHH_`, as is an underscore that would look like that.
-_NEEDS_SPELLING = re.compile("[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4}_)")
+_NEEDS_SPELLING = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
 _SPELLED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
@@ -44,23 +45,37 @@ def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Line]]
 
 def read_sheet(content: bytes, position: int = 0) -> list[Line]:
     """The lines of one sheet, with their numbers from 1 and their cells as texts. Dates read as `yyyy-MM-dd`."""
-    with ZipFile(io.BytesIO(content)) as package:
+    lines = []
+    with ZipFile(io.BytesIO(content)) as package, package.open(_sheet_path(package, position)) as sheet:
+        cell_text = _cell_reader(package)
+        for row in (element for _, element in ElementTree.iterparse(sheet) if element.tag == _ROW):
+            cells = []
+            for cell in row.iter(_CELL):
+                cells += [None] * (_column_position(cell.get("r", "")) - len(cells)) + [cell_text(cell)]
+            lines.append((int(row.get("r", lines[-1][0] + 1 if lines else 1)), cells))
+            row.clear()
+    return lines
+
+
+def _part(package: ZipFile, path: str) -> ElementTree.Element:
+    """A part of the package as XML; an empty element if there is no such part."""
+    return ElementTree.fromstring(package.read(path) if path in package.namelist() else "<absent/>")
 
-        def part(path: str, optional: bool = False) -> ElementTree.Element:
-            absent = optional and path not in package.namelist()
-            return ElementTree.fromstring("<absent/>" if absent else package.read(path))
 
-        book = part("xl/workbook.xml")
-        targets = {link.get("Id"): link.get("Target") for link in part("xl/_rels/workbook.xml.rels")}
-        target = targets[book.find("{*}sheets")[position].get(f"{{{_RELATIONS}}}id")]
-        sheet = part(posixpath.join("/xl", target).lstrip("/"))
-        shared = [_text_of(item) for item in part("xl/sharedStrings.xml", optional=True)]
-        date_styles = _date_styles(part("xl/styles.xml", optional=True))
-    counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-    day_zero = _DAY_ZERO_1904 if counts_from_1904 else _DAY_ZERO
+def _sheet_path(package: ZipFile, position: int) -> str:
+    sheet = _part(package, "xl/workbook.xml").findall("{*}sheets/{*}sheet")[position]
+    targets = {link.get("Id"): link.get("Target") for link in _part(package, "xl/_rels/workbook.xml.rels")}
+    return posixpath.join("/xl", targets[sheet.get(f"{{{_RELATIONS}}}id")]).lstrip("/")
+
+
+def _cell_reader(package: ZipFile) -> Callable[[ElementTree.Element], str | None]:
+    shared = [_text_of(item) for item in _part(package, "xl/sharedStrings.xml")]
+    date_styles = _date_styles(_part(package, "xl/styles.xml"))
+    properties = _part(package, "xl/workbook.xml").iterfind("{*}workbookPr")
+    day_zero = _DAY_ZERO_1904 if any(item.get("date1904") in ("1", "true") for item in properties) else _DAY_ZERO
 
     def cell_text(cell: ElementTree.Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v")
+        kind, value = cell.get("t", "n"), cell.findtext(_VALUE)
         if kind == "inlineStr":
             return _text_of(cell)
         if value and kind == "s":
@@ -69,13 +84,7 @@ def read_sheet(content: bytes, position: int = 0) -> list[Line]:
             return (day_zero + dt.timedelta(days=float(value))).isoformat()
         return value
 
-    lines = []
-    for row in sheet.iter(f"{{{_MAIN}}}row"):
-        cells = []
-        for cell in row.iter(f"{{{_MAIN}}}c"):
-            cells += [None] * (_column_position(cell.get("r", "")) - len(cells)) + [cell_text(cell)]
-        lines.append((int(row.get("r", lines[-1][0] + 1 if lines else 1)), cells))
-    return lines
+    return cell_text
 
 
 def _line_xml(line_no: int, cells: Sequence[str | float | None]) -> str:
@@ -114,7 +123,7 @@ def _index_parts(sheet_names: list[str]) -> dict[str, str]:
 
 
 def _text_of(item: ElementTree.Element) -> str:
-    text = "".join(run.text or "" for run in item.iter(f"{{{_MAIN}}}t"))
+    text = "".join(run.text or "" for run in item.iter(_TEXT))
     return _SPELLED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 

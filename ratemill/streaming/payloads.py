@@ -12,9 +12,9 @@ from ratemill.operators.entries import entries_of, extract_entries, quarantined,
 from ratemill.operators.layouts import json_rate_text
 from ratemill.operators.payloads import FETCH_ORDER, best_attempts, current_pages, succeeded, with_body_text, with_spec
 from ratemill.operators.reports import of_currency
-from ratemill.operators.skew import look_up, spread
-from ratemill.plans.harvest import REPORT, Harvest
-from ratemill.sources.store import Table
+from ratemill.operators.skew import crowding, look_up, spread
+from ratemill.plans.harvest import REPORT, Harvest, write_tables
+from ratemill.sources.store import StoredTable, Table
 from ratemill.streaming.views import LiveView, PayloadLog
 from ratemill.vocabulary import EUR, JSON_RATE, REPORT_CURRENCIES, SOURCE_MONTH, USD
 from ratemill.workspace import side_by_side, stage
@@ -67,12 +67,15 @@ class LiveReport(_AnsweredPayloads):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         parsed = with_lines(current_pages(batch, self.landing.specs)).drop("body_text")
         arrived = stage(parsed.withColumn("month_start", month_of("payload_date")))
-        pages = self.store[PARSED_PAGES]
-        pages.merge(arrived, best_attempts)
-
-        affected = arrived.select(*SOURCE_MONTH).distinct()
-        current = look_up(pages.read_near(affected), affected, SOURCE_MONTH, ["payload_id"], "left_semi")
-        self.store[REPORT].replace(Harvest.of_entries(entries_of(current.drop("month_start"))).report(), affected)
+        pages, affected = self.store[PARSED_PAGES], arrived.select(*SOURCE_MONTH).distinct()
+        current = arrived
+        if pages.exists():
+            earlier = look_up(pages.read_near(affected), affected, SOURCE_MONTH, ["payload_id"], "left_semi")
+            current = stage(best_attempts(arrived.unionByName(earlier)))
+
+        entries = entries_of(current.drop("month_start"))
+        report = Harvest(entries, crowding(entries, SOURCE_MONTH)).report()
+        write_tables(self.store, {PARSED_PAGES: current, REPORT: report}, partial(StoredTable.replace, keys=affected))
 
     def read(self) -> DataFrame:
         summaries = self.store[REPORT].read().filter(F.col("rate_date").isNull())

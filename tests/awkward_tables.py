@@ -9,9 +9,10 @@ from ratemill.vocabulary import PAYLOAD_SHAPES, PER_CURRENCY_SHAPES, PER_DAY_SHA
 from tests.support import day, spec, time
 
 DATE_PATTERNS = {"dd.MM.yyyy": "%d.%m.%Y", "yyyy-MM-dd": "%Y-%m-%d", "dd/MM/yyyy": "%d/%m/%Y", "MM/dd/yyyy": "%m/%d/%Y"}
-ODD_NAMES = ["_hidden", ".dot", "a/b c%2F+", 'Ünï, "q"', "two\nlines ", "😀=*?", "￮", "Bank", "bank", "x:{y}[z]\\"]
-ODD_RATES = ["-", "", " ", "nan", "inf", "0", "-0", "-3.5", "1e999", "1e2", "+.5", "5.", "1.5d", "1_0", "1 2,5", "0x1p3"]
-ODD_RATES += ["١٢", "1,234.5", "\xa07,5 ", "​7.5", "7.5\n", "\x1c7.5", "н/д", "0.00005", "2.00015"]
+ODD_NAMES = ["_hidden", ".dot", "a/b c%2F+", 'Ünï, "q"', "two\nlines ", "😀=*?", "\uffee", "Bank", "bank", "x:{y}[z]\\"]
+ODD_RATES = ["-", "", " ", "nan", "inf", "0", "-0", "-3.5", "1e999", "1e2", "+.5", "5.", "1.5d", "1_0"]
+ODD_RATES += ["1 2,5", "0x1p3", "0.00005", "2.00015", "١٢", "1,234.5"]
+ODD_RATES += ["\xa07,5 ", "\u200b7.5", "7.5\n", "\x1c7.5", "н/д"]
 ODD_DATES = ["", "31.02.2026", "1.1.26", "2026-1-5", "5.1.2026", "05.01.2026*", "00.01.2026", "01.01.0000", "today"]
 ODD_DATES += ["31.12.9999", "0001-01-01", "\xa007.01.2026 ", "13/01/2026", "01/13/2026", "2026-01-05 00:00"]
 ODD_JSON = ["", " \n", "[]", "7", "null", "{}", '{"Cur_OfficialRate":1}x', '{"Cur_OfficialRate":1}{"a":2}', "<p>busy"]
@@ -119,7 +120,8 @@ class _Builder:
 
     def body(self, source: dict, asked_for: dt.date) -> str:
         shape = source["shape"]
-        days = [asked_for + dt.timedelta(n) for n in sorted(self.random.sample(range(-3, 34), self.random.randrange(9)))]
+        offsets = sorted(self.random.sample(range(-3, 34), self.random.randrange(9)))
+        days = [asked_for + dt.timedelta(offset) for offset in offsets]
         days += self.sometimes([], days[:2], share=0.3)
         if shape == "json_rate":
             value = self.sometimes(str(self.random.uniform(1, 9)), *ODD_VALUES, share=0.4)
@@ -130,7 +132,8 @@ class _Builder:
         if shape == "long_csv":
             quoted = [(d, self.sometimes(code, " USD", "GBP", "USD")) for d in days for code in ("USD", "EUR")]
             name = self.random.choice(["Варент", ' a, "b"\r\nc ', "", '"'])
-            return self.csv([[self.date(source, d), name, code, "1", self.dirty_rate(source), "9"] for d, code in quoted])
+            records = [[self.date(source, d), name, code, "1", self.dirty_rate(source), "9"] for d, code in quoted]
+            return self.csv(records)
         page = f"<!DOCTYPE html><html><body>{self.noise()}{self.markup(source, asked_for, days)}</body></html>"
         return self.sometimes(page, page[: page.find("<td", len(page) // 2)], "<h1>Closed</h1>")
 
@@ -173,12 +176,14 @@ class _Builder:
         def labelled(code: str) -> str:
             return self.cell(code) + self.element("td", rate("currency_exchange", "span"), "text-right")
 
-        codes, unit = self.sometimes(["USD", "EUR", "QVB"], ["EUR", "USD"], ["USD"], ["USD", "EUR", "USD"]), "<td>1</td>"
+        codes = self.sometimes(["USD", "EUR", "QVB"], ["EUR", "USD"], ["USD"], ["USD", "EUR", "USD"])
+        unit = "<td>1</td>"
         match source["shape"]:
             case "daily_table":
                 return table(self.row(unit, self.cell(code), unit, "<td/>", rate()) for code in codes)
             case "labelled_page":
-                nested = self.sometimes("", f"<td>{table([self.row(labelled('USD'))])}</td>", labelled("ABC"), share=0.3)
+                inner_table = f"<td>{table([self.row(labelled('USD'))])}</td>"
+                nested = self.sometimes("", inner_table, labelled("ABC"), share=0.3)
                 return self.sometimes("", self.picker(asked_for), share=0.6) + table(
                     self.row(nested, labelled(code)) for code in codes
                 )
@@ -190,7 +195,8 @@ class _Builder:
                 menu = self.cell(self.random.choice(["1 Euro", "1 US Dollar", "1 euro"]), "selected", "li")
                 return menu + "".join(rows) + self.sometimes("", self.cell("»", "page-next", "a"), share=0.5)
             case "paged_table":
-                listings = (table((self.row(unit, date(d), rate(), rate()) for d in days), c) for c in ("tables", "table"))
+                classes = ("tables", "table")
+                listings = (table((self.row(unit, date(d), rate(), rate()) for d in days), name) for name in classes)
                 state = self.random.choice(["next", "next disabled", "previous"])
                 return "".join(listings) + f'<li class="paginate_button {state}">Next</li>'
         return table(self.row(date(d), unit, rate(), unit, rate()) for d in days)
@@ -198,16 +204,19 @@ class _Builder:
     def picker(self, asked_for: dt.date) -> str:
         options = (self.element("div", f"M{n}", "xdsoft_option", f' data-value="{n}"') for n in ("00", 0, 1, 11))
         shown = (asked_for.replace(day=1) + dt.timedelta(n) for n in range(-4, self.random.choice([1, 30])))
-        cells = (
-            self.element("td", str(d.day), "xdsoft_date", self.sometimes(f" data-month={d.month - 1}", " data-month", ""))
-            for d in shown
-        )
-        return self.element("div", f"{''.join(options)}<table><tr>{''.join(cells)}</tr></table>", "xdsoft_datetimepicker")
+
+        def cell(shown_day: dt.date) -> str:
+            month = self.sometimes(f" data-month={shown_day.month - 1}", " data-month", "")
+            return self.element("td", str(shown_day.day), "xdsoft_date", month)
+
+        calendar = f"{''.join(options)}<table><tr>{''.join(map(cell, shown))}</tr></table>"
+        return self.element("div", calendar, "xdsoft_datetimepicker")
 
     def grids(self, source: dict):
         figures = [[self.rate(source) for _ in range(7)] for _ in range(18)]
         for month in range(1, 6):
-            headings = [self.sometimes(None, "US Dollar"), self.sometimes("US Dollar", None), " ", " EURO\xa0", None, "EURO"]
+            headings = [self.sometimes(None, "US Dollar"), self.sometimes("US Dollar", None), " "]
+            headings += [" EURO\xa0", None, "EURO"]
             measures = ["Month", *["End of Month", "Monthly Average "] * 3, self.sometimes("High", None, "")]
             rows = [["note"], self.sometimes(headings, None), ["per 1"], self.sometimes(measures, measures[:3])]
             for n, row in enumerate(figures):
@@ -232,12 +241,13 @@ class _Builder:
                     continue
                 for _ in range(self.random.choice([0, 1, 1, 1, 2, 5])):
                     printed = self.rate(source, level * self.sometimes(1, 100, 1.01, share=0.05))
+                    delay = dt.timedelta(self.sometimes(0, -1, 9, 40, share=0.3))
                     yield row | {
                         "quote_id": next(self.ids),
                         "currency": self.sometimes(currency, None, "usd", "", "QVB", share=0.05),
                         "rate_date": self.sometimes(rate_date, None, share=0.02),
                         "rate_text": self.sometimes(printed, None, *ODD_RATES),
-                        "fetched_at": self.fetch_time(str(rate_date + dt.timedelta(self.sometimes(0, -1, 9, 40, share=0.3)))),
+                        "fetched_at": self.fetch_time(str(rate_date + delay)),
                     }
 
     def lookup(self, source: dict) -> dict:

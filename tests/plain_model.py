@@ -90,6 +90,9 @@ class TreeBuilder(HTMLParser):
         super().__init__()
         self.root = self.open = Node("", {}, None)
         self.feed(page)
+        if self.rawdata.startswith("<!--"):
+            # Some Python versions would read a comment that was cut off as markup.
+            self.feed("-->")
         self.close()
 
     def handle_starttag(self, tag, attrs):
@@ -102,7 +105,8 @@ class TreeBuilder(HTMLParser):
         self.open = next((node.parent for node in [self.open, *self.open.ancestors()] if node.name == tag), self.open)
 
     def handle_data(self, data):
-        self.open.content.append(data)
+        if self.open.name not in ("script", "style"):
+            self.open.content.append(data)
 
 
 class Page(SimpleNamespace):
@@ -115,7 +119,7 @@ class Page(SimpleNamespace):
     @cached_property
     def text(self) -> str:
         charset = "cp1251" if (self.charset or "").lower() in ("cp1251", "windows-1251") else "utf-8"
-        return (self.body or b"").decode(charset, errors="replace").removeprefix("﻿")
+        return (self.body or b"").decode(charset, errors="replace").removeprefix("\ufeff")
 
     @cached_property
     def tree(self) -> Node:
@@ -250,8 +254,10 @@ class Model:
                 days = filled_pool(entries)[slice(1, -1) if shape == "long_csv" else slice(None)]
             else:
                 by_date = sorted(grouped((e for e in entries if e.date), lambda entry: entry.date).items())
-                sides = ((day, [[e.rate for e in same if e.currency == code] for code in PAIR]) for day, same in by_date)
-                days = [(day, *rates) for day, lists in sides for rates in zip_longest(*lists)]
+                days = []
+                for day, same_day in by_date:
+                    sides = ([entry.rate for entry in same_day if entry.currency == code] for code in PAIR)
+                    days += [(day, *rates) for rates in zip_longest(*sides)]
             reports[key] = [row for row in days if row[0].replace(day=1) == month]
         return {key: days for key, days in sorted(reports.items()) if days}
 
@@ -297,7 +303,8 @@ class Model:
         return [(*row[:2], row[5], *row[-2:]) for row in self.backfill_all_sources()]
 
     def trim_vs_clip_means(self):
-        for (source, month), entries in grouped(self._entries("long_csv"), lambda e: (e.page.source, e.page.month)).items():
+        pools = grouped(self._entries("long_csv"), lambda entry: (entry.page.source, entry.page.month))
+        for (source, month), entries in pools.items():
             pool = filled_pool(entries)
             clipped, trimmed = ([row for row in days if row[0].replace(day=1) == month] for days in (pool, pool[1:-1]))
             if len(trimmed) < len(clipped):
@@ -307,7 +314,7 @@ class Model:
     def decode_payloads(self):
         for page in self.pages():
             request = page.source, page.currency, page.payload_date, page.page_no
-            yield page.payload_id, *request, page.text, len(page.text), "�" in page.text
+            yield page.payload_id, *request, page.text, len(page.text), "\ufffd" in page.text
 
     def extract_quotes(self):
         for page, entry_no, currency, day, _, rate in self._entries():
@@ -392,8 +399,9 @@ class Model:
         for page in self.pages("paged_class"):
             label = at(page.tree.texts("li", "selected"), 0)
             shown = {"1 Euro": "EUR", "1 US Dollar": "USD"}.get(label)
-            verdict = "unknown" if None in (shown, page.currency) else "ok" if shown == page.currency else "wrong_currency"
-            yield page.payload_id, page.source, page.currency, label, shown, verdict, len(page.tree.find(None, "table_row"))
+            asked, n_rows = page.currency, len(page.tree.find(None, "table_row"))
+            verdict = "unknown" if None in (shown, asked) else "ok" if shown == asked else "wrong_currency"
+            yield page.payload_id, page.source, asked, label, shown, verdict, n_rows
 
     def pagination_audit(self):
         def has_more(page: Page) -> bool:
@@ -401,7 +409,8 @@ class Model:
             return bool(page.tree.find("a", "page-next")) or any(c & {"next", "disabled"} == {"next"} for c in buttons)
 
         paged = self.pages("paged_class", "paged_table")
-        for key, pages in grouped(paged, lambda page: (page.source, page.payload_date, page.currency or "BOTH")).items():
+        listings = grouped(paged, lambda page: (page.source, page.payload_date, page.currency or "BOTH"))
+        for key, pages in listings.items():
             missing = set(range(1, pages[-1].page_no + 1)) - {page.page_no for page in pages}
             seen_on = Counter(day for page in pages for day in {entry.date for entry in page.entries if entry.date})
             n_overlaps = sum(n_pages > 1 for n_pages in seen_on.values())

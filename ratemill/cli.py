@@ -48,12 +48,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """Offer the job's further parameters as options."""
+    """Offer the job's further parameters as options. No date is assumed, so a schedule cannot forget one."""
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "input_dir", "output_dir"):
             continue
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
-        is_required = parameter.default is parameter.empty
+        is_required = parameter.default is parameter.empty or isinstance(parameter.default, dt.date)
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=_READERS.get(kind, kind),

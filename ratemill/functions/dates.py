@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.expressions import column
+from ratemill.functions.expressions import built_once, column
 
 # How sources print dates on their pages, and how they want them in URLs.
 DATE_FORMATS = ("dd.MM.yyyy", "yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")
@@ -32,6 +32,7 @@ def date_in_format(text: Column | str, date_format: str) -> Column:
     return F.when(column(text).rlike(pattern), iso.try_cast("date"))
 
 
+@built_once
 def to_date(text: Column | str, date_format: Column | str = "date_format") -> Column:
     """Read a date in each row's own format. Formats are never guessed: an unknown one reads nothing."""
     declared = column(date_format)

@@ -18,6 +18,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep a large expression for the rest of the application. Building it takes thousands of calls to the JVM."""
-    cached = cache(lambda application_id, *arguments: build(*arguments))
-    return wraps(build)(lambda *arguments: cached(SparkSession.active().sparkContext.applicationId, *arguments))
+    """Keep the expressions that a function builds from column names for the rest of the application.
+
+    Building one takes hundreds of calls to the JVM, which would otherwise be repeated for each micro-batch.
+    """
+    cached = cache(lambda application_id, *names: build(*names))
+
+    @wraps(build)
+    def reuse(*arguments, **options) -> Column:
+        if options or not all(isinstance(argument, str) for argument in arguments):
+            return build(*arguments, **options)
+        return cached(SparkSession.active().sparkContext.applicationId, *arguments)
+
+    return reuse

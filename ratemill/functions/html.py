@@ -11,6 +11,7 @@ is several times faster than regular expressions in the JVM. Tag and attribute n
 Comments, scripts and styles hold neither elements nor text.
 """
 
+import math
 from collections.abc import Callable
 from functools import wraps
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from ratemill.functions.html_tags import Tags, attributes
 from ratemill.functions.text import WHITE_SPACE
 
+# Locating the tags takes about ten times the pages' size in memory, so large batches are read in parts.
+BYTES_AT_ONCE = 4 << 20
+
 
 class Elements:
     """Elements of a batch of pages, grouped at `offsets` by the elements from which they were found."""
@@ -101,7 +105,8 @@ def reader(return_type: str) -> Callable[[Callable[[Elements], pa.Array]], Calla
 
     def decorate(read: Callable[[Elements], pa.Array]) -> Callable[[Column | str], Column]:
         def read_pages(pages: pa.Array) -> pa.Array:
-            return read(Elements.of_pages(pages))
+            step = math.ceil(len(pages) / (1 + pages.nbytes // BYTES_AT_ONCE))
+            return pa.concat_arrays([read(Elements.of_pages(pages[n : n + step])) for n in range(0, len(pages), step)])
 
         @wraps(read)
         def of_column(page: Column | str) -> Column:

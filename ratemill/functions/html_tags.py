@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 # Elements that never have content.
 VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
+# A page that ends with more open elements than this is not nested so deeply, but omits its end tags.
+DEEPEST_CUT = 256
+
 _CODE = "|".join(rf"<{name}[\s/>].*?(?:</{name}\s*>|$)" for name in ("script", "style"))
 _HIDDEN = rf"(?is)<!--.*?(?:-->|$)|<[!?][^>]*>?|{_CODE}"
 _BRACKET_IN_ATTRIBUTE = r"""<[a-zA-Z][^>]*=\s*(?:"[^"]*[<>]|'[^']*[<>])"""
@@ -124,7 +127,8 @@ def _element_ends(name: np.ndarray, depth_change: np.ndarray, page_starts: np.nd
     outer = _innermost(np.flatnonzero(opens & (ends >= 0)), ends, around=unclosed)
     next_of_name = np.full(size, size)
     next_of_name[by_name[:-1]] = np.where(np.diff(name[by_name]) == 0, by_name[1:], size)
-    ends[unclosed] = np.where(outer == page[unclosed], ends[outer], np.minimum(ends[outer], next_of_name[unclosed]))
+    is_cut_off = (outer == page[unclosed]) & (np.bincount(outer)[outer] <= DEEPEST_CUT)
+    ends[unclosed] = np.where(is_cut_off, ends[outer], np.minimum(ends[outer], next_of_name[unclosed]))
     return np.maximum(ends, next_tag)
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.expressions import column, let
+from ratemill.functions.expressions import built_once, column, let
 from ratemill.functions.text import trimmed
 
 # Stricter than a cast, which would also accept texts such as "1.5d", "nan" and "inf".
@@ -23,6 +23,7 @@ def finite_or_null(number: Column | str) -> Column:
     return F.when(is_finite(number), column(number))
 
 
+@built_once
 def to_number(text: Column | str, style: Column | str = "decimal_style") -> Column:
     """The finite number that `text` spells in a decimal style, else null.
 

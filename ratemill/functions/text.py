@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratemill.functions.expressions import column
+from ratemill.functions.expressions import built_once, column
 
 # The code points with the Unicode property White_Space.
 _WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
@@ -32,6 +32,7 @@ def is_blank(text: Column | str) -> Column:
     return ~F.coalesce(column(text).rlike(r"\P{IsWhite_Space}"), F.lit(False))
 
 
+@built_once
 def decode_body(body: Column | str, charset: Column | str) -> Column:
     """Read bytes as Windows-1251 if `charset` says so, else as UTF-8.
 

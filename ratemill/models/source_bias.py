@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.numbers import array_mean
+from ratemill.functions.numbers import array_mean, is_finite
 from ratemill.jobs import job
 from ratemill.operators.components import connected_components
 from ratemill.operators.medians import with_daily_median
@@ -53,7 +53,8 @@ def cross_rate_source_bias(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _panel(crosses: DataFrame) -> DataFrame:
     """One row per source: the numbers of its kept `days` in order, and the `logs` of its crosses on them."""
-    kept = crosses.filter(F.col("cross_rate").between(*(F.col("median") * bound for bound in KEPT_RANGE)))
+    is_near = F.col("cross_rate").between(*(F.col("median") * bound for bound in KEPT_RANGE))
+    kept = crosses.filter(is_near & is_finite(F.log("cross_rate")))
     cell = F.struct(F.unix_date("rate_date").alias("day"), F.log("cross_rate").alias("log"))
     cells = F.sort_array(F.collect_list(cell))
     return kept.groupBy("source").agg(cells["day"].alias("days"), cells["log"].alias("logs"))

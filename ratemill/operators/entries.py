@@ -112,6 +112,7 @@ def _rate_date() -> Column:
     return F.when(asked_by_day, F.col("payload_date")).otherwise(to_date("date_text"))
 
 
+@built_once
 def _problem() -> Column:
     return (
         F.when(~succeeded(), UNANSWERED)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import date_text, to_date
 from ratemill.functions.numbers import to_number
-from ratemill.functions.text import is_blank, trimmed_or_null
+from ratemill.functions.text import is_blank, trimmed, trimmed_or_null
 from ratemill.operators.ordering import top_rows
 from ratemill.operators.skew import look_up, spread
 from ratemill.vocabulary import MONTHLY_GRID
+from ratemill.workspace import stage
 
 DOWNLOAD = ("source", "fetched_at")
 
@@ -44,7 +45,7 @@ def downloads(grids: DataFrame, specs: DataFrame, latest_only: bool = False) ->
     if latest_only:
         named = top_rows(named, ["source"], [F.desc("fetched_at")]).drop("rank")
     names = column_names(F.col("currencies"), F.col("measures"))
-    return named.withColumn("column_names", names).drop("currencies", "measures")
+    return stage(named.withColumn("column_names", names).drop("currencies", "measures"))
 
 
 def column_names(currencies: Column, measures: Column) -> Column:
@@ -65,16 +66,15 @@ def column_names(currencies: Column, measures: Column) -> Column:
 
 
 def data_rows(grids: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of the `chosen` downloads that begin with a readable `period`, once each."""
-    key = [*DOWNLOAD, "row_no"]
-    body = spread(grids.filter(F.col("row_no") >= FIRST_DATA_ROW), *key).select(*key, "cells").distinct()
+    """The rows of the `chosen` downloads that begin with a readable `period`. Rows landed twice are both there."""
+    body = spread(grids.filter(F.col("row_no") >= FIRST_DATA_ROW), "source", "row_no")
     dated = look_up(body, chosen, DOWNLOAD, ["row_no"]).withColumn("period", to_date(F.get("cells", 0)))
     return dated.filter(F.col("period").isNotNull())
 
 
-def named_cells(grids: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Unpivot the `data_rows`: one row per non-blank cell of a named column, with its number as `figure`."""
-    cells = data_rows(grids, chosen).select(
+def named_cells(rows: DataFrame) -> DataFrame:
+    """Unpivot `data_rows`: one row per non-blank cell of a named column, with its number as `figure`."""
+    cells = rows.select(
         *DOWNLOAD,
         "row_no",
         "period",
@@ -88,7 +88,7 @@ def named_cells(grids: DataFrame, chosen: DataFrame) -> DataFrame:
         "col_no",
         "period",
         name.alias("column_name"),
-        trimmed_or_null(text).alias("cell_text"),
+        trimmed(text).alias("cell_text"),
         to_number(text).alias("figure"),
     )
 
@@ -106,6 +106,7 @@ def year_table(grids: DataFrame, latest: DataFrame) -> DataFrame:
         for figure, name in YEAR_TABLE_COLUMNS.items()
     }
     complete = data_rows(grids, latest).withColumns(cells).filter(~F.greatest(*map(is_blank, cells)))
-    last_rows = top_rows(complete, ["source"], [F.desc("row_no")], YEAR_TABLE_ROWS)
+    distinct = complete.select("source", "row_no", "period", "decimal_style", *cells).distinct()
+    last_rows = top_rows(distinct, ["source"], [F.desc("row_no")], YEAR_TABLE_ROWS)
     figures = (to_number(figure).alias(figure) for figure in cells)
     return last_rows.select("source", "row_no", "period", date_text("period").alias("period_text"), *figures)

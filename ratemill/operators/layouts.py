@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratemill import vocabulary
 from ratemill.functions import csv, html
-from ratemill.functions.expressions import let
+from ratemill.functions.expressions import built_once, let
 from ratemill.functions.html import Elements
 from ratemill.functions.json import top_level_field
 from ratemill.vocabulary import EUR, REPORT_CURRENCIES, USD
@@ -136,6 +136,7 @@ def _paged_table(body_text: Column, currency: Column) -> Column:
     return _lines_by_position(_listing_rows(body_text), PAGED_TABLE_CELLS)
 
 
+@built_once
 def json_rate_text(body_text: Column | str) -> Column:
     """The rate of a JSON answer as text. A JSON number is printed so that every style reads it back exactly."""
     field = top_level_field(body_text, JSON_RATE_KEY)

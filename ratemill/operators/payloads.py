@@ -1,5 +1,6 @@
 """Choose among the fetch attempts of each request."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,11 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(HTTP_OK)
 
 
+def in_months(payloads: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The payloads asked for in the whole months from that of `first` to that of `last`. The scan applies this."""
+    return payloads.filter(F.col("payload_date").between(first.replace(day=1), F.last_day(F.lit(last))))
+
+
 def with_spec(payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
     """Add each payload's `shape`, `date_format` and `decimal_style`.
 

@@ -11,6 +11,7 @@ from ratemill.functions.expressions import column
 from ratemill.operators.entries import MISSING_RATE, UNANSWERED, in_payload_month
 from ratemill.operators.filling import as_printed, fill_days, without_placeholders
 from ratemill.operators.ordering import Sum, along, row_number, whole
+from ratemill.operators.skew import gather
 from ratemill.vocabulary import (
     CSV_SHAPES,
     LONG_CSV,
@@ -39,6 +40,8 @@ def day_rows(entries: DataFrame, crowded: Column | None, shapes: Sequence[str] |
     `crowded` is the `crowding` of the entries' source-months.
     """
     shapes = set(shapes or PAYLOAD_SHAPES)
+    if crowded is None:
+        entries = gather(entries, *SOURCE_MONTH)
     parts = []
     if shapes.difference(CSV_SHAPES):
         parts.append(_listed_days(entries, crowded))
@@ -53,9 +56,6 @@ def _listed_days(entries: DataFrame, crowded: Column | None) -> DataFrame:
     keys, order = [*SOURCE_MONTH, "rate_date", "currency"], ["page_no", "payload_id", "entry_no"]
     listed = entries.filter(~F.col("shape").isin(*CSV_SHAPES) & in_payload_month())
     listed = listed.select(*keys, *order, "shape", "rate")
-    if crowded is None:
-        # Each source-month fits a task, so this one shuffle also serves the steps after it.
-        listed = listed.repartition(*SOURCE_MONTH)
     numbered = along(listed, keys, order, crowded, repeat_no=row_number())
     rates = (F.max(of_currency(code)).alias(name) for name, code in RATE_COLUMNS.items())
     return numbered.groupBy(*SOURCE_MONTH, "shape", "rate_date", "repeat_no").agg(*rates)

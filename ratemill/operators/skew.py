@@ -22,17 +22,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= settings.SMALL_INPUT_BYTES.read(rows.sparkSession)
+
+
 def spread(rows: DataFrame, *keys: str, read_from: DataFrame | None = None) -> DataFrame:
     """Share a small input among the cores, by the keys that the next step groups on.
 
     A few megabytes of Parquet make a single scan task, yet take seconds to parse. Larger inputs, or
     rows that were `read_from` one, are left as they are and get reduced before any shuffle.
     """
-    if estimated_bytes(rows if read_from is None else read_from) > settings.SMALL_INPUT_BYTES.read(rows.sparkSession):
+    if not is_small(rows if read_from is None else read_from):
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_TASKS), *keys)
 
 
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each group, of which none may be crowded, into one task. Later steps on these keys need no shuffle."""
+    return spread(rows, *keys) if is_small(rows) else rows.repartition(*keys)
+
+
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups that are too large for one task: the hash of their keys and the `_parts` to cut them into.
 
@@ -72,4 +81,4 @@ def look_up(
 
     salted_facts = salted(facts, F.pmod(F.hash(*salt_by), parts))
     repeated_table = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted_facts.join(repeated_table.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted_facts.join(repeated_table, [*on, "_salt"], how).drop("_salt")

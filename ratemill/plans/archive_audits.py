@@ -9,7 +9,7 @@ from ratemill.jobs import job
 from ratemill.operators.quotes import along_series, in_series, last_fetched, standing_pairs, standing_rates, with_rate
 from ratemill.operators.skew import spread
 from ratemill.sources.landing import Landing
-from ratemill.vocabulary import SERIES, SERIES_DAY
+from ratemill.vocabulary import RATE_COLUMNS, SERIES, SERIES_DAY
 from ratemill.workspace import stage
 
 # Bad texts are reported from this share on. The sketch miscounts by less than 0.1% of all bad texts.
@@ -86,6 +86,31 @@ def series_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     return series.withColumn("days_behind", F.datediff(freshest, "last_date"))
 
 
+@job
+def stale_rate_audit(spark: SparkSession, input_dir: str, min_days: int = 4) -> DataFrame:
+    """Find stretches of quoted days on which a source showed the very same USD and EUR rate.
+
+    A peg holds only one of the two still, so both frozen beyond a weekend means that the page was not
+    updated, or that choosing the date on it had no effect.
+    """
+    landing, history = Landing(spark, input_dir), Window.partitionBy("source").orderBy("rate_date")
+    rates = F.struct(*RATE_COLUMNS)
+    stretches = (
+        standing_pairs(landing.quotes, landing.specs)
+        .dropna()
+        .withColumn("has_moved", rates != F.lag(rates).over(history))
+        .withColumn("stretch_no", F.count_if("has_moved").over(history))
+        .groupBy("source", "stretch_no")
+        .agg(
+            F.min("rate_date").alias("first_date"),
+            F.max("rate_date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            *(F.max(rate).alias(rate) for rate in RATE_COLUMNS),
+        )
+    )
+    return stretches.filter(F.col("n_days") >= min_days).drop("stretch_no")
+
+
 @job
 def monthly_average_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the monthly averages that late or corrected quotes changed after the monthly run.

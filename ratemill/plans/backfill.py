@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import moment, month_label, month_of
 from ratemill.jobs import job
-from ratemill.operators.payloads import succeeded
+from ratemill.operators.payloads import in_months, succeeded
 from ratemill.operators.reports import REPORT_COLUMNS, monthly_summaries
 from ratemill.operators.skew import look_up
 from ratemill.plans.harvest import REPORT, Harvest, write_tables
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.vocabulary import SOURCE_MONTH
+from ratemill.workspace import stage
 
 DAILY = Table("daily", order=("rate_date", "repeat_no"))
 MONTHLY = Table("monthly")
@@ -68,8 +69,8 @@ class Backfill:
         """Finish every month of `payloads` that is not finished yet, oldest first."""
         finished = self.finished()
         attempt = max(finished.values(), default=0) + 1
-        landed = {month for (month,) in payloads.select(month_of("payload_date")).distinct().collect()}
-        open_months = sorted(landed.difference(finished))
+        landed = _months_in(payloads.select(month_of("payload_date")))
+        open_months = [month for month in landed if month not in finished]
         while open_months or not self._store[REPORT].exists():
             step, open_months = open_months[:MONTHS_PER_STEP], open_months[MONTHS_PER_STEP:]
             self._finish(step, Harvest.of(_of_months(payloads, step), specs), attempt)
@@ -81,12 +82,14 @@ class Backfill:
             (self._markers / f"{month}_attempt_{attempt}").touch()
 
 
+def _months_in(rows: DataFrame) -> list[dt.date]:
+    return sorted(month for (month,) in rows.select("month_start").distinct().collect())
+
+
 def _of_months(payloads: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    """The payloads of some months, chosen by date ranges that reach the scan."""
-    wanted = F.lit(False)
-    for month in map(F.lit, months):
-        wanted |= F.col("payload_date").between(month, F.last_day(month))
-    return payloads.filter(wanted)
+    """The payloads of some months. The range that spans them lets the scan skip files."""
+    spanned = in_months(payloads, min(months), max(months)) if months else payloads
+    return spanned.filter(F.trunc("payload_date", "month").isin(list(months)))
 
 
 @job
@@ -123,10 +126,11 @@ def rebuild_late_months(
     Each is made anew from all its payloads and replaced whole, so one that now gives no rows disappears.
     """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    payloads = landing.payloads.withColumn("month_start", month_of("payload_date"))
-    late = payloads.filter(succeeded() & (F.col("fetched_at") >= moment(fetched_from)))
-    affected = look_up(payloads, late.select(*SOURCE_MONTH).distinct(), SOURCE_MONTH, ["payload_id"], "left_semi")
-    report = Harvest.of(affected.drop("month_start"), landing.specs).publish(store, load_no)
+    late = landing.payloads.filter(succeeded() & (F.col("fetched_at") >= moment(fetched_from)))
+    affected = stage(late.select("source", month_of("payload_date")).distinct())
+    nearby = _of_months(landing.payloads, _months_in(affected)).withColumn("month_start", month_of("payload_date"))
+    payloads = look_up(nearby, affected, SOURCE_MONTH, ["payload_id"], "left_semi").drop("month_start")
+    report = Harvest.of(payloads, landing.specs).publish(store, load_no)
     return report.select(*REPORT_COLUMNS, "load_no")
 
 

@@ -1,11 +1,15 @@
 """Hand the reports over to people: as CSV sheets, or as one spreadsheet workbook per source."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import reporting_window
 from ratemill.functions.numbers import four_decimals
 from ratemill.jobs import job
 from ratemill.operators.grids import YEAR_TABLE_COLUMNS, downloads, year_table
+from ratemill.operators.payloads import in_months
 from ratemill.operators.skew import look_up
 from ratemill.plans.harvest import Harvest
 from ratemill.sources.files import to_name_part
@@ -45,23 +49,35 @@ def sheet_lines(report: DataFrame) -> DataFrame:
     )
 
 
+def _sheets_to_export(landing: Landing, as_of: dt.date | None) -> DataFrame:
+    payloads = in_months(landing.payloads, *reporting_window(as_of)) if as_of else landing.payloads
+    return sheet_lines(stage(Harvest.of(payloads, landing.specs).report()))
+
+
 @job
-def report_sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all reports as CSV sheets with four-decimal rates, and return their lines as read back."""
+def report_sheet_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
+    """Export the reports as CSV sheets with four-decimal rates, and return their lines as read back.
+
+    All landed months are exported, or with `as_of` just the month before that day.
+    """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    report = stage(Harvest.of(landing.payloads, landing.specs).report())
-    write_sheets(sheet_lines(report), store.root / "sheets", store.buckets)
+    write_sheets(_sheets_to_export(landing, as_of), store.root / "sheets", store.buckets)
     return read_sheets(store.root / "sheets")
 
 
 @job
-def workbook_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def workbook_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date | None = None
+) -> DataFrame:
     """Write one XLSX workbook per source, with a sheet per month, and return one row per written sheet.
 
-    A spreadsheet source gets a single sheet with its twelve-month table instead.
+    All landed months are exported, or with `as_of` just the month before that day. A spreadsheet source
+    gets a single sheet with its twelve-month table instead.
     """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
-    months = sheet_lines(stage(Harvest.of(landing.payloads, landing.specs).report())).select(
+    months = _sheets_to_export(landing, as_of).select(
         "source", "sheet_no", "sheet_name", "line_no", F.array("date_text", "usd_text", "eur_text").alias("texts")
     )
     years = year_table(landing.grids, downloads(landing.grids, landing.specs, latest_only=True)).select(

@@ -14,7 +14,7 @@ from ratemill import vocabulary
 from ratemill.functions.dates import reporting_window
 from ratemill.jobs import job
 from ratemill.operators.entries import extract_entries
-from ratemill.operators.payloads import settled_requests
+from ratemill.operators.payloads import in_months, settled_requests
 from ratemill.operators.reports import REPORT_COLUMNS, source_outcomes
 from ratemill.plans.harvest import OUTCOMES, REPORT, Harvest, write_tables
 from ratemill.plans.spreadsheets import publish_year_tables
@@ -38,7 +38,7 @@ def monthly_run(
     first_day, last_day = reporting_window(as_of)
 
     def publish_month() -> DataFrame:
-        harvest = Harvest.of(landing.payloads.filter(F.col("payload_date").between(first_day, last_day)), landing.specs)
+        harvest = Harvest.of(in_months(landing.payloads, first_day, last_day), landing.specs)
         contents = {REPORT: harvest.report(), **harvest.findings()}
         contents[OUTCOMES] = _with_absent_sources(contents[OUTCOMES], landing.specs, first_day)
         return write_tables(store, contents, partial(StoredTable.replace_months, months=[first_day]))[REPORT]
@@ -56,6 +56,19 @@ def _with_absent_sources(outcomes: DataFrame, specs: DataFrame, month: dt.date)
     return every_source.fillna({"outcome": "not_landed"}).fillna(0).select(outcomes.columns)
 
 
+@job
+def source_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None, source: str, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Build and store just one source's reports, for the whole months from `first_day` to `last_day`."""
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    is_wanted = F.col("source") == source
+    payloads = in_months(landing.payloads, first_day, last_day).filter(is_wanted)
+    Harvest.of(payloads, landing.specs.filter(is_wanted)).publish(store)
+    in_window = F.col("month_start").between(first_day.replace(day=1), last_day)
+    return store[REPORT].read_source(source).filter(in_window).select(*REPORT_COLUMNS)
+
+
 @job
 def run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say for every source and landed month whether its report can be built whole, in part or not at all."""

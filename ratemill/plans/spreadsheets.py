@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.jobs import job
-from ratemill.operators.grids import YEAR_TABLE_COLUMNS, downloads, lacking_columns, named_cells, year_table
+from ratemill.operators.grids import YEAR_TABLE_COLUMNS, data_rows, downloads, lacking_columns, named_cells, year_table
 from ratemill.operators.ordering import Latest, along, before
 from ratemill.operators.skew import crowding
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
-from ratemill.workspace import side_by_side, stage
+from ratemill.workspace import side_by_side
 
 YEAR_TABLES = Table("year_tables", order=("row_no",), monthly=False)
 
 
 def publish_year_tables(landing: Landing, store: Store) -> DataFrame:
     """Replace the twelve-month table of each source that has a download, and list those that lack a column."""
-    latest = stage(downloads(landing.grids, landing.specs, latest_only=True))
+    latest = downloads(landing.grids, landing.specs, latest_only=True)
     stored, _ = side_by_side(
         landing.spark,
         partial(store[YEAR_TABLES].replace, year_table(landing.grids, latest), latest.select("source")),
@@ -39,7 +39,7 @@ def grid_unpivot(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each source's latest spreadsheet into one row per period, currency and measure."""
     landing = Landing(spark, input_dir)
     latest = downloads(landing.grids, landing.specs, latest_only=True)
-    return named_cells(landing.grids, latest).drop("fetched_at")
+    return named_cells(data_rows(landing.grids, latest).distinct()).drop("fetched_at")
 
 
 @job
@@ -49,11 +49,11 @@ def grid_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     Figures are matched by period and column name, so moved rows and columns are no change.
     """
     landing = Landing(spark, input_dir)
-    chosen = stage(downloads(landing.grids, landing.specs))
+    chosen = downloads(landing.grids, landing.specs)
     key = ("source", "period", "column_name")
     lowest_then_leftmost = F.shiftleft(F.col("row_no").cast("long"), 32) - F.col("col_no")
     figures = (
-        named_cells(landing.grids, chosen)
+        named_cells(data_rows(landing.grids, chosen))
         .groupBy(*key, "fetched_at")
         .agg(F.max_by("figure", F.when(F.col("figure").isNotNull(), lowest_then_leftmost)).alias("figure"))
         .filter(F.col("figure").isNotNull())

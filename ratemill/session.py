@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python stack trace for every expression takes longer than planning the job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat the same plans. These two let them reuse the code compiled for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from ratemill.plans import archive, daily_rates, fetching
+from ratemill.plans import archive, archive_audits, daily_rates, fetching
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store
 from tests.support import day, land, quote, rows_of, spec, time
@@ -60,6 +60,14 @@ def test_a_correction_changes_the_days_that_carried_it_and_nothing_else(spark, t
     assert set(Path(table.location.path).rglob("*.parquet")) == files
 
 
+def test_a_frozen_page_is_stale_but_a_peg_or_a_weekend_is_not(spark, tmp_path):
+    eur_rates = [1, 2, 2, 2, 3, 4, 4, 4, 4, 2]
+    quotes = [quote(n, "a", f"2026-01-{n:02}", 7) for n in range(1, 11)]
+    quotes += [quote(20 + n, "a", f"2026-01-{n:02}", rate, currency="EUR") for n, rate in enumerate(eur_rates, 1)]
+    stale = archive_audits.stale_rate_audit(spark, land(tmp_path, source_spec=[spec("a")], quote_archive=quotes))
+    assert rows_of(stale) == [("a", day("2026-01-06"), day("2026-01-09"), 4, 7.0, 4.0)]
+
+
 def test_runs_of_unknown_sources_are_reported(spark, tmp_path):
     runs = [{"run_id": n, "source": source, "as_of": time("2026-03-01")} for n, source in enumerate("aab")]
     source = spec("a", "wide_csv", pad_days=4, request_format="d/M/yyyy", url_template="x?{from}-{to}&{currency}")

@@ -44,6 +44,10 @@ def test_elements_nest_to_any_depth():
     assert pages_of(page).find("div", "row").text().to_pylist() == ["a" * depth for depth in range(500, 0, -1)]
 
 
+def test_a_long_page_without_any_end_tags_is_not_one_deep_nest():
+    assert rows_of("<table>" + "<tr><td>a<td>b" * 5000) == [[["a", "b"]] * 5000]
+
+
 @st.composite
 def elements(draw, content):
     name = draw(st.sampled_from(["tr", "td", "TD", "div", "span"]))

@@ -52,7 +52,8 @@ def test_salting_shares_a_crowded_key_among_tasks(spark_at_scale, lopsided):
 
 def test_a_table_is_broadcast_only_while_it_is_small(spark, capsys):
     session = spark.newSession()
-    session.conf.set(settings.BROADCAST_BYTES.key, 1000)
+    for threshold in (settings.BROADCAST_BYTES.key, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(threshold, 1000)
     for n_rows, is_shuffled in ((10, False), (1000, True)):
         look_up(session.range(5000), session.range(n_rows), ["id"], ["id"]).explain()
         assert ("SortMergeJoin" in capsys.readouterr().out) is is_shuffled

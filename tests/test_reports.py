@@ -145,6 +145,11 @@ def test_reports_of_different_shapes_share_a_store(spark, landed, tmp_path):
     assert set(rows_of(Store.open(spark, tmp_path)[REPORT].read(), "source")) == {("long",), ("wide",)}
 
 
+def test_one_source_can_be_rebuilt_for_a_window_of_months(spark, landed, november):
+    report = reports.source_report(spark, landed, None, "json", day("2026-10-15"), day("2026-11-01"))
+    assert_same_rows(report, november[REPORT].read_source("json").select(report.columns))
+
+
 def test_a_stopped_backfill_hides_its_unfinished_month_and_resumes(spark, landed, tmp_path, monkeypatch):
     landing, store, write_tables = Landing(spark, landed), Store.open(spark, tmp_path), backfill.write_tables
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.numbers import array_median, is_finite, median_of_three
@@ -36,45 +36,47 @@ def with_market(days: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(markets), ["rate_date", "panel"]).drop("panel")
 
 
+def with_history(days: DataFrame) -> DataFrame:
+    """Add what each source published before the day: its `last_` values, and its `usual_` ones of three days."""
+    history = Window.partitionBy("source").orderBy("rate_date")
+    values = {
+        "eur": F.col("eur_rate"),
+        "usd": F.log("usd_rate"),
+        "cross": F.col("log_cross"),
+        "markup": F.col("log_cross") - F.col("market"),
+    }
+    last = {f"last_{name}": F.last(value, ignorenulls=True).over(before(history)) for name, value in values.items()}
+    usual = {
+        f"usual_{name}": median_of_three(*(F.lag(value, back).over(history) for back in (1, 2, 3)))
+        for name, value in values.items()
+    }
+    return days.withColumns(last | usual)
+
+
 def estimate_examples(pairs: DataFrame) -> DataFrame:
     """One row per source and day that has a USD rate and an earlier EUR rate. No feature uses that day's own.
 
     `guess` is the logarithm of the USD rate, times the market's cross, times the source's usual markup on it.
-    Each feature is the amount by which another way of guessing differs from that.
+    Where the market is unknown or far off the source's own usual cross, that is used instead. Each feature
+    is the amount by which another way of guessing differs.
     """
     positive = pairs.withColumns({rate: F.when(F.col(rate) > 0, F.col(rate)) for rate in RATE_COLUMNS})
-    days = with_market(stage(positive).withColumn("log_cross", F.log("eur_rate") - F.log("usd_rate")))
-    history = Window.partitionBy("source").orderBy("rate_date")
+    days = with_history(with_market(stage(positive).withColumn("log_cross", F.log("eur_rate") - F.log("usd_rate"))))
 
-    def last_earlier(name: str) -> Column:
-        return F.last(name, ignorenulls=True).over(before(history))
-
-    known = days.withColumn("markup", F.col("log_cross") - F.col("market")).select(
-        *SOURCE_DAY,
-        "market",
-        F.log("usd_rate").alias("log_usd"),
-        F.log(_recent_median("usd_rate", history)).alias("recent_usd"),
-        F.col("eur_rate").alias("actual_eur"),
-        last_earlier("eur_rate").alias("carried_eur"),
-        last_earlier("log_cross").alias("last_cross"),
-        last_earlier("markup").alias("last_markup"),
-        _recent_median("markup", history).alias("usual_markup"),
-    )
-    is_misprint = F.abs(F.col("log_usd") - F.col("recent_usd")) > MISPRINT_JUMP
-    usd, market = F.when(is_misprint, F.col("recent_usd")).otherwise(F.col("log_usd")), F.col("market")
-    others = [usd + market + F.col("last_markup"), usd + F.col("last_cross"), F.log("carried_eur")]
+    is_misprint = F.abs(F.log("usd_rate") - F.col("usual_usd")) > MISPRINT_JUMP
+    usd, market = F.when(is_misprint, F.col("usual_usd")).otherwise(F.log("usd_rate")), F.col("market")
+    own_cross = F.coalesce("usual_cross", "last_cross", market)
+    cross = own_cross + ordinary_or_zero(market + F.coalesce("usual_markup", "last_markup") - own_cross)
+    others = [usd + market + F.col("last_markup"), usd + F.col("last_cross"), F.log("last_eur")]
     features = (ordinary_or_zero(other - F.col("guess")).alias(name) for name, other in zip(ESTIMATE_FEATURES, others))
     return (
-        known.dropna(subset=["log_usd", "carried_eur"])
-        .withColumn("guess", F.coalesce(usd + market + F.zeroifnull("usual_markup"), *others))
-        .select(*SOURCE_DAY, "actual_eur", "carried_eur", "guess", *features)
+        days.dropna(subset=["usd_rate", "last_eur"])
+        .withColumn("guess", F.coalesce(usd + cross, F.log("last_eur")))
+        .select(*SOURCE_DAY, "eur_rate", "last_eur", "guess", *features)
+        .withColumnsRenamed({"eur_rate": "actual_eur", "last_eur": "carried_eur"})
     )
 
 
-def _recent_median(name: str, history: WindowSpec) -> Column:
-    return median_of_three(*(F.lag(name, back).over(history) for back in (1, 2, 3)))
-
-
 @job
 def missing_eur_estimate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, test_from: dt.date = dt.date(2025, 4, 1)

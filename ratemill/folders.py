@@ -41,8 +41,8 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def touch(self) -> None:
-        """Create an empty marker file."""
+    def make_empty(self) -> None:
+        """Write a marker file without content."""
         file_system, path = self._resolve()
         file_system.create(path, True).close()
 

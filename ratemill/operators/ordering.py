@@ -95,7 +95,8 @@ def _along_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Sum | Latest]
 ) -> DataFrame:
     # The ranges come from a sample, so they are written down before two steps rely on them.
-    blocks = stage(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stage(rows.repartitionByRange(n_blocks, *keys, *order).withColumn("_block", F.spark_partition_id()))
     summaries = blocks.groupBy(F.struct(*keys).alias("_keys"), "_block").agg(
         *(column.of_block(F.struct(*order)).alias(name) for name, column in columns.items())
     )
@@ -108,8 +109,9 @@ def _along_blocks(
             for name, column in columns.items()
         ),
     )
+    one_per_task = blocks.repartitionById(n_blocks, "_block").withColumn("_keys", F.struct(*keys))
     # There are at most as many summaries as ranges plus crowded groups, however many rows these hold.
-    joined = blocks.withColumn("_keys", F.struct(*keys)).join(F.broadcast(carried), ["_keys", "_block"])
+    joined = one_per_task.join(F.broadcast(carried), ["_keys", "_block"])
     own = _over(columns, Window.partitionBy(*keys, "_block").orderBy(*order))
     combined = {name: column.combine(F.col(f"_{name}_in"), own[name]) for name, column in columns.items()}
     return joined.withColumns(combined).drop(*carried.columns)

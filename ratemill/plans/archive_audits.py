@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import month_of
+from ratemill.functions.dates import month_of, months_between
 from ratemill.functions.text import trimmed
 from ratemill.jobs import job
 from ratemill.operators.quotes import along_series, in_series, last_fetched, standing_pairs, standing_rates, with_rate
 from ratemill.operators.skew import spread
 from ratemill.sources.landing import Landing
-from ratemill.vocabulary import RATE_COLUMNS, SERIES, SERIES_DAY
+from ratemill.vocabulary import RATE_COLUMNS, SERIES, SERIES_DAY, SOURCE_MONTH
 from ratemill.workspace import stage
 
 # Bad texts are reported from this share on. The sketch miscounts by less than 0.1% of all bad texts.
@@ -53,13 +53,11 @@ def coverage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     next_quoted = F.lead("quoted_month").over(Window.partitionBy("source").orderBy("quoted_month"))
     stretches = quoted.withColumn("until", F.coalesce(F.add_months(next_quoted, -1), "quoted_month"))
-    offsets = F.sequence(F.lit(0), F.months_between("until", "quoted_month").cast("int"))
-    month = F.add_months("quoted_month", "offset")
-    months = stretches.withColumn("offset", F.explode(offsets)).select(
-        "source",
-        month.alias("month_start"),
-        F.day(F.last_day(month)).alias("n_calendar_days"),
-        *(F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
+    is_quoted = F.col("month_start") == F.col("quoted_month")
+    months = stretches.withColumn("month_start", F.explode(months_between("quoted_month", "until"))).select(
+        *SOURCE_MONTH,
+        F.day(F.last_day("month_start")).alias("n_calendar_days"),
+        *(F.when(is_quoted, F.col(name)).otherwise(0).alias(name) for name in counts),
     )
     n_either = F.col("n_usd") + F.col("n_eur") - F.col("n_both")
     return months.withColumns({"n_neither": F.col("n_calendar_days") - n_either, "ragged": n_either > F.col("n_both")})

@@ -79,7 +79,7 @@ class Backfill:
         contents = {REPORT: harvest.report(load_no=attempt), **harvest.findings()}
         write_tables(self._store, contents, partial(StoredTable.replace_months, months=months))
         for month in months:
-            (self._markers / f"{month}_attempt_{attempt}").touch()
+            (self._markers / f"{month}_attempt_{attempt}").make_empty()
 
 
 def _months_in(rows: DataFrame) -> list[dt.date]:

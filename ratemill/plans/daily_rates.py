@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import moment, month_of
+from ratemill.functions.dates import moment, month_of, months_between
 from ratemill.jobs import job
 from ratemill.operators.filling import fill_days
 from ratemill.operators.ordering import whole
@@ -20,7 +20,6 @@ FILLED_SERIES = Table("filled_series", order=("currency", "rate_date"))
 
 # The quote that is in force on a day of `FILLED_SERIES`. In this order, a greater one supersedes a lesser.
 _QUOTE = ("quote_date", "fetched_at", "quote_id", "rate")
-_SERIES_MONTH = (*SERIES, "month_start")
 
 
 @job
@@ -71,8 +70,21 @@ def months_at_stake(table: StoredTable, delivered: DataFrame) -> DataFrame:
     return recent.join(starts, list(SERIES)).filter(reaches(F.col("start"))).drop("start")
 
 
-def replace_series_months(table: StoredTable, refilled: DataFrame) -> None:
-    table.replace(refilled, keys=refilled.select(*_SERIES_MONTH))
+def refill(table: StoredTable, rates: DataFrame) -> None:
+    """Merge standing rates into `FILLED_SERIES`, by filling anew the months that they can affect."""
+    if not table.exists():
+        table.overwrite(filled_series(rates))
+        return
+    delivered = stage(rates)
+    stored = months_at_stake(table, delivered)
+    month = F.trunc("rate_date", "month")
+    affected = (
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*SERIES)
+        .agg(F.min(month).alias("first"), F.max(month).alias("last"))
+        .select(*SERIES, F.explode(months_between("first", "last")).alias("month_start"))
+    )
+    table.replace(filled_series(delivered, stored), keys=stage(affected))
 
 
 def refresh_filled_series(store: Store, quotes: DataFrame, specs: DataFrame) -> DataFrame:
@@ -91,8 +103,8 @@ def refresh_filled_series(store: Store, quotes: DataFrame, specs: DataFrame) ->
     changes = days.select(*SERIES_DAY, kind.alias("change"), old_rate.alias("old_rate"), new_rate.alias("new_rate"))
     listed = store.save("filled_series_changes", changes.dropna(subset="change"))
 
-    altered = days.filter(~content.eqNullSafe(F.col("old"))).select(*_SERIES_MONTH).distinct()
-    replace_series_months(table, days.drop("old").join(altered, list(_SERIES_MONTH), "left_semi"))
+    altered = stage(days.filter(~content.eqNullSafe(F.col("old"))).select(*SERIES, "month_start").distinct())
+    table.replace(days.drop("old").join(altered, altered.columns, "left_semi"), keys=altered)
     return listed
 
 

@@ -16,11 +16,13 @@ from ratemill.operators.layouts import LONG_CSV_FIELDS, WIDE_CSV_FIELDS
 from ratemill.operators.skew import look_up
 from ratemill.sources.files import from_name_part, read_files, to_name_part
 from ratemill.sources.landing import Landing
-from ratemill.sources.store import Store
+from ratemill.sources.store import Store, Table
 from ratemill.sources.workbooks import with_first_sheet
 from ratemill.vocabulary import LONG_CSV, RATE_COLUMNS, WIDE_CSV
 from ratemill.workspace import side_by_side, stage
 
+LANDED_GRID = Table("landed_grid", order=("fetched_at", "row_no"), monthly=False)
+
 # The schema of each shape of CSV file: the position of every field that is read.
 CSV_SCHEMAS = {WIDE_CSV: WIDE_CSV_FIELDS, LONG_CSV: LONG_CSV_FIELDS}
 
@@ -102,11 +104,11 @@ def _field(name: str) -> Column:
 
 @job
 def ingest_workbook_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the spreadsheets in `input_dir` as a `sheet_grid` table, and return its cells one by one.
+    """Add the spreadsheets in `input_dir` to a table with the columns of `sheet_grid`, and return its cells.
 
     Files are named as by `workbook_file_name`. Those that are not, or are no workbooks, are quarantined.
     """
-    store = Store.open(spark, output_dir)
+    store = Store.open(spark, output_dir, sized_for=input_dir)
     time_part, source = (F.regexp_extract("file_name", _WORKBOOK_NAME, group) for group in (1, 2))
     named = read_files(spark, input_dir).withColumns(
         {"source": from_name_part(source), "fetched_at": F.translate(time_part, "~", ":").try_cast("timestamp_ntz")}
@@ -115,15 +117,17 @@ def ingest_workbook_folder(spark: SparkSession, input_dir: str, output_dir: str
     reason = F.coalesce("error", F.when(is_misnamed, "The name tells no source and time"))
     sheets = stage(with_first_sheet(named).withColumn("reason", reason))
 
+    readable = sheets.filter(F.col("reason").isNull())
     grid = (
-        sheets.filter(F.col("reason").isNull())
-        .select(*DOWNLOAD, F.inline("lines"))
+        readable.select(*DOWNLOAD, F.inline("lines"))
         .filter(F.col("line_no") >= FIRST_GRID_LINE)
         .select(*DOWNLOAD, (F.col("line_no") - FIRST_GRID_LINE).cast("int").alias("row_no"), "cells")
     )
     unreadable = sheets.filter(F.col("reason").isNotNull()).select("file_name", "reason")
     landed, _ = side_by_side(
-        spark, partial(store.save, "sheet_grid.parquet", grid), partial(store.save, "workbook_quarantine", unreadable)
+        spark,
+        partial(store[LANDED_GRID].replace, grid, keys=readable.select(*DOWNLOAD)),
+        partial(store.save, "workbook_quarantine", unreadable),
     )
     cells = landed.select(*DOWNLOAD, "row_no", F.posexplode("cells").alias("col_no", "cell_text"))
     return cells.filter(~is_blank("cell_text"))

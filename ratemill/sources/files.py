@@ -1,5 +1,6 @@
 """Whole files, read and written by tasks, with names that say what they hold."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,7 +29,7 @@ def from_name_part(part: Column | str) -> Column:
 @contextmanager
 def replacing(folder_uri: str, file_name: str) -> Iterator[BinaryIO]:
     """Write a file from inside a task. It takes its name only once complete, so a task may fail or run twice."""
-    file_system, folder = fs.FileSystem.from_uri(folder_uri)
+    file_system, folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     stream = file_system.open_output_stream(draft, buffer_size=1 << 16)
     try:

@@ -18,6 +18,9 @@ SHEET_COLUMNS = {
     "eur_text": "string",
 }
 
+# Only a sheet with more lines than this, which no spreadsheet program opens, may continue in the next file.
+UNBROKEN_LINES = 1 << 20
+
 _FOLDER_COLUMNS = {"month_start": "date", BUCKET: "int"}
 _BUCKET_COUNT = "_buckets"
 _DIALECT = {
@@ -30,9 +33,10 @@ _DIALECT = {
 
 
 def write_sheets(lines: DataFrame, folder: Location, buckets: int) -> None:
-    """Replace the export in `folder`. All lines of a sheet stand in one file, together and in order."""
-    placed = lines.select(*SHEET_COLUMNS, "month_start", source_bucket(buckets))
-    ordered = placed.repartition(*_FOLDER_COLUMNS).sortWithinPartitions(*_FOLDER_COLUMNS, "source", "line_no")
+    """Replace the export in `folder`. The lines of a sheet stand together and in order. `lines` is read twice."""
+    placed, sheet = lines.select(*SHEET_COLUMNS, "month_start", source_bucket(buckets)), (*_FOLDER_COLUMNS, "source")
+    part_of_sheet = F.floor(F.col("line_no") / UNBROKEN_LINES)
+    ordered = placed.repartitionByRange(*sheet, part_of_sheet).sortWithinPartitions(*sheet, "line_no")
     writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
     writer.partitionBy(*_FOLDER_COLUMNS).csv(folder.path)
     (folder / _BUCKET_COUNT).create_text(str(buckets))
@@ -44,7 +48,7 @@ def read_sheets(folder: Location) -> DataFrame:
 
 
 def read_sheet(folder: Location, source: str, month_start: dt.date) -> DataFrame:
-    """The lines of one sheet, read from the one file that holds it."""
+    """The lines of one sheet, read from the one folder that holds it."""
     bucket = source_bucket(int((folder / _BUCKET_COUNT).read_text()), F.lit(source))
     in_file = _scan(folder).filter((F.col("month_start") == month_start) & (F.col(BUCKET) == bucket))
     return in_file.filter(F.col("source") == source).select(*SHEET_COLUMNS)

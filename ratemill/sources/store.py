@@ -79,6 +79,7 @@ class StoredTable:
         self._partitioning = ["month_start", BUCKET] if table.monthly else [BUCKET]
         self._description = self.location / "_table.json"
         self._redo = store.root / "_redo" / table.name
+        self._pending = self._redo / "_pending.json"
         self._schema: StructType | None = None
         self._buckets = store.buckets
         if self._description.exists():
@@ -146,28 +147,29 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while its partitions were being swapped in."""
-        if self.exists() and (self._redo / "_touched.json").exists() and not (self._redo / "_PUBLISHED").exists():
+        if self.exists() and self._pending.size():
             self._publish()
 
     def _rewrite(self, rows: DataFrame, touched: list[str]) -> DataFrame:
         """Make `rows` the whole content of the touched partitions and of those that they fall into.
 
         Spark swaps partitions in one at a time, and a stop between two steps would lose rows that were
-        only being kept. So the new content is saved first, where `recover` finds it.
+        only being kept. So the new content is saved first, with a list of the partitions that are pending.
+        That list is emptied last, and until then tells `recover` to finish the work.
         """
         self._write(self._gather(rows.select(self._names)), self._redo, "static")
-        (self._redo / "_touched.json").create_text(json.dumps(touched))
+        self._pending.create_text(json.dumps(touched))
         self._publish()
         return self.read()
 
     def _publish(self) -> None:
-        touched = json.loads((self._redo / "_touched.json").read_text())
+        touched = json.loads(self._pending.read_text())
         saved = self._scan(self._redo)
         self._write(saved, self.location, "dynamic")
         refilled = self._folders_in(self._redo, {folder.partition("/")[0] for folder in touched})
         for emptied in set(touched).difference(refilled):
             saved.drop(*self._partitioning).limit(0).write.mode("overwrite").parquet((self.location / emptied).path)
-        (self._redo / "_PUBLISHED").touch()
+        self._pending.make_empty()
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits those of a very large source."""

@@ -7,7 +7,7 @@ from ratemill.functions.numbers import array_mean
 from ratemill.jobs import job
 from ratemill.operators.ordering import top_rows
 from ratemill.operators.quotes import latest_per_day, standing_rates
-from ratemill.plans.daily_rates import FILLED_SERIES, filled_series, months_at_stake, replace_series_months
+from ratemill.plans.daily_rates import FILLED_SERIES, refill
 from ratemill.sources.store import Table
 from ratemill.streaming.views import LiveView
 from ratemill.vocabulary import SERIES, SERIES_DAY
@@ -59,12 +59,7 @@ class FilledRates(LiveView):
     landed_table = "quote_archive"
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        table, rates = self.store[FILLED_SERIES], standing_rates(batch, self.landing.specs)
-        if table.exists():
-            delivered = stage(rates)
-            replace_series_months(table, stage(filled_series(delivered, months_at_stake(table, delivered))))
-        else:
-            table.overwrite(filled_series(rates))
+        refill(self.store[FILLED_SERIES], standing_rates(batch, self.landing.specs))
 
     def read(self) -> DataFrame:
         return self.store[FILLED_SERIES].read().select(*SERIES_DAY, "rate", "quote_date")

@@ -140,7 +140,7 @@ def test_csv_downloads_are_read_in_their_own_charsets(spark, landed, tmp_path):
     ]
 
 
-def test_workbook_downloads_land_as_a_grid_and_broken_ones_stop_nothing(spark, tmp_path):
+def test_workbook_downloads_land_as_a_grid_and_broken_ones_stop_nothing(spark, landed, tmp_path):
     whole = workbook((1, ["Title"]), (2, [None, "EURO"]), (5, ["2026-01-01", None, 2.5]))
     files = {"2026-03-08T02~30~00.5_a_b.xlsx": whole}
     files |= {"2026-03-08T00~00~00_cut.xlsx": whole[:-40], "unnamed.xlsx": whole}
@@ -149,4 +149,4 @@ def test_workbook_downloads_land_as_a_grid_and_broken_ones_stop_nothing(spark, t
     download = ("a_b", time("2026-03-08T02:30:00.5"))
     assert rows_of(cells) == [(*download, 0, 1, "EURO"), (*download, 3, 0, "2026-01-01"), (*download, 3, 2, "2.5")]
     assert rows_of(store.load("workbook_quarantine"), "file_name") == [(name,) for name in list(files)[1:]]
-    Landing(spark, store.root.path).check("sheet_grid")
+    assert store[ingest.LANDED_GRID].read().dtypes == Landing(spark, landed).grids.dtypes

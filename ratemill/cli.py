@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.add_argument("input_dir", help="the folder of the landed tables")
+        command.add_argument("input_dir", help="the folder of the landed tables, unless the job says otherwise")
         command.add_argument("--output-dir", help="the folder in which the job's tables are stored")
         command.add_argument("--local-cores", type=int, help="run on this many cores of this machine")
         _add_own_options(command, job)

@@ -50,7 +50,7 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Unusable quotes score 1 and have their verdict as kind, as do rates that are `not_positive`. Others are a
     `decimal_shift` or `spike` if they score at least one half, else a `level_change` or `plausible`.
-    Quotes of unknown sources and those with `no_neighbours` cannot be judged, and have no score.
+    Quotes of unknown sources and those with `no_neighbours` cannot be assessed, and have no score.
     """
     landing = Landing(spark, input_dir)
     quotes = stage(with_verdict(spread(landing.quotes, *SERIES_DAY), landing.specs).drop("rate_text").distinct())

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = _proper(links.select(F.greatest(*ends), F.least(*ends)))
-    edges = stage(edges.mapInArrow(_contract_batches, edges.schema))
+    edges = stage(edges.mapInArrow(_collapse_batches, edges.schema))
     while not _are_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges))))
     return edges
@@ -55,7 +55,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.filter("is_tangled").isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the edges of each Arrow batch into stars, which saves the steps that short chains would take."""
     for batch in batches:
         parents = {}

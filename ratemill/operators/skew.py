@@ -17,7 +17,7 @@ SMALL_INPUT_TASKS = 64
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size, for Parquet that of the compressed columns.
 
-    It runs no job, and errs upwards: filters and aggregates count as keeping all rows.
+    It runs no job. Filters and aggregates count as keeping all rows, so stage a table to learn its true size.
     """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

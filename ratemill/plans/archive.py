@@ -10,7 +10,6 @@ from ratemill.functions.dates import moment, month_of
 from ratemill.functions.text import is_blank
 from ratemill.jobs import job
 from ratemill.operators.filling import as_printed, fill_days, without_placeholders
-from ratemill.operators.grids import downloads, year_table
 from ratemill.operators.ordering import top_rows
 from ratemill.operators.quotes import (
     USABLE,
@@ -23,6 +22,7 @@ from ratemill.operators.quotes import (
 from ratemill.operators.reports import REPORT_COLUMNS, monthly_summaries, of_currency, report_lines
 from ratemill.operators.skew import look_up, spread
 from ratemill.plans.harvest import Harvest
+from ratemill.plans.spreadsheets import latest_year_tables
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
 from ratemill.vocabulary import RATE_COLUMNS, SOURCE_DAY, SOURCE_MONTH
@@ -40,22 +40,22 @@ def normalize_quotes(spark: SparkSession, input_dir: str, output_dir: str | None
     The usable quotes are stored as a typed table, and the others are quarantined with their text.
     """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    judged = stage(_judged(spread(landing.quotes, "quote_id"), landing.specs).distinct())
+    assessed = stage(_assessed(spread(landing.quotes, "quote_id"), landing.specs).distinct())
     is_usable = F.col("verdict") == USABLE
-    usable = judged.filter(is_usable).drop("rate_text", "verdict").withColumn("month_start", month_of("rate_date"))
+    usable = assessed.filter(is_usable).drop("rate_text", "verdict").withColumn("month_start", month_of("rate_date"))
     stored, quarantined = side_by_side(
         spark,
         partial(store[USABLE_QUOTES].overwrite, usable),
-        partial(store.save, "quote_quarantine", judged.filter(~is_usable)),
+        partial(store.save, "quote_quarantine", assessed.filter(~is_usable)),
     )
     both = stored.withColumn("verdict", F.lit(USABLE)).unionByName(quarantined, allowMissingColumns=True)
     return both.select("quote_id", "source", "rate_date", "currency", "rate", "verdict")
 
 
-def _judged(quotes: DataFrame, specs: DataFrame) -> DataFrame:
+def _assessed(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """The quotes with their `rate` and `verdict`. Only those that are not usable keep their text."""
-    judged = with_verdict(quotes, specs)
-    return judged.withColumn("rate_text", F.when(F.col("verdict") != USABLE, F.col("rate_text")))
+    assessed = with_verdict(quotes, specs)
+    return assessed.withColumn("rate_text", F.when(F.col("verdict") != USABLE, F.col("rate_text")))
 
 
 def merge_delivery(store: Store, quotes: DataFrame, specs: DataFrame, load_no: int) -> DataFrame:
@@ -64,7 +64,7 @@ def merge_delivery(store: Store, quotes: DataFrame, specs: DataFrame, load_no: i
     For each series and day the quote that was fetched last wins, whichever delivery brought it. So
     deliveries may come in any order, and one that was stopped halfway can simply be run again.
     """
-    judged = stage(_judged(spread(quotes, "quote_id"), specs).withColumn("load_no", F.lit(load_no)))
+    assessed = stage(_assessed(spread(quotes, "quote_id"), specs).withColumn("load_no", F.lit(load_no)))
     is_usable = F.col("verdict") == USABLE
 
     def in_months(rates: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def merge_delivery(store: Store, quotes: DataFrame, specs: DataFrame, load_no: i
 
     rates, _ = side_by_side(
         store.root.spark,
-        partial(store[RATES].merge, in_months(judged.filter(is_usable)), settle),
-        partial(store.save, f"delivery_quarantine/load={load_no}", judged.filter(~is_usable).distinct()),
+        partial(store[RATES].merge, in_months(assessed.filter(is_usable)), settle),
+        partial(store.save, f"delivery_quarantine/load={load_no}", assessed.filter(~is_usable).distinct()),
     )
     return rates.select("source", "currency", "rate_date", "rate", "quote_id", "fetched_at", "load_no")
 
@@ -153,8 +153,8 @@ def archive_monthly_report(spark: SparkSession, input_dir: str, output_dir: str
 
     known = landing.specs.select("source", F.lit(True).alias("is_known"))
     reason = F.when(F.col("is_known").isNull(), "unknown_source").when(F.col("rate_date").isNull(), "no_date")
-    judged = look_up(landing.quotes, known, ["source"], ["quote_id"], "left").withColumn("reason", reason)
-    unplaced = judged.filter(F.col("reason").isNotNull()).drop("is_known").distinct()
+    assessed = look_up(landing.quotes, known, ["source"], ["quote_id"], "left").withColumn("reason", reason)
+    unplaced = assessed.filter(F.col("reason").isNotNull()).drop("is_known").distinct()
 
     writes = partial(store[ARCHIVE_REPORT].overwrite, report), partial(store.save, "unplaced_quotes", unplaced)
     return side_by_side(spark, *writes)[0]
@@ -167,21 +167,23 @@ def monthly_average_panel(spark: SparkSession, input_dir: str, output_dir: str |
     Averages computed from landed payloads come first, then those of the archive, then published ones.
     """
     landing = Landing(spark, input_dir)
-    published = year_table(landing.grids, downloads(landing.grids, landing.specs, latest_only=True))
-    origins = {
-        "payload": monthly_summaries(Harvest.of(landing.payloads, landing.specs).days()),
-        "archive": monthly_summaries(archive_days(landing.quotes, landing.specs)),
-        "published": published.withColumns(
-            {"month_start": month_of("period"), "avg_usd": F.col("usd_average"), "avg_eur": F.col("eur_average")}
-        ),
-    }
-    candidates = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        (
-            averages.withColumns({"origin": F.lit(origin), "preference": F.lit(preference)})
-            for preference, (origin, averages) in enumerate(origins.items())
-        ),
+
+    def from_payloads() -> DataFrame:
+        return stage(monthly_summaries(Harvest.of(landing.payloads, landing.specs).days()))
+
+    def from_archive() -> DataFrame:
+        return stage(monthly_summaries(archive_days(landing.quotes, landing.specs)))
+
+    def as_published() -> DataFrame:
+        figures = latest_year_tables(landing).withColumn("month_start", month_of("period"))
+        return figures.withColumnsRenamed({"usd_average": "avg_usd", "eur_average": "avg_eur"})
+
+    origins = {"payload": from_payloads, "archive": from_archive, "published": as_published}
+    labelled = (
+        averages.withColumns({"origin": F.lit(origin), "preference": F.lit(preference)})
+        for preference, (origin, averages) in enumerate(zip(origins, side_by_side(spark, *origins.values())))
     )
+    candidates = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
     best = top_rows(candidates, SOURCE_MONTH, [F.col("preference"), F.desc("row_no")])
     usd, eur = F.col("avg_usd"), F.col("avg_eur")
     panel = best.select(*SOURCE_MONTH, "origin", usd, eur, F.when((usd > 0) & (eur > 0), eur / usd).alias("eur_in_usd"))

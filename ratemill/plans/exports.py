@@ -1,6 +1,7 @@
 """Hand the reports over to people: as CSV sheets, or as one spreadsheet workbook per source."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import reporting_window
 from ratemill.functions.numbers import four_decimals
 from ratemill.jobs import job
-from ratemill.operators.grids import YEAR_TABLE_COLUMNS, downloads, year_table
-from ratemill.operators.payloads import in_months
+from ratemill.operators.grids import YEAR_TABLE_COLUMNS
 from ratemill.operators.skew import look_up
-from ratemill.plans.harvest import Harvest
+from ratemill.plans.harvest import REPORT, Harvest
+from ratemill.plans.spreadsheets import YEAR_TABLES, latest_year_tables
 from ratemill.sources.files import to_name_part
 from ratemill.sources.landing import Landing
 from ratemill.sources.sheets import read_sheets, write_sheets
 from ratemill.sources.store import Store
 from ratemill.sources.workbooks import write_workbooks
 from ratemill.vocabulary import SOURCE_MONTH, YEAR_SHEET_NAME
-from ratemill.workspace import stage
+from ratemill.workspace import side_by_side, stage
 
 # The header lines of the two kinds of sheet, and what a summary line shows for a month without rates.
 MONTH_SHEET_HEADER = ("date", "usd_rate", "eur_rate")
@@ -49,38 +50,12 @@ def sheet_lines(report: DataFrame) -> DataFrame:
     )
 
 
-def _sheets_to_export(landing: Landing, as_of: dt.date | None) -> DataFrame:
-    payloads = in_months(landing.payloads, *reporting_window(as_of)) if as_of else landing.payloads
-    return sheet_lines(stage(Harvest.of(payloads, landing.specs).report()))
-
-
-@job
-def report_sheet_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date | None = None
-) -> DataFrame:
-    """Export the reports as CSV sheets with four-decimal rates, and return their lines as read back.
-
-    All landed months are exported, or with `as_of` just the month before that day.
-    """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    write_sheets(_sheets_to_export(landing, as_of), store.root / "sheets", store.buckets)
-    return read_sheets(store.root / "sheets")
-
-
-@job
-def workbook_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date | None = None
-) -> DataFrame:
-    """Write one XLSX workbook per source, with a sheet per month, and return one row per written sheet.
-
-    All landed months are exported, or with `as_of` just the month before that day. A spreadsheet source
-    gets a single sheet with its twelve-month table instead.
-    """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
-    months = _sheets_to_export(landing, as_of).select(
+def deliver_workbooks(report: DataFrame, year_tables: DataFrame, store: Store) -> DataFrame:
+    """Write one XLSX workbook per source into the store's `workbooks` folder, and list the written sheets."""
+    months = sheet_lines(report).select(
         "source", "sheet_no", "sheet_name", "line_no", F.array("date_text", "usd_text", "eur_text").alias("texts")
     )
-    years = year_table(landing.grids, downloads(landing.grids, landing.specs, latest_only=True)).select(
+    years = year_tables.select(
         "source",
         F.lit(1).alias("sheet_no"),
         F.lit(YEAR_SHEET_NAME).alias("sheet_name"),
@@ -92,6 +67,37 @@ def workbook_export(
     return store.save("workbook_sheets", write_workbooks(lines, store.root / "workbooks"))
 
 
+def _fresh_report(landing: Landing) -> DataFrame:
+    return stage(Harvest.of(landing.payloads, landing.specs).report())
+
+
+@job
+def report_sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the reports of all landed months as CSV sheets with four-decimal rates, and read their lines back."""
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    write_sheets(sheet_lines(_fresh_report(landing)), store.root / "sheets", store.buckets)
+    return read_sheets(store.root / "sheets")
+
+
+@job
+def workbook_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one XLSX workbook per source, with a sheet for each landed month, and list the written sheets.
+
+    A spreadsheet source gets a single sheet with its twelve-month table instead.
+    """
+    landing = Landing(spark, input_dir)
+    report, years = side_by_side(spark, partial(_fresh_report, landing), partial(latest_year_tables, landing))
+    return deliver_workbooks(report, years, Store.open(spark, output_dir))
+
+
+@job
+def monthly_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None, as_of: dt.date) -> DataFrame:
+    """Hand over what `monthly_run` stored in `input_dir` for the month before `as_of`, as one workbook per source."""
+    stored, (month, _) = Store.open(spark, input_dir), reporting_window(as_of)
+    report = stored[REPORT].read().filter(F.col("month_start") == month)
+    return deliver_workbooks(report, stored[YEAR_TABLES].read(), Store.open(spark, output_dir))
+
+
 def _under_headers(lines: DataFrame) -> DataFrame:
     """Move all lines down by one, and let the first of each sheet bring the header along."""
     titles = F.when(F.col("numbers").isNull(), F.lit(list(MONTH_SHEET_HEADER)))

@@ -100,7 +100,7 @@ def missing_requests(spark: SparkSession, input_dir: str, output_dir: str | None
 
 @job
 def fetch_status_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each source-month's fetches by status, and judge it `ok`, `partial` or `failed`.
+    """Count each source-month's fetches by status, and rate it `ok`, `partial` or `failed`.
 
     A CSV source sends its whole month in one download, so any unanswered request fails it.
     """

@@ -58,14 +58,14 @@ def spike_filtered_rates(
     def state(trusted: Column, in_a_row: Column, rejected: Column) -> Column:
         return F.struct(trusted.alias("trusted"), in_a_row.alias("in_a_row"), rejected.alias("rejected"))
 
-    def judge(so_far: Column, day: Column) -> Column:
+    def decide(so_far: Column, day: Column) -> Column:
         rate, trusted, in_a_row, rejected = day["rate"], so_far["trusted"], so_far["in_a_row"], so_far["rejected"]
         is_accepted = (F.greatest(rate, trusted) / F.least(rate, trusted) <= max_ratio) | (in_a_row >= max_rejected)
         replaced = F.array_append(rejected, F.struct(day["rate_date"].alias("day"), trusted.alias("trusted")))
         return F.when(is_accepted, state(rate, F.lit(0), rejected)).otherwise(state(trusted, in_a_row + 1, replaced))
 
     start = state(F.col("days")[0]["rate"], F.lit(0), F.array().cast("array<struct<day: date, trusted: double>>"))
-    replacements = F.aggregate("days", start, judge, lambda end: F.map_from_entries(end["rejected"]))
+    replacements = F.aggregate("days", start, decide, lambda end: F.map_from_entries(end["rejected"]))
     replacement = F.try_element_at("replacements", F.col("rate_date"))
     return (
         positive_rates(landing.quotes, landing.specs)

@@ -23,4 +23,4 @@ CROWDED_ROWS = Setting("spark.ratemill.crowdedRows", 100_000)
 SMALL_INPUT_BYTES = Setting("spark.ratemill.smallInputBytes", 16 << 20)
 
 # New stored tables get one bucket of sources for this many bytes of landed input.
-BYTES_PER_BUCKET = Setting("spark.ratemill.landedBytesPerBucket", 8 << 30)
+BYTES_PER_BUCKET = Setting("spark.ratemill.landedBytesPerBucket", 256 << 20)

@@ -70,12 +70,10 @@ def write_workbooks(lines: DataFrame, folder: Location) -> DataFrame:
 
 def _cells(sheet: Iterable[dict], receipts: list[dict]) -> Iterator[xlsx.Line]:
     """The numbered cells of a sheet's lines. Its receipt is added once they have all been taken."""
-    receipt = {}
+    first_text = last_text = None
     for n_lines, line in enumerate(sheet):
         yield line["line_no"], line["texts"] + (line.get("numbers") or [])
-        if n_lines:
-            receipt.setdefault("first_text", line["texts"][0] if line["texts"] else None)
-            receipt.update(n_lines=n_lines, last_text=line["texts"][0] if line["texts"] else None)
-        else:
-            receipt.update(line, n_lines=0)
-    receipts.append(receipt)
+        if n_lines and line["texts"]:
+            last_text = line["texts"][0]
+            first_text = first_text or last_text
+    receipts.append(line | {"n_lines": n_lines, "first_text": first_text, "last_text": last_text})

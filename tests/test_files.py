@@ -104,7 +104,6 @@ def test_a_csv_export_replaces_the_earlier_one_and_keeps_sheets_in_order(spark,
         assert places == sorted(places)
 
     assert exports.report_sheet_export(spark, landed, str(tmp_path)).count() == 4
-    assert exports.report_sheet_export(spark, landed, str(tmp_path), as_of=day("2026-04-01")).count() == 2
     assert rows_of(read_sheet(Location(spark, str(tmp_path / "sheets")), "a/b", day("2026-03-01"))) == [
         ("a/b", 1, 1, "March, 2026", "09.03.2026", None, "2.0000"),
         ("a/b", 1, 2, "March, 2026", SUMMARY, "nan", "2.0000"),

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratemill import cli
-from ratemill.plans import backfill, reports
+from ratemill.plans import backfill, exports, reports
 from ratemill.plans.backfill import Backfill
 from ratemill.plans.harvest import OUTCOMES, QUARANTINE, REPORT, UNANSWERED_REQUESTS
 from ratemill.plans.spreadsheets import YEAR_TABLES
@@ -117,6 +117,16 @@ def test_spreadsheet_sources_get_a_table_of_their_own(november):
     assert lacking == [("narrow", ["EURO - Monthly Average"])]
 
 
+def test_a_stored_run_is_handed_over_as_workbooks(spark, november, tmp_path):
+    sheets = exports.monthly_workbooks(spark, november.root.path, str(tmp_path), as_of=DECEMBER)
+    assert rows_of(sheets, "file_name", "sheet_name", "n_lines") == [
+        ("grid_rates.xlsx", "Курс за год", 1),
+        ("json_rates.xlsx", "November, 2026", 3),
+        ("long_rates.xlsx", "November, 2026", 5),
+        ("wide_rates.xlsx", "November, 2026", 7),
+    ]
+
+
 @checks("run_outcomes")
 def test_outcomes_account_for_every_entry(result, tables):
     assert sum(result["n_readable"].to_pylist()) == len(list(model_of(tables).extract_quotes()))

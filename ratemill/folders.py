@@ -17,37 +17,37 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def size(self) -> int:
         """The bytes of all files below this path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
     def uri(self) -> str:
         """The path with its scheme and authority, as processes outside the JVM need it."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def make_empty(self) -> None:
         """Write a marker file without content."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.create(path, True).close()
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,7 +56,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
@@ -66,6 +66,7 @@ class Location:
         if not file_system.rename(draft, path):
             raise FileExistsError(self.path)
 
-    def _resolve(self):
+    def resolve(self) -> tuple:
+        """Hadoop's `FileSystem` and `Path` objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

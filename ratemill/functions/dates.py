@@ -83,7 +83,7 @@ def days_between(first: Column | str, last: Column | str) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
-def months_between(first: Column | str, last: Column | str) -> Column:
+def month_starts(first: Column | str, last: Column | str) -> Column:
     """The first days of all months from `first` to `last`, which are first days themselves."""
     offsets = F.sequence(F.lit(0), month_number(last) - month_number(first))
     return F.transform(offsets, lambda offset: F.add_months(first, offset))

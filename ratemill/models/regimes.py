@@ -20,6 +20,7 @@ _POINT = ("still_share", "typical_move")
 # K-means runs until no centre moves further than this, which takes far fewer steps than the limit.
 SETTLED = 1e-6
 MAX_STEPS = 10_000
+MAX_STARTS = 20
 
 
 @job
@@ -52,14 +53,15 @@ def rate_regime_clusters(
 
 
 def _centres(points: DataFrame, clusters: int) -> list[tuple[float, float]]:
-    """The centres of non-empty clusters, fewer than asked for only if there are fewer distinct points."""
+    """The centres of non-empty clusters, fewer than asked for only if fewer points can be told apart."""
     distinct = points.select(*_POINT).distinct().take(clusters + 1)
     if len(distinct) <= clusters:
         return [tuple(point) for point in distinct]
     vectors = points.select(array_to_vector(F.array(*_POINT)).alias("features"))
     # A start can leave a cluster empty, above all when most points coincide. The next one samples for longer.
-    for start in itertools.count(1):
+    for start in range(1, MAX_STARTS + 1):
         model = KMeans(k=clusters, tol=SETTLED, maxIter=MAX_STEPS, initSteps=2 * start, seed=start).fit(vectors)
-        sizes = model.summary.clusterSizes
-        if len(model.clusterCenters()) == clusters and all(sizes):
-            return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        occupied = list(itertools.compress(model.clusterCenters(), model.summary.clusterSizes))
+        if len(occupied) == clusters:
+            break
+    return [tuple(centre.tolist()) for centre in occupied]

@@ -13,7 +13,7 @@ from ratemill.jobs import job
 from ratemill.operators.payloads import current_pages
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store
-from ratemill.workspace import stage
+from ratemill.workspace import stage, temporary_staging
 
 # Tokens are hashed, so the model has this many weights per shape whatever the vocabulary.
 HASHED_FEATURES = 1 << 14
@@ -23,16 +23,16 @@ SMOOTHING = 0.01
 
 
 def body_tokens(text: Column | str) -> Column:
-    """The distinct words of a whole body, and the distinct runs of signs between them with numbers masked.
+    """The distinct pieces of a whole body between tags, commas and spaces, with numbers masked.
 
-    Words hold tag, class and key names. The runs show how dates and rates are set in markup, commas or braces.
+    They hold its tag, class and key names, and show how its dates and rates are printed.
     """
-    masked = F.regexp_replace(text, "[0-9]++", "0")
-    tokens = F.array_distinct(F.regexp_extract_all(masked, F.lit(r"[\p{L}_]++|[^\p{L}_\s]++"), 0))
-    return F.array_distinct(F.transform(tokens, lambda token: F.lower(token)))
+    pieces = F.array_distinct(F.split(F.regexp_replace(text, "[0-9]++", "0"), r"[<,\s]++"))
+    return F.transform(pieces, lambda piece: F.lower(piece))
 
 
 @job
+@temporary_staging()
 def payload_shape_classifier(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, test_from: dt.date = dt.date(2026, 2, 1)
 ) -> DataFrame:

@@ -27,6 +27,9 @@ KEPT_RANGE = (0.9, 1.1)
 # The solver stops once no day's mean residual is larger than this.
 TOLERANCE = 1e-12
 
+# Exact arithmetic needs at most one step for each day. Sources that overlap well need about eight in all.
+STEPS_PER_DAY = 10
+
 
 @job
 def cross_rate_source_bias(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,10 +93,12 @@ def _conjugate_gradients(multiply: Callable, target: np.ndarray, diagonal: np.nd
     """Solve a consistent, positive semi-definite system that is known only through its products with vectors."""
     solution, residual = np.zeros_like(target), target
     direction = scaled = residual / diagonal
-    while np.abs(scaled).max(initial=0) > TOLERANCE:
+    for _ in range(1 + STEPS_PER_DAY * len(target)):
+        if np.abs(scaled).max(initial=0) <= TOLERANCE:
+            return solution
         product, fit = multiply(direction), residual @ scaled
         step = fit / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
         scaled = residual / diagonal
         direction = scaled + (residual @ scaled) / fit * direction
-    return solution
+    raise ArithmeticError("The day terms did not converge.")

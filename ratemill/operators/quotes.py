@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import of_currency
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank
-from ratemill.operators.reports import of_currency
 from ratemill.operators.skew import look_up, spread
 from ratemill.vocabulary import RATE_COLUMNS, REPORT_CURRENCIES, SERIES, SERIES_DAY, SOURCE_DAY
 

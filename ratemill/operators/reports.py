@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import date_text
-from ratemill.functions.expressions import column
+from ratemill.functions.expressions import of_currency
 from ratemill.operators.entries import MISSING_RATE, UNANSWERED, in_payload_month
 from ratemill.operators.filling import as_printed, fill_days, without_placeholders
 from ratemill.operators.ordering import Sum, along, row_number, whole
@@ -28,11 +28,6 @@ REPORT_COLUMNS = ("source", "month_start", "line_no", "date_text", "usd_rate", "
 _DAY_COLUMNS = ("source", "shape", "month_start", "rate_date", "repeat_no", "usd_rate", "eur_rate")
 
 
-def of_currency(code: str, value: Column | str = "rate") -> Column:
-    """The value in rows of one currency, else null. Aggregating it pivots that currency into a column."""
-    return F.when(F.col("currency") == code, column(value))
-
-
 def day_rows(entries: DataFrame, crowded: Column | None, shapes: Sequence[str] | None = None) -> DataFrame:
     """The day rows of all reports: `rate_date`, `repeat_no` (from 1), `usd_rate` and `eur_rate`.
 

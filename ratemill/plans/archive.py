@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import moment, month_of
+from ratemill.functions.expressions import of_currency
 from ratemill.functions.text import is_blank
 from ratemill.jobs import job
 from ratemill.operators.filling import as_printed, fill_days, without_placeholders
@@ -19,14 +20,14 @@ from ratemill.operators.quotes import (
     with_rate,
     with_verdict,
 )
-from ratemill.operators.reports import REPORT_COLUMNS, monthly_summaries, of_currency, report_lines
+from ratemill.operators.reports import REPORT_COLUMNS, monthly_summaries, report_lines
 from ratemill.operators.skew import look_up, spread
 from ratemill.plans.harvest import Harvest
 from ratemill.plans.spreadsheets import latest_year_tables
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
 from ratemill.vocabulary import RATE_COLUMNS, SOURCE_DAY, SOURCE_MONTH
-from ratemill.workspace import side_by_side, stage
+from ratemill.workspace import side_by_side, stage, temporary_staging
 
 USABLE_QUOTES = Table("usable_quotes", order=("currency", "rate_date"))
 RATES = Table("rates", order=("currency", "rate_date"))
@@ -34,6 +35,7 @@ ARCHIVE_REPORT = Table("archive_report", order=("line_no",))
 
 
 @job
+@temporary_staging()
 def normalize_quotes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each archived rate text in its source's decimal style, and say why a quote cannot be used.
 
@@ -58,6 +60,7 @@ def _assessed(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     return assessed.withColumn("rate_text", F.when(F.col("verdict") != USABLE, F.col("rate_text")))
 
 
+@temporary_staging()
 def merge_delivery(store: Store, quotes: DataFrame, specs: DataFrame, load_no: int) -> DataFrame:
     """Merge one delivery of quotes into the stored standing rates, and return them.
 
@@ -161,6 +164,7 @@ def archive_monthly_report(spark: SparkSession, input_dir: str, output_dir: str
 
 
 @job
+@temporary_staging()
 def monthly_average_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one history of monthly averages for all sources, each month from its best `origin`.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import month_of, months_between
+from ratemill.functions.dates import month_of, month_starts
 from ratemill.functions.text import trimmed
 from ratemill.jobs import job
 from ratemill.operators.quotes import along_series, in_series, last_fetched, standing_pairs, standing_rates, with_rate
@@ -54,7 +54,7 @@ def coverage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     next_quoted = F.lead("quoted_month").over(Window.partitionBy("source").orderBy("quoted_month"))
     stretches = quoted.withColumn("until", F.coalesce(F.add_months(next_quoted, -1), "quoted_month"))
     is_quoted = F.col("month_start") == F.col("quoted_month")
-    months = stretches.withColumn("month_start", F.explode(months_between("quoted_month", "until"))).select(
+    months = stretches.withColumn("month_start", F.explode(month_starts("quoted_month", "until"))).select(
         *SOURCE_MONTH,
         F.day(F.last_day("month_start")).alias("n_calendar_days"),
         *(F.when(is_quoted, F.col(name)).otherwise(0).alias(name) for name in counts),

@@ -16,7 +16,7 @@ from ratemill.plans.harvest import REPORT, Harvest, write_tables
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.vocabulary import SOURCE_MONTH
-from ratemill.workspace import stage
+from ratemill.workspace import stage, temporary_staging
 
 DAILY = Table("daily", order=("rate_date", "repeat_no"))
 MONTHLY = Table("monthly")
@@ -26,6 +26,7 @@ MONTHS_PER_STEP = 12
 
 
 @job
+@temporary_staging()
 def backfill_all_sources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily rates, reports and monthly averages of every source and landed month, in one pass.
 
@@ -53,7 +54,8 @@ class Backfill:
 
     def __init__(self, store: Store):
         self._store = store
-        self._markers = store.root / "_finished_months"
+        self._attempts = store.root / "_backfill" / "attempts"
+        self._markers = store.root / "_backfill" / "finished_months"
 
     def finished(self) -> dict[dt.date, int]:
         """The finished months, each with the number of the attempt that finished it."""
@@ -67,13 +69,14 @@ class Backfill:
 
     def attempt(self, payloads: DataFrame, specs: DataFrame) -> None:
         """Finish every month of `payloads` that is not finished yet, oldest first."""
-        finished = self.finished()
-        attempt = max(finished.values(), default=0) + 1
+        finished, attempt = self.finished(), len(self._attempts.names()) + 1
         landed = _months_in(payloads.select(month_of("payload_date")))
         open_months = [month for month in landed if month not in finished]
         while open_months or not self._store[REPORT].exists():
+            (self._attempts / str(attempt)).make_empty()
             step, open_months = open_months[:MONTHS_PER_STEP], open_months[MONTHS_PER_STEP:]
-            self._finish(step, Harvest.of(_of_months(payloads, step), specs), attempt)
+            with temporary_staging():
+                self._finish(step, Harvest.of(_of_months(payloads, step), specs), attempt)
 
     def _finish(self, months: Sequence[dt.date], harvest: Harvest, attempt: int) -> None:
         contents = {REPORT: harvest.report(load_no=attempt), **harvest.findings()}
@@ -101,6 +104,7 @@ def resume_backfill(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 @job
+@temporary_staging()
 def backfill_restart(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, stop_in: dt.date = dt.date(2026, 1, 1)
 ) -> DataFrame:
@@ -118,6 +122,7 @@ def backfill_restart(
 
 
 @job
+@temporary_staging()
 def rebuild_late_months(
     spark: SparkSession, input_dir: str, output_dir: str | None, fetched_from: dt.datetime, load_no: int = 2
 ) -> DataFrame:
@@ -135,6 +140,7 @@ def rebuild_late_months(
 
 
 @job
+@temporary_staging()
 def report_rerun_overwrite(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, late_from: dt.datetime = dt.datetime(2026, 2, 2)
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import moment, month_of, months_between
+from ratemill.functions.dates import moment, month_of, month_starts
 from ratemill.jobs import job
 from ratemill.operators.filling import fill_days
 from ratemill.operators.ordering import whole
@@ -13,7 +13,7 @@ from ratemill.operators.quotes import along_series, standing_pairs, standing_rat
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.vocabulary import RATE_COLUMNS, SERIES, SERIES_DAY, SOURCE_DAY
-from ratemill.workspace import stage
+from ratemill.workspace import stage, temporary_staging
 
 DAILY_RATES = Table("daily_rates", order=("rate_date",))
 FILLED_SERIES = Table("filled_series", order=("currency", "rate_date"))
@@ -82,11 +82,12 @@ def refill(table: StoredTable, rates: DataFrame) -> None:
         delivered.unionByName(stored, allowMissingColumns=True)
         .groupBy(*SERIES)
         .agg(F.min(month).alias("first"), F.max(month).alias("last"))
-        .select(*SERIES, F.explode(months_between("first", "last")).alias("month_start"))
+        .select(*SERIES, F.explode(month_starts("first", "last")).alias("month_start"))
     )
     table.replace(filled_series(delivered, stored), keys=stage(affected))
 
 
+@temporary_staging()
 def refresh_filled_series(store: Store, quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """Merge new and corrected quotes into the stored `FILLED_SERIES`, and list the days whose rate changed.
 

@@ -19,7 +19,7 @@ from ratemill.sources.sheets import read_sheets, write_sheets
 from ratemill.sources.store import Store
 from ratemill.sources.workbooks import write_workbooks
 from ratemill.vocabulary import SOURCE_MONTH, YEAR_SHEET_NAME
-from ratemill.workspace import side_by_side, stage
+from ratemill.workspace import side_by_side, stage, temporary_staging
 
 # The header lines of the two kinds of sheet, and what a summary line shows for a month without rates.
 MONTH_SHEET_HEADER = ("date", "usd_rate", "eur_rate")
@@ -72,6 +72,7 @@ def _fresh_report(landing: Landing) -> DataFrame:
 
 
 @job
+@temporary_staging()
 def report_sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the reports of all landed months as CSV sheets with four-decimal rates, and read their lines back."""
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
@@ -80,6 +81,7 @@ def report_sheet_export(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 @job
+@temporary_staging()
 def workbook_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one XLSX workbook per source, with a sheet for each landed month, and list the written sheets.
 

@@ -19,7 +19,7 @@ from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
 from ratemill.sources.workbooks import with_first_sheet
 from ratemill.vocabulary import LONG_CSV, RATE_COLUMNS, WIDE_CSV
-from ratemill.workspace import side_by_side, stage
+from ratemill.workspace import side_by_side, stage, temporary_staging
 
 LANDED_GRID = Table("landed_grid", order=("fetched_at", "row_no"), monthly=False)
 
@@ -46,6 +46,7 @@ def workbook_file_name(source: Column | str, fetched_at: Column | str) -> Column
 
 
 @job
+@temporary_staging()
 def ingest_csv_folder(spark: SparkSession, input_dir: str, folder: str, output_dir: str | None = None) -> DataFrame:
     """Read the CSV downloads in `folder`, each in its own charset, into one typed table of records.
 
@@ -103,6 +104,7 @@ def _field(name: str) -> Column:
 
 
 @job
+@temporary_staging()
 def ingest_workbook_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the spreadsheets in `input_dir` to a table with the columns of `sheet_grid`, and return its cells.
 

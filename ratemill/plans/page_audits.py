@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import html
 from ratemill.functions.dates import DATE_FORMATS, date_in_format, month_of, to_date
+from ratemill.functions.expressions import of_currency
 from ratemill.functions.html import Elements
 from ratemill.functions.json import top_level_field
 from ratemill.functions.numbers import to_number
@@ -21,7 +22,7 @@ from ratemill.operators.layouts import (
 )
 from ratemill.operators.ordering import Sum, along, row_number, whole
 from ratemill.operators.payloads import current_pages, succeeded, with_body_text, with_spec
-from ratemill.operators.reports import of_currency, pooled_days
+from ratemill.operators.reports import pooled_days
 from ratemill.operators.skew import crowding, spread
 from ratemill.sources.landing import Landing
 from ratemill.vocabulary import (

@@ -21,10 +21,11 @@ from ratemill.plans.spreadsheets import publish_year_tables
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, StoredTable
 from ratemill.vocabulary import PAYLOAD_SHAPES
-from ratemill.workspace import side_by_side
+from ratemill.workspace import side_by_side, temporary_staging
 
 
 @job
+@temporary_staging()
 def monthly_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date = dt.date(2026, 1, 1)
 ) -> DataFrame:
@@ -57,6 +58,7 @@ def _with_absent_sources(outcomes: DataFrame, specs: DataFrame, month: dt.date)
 
 
 @job
+@temporary_staging()
 def source_report(
     spark: SparkSession, input_dir: str, output_dir: str | None, source: str, first_day: dt.date, last_day: dt.date
 ) -> DataFrame:
@@ -76,6 +78,7 @@ def run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     return source_outcomes(extract_entries(settled_requests(landing.payloads, landing.specs)))
 
 
+@temporary_staging()
 def shape_report(spark: SparkSession, input_dir: str, output_dir: str | None, shape: str) -> DataFrame:
     """Build and store the reports of all landed months for the sources of one shape."""
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)

@@ -11,7 +11,7 @@ from ratemill.operators.ordering import Latest, along, before
 from ratemill.operators.skew import crowding
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
-from ratemill.workspace import side_by_side, stage
+from ratemill.workspace import side_by_side, stage, temporary_staging
 
 YEAR_TABLES = Table("year_tables", order=("row_no",), monthly=False)
 
@@ -21,6 +21,7 @@ def latest_year_tables(landing: Landing) -> DataFrame:
     return stage(year_table(landing.grids, downloads(landing.grids, landing.specs, latest_only=True)))
 
 
+@temporary_staging()
 def publish_year_tables(landing: Landing, store: Store) -> DataFrame:
     """Replace the twelve-month table of each source that has a download, and list those that lack a column."""
     latest = downloads(landing.grids, landing.specs, latest_only=True)

@@ -1,5 +1,6 @@
 WITH pairs AS {{standing_pairs}}, calendar AS (
-    SELECT source, unnest(generate_series(min(month_start), last_day(max(rate_date)), INTERVAL 1 DAY))::DATE AS rate_date
+    SELECT source,
+        unnest(generate_series(min(month_start), last_day(max(rate_date)), INTERVAL 1 DAY))::DATE AS rate_date
     FROM pairs GROUP BY source
 )
 SELECT source, date_trunc('month', rate_date)::DATE AS month_start, count(*)::INT AS n_calendar_days,

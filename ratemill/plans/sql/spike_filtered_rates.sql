@@ -11,7 +11,8 @@ WITH RECURSIVE rates AS MATERIALIZED (
         CASE WHEN is_accepted THEN 0 ELSE rejected_in_a_row + 1 END
     FROM (
         SELECT rates.*, clean_rate, rejected_in_a_row,
-            greatest(rates.rate, clean_rate) / least(rates.rate, clean_rate) <= 1.2 OR rejected_in_a_row = 3 AS is_accepted
+            greatest(rates.rate, clean_rate) / least(rates.rate, clean_rate) <= 1.2
+                OR rejected_in_a_row = 3 AS is_accepted
         FROM walk JOIN rates
             ON rates.source = walk.source AND rates.currency = walk.currency AND rates.day_no = walk.day_no + 1
     )

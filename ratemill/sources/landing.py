@@ -81,7 +81,8 @@ class Landing:
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder into which Parquet files of one of the landed tables keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would ignore a file that is a week older than the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_of
+from ratemill.functions.expressions import of_currency
 from ratemill.functions.numbers import to_number
 from ratemill.jobs import job
 from ratemill.operators.entries import entries_of, extract_entries, quarantined, readable, with_lines
 from ratemill.operators.layouts import json_rate_text
 from ratemill.operators.payloads import FETCH_ORDER, best_attempts, current_pages, succeeded, with_body_text, with_spec
-from ratemill.operators.reports import of_currency
 from ratemill.operators.skew import crowding, look_up, spread
 from ratemill.plans.harvest import REPORT, Harvest, write_tables
 from ratemill.sources.store import StoredTable, Table

@@ -1,5 +1,6 @@
 WITH failures AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY source ORDER BY fetched_at) + INTERVAL 10 MINUTES AS is_apart
+    SELECT *,
+        fetched_at > lag(fetched_at) OVER (PARTITION BY source ORDER BY fetched_at) + INTERVAL 10 MINUTES AS is_apart
     FROM {{attempts}}
     WHERE status IS DISTINCT FROM 200
 ), numbered AS (

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratemill.folders import Location
 from ratemill.sources.landing import Landing, read_stream
 from ratemill.sources.store import Store
+from ratemill.workspace import temporary_staging
 
 REPLAY_BATCHES = 3
 
@@ -44,7 +45,7 @@ class LiveView(ABC):
     def follow(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Start to absorb the new Parquet files in `folder`: those there now, or on and on `every` so often."""
         stream = self.wanted(read_stream(self.spark, str(folder), self.landed_table, files_per_batch))
-        writer = stream.writeStream.foreachBatch(self.absorb)
+        writer = stream.writeStream.foreachBatch(temporary_staging()(self.absorb))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", (self._progress / "checkpoint").path).start()
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from ratemill.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_here: ContextVar[list[Location]] = ContextVar("staged_here")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
@@ -40,13 +44,27 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts their lineage in a way that survives the loss of executors, and gives the optimizer
     their true size. Use it for results that later steps read more than once.
     """
-    path = new_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.mode("errorifexists").parquet(folder.path)
+    _staged_here.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_staging() -> Iterator[None]:
+    """Remove at the end the folders that `stage` made inside. For work whose results are all stored elsewhere."""
+    token = _staged_here.set(made := [])
+    try:
+        yield
+    finally:
+        _staged_here.reset(token)
+        for folder in made:
+            file_system, path = folder.resolve()
+            file_system.delete(path, True)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that small outputs fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -6,7 +6,7 @@ import pytest
 
 from ratemill.folders import Location
 from ratemill.sources.store import Store, StoredTable, Table
-from ratemill.workspace import CHECKPOINT_SETTING, stage
+from ratemill.workspace import CHECKPOINT_SETTING, side_by_side, stage, temporary_staging
 from tests.support import day, rows_of
 
 TABLE = Table("numbers", order=("n",))
@@ -71,3 +71,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     (file, *_) = stage(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_temporary_staging_removes_what_it_made_and_nothing_else(spark):
+    def staged_file() -> Location:
+        return Location(spark, stage(spark.range(3)).inputFiles()[0])
+
+    earlier = staged_file()
+    with temporary_staging():
+        inside = [staged_file(), *side_by_side(spark, staged_file)]
+        assert all(file.exists() for file in inside)
+    later = staged_file()
+    assert [file.exists() for file in (earlier, *inside, later)] == [True, False, False, True]

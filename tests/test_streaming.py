@@ -1,5 +1,7 @@
 """Streams that are stopped, fed again and fed late. Their final results are checked in `test_job_results`."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +12,9 @@ from tests.support import day, land, payload, quote, rows_of, spec, time, write_
 
 MONTH = day("2026-11-01")
 
+# Late deliveries keep the modification time of when they were first written.
+LONG_AGO = time("2020-01-01").timestamp()
+
 
 def answer(payload_id: int, currency: str, rate: float | str) -> dict:
     return payload(payload_id, "a", "2026-11-01", f'{{"Cur_OfficialRate": {rate}}}', currency=currency)
@@ -26,7 +31,10 @@ def feed(spark, tmp_path):
     inbox = tmp_path / "inbox"
 
     def deliver(view_class, *rows: dict):
-        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", view_class.landed_table, rows)
+        n_earlier = len(list(inbox.glob("*")))
+        write_rows(inbox / f"{n_earlier}.parquet", view_class.landed_table, rows)
+        if n_earlier:
+            os.utime(inbox / f"{n_earlier}.parquet", (LONG_AGO, LONG_AGO))
         stopping, resuming = (view_class(spark, landed, str(tmp_path / "output")) for _ in range(2))
 
         def absorb_then_stop(batch, batch_id):

@@ -41,7 +41,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": 8, "spark.ui.showConsoleProgress": "false"}
+    extra = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": 8,
+        "spark.stage.maxConsecutiveAttempts": 30,
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = start_session("tests", os.cpu_count(), extra)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -91,6 +91,10 @@ class Elements:
         """Read a value from every element: one list for each element from which they were found."""
         return pa.ListArray.from_arrays(self._offsets, read(self))
 
+    def first(self, read: Callable[["Elements"], pa.Array]) -> pa.Array:
+        """Like `each`, but only the first value of each list, or null."""
+        return read(self).take(pa.array(self._offsets[:-1], mask=self.count() == 0))
+
     def count(self) -> np.ndarray:
         """How many were found from each element."""
         return np.diff(self._offsets).astype(np.int32)

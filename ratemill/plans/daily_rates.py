@@ -10,6 +10,7 @@ from ratemill.jobs import job
 from ratemill.operators.filling import fill_days
 from ratemill.operators.ordering import whole
 from ratemill.operators.quotes import along_series, standing_pairs, standing_rates
+from ratemill.operators.skew import look_up
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.vocabulary import RATE_COLUMNS, SERIES, SERIES_DAY, SOURCE_DAY
@@ -60,14 +61,14 @@ def months_at_stake(table: StoredTable, delivered: DataFrame) -> DataFrame:
 
     These are, for just the series that got a rate, the months from the first such rate on and the last month.
     """
-    starts = delivered.groupBy(*SERIES).agg(F.trunc(F.min("rate_date"), "month").alias("start"))
+    starts = stage(delivered.groupBy(*SERIES).agg(F.trunc(F.min("rate_date"), "month").alias("start")))
 
     def reaches(start: Column) -> Column:
         return (F.col("rate_date") >= start) | F.col("in_last_month")
 
     # The earliest start of all is a constant, and so lets the scan skip the files of older months.
     recent = table.read_near(starts).filter(reaches(F.lit(starts.agg(F.min("start")).first()[0])))
-    return recent.join(starts, list(SERIES)).filter(reaches(F.col("start"))).drop("start")
+    return look_up(recent, starts, SERIES, ["rate_date"]).filter(reaches(F.col("start"))).drop("start")
 
 
 def refill(table: StoredTable, rates: DataFrame) -> None:

@@ -36,10 +36,6 @@ class Harvest:
         entries = stage(extract_entries(settled_requests(payloads, specs, shapes), shapes))
         return cls(entries, crowding(entries, SOURCE_MONTH), shapes)
 
-    def source_months(self) -> DataFrame:
-        """Every source-month with a request, whether or not it gives a report."""
-        return self.entries.select(*SOURCE_MONTH).distinct()
-
     def days(self) -> DataFrame:
         return day_rows(self.entries, self.crowded, self.shapes)
 
@@ -61,7 +57,9 @@ class Harvest:
 
     def publish(self, store: Store, load_no: int = 1) -> DataFrame:
         """Replace the report and findings of just these source-months, and return the whole stored report."""
-        replace = partial(StoredTable.replace, keys=self.source_months())
+        # Every source-month with a request is replaced, whether or not it still gives a report.
+        source_months = self.entries.select(*SOURCE_MONTH).distinct()
+        replace = partial(StoredTable.replace, keys=stage(source_months) if store[REPORT].exists() else source_months)
         return write_tables(store, {REPORT: self.report(load_no), **self.findings()}, replace)[REPORT]
 
 

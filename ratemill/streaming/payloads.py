@@ -70,6 +70,7 @@ class LiveReport(_AnsweredPayloads):
         pages, affected = self.store[PARSED_PAGES], arrived.select(*SOURCE_MONTH).distinct()
         current = arrived
         if pages.exists():
+            affected = stage(affected)
             earlier = look_up(pages.read_near(affected), affected, SOURCE_MONTH, ["payload_id"], "left_semi")
             current = stage(best_attempts(arrived.unionByName(earlier)))
 

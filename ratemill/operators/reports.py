@@ -128,6 +128,7 @@ def source_outcomes(entries: DataFrame) -> DataFrame:
 
     `outcome` is the first that applies: `unknown_source`, `failed` (no request was answered), `rejected`
     (a wide CSV repeats a date), `unreadable` (no entry was), `partial` (a request went unanswered), `ok`.
+    Requests that were never made leave no trace here; the job `missing_requests` finds those.
     """
     problem = F.col("problem")
     counts = {

@@ -73,7 +73,7 @@ def source_report(
 
 @job
 def run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say for every source and landed month whether its report can be built whole, in part or not at all."""
+    """Say for every source and landed month whether its requests were answered and its payloads readable."""
     landing = Landing(spark, input_dir)
     return source_outcomes(extract_entries(settled_requests(landing.payloads, landing.specs)))
 

@@ -17,19 +17,28 @@ def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result
     """The column of what `compute` makes of each text. It gets them in `chunks`."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts)])
+        return pa.concat_arrays([compute(*chunk) for chunk in chunks(texts)])
 
     # The mark keeps the optimizer from copying the call into every filter and field access that uses it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive whole texts of about `CHUNK_BYTES` together, with nulls as empty texts."""
-    texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def per_pair(left: Column, right: Column, compute: Callable[..., pa.Array], result_type: str) -> Column:
+    """The column of what `compute` makes of each pair of texts. It gets both sides in `chunks`."""
+
+    def apply(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*chunk) for chunk in chunks(lefts, rights)])
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()(left, right)
+
+
+def chunks(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """Consecutive whole rows of text columns, about `CHUNK_BYTES` at a time, with nulls as empty texts."""
+    columns = [pc.fill_null(texts, "") for texts in columns]
+    ends = sum(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) for texts in columns)
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
-    for first, last in pairwise([0, *cuts, len(texts)]):
-        yield texts.slice(first, last - first)
+    for first, last in pairwise([0, *cuts, len(ends)]):
+        yield [texts.slice(first, last - first) for texts in columns]
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,48 @@
 """Each operator applied, with its production parameters, to the whole tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm import decontamination, licences, packing, sharding
+from ratemill.llm import (
+    decontamination,
+    embedding_dedup,
+    language,
+    licences,
+    line_dedup,
+    near_dedup,
+    packing,
+    sharding,
+    toxicity,
+)
 from ratemill.llm.tables import read_documents, read_table
 from ratemill.llm.tokens import tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are near copies of earlier ones, and how many it lost."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier, fitted on the labels of the documents that are not held out."""
+    labels = read_table(spark, folder, "labels").filter(~_is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score. A third of the documents is `held_out` of training, to measure the classifier on."""
+    score = toxicity_model(spark, folder).score(spark, "text")
+    scored = read_documents(spark, folder).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, which are linked where they share 85% of their five-word shingles."""
+    return near_dedup.near_duplicates(read_documents(spark, folder), percent=85)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +59,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group among those of its label, which are linked from a cosine of 0.93."""
+    return embedding_dedup.embedding_duplicates(read_table(spark, folder, "embeddings"), cosine=0.93)
+
+
 def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
     """Each document's place in a random order of equal shards, with the size and checksum that a manifest lists.
 
@@ -52,6 +91,16 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, with a text model that is counted from all documents."""
+    model = language.fit_trigrams(read_documents(spark, folder))
+    return language.identify_languages(read_table(spark, folder, "pages"), model)
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The common licences that each document is or states."""
     return licences.scan_licences(read_documents(spark, folder))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

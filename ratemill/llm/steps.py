@@ -5,6 +5,7 @@ from contextvars import copy_context
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ratemill.workspace import stage, temporary_staging
 
@@ -45,5 +46,22 @@ def join_hot(facts: DataFrame, table: DataFrame, on: str | Sequence[str] | Colum
     return _unplaced(_unplaced(facts).join(_unplaced(table), on, how))
 
 
+def tiles(identity: str, is_left: bool, n_left: Column, n_right: Column, side: int) -> Column:
+    """The tiles of its group that a row goes to, so that each left row meets each right row in exactly one.
+
+    A tile holds about `side` rows of either kind at most, however large the group is.
+    """
+    down, across = F.ceil(n_left / side), F.ceil(n_right / side)
+    if is_left:
+        first = F.pmod(F.xxhash64(identity), down) * across
+        return F.explode(F.sequence(first, first + across - 1))
+    return F.explode(F.sequence(F.pmod(F.xxhash64(identity), across), down * across - 1, across))
+
+
+def fingerprint(*columns: Column | str) -> Column:
+    """128 bits that stand for the values in comparisons. Among 10^12 rows, a clash has odds of 10^-14."""
+    return F.struct(F.xxhash64(F.lit(1), *columns).alias("high"), F.xxhash64(F.lit(2), *columns).alias("low"))
+
+
 def _unplaced(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ALL_PARTITIONS)

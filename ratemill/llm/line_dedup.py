@@ -99,11 +99,11 @@ def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     starts = F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))
     shingles = [f"substring(wide, least(at + {n * _CHARACTER_BYTES}, last), {size})" for n in range(_SHINGLES_PER_ROW)]
     hashed = wide.withColumn("at", F.explode(starts)).selectExpr(
-        "id", *(f"xxhash64({shingle}) AS h{n}" for n, shingle in enumerate(shingles))
+        "id", *(f"int(xxhash64({shingle}) >> 32) AS h{n}" for n, shingle in enumerate(shingles))
     )
 
     def minimum(mask: int) -> Column:
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashed.columns[1:])}))")
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashed.columns[1:])}))")
 
     masks = _masks(similarity.bands * similarity.band_size)
     signatures = hashed.groupBy("id").agg(*(minimum(mask).alias(f"m{n}") for n, mask in enumerate(masks)))
@@ -121,8 +121,8 @@ def _masks(n: int) -> list[int]:
 
     Their high bits are spaced evenly, so the minima tend to be different shingles, as in sampling without replacement.
     """
-    draw, step = random.Random(0), (1 << 64) // n
-    return [number * step + draw.randrange(step // 2) - (1 << 63) for number in range(n)]
+    draw, step = random.Random(0), (1 << 32) // n
+    return [number * step + draw.randrange(step // 2) - (1 << 31) for number in range(n)]
 
 
 def _agree_enough(a: Column, b: Column, similarity: LineSimilarity) -> Column:

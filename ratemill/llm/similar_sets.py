@@ -92,6 +92,8 @@ def _members_of_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFram
 
 def _pairs_across_groups(unsettled: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
     outlines = jaccard.outline(candidates.join(unsettled, "id", "semi").select("id", "text"))
+    # As columns of their own, the words keep the join's generated code short enough for the JIT compiler.
+    outlines = outlines.selectExpr("id", "size", *(f"bitmap[{n}] AS word{n}" for n in range(BITMAP_WORDS)))
     rows = store(unsettled.join(candidates.select("id", "bands"), "id").join(outlines, "id", "left"))
 
     def tiled(side: DataFrame, name: str) -> DataFrame:
@@ -99,7 +101,7 @@ def _pairs_across_groups(unsettled: DataFrame, candidates: DataFrame, jaccard: J
         return side.withColumn("tile", tile).alias(name)
 
     # Two bitmaps differ in no more bits than their sets differ in elements (Sandes et al., "Bitmap Filter", 2017).
-    differing = reduce(operator.add, (F.expr(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])") for n in range(BITMAP_WORDS)))
+    differing = reduce(operator.add, (F.expr(f"bit_count(a.word{n} ^ b.word{n})") for n in range(BITMAP_WORDS)))
     allowed = (100 - jaccard.percent) * F.expr("a.size + b.size")
     may_link = [(100 + jaccard.percent) * least <= allowed for least in (F.expr("abs(a.size - b.size)"), differing)]
     return (

@@ -12,8 +12,14 @@ import pyarrow.compute as pc
 # Elements that never have content.
 VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
-# A page that ends with more open elements than this is not nested so deeply, but omits its end tags.
-DEEPEST_CUT = 256
+# Containers whose parts may omit their end tags. A part then ends where the container's next part begins, unless that
+# is of a group named earlier here, and so belongs inside it.
+OPTIONAL_END_TAGS = {
+    "table": ["td th", "tr", "thead tbody tfoot"],
+    "ul ol menu": ["li"],
+    "dl": ["dt dd"],
+    "select": ["option", "optgroup"],
+}
 
 _CODE = "|".join(rf"<{name}[\s/>].*?(?:</{name}\s*>|$)" for name in ("script", "style"))
 _HIDDEN = rf"(?is)<!--.*?(?:-->|$)|<[!?][^>]*>?|{_CODE}"
@@ -39,8 +45,8 @@ class Tags:
         self._is_start = np.asarray(pc.match_substring_regex(self.spellings, r"(?s)^<[^/].*>$"))
         is_empty = pc.or_(pc.is_in(self._names, pa.array(VOID_TAGS)), pc.ends_with(self.spellings, "/>"))
         depth_change = np.select([np.asarray(is_empty), self._is_start], [0, 1], -1).astype(np.int8)
-        name_codes = self._names.dictionary_encode().indices.to_numpy()
-        self.ends = _element_ends(name_codes[self.spelling], depth_change[self.spelling], self.page_starts)
+        names = self._names.dictionary_encode().take(self.spelling)
+        self.ends = _element_ends(names, depth_change[self.spelling], self.page_starts)
 
     def start_tags(self, name: str | None = None, css_class: str | None = None) -> np.ndarray:
         """The numbers of the start tags that have the name and the class."""
@@ -105,9 +111,9 @@ def _rewrite(texts: pa.Array, chosen: pa.Array, change: Callable[[str], str]) ->
     return pc.replace_with_mask(texts, chosen, changed.take(distinct.indices)) if len(changed) else texts
 
 
-def _element_ends(name: np.ndarray, depth_change: np.ndarray, page_starts: np.ndarray) -> np.ndarray:
+def _element_ends(names: pa.DictionaryArray, depth_change: np.ndarray, page_starts: np.ndarray) -> np.ndarray:
     """Pair each start tag with the next tag of its name and page that returns to the same depth."""
-    size, opens, closes = len(name), depth_change > 0, depth_change < 0
+    name, size, opens, closes = names.indices.to_numpy(), len(names), depth_change > 0, depth_change < 0
     page_ends = np.append(page_starts[1:], size)
     page = np.repeat(page_starts, page_ends - page_starts)
     by_name = _stable_order(name)
@@ -121,17 +127,44 @@ def _element_ends(name: np.ndarray, depth_change: np.ndarray, page_starts: np.nd
     ends[start[is_pair]] = end[is_pair]
     ends[page_starts] = page_ends
 
-    # Elements left open in a page that was cut off end with it. Elsewhere the end tag was omitted,
-    # and they end at the next tag of their name or with the element around them.
-    unclosed = np.flatnonzero(ends < 0)
-    outer = _innermost(np.flatnonzero(opens & (ends >= 0)), ends, around=unclosed)
-    next_of_name = np.full(size, size)
-    next_of_name[by_name[:-1]] = np.where(np.diff(name[by_name]) == 0, by_name[1:], size)
-    is_cut_off = (outer == page[unclosed]) & (np.bincount(outer)[outer] <= DEEPEST_CUT)
-    ends[unclosed] = np.where(is_cut_off, ends[outer], np.minimum(ends[outer], next_of_name[unclosed]))
+    # An element without an end tag ends with the element around it, at the latest with its page.
+    is_open = ends < 0
+    ends[is_open] = ends[_innermost(np.flatnonzero(opens & ~is_open), ends, around=np.flatnonzero(is_open))]
+
+    shortened = _end_parts(names, np.flatnonzero(opens & np.isin(page, page[is_open])), is_open, page_starts, ends)
+    if len(shortened):
+        is_open[shortened] = False
+        outer = _innermost(np.flatnonzero(opens & ~is_open), ends, around=np.flatnonzero(is_open))
+        ends[is_open] = np.minimum(ends[is_open], ends[outer])
     return np.maximum(ends, next_tag)
 
 
+def _end_parts(
+    names: pa.DictionaryArray, starts: np.ndarray, is_open: np.ndarray, page_starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Apply `OPTIONAL_END_TAGS` to the `ends` of the open elements among `starts`, and return those that it ended."""
+
+    def named(tags: str, among: np.ndarray) -> np.ndarray:
+        return np.asarray(pc.is_in(names.take(among), pa.array(tags.split())))
+
+    shortened = [np.zeros(0, int)]
+    for container, groups in OPTIONAL_END_TAGS.items():
+        parts = starts[named(" ".join(groups), starts)]
+        if not is_open[parts].any():
+            continue
+        owners = _innermost(np.union1d(starts[named(container, starts)], page_starts), ends, around=parts)
+        order = owners.argsort(kind="stable")
+        order = order[~np.isin(owners[order], page_starts)]
+        parts, owners = parts[order], owners[order]
+        for group in groups:
+            in_group = named(group, parts)
+            ended = np.flatnonzero((in_group & is_open[parts])[:-1] & (np.diff(owners) == 0))
+            ends[parts[ended]] = np.minimum(ends[parts[ended]], parts[ended + 1])
+            shortened.append(parts[ended])
+            parts, owners = parts[~in_group], owners[~in_group]
+    return np.concatenate(shortened)
+
+
 def _innermost(starts: np.ndarray, ends: np.ndarray, around: np.ndarray) -> np.ndarray:
     """For each tag in `around`, the innermost of the elements at `starts` that is open when it begins."""
     size = len(ends) + 1

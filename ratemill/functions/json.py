@@ -1,4 +1,4 @@
-"""Read one top-level field of a JSON answer, strictly."""
+"""Read JSON answers, strictly: one top-level field, or all their values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from ratemill.functions.numbers import finite_or_null
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
+_DESCENT = "struct<nodes:array<struct<path:string,value:variant>>,found:array<array<struct<path:string,text:string>>>>"
+
 
 def top_level_field(text: Column | str, name: str) -> Column:
     """Describe the field `name` of the JSON object in `text`, as a struct.
@@ -17,18 +19,19 @@ def top_level_field(text: Column | str, name: str) -> Column:
     number, and `string` if it is a JSON string.
     """
     text = column(text)
-    # `from_json` stops after the first value and overlooks whatever follows. So the text is followed
-    # by a seal that it cannot contain, which is only reached if exactly one value stands before it.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    # `from_json` stops after the first value and overlooks whatever follows. So the text is put between two
+    # seals that it cannot contain, which end up around one item only if the text is exactly one value.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     schema = f"items array<struct<`{name}`: variant, _seal: string>>, _corrupt_record string"
     options = {**_STRICT, "columnNameOfCorruptRecord": "_corrupt_record"}
 
     def describe(parsed: Column) -> Column:
         items = parsed["items"]
-        sound = parsed["_corrupt_record"].isNull() & (F.get(items, 1)["_seal"] == seal.cast("string"))
+        before, after = (F.get(items, place)["_seal"] == seal for place in (0, 2))
+        sound = parsed["_corrupt_record"].isNull() & before & after
         is_object = F.coalesce(sound, F.lit(False))
-        value = F.when(is_object, F.get(items, 0)[name])
+        value = F.when(is_object, F.get(items, 1)[name])
         kind = F.schema_of_variant(value)
         return F.struct(
             is_object.alias("is_object"),
@@ -38,3 +41,39 @@ def top_level_field(text: Column | str, name: str) -> Column:
         )
 
     return let(F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.from_json(sealed, schema, options)), describe)
+
+
+def leaves_by_parent(text: Column) -> Column:
+    """For each object and array of a JSON text, at any depth, its plain values as `text` with their `path`.
+
+    A path reads like `data.rates[].mid`, so the items of an array share theirs. Invalid JSON has none.
+    """
+
+    def children(node: Column) -> Column:
+        def named(path: Column, value: Column) -> Column:
+            return F.struct(path.alias("path"), value.alias("value"))
+
+        members = F.map_entries(node["value"].try_cast("map<string,variant>"))
+        items, item_path = node["value"].try_cast("array<variant>"), F.concat_ws("", node["path"], F.lit("[]"))
+        return F.coalesce(
+            F.transform(members, lambda member: named(F.concat_ws(".", node["path"], member["key"]), member["value"])),
+            F.transform(items, lambda item: named(item_path, item)),
+        )
+
+    def leaf(node: Column) -> Column:
+        value, kind = node["value"], F.schema_of_variant(node["value"])
+        printed = F.when(kind.rlike("^(DECIMAL|DOUBLE)"), value.try_cast("double").cast("string"))
+        plain = F.struct(node["path"].alias("path"), printed.otherwise(value.try_cast("string")).alias("text"))
+        return F.when(~kind.rlike("^(OBJECT|ARRAY)"), plain)
+
+    def descend(state: Column, _: Column) -> Column:
+        def advance(families: Column) -> Column:
+            leaves = F.transform(families, lambda family: F.array_compact(F.transform(family, leaf)))
+            return F.struct(F.flatten(families).alias("nodes"), F.concat(state["found"], leaves).alias("found"))
+
+        deeper = let(F.array_compact(F.transform(state["nodes"], children)), advance)
+        return F.when(F.size(state["nodes"]) > 0, deeper).otherwise(state)
+
+    start = F.struct(F.array(F.struct(F.lit(None), F.try_parse_json(text))), F.array()).cast(_DESCENT)
+    # A text is no deeper than it has opening brackets.
+    return F.aggregate(F.regexp_extract_all(text, F.lit(r"[{\[]"), 0), start, descend, lambda state: state["found"])

@@ -118,6 +118,8 @@ def test_csv_records_survive_a_round_trip(evaluate):
 
 def test_json_is_read_strictly(evaluate):
     texts = [*ODD_JSON, *(f'{{"Cur_OfficialRate": {value}}}' for value in ODD_VALUES)]
+    # Made up to break out of a wrapper that the text is put into.
+    texts += ['{"a":1}],"items":[{"Cur_OfficialRate":5}', '{"a":1}],"items":[{},{"Cur_OfficialRate":5}']
     for text, found in zip(texts, evaluate(top_level_field("value", "Cur_OfficialRate"), texts)):
         parsed = plain_model.Page(body=text.encode(), charset=None).json()
         value = parsed.get("Cur_OfficialRate") if isinstance(parsed, dict) else None

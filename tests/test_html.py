@@ -44,8 +44,23 @@ def test_elements_nest_to_any_depth():
     assert pages_of(page).find("div", "row").text().to_pylist() == ["a" * depth for depth in range(500, 0, -1)]
 
 
-def test_a_long_page_without_any_end_tags_is_not_one_deep_nest():
-    assert rows_of("<table>" + "<tr><td>a<td>b" * 5000) == [[["a", "b"]] * 5000]
+@pytest.mark.parametrize("n_rows", [1, 85, 86, 5000])
+def test_a_table_without_any_end_tags_reads_alike_at_every_length(n_rows):
+    assert rows_of("<table>" + "<tr><td><b>a<td>b" * n_rows) == [[["a", "b"]] * n_rows]
+
+
+def test_parts_without_end_tags_end_within_their_own_container():
+    assert rows_of("<table><tr><td>a<table><tr><td>b<td>c</table>d<th>e<tbody><tr><td>f") == [
+        [["abcd", "b", "c"], ["b", "c"], ["f"]]
+    ]
+    assert pages_of("<ul><li>a<ol><li>b<li>c</ol><li>d</ul>e").find("li").text().to_pylist() == ["abc", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("n_wrappers", [1, 255, 256, 5000])
+def test_elements_left_open_end_with_the_page_however_many_they_are(n_wrappers):
+    page = "<div>" * n_wrappers + "<div class=row><div class=rate>1</div></div><div class=row><div class=rate>2</div>"
+    rates = pages_of(page).find(css_class="row").each(lambda row: row.find(css_class="rate").each(Elements.text))
+    assert rates.to_pylist() == [[["1"], ["2"]]]
 
 
 @st.composite

@@ -53,10 +53,12 @@ def _add_own_options(command: argparse.ArgumentParser, job: Job) -> None:
         if name in ("spark", "input_dir", "output_dir"):
             continue
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+        is_list = typing.get_origin(kind) is list
         is_required = parameter.default is parameter.empty or isinstance(parameter.default, dt.date)
         command.add_argument(
             f"--{name.replace('_', '-')}",
-            type=_READERS.get(kind, kind),
+            type=str if is_list else _READERS.get(kind, kind),
+            nargs="+" if is_list else None,
             required=is_required,
             default=None if is_required else parameter.default,
             help=None if is_required else "default: %(default)s",

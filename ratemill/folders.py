@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A path on a Hadoop file system. Meant for markers and metadata; data goes through DataFrames."""
+    """A path on a Hadoop file system. Meant for manifests; data goes through DataFrames."""
 
     spark: SparkSession
     path: str
@@ -20,17 +20,17 @@ class Location:
         file_system, path = self.resolve()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of every file at any depth of this folder, by path."""
         file_system, path = self.resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-    def size(self) -> int:
-        """The bytes of all files below this path."""
-        file_system, path = self.resolve()
-        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+        sizes, folders = {}, [path]
+        while folders:
+            for status in file_system.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    sizes[status.getPath().toString()] = status.getLen()
+        return sizes
 
     def uri(self) -> str:
         """The path with its scheme and authority, as processes outside the JVM need it."""
@@ -41,11 +41,6 @@ class Location:
         file_system, path = self.resolve()
         file_system.mkdirs(path)
 
-    def make_empty(self) -> None:
-        """Write a marker file without content."""
-        file_system, path = self.resolve()
-        file_system.create(path, True).close()
-
     def read_text(self) -> str:
         file_system, path = self.resolve()
         stream = file_system.open(path)

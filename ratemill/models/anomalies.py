@@ -1,21 +1,23 @@
 """Tell scraping and printing errors from real market moves.
 
-A real move lasts, so the rate agrees with the days after it. An error agrees with neither the days before
-nor the days after.
+A real move lasts, so the rate agrees with the days after it, and it shows in the source's other currency too. An
+error agrees with neither the days before nor the days after. Where it is repeated for days, the whole run stands
+off a level that the series then comes back to.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import of_currency
 from ratemill.functions.numbers import median_of_three
 from ratemill.jobs import job
 from ratemill.operators.ordering import whole
 from ratemill.operators.quotes import USABLE, along_series, latest_per_day, with_verdict
 from ratemill.operators.skew import look_up, spread
 from ratemill.sources.landing import Landing
-from ratemill.vocabulary import SERIES_DAY
+from ratemill.vocabulary import EUR, SERIES, SERIES_DAY, SOURCE_DAY, USD
 from ratemill.workspace import stage
 
 # A series' usual move is the mean of its daily log moves, each counted up to the ceiling. The floor
@@ -29,19 +31,71 @@ EVEN_ODDS_AT = 10.0
 # How close, in decimal places, a deviation has to be to a power of ten to count as a misplaced decimal mark.
 DECIMAL_SLACK = 0.05
 
+# The level that a run stands off is looked for among so many runs on either side, as errors can follow one another.
+RUNS_IN_REACH = 3
+
 
 def neighbourhoods(rates: DataFrame) -> DataFrame:
-    """For each day of a series, the log level just `earlier` and just `later`, and the series' `usual_move`."""
+    """For each day of a series, the log level `earlier` and `later`, and the series' `usual_move`.
+
+    The levels are those of the days beside it, or those around its whole run if the series comes back from that.
+    `is_shared` tells that the run began with a jump that the source's other currency made too.
+    """
     series, level = along_series(), F.col("level")
-    move = F.abs(level - F.lag(level).over(series))
-    days = rates.withColumn("level", F.log("rate")).select(
+    days = rates.filter(F.col("rate") > 0).withColumn("level", F.log("rate"))
+    days = days.select(
         *SERIES_DAY,
+        "level",
         median_of_three(*(F.lag(level, days).over(series) for days in (1, 2, 3))).alias("earlier"),
         median_of_three(*(F.lead(level, days).over(series) for days in (1, 2, 3))).alias("later"),
-        F.when(move > MOVE_CEILING, MOVE_CEILING).otherwise(move).alias("move"),
+        (level - F.lag(level).over(series)).alias("move"),
+        F.row_number().over(series).alias("day_no"),
+    )
+    counted = F.when(F.abs("move") > MOVE_CEILING, MOVE_CEILING).otherwise(F.abs("move"))
+    days = days.withColumn("usual_move", F.greatest(F.avg(counted).over(whole(series)), F.lit(MOVE_FLOOR)))
+    days = days.withColumn("run_no", F.count_if(F.abs("move") >= EVEN_ODDS_AT * F.col("usual_move")).over(series))
+    usd, eur = (F.max(of_currency(code, "move")).over(Window.partitionBy(*SOURCE_DAY)) for code in (USD, EUR))
+    days = stage(days.withColumn("other_move", F.when(F.col("currency") == USD, eur).otherwise(usd)))
+    return days.join(_runs(days), [*SERIES, "run_no"]).select(
+        *SERIES_DAY,
+        F.coalesce("around.earlier", "earlier").alias("earlier"),
+        F.coalesce("around.later", "later").alias("later"),
+        "usual_move",
+        "is_shared",
+    )
+
+
+def _runs(days: DataFrame) -> DataFrame:
+    """The stretches between a series' jumps, with the levels `around` those that it comes back from."""
+    runs = days.groupBy(*SERIES, "run_no", "usual_move").agg(
+        F.min(F.struct("day_no", "level", "move", "other_move")).alias("first"),
+        F.max(F.struct("day_no", "level")).alias("last"),
+    )
+    in_order, reach = Window.partitionBy(*SERIES).orderBy("run_no"), range(1, RUNS_IN_REACH + 1)
+    ends = F.struct("first", "last")
+    runs = runs.withColumns({f"before_{n}": F.lag(ends, n).over(in_order) for n in reach})
+    runs = runs.withColumns({f"after_{n}": F.lead(ends, n).over(in_order) for n in reach})
+
+    def bridge(before: Column, after: Column) -> Column:
+        """If the later run resumes the level of the earlier: how many more days they have than lie between them."""
+        gap = after.first.day_no - before.last.day_no - 1
+        earlier, later = before.last.level, after.first.level
+        drift = F.col("usual_move") * F.greatest(F.lit(EVEN_ODDS_AT), 3 * F.sqrt(gap))
+        is_off = F.least(F.abs(F.col("first.level") - earlier), F.abs(F.col("last.level") - later)) >= drift
+        weight = (after.last.day_no - before.first.day_no + 1 - 2 * gap).alias("weight")
+        # A short run between errors has only those for neighbours, so it is held against these levels too.
+        is_short = F.col("last.day_no") - F.col("first.day_no") < 3
+        levels = F.when(is_off | is_short, F.struct(earlier.alias("earlier"), later.alias("later"))).alias("levels")
+        return F.when(F.abs(later - earlier) < drift, F.struct(weight, levels))
+
+    best = F.greatest(*(bridge(F.col(f"before_{m}"), F.col(f"after_{n}")) for m in reach for n in reach))
+    is_shared = F.abs(F.col("first.other_move") - F.col("first.move")) < F.abs("first.move") / 4
+    return runs.withColumn("best", best).select(
+        *SERIES,
+        "run_no",
+        F.when(F.col("best.weight") > 0, F.col("best.levels")).alias("around"),
+        is_shared.alias("is_shared"),
     )
-    usual_move = F.greatest(F.avg("move").over(whole(series)), F.lit(MOVE_FLOOR))
-    return days.withColumn("usual_move", usual_move).drop("move")
 
 
 @job
@@ -49,7 +103,8 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every quote from 0 to 1 by how likely it is an error, and name the likely `kind`.
 
     Unusable quotes score 1 and have their verdict as kind, as do rates that are `not_positive`. Others are a
-    `decimal_shift` or `spike` if they score at least one half, else a `level_change` or `plausible`.
+    `decimal_shift` or `spike` if they score at least one half, else a `level_change` or `plausible`. A jump that
+    the other currency shares is a `market_move` and scores 0, unless it looks like a misplaced decimal mark.
     Quotes of unknown sources and those with `no_neighbours` cannot be assessed, and have no score.
     """
     landing = Landing(spark, input_dir)
@@ -66,10 +121,12 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     nearer_side = F.when(distance("later") < distance("earlier"), F.col("later"))
     verdict, surprise = F.col("verdict"), F.col("surprise")
     is_decimal_shift = is_shifted_from("earlier") | is_shifted_from("later")
+    is_market_move = (surprise >= EVEN_ODDS_AT) & F.col("is_shared") & ~is_decimal_shift.eqNullSafe(True)
     kind = (
         F.when(verdict != USABLE, verdict)
         .when(F.col("rate") <= 0, "not_positive")
         .when(surprise.isNull(), "no_neighbours")
+        .when(is_market_move, "market_move")
         .when(surprise >= EVEN_ODDS_AT, F.when(is_decimal_shift, "decimal_shift").otherwise("spike"))
         .when(distance("earlier") >= EVEN_ODDS_AT, "level_change")
         .otherwise("plausible")
@@ -77,6 +134,7 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     score = (
         F.when(verdict == "unknown_source", None)
         .when((verdict != USABLE) | (F.col("rate") <= 0), 1.0)
+        .when(is_market_move, 0.0)
         .otherwise(surprise**2 / (surprise**2 + EVEN_ODDS_AT**2))
     )
     return (

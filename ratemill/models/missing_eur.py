@@ -5,10 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratemill.functions.numbers import array_median, is_finite, median_of_three
+from ratemill.functions.numbers import is_finite, median_of_three
 from ratemill.jobs import job
 from ratemill.models.linear import fit_weights, ordinary_or_zero, relative_errors, save_weights, stored_correction
-from ratemill.operators.ordering import before
+from ratemill.operators.ordering import before, whole
 from ratemill.operators.quotes import standing_pairs
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store
@@ -17,23 +17,35 @@ from ratemill.workspace import stage
 
 ESTIMATE_FEATURES = ("by_last_markup", "by_last_cross", "by_carrying")
 
-# Sources are split into this many panels. Each is shown the market as the other panels see it.
-PANELS = 8
+# The market is a median of log crosses, rounded to so many decimals and clamped to this range. That bounds the
+# number of distinct values in a day, however many sources there are.
+MARKET_DECIMALS = 5
+MARKET_RANGE = 3.0
 
 # A USD rate whose logarithm jumps by more than this has lost or gained a decimal place.
 MISPRINT_JUMP = 1.5
 
 
 def with_market(days: DataFrame) -> DataFrame:
-    """Add `market`: the typical `log_cross` of the day among sources other than the row's own."""
-    placed = days.withColumn("panel", F.pmod(F.xxhash64("source"), F.lit(PANELS)))
-    views = placed.groupBy("rate_date", "panel").agg(F.percentile_approx("log_cross", 0.5).alias("view"))
-    all_views = F.collect_list(F.struct("panel", "view")).over(Window.partitionBy("rate_date"))
-    other_views = F.array_compact(F.filter("views", lambda other: other["panel"] != F.col("panel"))["view"])
-    market = array_median(other_views).alias("market")
-    markets = views.withColumn("views", all_views).select("rate_date", "panel", market)
-    # One row per panel and calendar day, however many sources there are.
-    return placed.join(F.broadcast(markets), ["rate_date", "panel"]).drop("panel")
+    """Add `market`: the lower median of the day's `log_cross` among all sources but the row's own.
+
+    Leaving one value out moves a median by at most one place, so two values per day answer for every source.
+    """
+    cross = F.col("log_cross")
+    view = F.round(F.signum(cross) * F.least(F.abs(cross), F.lit(MARKET_RANGE)), MARKET_DECIMALS)
+    in_order = Window.partitionBy("rate_date").orderBy("view")
+    counts = days.groupBy("rate_date", view.alias("view")).count().dropna()
+    ranked = counts.withColumns({"rank": F.sum("count").over(in_order), "n": F.sum("count").over(whole(in_order))})
+    half = F.floor(F.col("n") / 2)
+    middles = ranked.groupBy("rate_date", "n").agg(
+        F.min(F.when(F.col("rank") >= half, F.col("view"))).alias("lower"),
+        F.min(F.when(F.col("rank") > half, F.col("view"))).alias("upper"),
+    )
+    takes_upper = F.coalesce(view <= F.col("lower"), F.col("n") % 2 == 1)
+    has_others = view.isNull() | (F.col("n") > 1)
+    market = F.when(has_others, F.when(takes_upper, F.col("upper")).otherwise(F.col("lower")))
+    # One row per calendar day, however many sources there are.
+    return days.join(F.broadcast(middles), "rate_date", "left").select(*days.columns, market.alias("market"))
 
 
 def with_history(days: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cluster sources by how their USD rate moves: pegged, managed or floating."""
 
-import itertools
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -17,10 +17,8 @@ from ratemill.workspace import stage
 
 _POINT = ("still_share", "typical_move")
 
-# K-means runs until no centre moves further than this, which takes far fewer steps than the limit.
+# K-means runs until no centre moves further than this.
 SETTLED = 1e-6
-MAX_STEPS = 10_000
-MAX_STARTS = 20
 
 
 @job
@@ -58,10 +56,23 @@ def _centres(points: DataFrame, clusters: int) -> list[tuple[float, float]]:
     if len(distinct) <= clusters:
         return [tuple(point) for point in distinct]
     vectors = points.select(array_to_vector(F.array(*_POINT)).alias("features"))
-    # A start can leave a cluster empty, above all when most points coincide. The next one samples for longer.
-    for start in range(1, MAX_STARTS + 1):
-        model = KMeans(k=clusters, tol=SETTLED, maxIter=MAX_STEPS, initSteps=2 * start, seed=start).fit(vectors)
-        occupied = list(itertools.compress(model.clusterCenters(), model.summary.clusterSizes))
-        if len(occupied) == clusters:
-            break
-    return [tuple(centre.tolist()) for centre in occupied]
+    start = KMeans(k=clusters, tol=SETTLED, maxIter=300, seed=1).fit(vectors).clusterCenters()
+    return settle_centres(points, [tuple(centre.tolist()) for centre in start], clusters)
+
+
+def settle_centres(points: DataFrame, centres: list[tuple], clusters: int) -> list[tuple]:
+    """Go on from any centres until `clusters` of them have members and stand still. Needs as many distinct points.
+
+    A cluster without members starts anew at the point that is farthest from its centre. Every step lowers the sum
+    of squared distances, so the steps come to an end.
+    """
+    while True:
+        offsets = ([F.col(axis) - value for axis, value in zip(_POINT, centre)] for centre in centres)
+        options = (F.struct(F.hypot(*off).alias("distance"), F.lit(n).alias("n")) for n, off in enumerate(offsets))
+        members = points.withColumn("nearest", F.array_min(F.array(*options))).groupBy("nearest.n")
+        found = members.agg(F.array(*map(F.avg, _POINT)), F.max(F.array("nearest.distance", *_POINT))).collect()
+        if len(found) == clusters and all(math.dist(centres[n], mean) <= SETTLED for n, mean, _ in found):
+            return centres
+        centres = [tuple(mean) for _, mean, _ in sorted(found)]
+        if len(centres) < clusters:
+            centres.append(tuple(max(farthest for *_, farthest in found)[1:]))

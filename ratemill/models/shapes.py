@@ -42,9 +42,10 @@ def payload_shape_classifier(
     """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     is_example = F.col("shape").isNotNull() & (F.col("payload_date") < test_from)
-    pages = current_pages(landing.payloads, landing.specs).filter(~is_blank("body_text"))
-    tokens = body_tokens("body_text").alias("tokens")
-    bodies = stage(pages.select("payload_id", "source", "shape", is_example.alias("is_example"), tokens))
+    tokens = F.when(~is_blank("body_text"), body_tokens("body_text"))
+    pages = current_pages(landing.payloads, landing.specs, tokens=tokens)
+    bodies = stage(pages.select("payload_id", "source", "shape", is_example.alias("is_example"), "tokens"))
+    bodies = bodies.filter(F.col("tokens").isNotNull())
     examples, others = bodies.filter("is_example"), bodies.filter(~F.col("is_example"))
     if examples.isEmpty():
         predicted = others.withColumn("predicted_shape", F.lit(None).cast("string"))

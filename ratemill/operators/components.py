@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.operators.skew import look_up
-from ratemill.workspace import stage
+from ratemill.workspace import restage, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _proper(links.select(F.greatest(*ends), F.least(*ends)))
     edges = stage(edges.mapInArrow(_collapse_batches, edges.schema))
     while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = restage(restage(edges, _large_star), _small_star)
     return edges
 
 

@@ -1,6 +1,6 @@
 """Turn payloads of any shape into *entries*: one currency's date and rate as a payload shows them.
 
-Nothing here needs a shuffle, and all shapes are read in one pass over the payloads.
+All shapes are read in one pass over the payloads.
 """
 
 from collections.abc import Sequence
@@ -13,19 +13,19 @@ from ratemill.functions.expressions import built_once
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank, trimmed_or_null
 from ratemill.operators.layouts import LAYOUTS
-from ratemill.operators.payloads import succeeded
+from ratemill.operators.payloads import settled_requests, succeeded
 from ratemill.vocabulary import BOTH, PAYLOAD_SHAPES, PER_CURRENCY_SHAPES, PER_DAY_SHAPES, REPORT_CURRENCIES
 
 UNANSWERED = "unanswered"
 MISSING_RATE = "missing_rate"
 
 
-def with_lines(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
-    """Add the `lines` that each payload's layout finds in its `body_text`; null if it has none.
+def layout_lines(shapes: Sequence[str] | None = None) -> Column:
+    """The lines that each payload's layout finds in its `body_text`; null if it has none.
 
     Naming the `shapes` that occur only keeps the plan small.
     """
-    return pages.withColumn("lines", _lines(*(shapes or PAYLOAD_SHAPES)))
+    return _lines(*(shapes or PAYLOAD_SHAPES))
 
 
 def entries_of(parsed: DataFrame) -> DataFrame:
@@ -51,9 +51,14 @@ def entries_of(parsed: DataFrame) -> DataFrame:
     )
 
 
-def extract_entries(pages: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
-    """The entries of payloads that carry their spec and `body_text`; see `entries_of`."""
-    return entries_of(with_lines(pages, shapes))
+def extract_entries(payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
+    """The entries of each request's best attempt, for the sources of some `shapes` or for all; see `entries_of`."""
+    return entries_of(settled_requests(payloads, specs, shapes, lines=layout_lines(shapes)))
+
+
+def current_entries(payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
+    """Like `extract_entries`, without the requests that were never answered."""
+    return extract_entries(payloads.filter(succeeded()), specs, shapes)
 
 
 def readable(entries: DataFrame) -> DataFrame:

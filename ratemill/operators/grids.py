@@ -1,5 +1,7 @@
 """Spreadsheets of monthly figures, whose column names are stacked over three header rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,15 @@ from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank, trimmed, trimmed_or_null
 from ratemill.operators.ordering import top_rows
 from ratemill.operators.skew import look_up, spread
+from ratemill.sources.xlsx import DATE, NUMBER, TEXT
 from ratemill.vocabulary import MONTHLY_GRID
 from ratemill.workspace import stage
 
 DOWNLOAD = ("source", "fetched_at")
 
+# The first line of a published sheet is its title, so the grid begins in the second.
+FIRST_GRID_LINE = 2
+
 # The rows (from 0) of a published sheet, and the columns that the twelve-month table takes from it.
 CURRENCY_ROW = 0
 MEASURE_ROW = 2
@@ -29,10 +35,6 @@ YEAR_TABLE_ROWS = 12
 
 def downloads(grids: DataFrame, specs: DataFrame, latest_only: bool = False) -> DataFrame:
     """One row per download of a `monthly_grid` source: its `column_names` by position, and its formats."""
-
-    def header_row(row_no: int) -> Column:
-        return F.max(F.when(F.col("row_no") == row_no, F.col("cells")))
-
     # A download without header rows still counts, and hides earlier ones. Finding it reads no cells.
     headers = grids.filter(F.col("row_no").isin(CURRENCY_ROW, MEASURE_ROW))
     header_rows = headers.unionByName(grids.select(*DOWNLOAD).distinct(), allowMissingColumns=True)
@@ -40,7 +42,7 @@ def downloads(grids: DataFrame, specs: DataFrame, latest_only: bool = False) ->
     named = (
         look_up(header_rows, formats, ["source"], ["fetched_at"])
         .groupBy(*DOWNLOAD, "date_format", "decimal_style")
-        .agg(header_row(CURRENCY_ROW).alias("currencies"), header_row(MEASURE_ROW).alias("measures"))
+        .agg(_header_row(CURRENCY_ROW).alias("currencies"), _header_row(MEASURE_ROW).alias("measures"))
     )
     if latest_only:
         named = top_rows(named, ["source"], [F.desc("fetched_at")]).drop("rank")
@@ -48,6 +50,23 @@ def downloads(grids: DataFrame, specs: DataFrame, latest_only: bool = False) ->
     return stage(named.withColumn("column_names", names).drop("currencies", "measures"))
 
 
+def grid_rows(lines: DataFrame) -> DataFrame:
+    """Number the lines of a sheet as the rows of a grid, which leaves out the title."""
+    row_no = (F.col("line_no") - FIRST_GRID_LINE).try_cast("int")
+    return lines.withColumn("row_no", row_no).filter(F.col("row_no") >= 0).drop("line_no")
+
+
+def file_headers(rows: DataFrame) -> DataFrame:
+    """The `column_names` of each `file_id` that has header rows."""
+    headers = rows.filter(F.col("row_no").isin(CURRENCY_ROW, MEASURE_ROW)).groupBy("file_id")
+    stacked = headers.agg(_header_row(CURRENCY_ROW).alias("currencies"), _header_row(MEASURE_ROW).alias("measures"))
+    return stacked.select("file_id", column_names(F.col("currencies"), F.col("measures")).alias("column_names"))
+
+
+def _header_row(row_no: int) -> Column:
+    return F.max(F.when(F.col("row_no") == row_no, F.col("cells")))
+
+
 def column_names(currencies: Column, measures: Column) -> Column:
     """Flatten two header rows into names such as `EURO - Monthly Average`, null where there is none.
 
@@ -93,20 +112,44 @@ def named_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def lacking_names() -> Column:
+    """The names that a twelve-month table needs and that are not among the `column_names`."""
+    needed = F.lit(list(YEAR_TABLE_COLUMNS.values()))
+    return F.array_except(needed, F.coalesce("column_names", F.array())).alias("lacking_columns")
+
+
 def lacking_columns(chosen: DataFrame) -> DataFrame:
     """The downloads that cannot give a twelve-month table, with the column names that they lack."""
-    lacking = F.array_except(F.lit(list(YEAR_TABLE_COLUMNS.values())), F.coalesce("column_names", F.array()))
-    return chosen.select(*DOWNLOAD, lacking.alias("lacking_columns")).filter(F.size("lacking_columns") > 0)
+    return chosen.select(*DOWNLOAD, lacking_names()).filter(F.size("lacking_columns") > 0)
 
 
 def year_table(grids: DataFrame, latest: DataFrame) -> DataFrame:
     """The last twelve rows of each source's `latest` download in which all four needed cells are filled."""
-    cells = {
-        figure: F.get("cells", F.array_position("column_names", name).cast("int") - 1)
-        for figure, name in YEAR_TABLE_COLUMNS.items()
-    }
-    complete = data_rows(grids, latest).withColumns(cells).filter(~F.greatest(*map(is_blank, cells)))
-    distinct = complete.select("source", "row_no", "period", "decimal_style", *cells).distinct()
-    last_rows = top_rows(distinct, ["source"], [F.desc("row_no")], YEAR_TABLE_ROWS)
-    figures = (to_number(figure).alias(figure) for figure in cells)
-    return last_rows.select("source", "row_no", "period", date_text("period").alias("period_text"), *figures)
+    rows = data_rows(grids, latest).withColumn("file_id", F.lit(None).cast("long"))
+    return _last_complete_rows(rows, lambda position: to_number(F.get("cells", position)))
+
+
+def file_year_table(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Like `year_table`, for the `grid_rows` of each source's `chosen` file, whose cells also have `kinds`.
+
+    Only text cells are read in the source's formats. Dates and numbers are taken as the file stores them.
+    """
+
+    def read(position: Column, kind: str, as_stored: Callable, as_printed: Callable) -> Column:
+        cell, own_kind = F.get("cells", position), F.get("kinds", position)
+        return F.when(own_kind == kind, as_stored(cell)).when(own_kind == TEXT, as_printed(cell))
+
+    def figure(position: Column) -> Column:
+        return read(position, NUMBER, lambda cell: cell.try_cast("double"), to_number)
+
+    body = look_up(rows.filter(F.col("row_no") >= FIRST_DATA_ROW), chosen, ["file_id"], ["row_no"])
+    dated = body.withColumn("period", read(F.lit(0), DATE, lambda cell: cell.try_cast("date"), to_date))
+    return _last_complete_rows(dated.filter(F.col("period").isNotNull()), figure)
+
+
+def _last_complete_rows(rows: DataFrame, figure: Callable[[Column], Column]) -> DataFrame:
+    places = {key: F.array_position("column_names", name).cast("int") - 1 for key, name in YEAR_TABLE_COLUMNS.items()}
+    complete = rows.withColumns(places).filter(~F.greatest(*(is_blank(F.get("cells", key)) for key in places)))
+    figures = (figure(F.col(key)).alias(key) for key in places)
+    read = complete.select("source", "row_no", "file_id", "period", date_text("period").alias("period_text"), *figures)
+    return top_rows(read.distinct(), ["source"], [F.desc("row_no")], YEAR_TABLE_ROWS).drop("rank")

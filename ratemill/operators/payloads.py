@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.text import decode_body
 from ratemill.operators.ordering import top_rows
-from ratemill.operators.skew import look_up, spread
+from ratemill.operators.skew import is_small, look_up, spread
 from ratemill.vocabulary import HTTP_OK, REQUEST
 
 FETCH_ORDER = ("fetched_at", "payload_id")
@@ -50,12 +50,27 @@ def distinct_attempts(payloads: DataFrame, *others: Column | str) -> DataFrame:
     return payloads.select(*REQUEST, *FETCH_ORDER, *others).distinct()
 
 
-def settled_requests(payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
-    """The `best_attempts` with their source's spec and `body_text`, which is empty after a failure."""
+def settled_requests(
+    payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None, **readings: Column
+) -> DataFrame:
+    """The `best_attempts` with their source's spec, and with `readings` of their `body_text` in its place.
+
+    Bodies are read in the task that scans them, so only the readings cross the shuffle that finds the best attempt.
+    The text is empty after a failure.
+    """
+
+    def read(attempts: DataFrame) -> DataFrame:
+        return with_body_text(attempts).withColumns(readings).drop("body_text")
+
     attempts = with_spec(payloads.withColumn("body", F.when(succeeded(), F.col("body"))), specs, shapes)
-    return with_body_text(best_attempts(spread(attempts, *REQUEST, read_from=payloads)))
+    if is_small(payloads):
+        # These have to be shuffled anyway to reach all cores, and that shuffle can settle the requests too.
+        return read(best_attempts(spread(attempts, *REQUEST, read_from=payloads)))
+    return best_attempts(read(attempts))
 
 
-def current_pages(payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> DataFrame:
-    """The current payload of each answered request, with its source's spec and `body_text`."""
-    return settled_requests(payloads.filter(succeeded()), specs, shapes)
+def current_pages(
+    payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None, **readings: Column
+) -> DataFrame:
+    """The current payload of each answered request, with its source's spec and the `readings` of its `body_text`."""
+    return settled_requests(payloads.filter(succeeded()), specs, shapes, **readings)

@@ -112,6 +112,16 @@ def report_lines(days: DataFrame, crowded: Column | None) -> DataFrame:
     return numbered.select(*days.drop("rate_date", "repeat_no", *RATE_COLUMNS).columns, F.inline(lines))
 
 
+def summary_lines(report: DataFrame) -> DataFrame:
+    """What each source-month's last line says: its `n_days`, `avg_usd` and `avg_eur`."""
+    return report.filter(F.col("rate_date").isNull()).select(
+        *SOURCE_MONTH,
+        (F.col("line_no") - 1).cast("long").alias("n_days"),
+        F.col("usd_rate").alias("avg_usd"),
+        F.col("eur_rate").alias("avg_eur"),
+    )
+
+
 def monthly_summaries(days: DataFrame, *constants: str) -> DataFrame:
     """One row per source-month: its number of day rows, and the count and mean of each currency's rates."""
     return days.groupBy(*SOURCE_MONTH, *constants).agg(
@@ -127,27 +137,40 @@ def source_outcomes(entries: DataFrame) -> DataFrame:
     """How each source-month fared, so that one source's trouble is recorded and stops no other.
 
     `outcome` is the first that applies: `unknown_source`, `failed` (no request was answered), `rejected`
-    (a wide CSV repeats a date), `unreadable` (no entry was), `partial` (a request went unanswered), `ok`.
+    (a wide CSV repeats a date), `unreadable` (no entry was), `no_report` (the entries give no day of the month),
+    `mostly_unusable` (most are quarantined or dated outside the month), `partial` (a request went unanswered), `ok`.
     Requests that were never made leave no trace here; the job `missing_requests` finds those.
     """
-    problem = F.col("problem")
+    problem, shape = F.col("problem"), F.col("shape")
     counts = {
         "n_readable": problem.isNull(),
+        "n_outside_month": problem.isNull() & ~in_payload_month(),
         "n_quarantined": problem != UNANSWERED,
         "n_unanswered": problem == UNANSWERED,
     }
+    gives_day = F.when(shape == LONG_CSV, problem.isNull()).otherwise((shape == WIDE_CSV) | in_payload_month())
     by_record_date = entries.groupBy(*SOURCE_MONTH, "shape", _wide_record_date().alias("record_date")).agg(
         (F.count(_wide_record_date()) > 1).alias("is_repeated"),
+        F.min(F.when(gives_day, F.col("rate_date"))).alias("first_date"),
+        F.max(F.when(gives_day, F.col("rate_date"))).alias("last_date"),
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
     )
+    trimmed_days = (shape == LONG_CSV).cast("int")
     months = by_record_date.groupBy(*SOURCE_MONTH, "shape").agg(
-        F.max("is_repeated").alias("is_rejected"), *(F.sum(name).alias(name) for name in counts)
+        F.max("is_repeated").alias("is_rejected"),
+        F.date_add(F.min("first_date"), trimmed_days).alias("first_date"),
+        F.date_sub(F.max("last_date"), trimmed_days).alias("last_date"),
+        *(F.sum(name).alias(name) for name in counts),
     )
+    misses_month = F.greatest("first_date", "month_start") > F.least("last_date", F.last_day("month_start"))
+    n_usable = F.col("n_readable") - F.col("n_outside_month")
     outcome = (
-        F.when(F.col("shape").isNull(), "unknown_source")
+        F.when(shape.isNull(), "unknown_source")
         .when(F.col("n_readable") + F.col("n_quarantined") == 0, "failed")
         .when(F.col("is_rejected"), "rejected")
         .when(F.col("n_readable") == 0, "unreadable")
+        .when(F.col("first_date").isNull() | misses_month, "no_report")
+        .when(F.col("n_quarantined") + F.col("n_outside_month") > n_usable, "mostly_unusable")
         .when(F.col("n_unanswered") > 0, "partial")
         .otherwise("ok")
     )

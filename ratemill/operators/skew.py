@@ -22,6 +22,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all tables that the rows are computed from. It runs no job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.SMALL_INPUT_BYTES.read(rows.sparkSession)
 

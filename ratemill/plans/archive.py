@@ -41,7 +41,7 @@ def normalize_quotes(spark: SparkSession, input_dir: str, output_dir: str | None
 
     The usable quotes are stored as a typed table, and the others are quarantined with their text.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     assessed = stage(_assessed(spread(landing.quotes, "quote_id"), landing.specs).distinct())
     is_usable = F.col("verdict") == USABLE
     usable = assessed.filter(is_usable).drop("rate_text", "verdict").withColumn("month_start", month_of("rate_date"))
@@ -88,7 +88,7 @@ def merge_delivery(store: Store, quotes: DataFrame, specs: DataFrame, load_no: i
 def merge_quotes(spark: SparkSession, input_dir: str, output_dir: str | None = None, load_no: int = 1) -> DataFrame:
     """Merge the quotes landed in `input_dir`, as one delivery, into the stored standing rates."""
     landing = Landing(spark, input_dir)
-    return merge_delivery(Store.open(spark, output_dir, sized_for=input_dir), landing.quotes, landing.specs, load_no)
+    return merge_delivery(Store.open(spark, output_dir), landing.quotes, landing.specs, load_no)
 
 
 @job
@@ -103,7 +103,7 @@ def rate_store_upsert(
 
     Deliveries are cut by fetch time. Corrections replace stored rates, and the late old quotes do not.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     is_old, is_new = F.col("fetched_at") < moment(first_from), F.col("fetched_at") >= moment(second_from)
     merge_delivery(store, landing.quotes.filter(~is_old & ~is_new), landing.specs, load_no=1)
     merge_delivery(store, landing.quotes.filter(is_new), landing.specs, load_no=2)
@@ -150,7 +150,7 @@ def archive_days(quotes: DataFrame, specs: DataFrame) -> DataFrame:
 @job
 def archive_monthly_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and store the reports of all archived months, and quarantine the quotes that fit none."""
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     days = archive_days(landing.quotes, landing.specs).withColumn("repeat_no", F.lit(1))
     report = report_lines(days, crowded=None).select(*REPORT_COLUMNS)
 

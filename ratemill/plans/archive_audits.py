@@ -89,15 +89,17 @@ def stale_rate_audit(spark: SparkSession, input_dir: str, min_days: int = 4) ->
     """Find stretches of quoted days on which a source showed the very same USD and EUR rate.
 
     A peg holds only one of the two still, so both frozen beyond a weekend means that the page was not
-    updated, or that choosing the date on it had no effect.
+    updated, or that choosing the date on it had no effect. Only days with both rates are counted, but a move in
+    either ends a stretch, also on a day that lacks the other.
     """
     landing, history = Landing(spark, input_dir), Window.partitionBy("source").orderBy("rate_date")
-    rates = F.struct(*RATE_COLUMNS)
+    in_force = F.struct(*(F.last(rate, ignorenulls=True).over(history) for rate in RATE_COLUMNS))
     stretches = (
         standing_pairs(landing.quotes, landing.specs)
-        .dropna()
-        .withColumn("has_moved", rates != F.lag(rates).over(history))
+        .withColumn("in_force", in_force)
+        .withColumn("has_moved", F.col("in_force") != F.lag("in_force").over(history))
         .withColumn("stretch_no", F.count_if("has_moved").over(history))
+        .dropna(subset=list(RATE_COLUMNS))
         .groupBy("source", "stretch_no")
         .agg(
             F.min("rate_date").alias("first_date"),

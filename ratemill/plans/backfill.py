@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,57 +33,61 @@ def backfill_all_sources(spark: SparkSession, input_dir: str, output_dir: str |
 
     Returns the monthly table. `month_no` ranks a source's months by date, which their labels would not.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing = Landing(spark, input_dir)
     harvest = Harvest.of(landing.payloads, landing.specs)
-    days = write_tables(store, {DAILY: harvest.days(), **harvest.findings()}, StoredTable.overwrite)[DAILY]
-    monthly = monthly_summaries(days, "shape").select(
-        *SOURCE_MONTH,
-        "shape",
-        month_label("month_start").alias("month_label"),
-        F.row_number().over(Window.partitionBy("source").orderBy("month_start")).alias("month_no"),
-        *("n_days", "n_usd", "n_eur", "avg_usd", "avg_eur"),
-    )
-    return write_tables(store, {MONTHLY: monthly, REPORT: harvest.report(days=days)}, StoredTable.overwrite)[MONTHLY]
+    with Store.open(spark, output_dir).transaction() as draft:
+        days = write_tables(draft, {DAILY: harvest.days(), **harvest.findings()}, StoredTable.overwrite)[DAILY]
+        monthly = monthly_summaries(days, "shape").select(
+            *SOURCE_MONTH,
+            "shape",
+            month_label("month_start").alias("month_label"),
+            F.row_number().over(Window.partitionBy("source").orderBy("month_start")).alias("month_no"),
+            *("n_days", "n_usd", "n_eur", "avg_usd", "avg_eur"),
+        )
+        contents = {MONTHLY: monthly, REPORT: harvest.report(days=days)}
+        return write_tables(draft, contents, StoredTable.overwrite)[MONTHLY]
 
 
 class Backfill:
     """A backfill that can be stopped at any moment and started again.
 
-    A month gets a marker file once all its tables are written. Readers see only marked months, and
-    a new attempt overwrites whatever an unmarked month holds.
+    A month is noted as finished in the same transaction that shows its tables to readers.
     """
 
+    _NOTE = "finished_months"
+
     def __init__(self, store: Store):
         self._store = store
-        self._attempts = store.root / "_backfill" / "attempts"
-        self._markers = store.root / "_backfill" / "finished_months"
 
     def finished(self) -> dict[dt.date, int]:
         """The finished months, each with the number of the attempt that finished it."""
-        markers = (name.split("_attempt_") for name in self._markers.names())
-        return {dt.date.fromisoformat(month): int(attempt) for month, attempt in markers}
+        return {dt.date.fromisoformat(month): attempt for month, attempt in self._store.note(self._NOTE, {}).items()}
 
     def read(self) -> DataFrame:
         """The report of the finished months."""
-        report = self._store[REPORT].read().filter(F.col("month_start").isin(list(self.finished())))
-        return report.select(*REPORT_COLUMNS, F.col("load_no").alias("attempt"))
+        return self._store[REPORT].read(self.finished()).select(*REPORT_COLUMNS, F.col("load_no").alias("attempt"))
 
     def attempt(self, payloads: DataFrame, specs: DataFrame) -> None:
         """Finish every month of `payloads` that is not finished yet, oldest first."""
-        finished, attempt = self.finished(), len(self._attempts.names()) + 1
+        finished = self.finished()
+        attempt = self._store.note("backfill_attempts", 0) + 1
         landed = _months_in(payloads.select(month_of("payload_date")))
         open_months = [month for month in landed if month not in finished]
         while open_months or not self._store[REPORT].exists():
-            (self._attempts / str(attempt)).make_empty()
             step, open_months = open_months[:MONTHS_PER_STEP], open_months[MONTHS_PER_STEP:]
             with temporary_staging():
                 self._finish(step, Harvest.of(_of_months(payloads, step), specs), attempt)
 
     def _finish(self, months: Sequence[dt.date], harvest: Harvest, attempt: int) -> None:
         contents = {REPORT: harvest.report(load_no=attempt), **harvest.findings()}
-        write_tables(self._store, contents, partial(StoredTable.replace_months, months=months))
-        for month in months:
-            (self._markers / f"{month}_attempt_{attempt}").make_empty()
+        with self._store.transaction() as draft:
+            write_tables(draft, contents, partial(StoredTable.replace_months, months=months))
+            draft.set_note(self._NOTE, draft.note(self._NOTE, {}) | dict.fromkeys(map(str, months), attempt))
+            draft.set_note("backfill_attempts", attempt)
+
+
+class _Stopped(Exception):
+    """Ends a transaction as a crash would, for a rehearsal."""
 
 
 def _months_in(rows: DataFrame) -> list[dt.date]:
@@ -98,7 +103,7 @@ def _of_months(payloads: DataFrame, months: Sequence[dt.date]) -> DataFrame:
 @job
 def resume_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the reports of the landed months that no earlier attempt finished, and return all finished ones."""
-    landing, backfill = Landing(spark, input_dir), Backfill(Store.open(spark, output_dir, sized_for=input_dir))
+    landing, backfill = Landing(spark, input_dir), Backfill(Store.open(spark, output_dir))
     backfill.attempt(landing.payloads, landing.specs)
     return backfill.read()
 
@@ -112,12 +117,14 @@ def backfill_restart(
 
     Apart from `attempt`, the result equals that of a backfill that never stopped.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     if not store[REPORT].exists():
         month, day = stop_in.replace(day=1), F.col("payload_date")
         Backfill(store).attempt(landing.payloads.filter(day < month), landing.specs)
         begun = Harvest.of(landing.payloads.filter(day.between(month, month.replace(day=15))), landing.specs)
-        store[REPORT].replace_months(begun.report(), [month])
+        with suppress(_Stopped), store.transaction() as draft:
+            draft[REPORT].replace_months(begun.report(), [month])
+            raise _Stopped
     return resume_backfill(spark, input_dir, store.root.path)
 
 
@@ -130,7 +137,7 @@ def rebuild_late_months(
 
     Each is made anew from all its payloads and replaced whole, so one that now gives no rows disappears.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     late = landing.payloads.filter(succeeded() & (F.col("fetched_at") >= moment(fetched_from)))
     affected = stage(late.select("source", month_of("payload_date")).distinct())
     nearby = _of_months(landing.payloads, _months_in(affected)).withColumn("month_start", month_of("payload_date"))
@@ -148,6 +155,6 @@ def report_rerun_overwrite(
 
     `load_no` is 2 in the replaced source-months. Apart from it, the result equals one run over all payloads.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     Harvest.of(landing.payloads.filter(F.col("fetched_at") < moment(late_from)), landing.specs).publish(store)
     return rebuild_late_months(spark, input_dir, store.root.path, late_from)

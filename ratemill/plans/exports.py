@@ -12,12 +12,14 @@ from ratemill.jobs import job
 from ratemill.operators.grids import YEAR_TABLE_COLUMNS
 from ratemill.operators.skew import look_up
 from ratemill.plans.harvest import REPORT, Harvest
+from ratemill.plans.reports import monthly_run
 from ratemill.plans.spreadsheets import YEAR_TABLES, latest_year_tables
-from ratemill.sources.files import to_name_part
+from ratemill.sources import xlsx
+from ratemill.sources.files import read_files
 from ratemill.sources.landing import Landing
 from ratemill.sources.sheets import read_sheets, write_sheets
 from ratemill.sources.store import Store
-from ratemill.sources.workbooks import write_workbooks
+from ratemill.sources.workbooks import read_first_sheets, write_workbooks
 from ratemill.vocabulary import SOURCE_MONTH, YEAR_SHEET_NAME
 from ratemill.workspace import side_by_side, stage, temporary_staging
 
@@ -26,22 +28,17 @@ MONTH_SHEET_HEADER = ("date", "usd_rate", "eur_rate")
 YEAR_SHEET_HEADER = ("Period", *YEAR_TABLE_COLUMNS.values())
 NO_AVERAGE = "nan"
 
-# Leaves room for the suffix within the 255 bytes that file systems allow.
-MAX_NAME_LENGTH = 200
+WORKBOOKS = "workbooks"
 
 
 def sheet_lines(report: DataFrame) -> DataFrame:
-    """Print a stored report: each source-month becomes a sheet, numbered by date within its source."""
-    is_summary = F.col("rate_date").isNull()
-    sheet_no = F.row_number().over(Window.partitionBy("source").orderBy("month_start"))
-    sheets = report.filter(is_summary).select(*SOURCE_MONTH, sheet_no.alias("sheet_no"))
+    """Print a stored report: each source-month becomes a sheet of texts."""
 
     def printed(rate: str) -> Column:
-        return F.coalesce(four_decimals(rate), F.when(is_summary, NO_AVERAGE))
+        return F.coalesce(four_decimals(rate), F.when(F.col("rate_date").isNull(), NO_AVERAGE))
 
-    return look_up(report, sheets, SOURCE_MONTH, ["line_no"]).select(
+    return report.select(
         *SOURCE_MONTH,
-        "sheet_no",
         "line_no",
         F.col("month_label").alias("sheet_name"),
         "date_text",
@@ -50,33 +47,46 @@ def sheet_lines(report: DataFrame) -> DataFrame:
     )
 
 
-def deliver_workbooks(report: DataFrame, year_tables: DataFrame, store: Store) -> DataFrame:
-    """Write one XLSX workbook per source into the store's `workbooks` folder, and list the written sheets."""
-    months = sheet_lines(report).select(
-        "source", "sheet_no", "sheet_name", "line_no", F.array("date_text", "usd_text", "eur_text").alias("texts")
-    )
-    years = year_tables.select(
-        "source",
-        F.lit(1).alias("sheet_no"),
-        F.lit(YEAR_SHEET_NAME).alias("sheet_name"),
-        F.row_number().over(Window.partitionBy("source").orderBy("row_no")).alias("line_no"),
-        F.array("period_text").alias("texts"),
-        F.array(*YEAR_TABLE_COLUMNS).alias("numbers"),
+def workbook_name(source: Column | str = "source") -> Column:
+    """A readable beginning of the source's name and a digest of all of it, so that any name fits any file system."""
+    readable = F.regexp_replace(F.substring(source, 1, 40), "[^A-Za-z0-9]+", "-")
+    return F.format_string("rates_%s_%s.xlsx", readable, F.substring(F.sha2(source, 256), 1, 24))
+
+
+def deliver_workbooks(report: DataFrame, year_tables: DataFrame | None, store: Store) -> DataFrame:
+    """Write one XLSX workbook per source into the store's `workbooks` folder, and list the written sheets.
+
+    A source with a sheet that is too long for the format keeps its earlier workbook. The stored table
+    `workbook_sheets` has a row with an `error` for it.
+    """
+    lines = sheet_lines(report).select(
+        *("source", "sheet_name", "line_no"),
+        F.array("date_text", "usd_text", "eur_text").alias("texts"),
+        F.lit(None).cast("array<double>").alias("numbers"),
+        F.col("month_start").alias("sheet_order"),
     )
-    lines = _under_headers(months.unionByName(years, allowMissingColumns=True)).withColumn("file_name", _file_name())
-    return store.save("workbook_sheets", write_workbooks(lines, store.root / "workbooks"))
+    if year_tables is not None:
+        line_no = F.row_number().over(Window.partitionBy("source").orderBy("row_no"))
+        cells = F.array("period_text"), F.array(*YEAR_TABLE_COLUMNS)
+        lines = lines.union(year_tables.select("source", F.lit(YEAR_SHEET_NAME), line_no, *cells, F.lit(None)))
+    lines = _under_headers(lines).withColumn("file_name", workbook_name())
+    receipts = store.save("workbook_sheets", write_workbooks(lines, store.root / WORKBOOKS, xlsx.MAX_LINES))
+    return receipts.filter(F.col("error").isNull()).drop("error")
 
 
 def _fresh_report(landing: Landing) -> DataFrame:
-    return stage(Harvest.of(landing.payloads, landing.specs).report())
+    return Harvest.of(landing.payloads, landing.specs).report()
 
 
 @job
 @temporary_staging()
 def report_sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the reports of all landed months as CSV sheets with four-decimal rates, and read their lines back."""
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    write_sheets(sheet_lines(_fresh_report(landing)), store.root / "sheets", store.buckets)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
+    lines = sheet_lines(stage(_fresh_report(landing)))
+    sheet_no = F.row_number().over(Window.partitionBy("source").orderBy("month_start"))
+    sheets = lines.filter("line_no = 1").select(*SOURCE_MONTH, sheet_no.alias("sheet_no"))
+    write_sheets(look_up(lines, sheets, SOURCE_MONTH, ["line_no"]), store.root / "sheets")
     return read_sheets(store.root / "sheets")
 
 
@@ -94,10 +104,38 @@ def workbook_export(spark: SparkSession, input_dir: str, output_dir: str | None
 
 @job
 def monthly_workbooks(spark: SparkSession, input_dir: str, output_dir: str | None, as_of: dt.date) -> DataFrame:
-    """Hand over what `monthly_run` stored in `input_dir` for the month before `as_of`, as one workbook per source."""
+    """Hand over what is stored in `input_dir` for the month before `as_of`, as one workbook per source."""
     stored, (month, _) = Store.open(spark, input_dir), reporting_window(as_of)
-    report = stored[REPORT].read().filter(F.col("month_start") == month)
-    return deliver_workbooks(report, stored[YEAR_TABLES].read(), Store.open(spark, output_dir))
+    years = stored[YEAR_TABLES].read() if stored[YEAR_TABLES].exists() else None
+    return deliver_workbooks(stored[REPORT].read([month]), years, Store.open(spark, output_dir))
+
+
+@job
+def monthly_workbook_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: dt.date = dt.date(2026, 1, 1)
+) -> DataFrame:
+    """The whole monthly job: store the report of the month before `as_of`, and deliver each source's workbook.
+
+    A source without rows keeps its earlier workbook. Returns the lines under the headers, read back from the files.
+    """
+    store = Store.open(spark, output_dir)
+    monthly_run(spark, input_dir, store.root.path, as_of)
+    written = monthly_workbooks(spark, store.root.path, store.root.path, as_of)
+    files = read_files(spark, (store.root / WORKBOOKS).path)
+    files = look_up(files, written.select("file_name", "source", "sheet_name"), ["file_name"], ["file_name"])
+    lines, _ = read_first_sheets(files, "file_name")
+
+    is_year = F.col("sheet_name") == YEAR_SHEET_NAME
+    texts = (F.when(~is_year, F.get("cells", n)).alias(name) for n, name in enumerate(("usd_text", "eur_text"), 1))
+    figures = {name: F.when(is_year, F.get("cells", n).cast("double")) for n, name in enumerate(YEAR_TABLE_COLUMNS, 1)}
+    return lines.filter("line_no > 1").select(
+        "source",
+        (F.col("line_no") - 1).cast("int").alias("line_no"),
+        "sheet_name",
+        F.get("cells", 0).alias("date_text"),
+        *texts,
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
 
 
 def _under_headers(lines: DataFrame) -> DataFrame:
@@ -110,9 +148,4 @@ def _under_headers(lines: DataFrame) -> DataFrame:
     )
     line = F.struct((F.col("line_no") + 1).alias("line_no"), "texts", "numbers")
     placed = F.when(F.col("line_no") == 1, F.array(header, line)).otherwise(F.array(line))
-    return lines.select("source", "sheet_no", "sheet_name", F.inline(placed))
-
-
-def _file_name() -> Column:
-    name = to_name_part("source")
-    return F.concat(F.when(F.length(name) <= MAX_NAME_LENGTH, name).otherwise(F.sha2(name, 256)), F.lit("_rates.xlsx"))
+    return lines.select("source", "sheet_order", "sheet_name", F.inline(placed))

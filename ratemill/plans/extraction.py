@@ -8,7 +8,7 @@ from ratemill.functions.expressions import let
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import REPLACEMENT_CHARACTER
 from ratemill.jobs import job
-from ratemill.operators.entries import extract_entries, in_payload_month, quarantined, readable
+from ratemill.operators.entries import current_entries, in_payload_month, quarantined, readable
 from ratemill.operators.layouts import DAILY_TABLE_CELLS, labelled_rates, table_rows
 from ratemill.operators.payloads import best_attempts, current_pages, succeeded, with_body_text
 from ratemill.operators.skew import spread
@@ -41,7 +41,7 @@ def decode_payloads(spark: SparkSession, input_dir: str, output_dir: str | None
         F.col("body_text").contains(REPLACEMENT_CHARACTER).alias("damaged"),
         month_of("payload_date"),
     )
-    return Store.open(spark, output_dir, sized_for=input_dir)[DECODED].overwrite(decoded).drop("month_start")
+    return Store.open(spark, output_dir)[DECODED].overwrite(decoded).drop("month_start")
 
 
 @job
@@ -50,8 +50,8 @@ def extract_quotes(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Nothing is averaged, filled or dropped for its date; `in_month` tells padding from the month asked for.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    quotes = readable(extract_entries(current_pages(landing.payloads, landing.specs, PAYLOAD_SHAPES))).select(
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
+    quotes = readable(current_entries(landing.payloads, landing.specs, PAYLOAD_SHAPES)).select(
         *("payload_id", "entry_no", "currency", "source", "page_no", "rate_date", "rate"),
         in_payload_month().alias("in_month"),
         "month_start",
@@ -62,8 +62,8 @@ def extract_quotes(spark: SparkSession, input_dir: str, output_dir: str | None =
 @job
 def quarantine_entries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every entry and page that `extract_quotes` leaves out, with the reason, and count them per source."""
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
-    stored = store[QUARANTINE].overwrite(quarantined(extract_entries(current_pages(landing.payloads, landing.specs))))
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
+    stored = store[QUARANTINE].overwrite(quarantined(current_entries(landing.payloads, landing.specs)))
     store.save("quarantine_counts", stored.groupBy("source", "reason").agg(F.count("*").alias("n_entries")))
     return stored.drop("date_text", "fetched_at", "month_start")
 
@@ -74,9 +74,9 @@ def html_table_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
     `row_no` counts all rows of the page, also the header rows, which have no cells and are left out.
     """
-    landing = Landing(spark, input_dir)
-    pages = current_pages(landing.payloads, landing.specs, [DAILY_TABLE, RANGE_TABLE, PAGED_TABLE])
-    rows = pages.select("payload_id", "source", F.posexplode(table_rows("body_text")).alias("row_no", "cells"))
+    landing, shapes = Landing(spark, input_dir), [DAILY_TABLE, RANGE_TABLE, PAGED_TABLE]
+    pages = current_pages(landing.payloads, landing.specs, shapes, rows=table_rows("body_text"))
+    rows = pages.select("payload_id", "source", F.posexplode("rows").alias("row_no", "cells"))
     return rows.filter(F.size("cells") > 0).select("payload_id", "row_no", "source", "cells")
 
 
@@ -84,7 +84,6 @@ def html_table_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 def all_currency_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract every currency on the daily pages by its three-letter code. Its first rate on a page counts."""
     landing = Landing(spark, input_dir)
-    pages = current_pages(landing.payloads, landing.specs, [DAILY_TABLE, LABELLED_PAGE])
     is_table, text = F.col("shape") == DAILY_TABLE, F.col("body_text")
 
     def offer(code: Column, rate_text: Column) -> Column:
@@ -99,7 +98,8 @@ def all_currency_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     in_table = F.transform(table_rows(F.when(is_table, text)), offer_in_row)
     beside_labels = F.flatten(F.transform(labelled_rates(F.when(~is_table, text)), offers_beside))
     offers = F.filter(F.when(is_table, in_table).otherwise(beside_labels), lambda o: o["currency"].rlike(CURRENCY_CODE))
-    quotes = pages.drop("currency").select("*", F.inline(let(offers, _first_per_currency)))
+    pages = current_pages(landing.payloads, landing.specs, [DAILY_TABLE, LABELLED_PAGE], offers=offers)
+    quotes = pages.drop("currency").select("*", F.inline(let(F.col("offers"), _first_per_currency)))
     rate_date, rate = F.col("payload_date").alias("rate_date"), to_number("rate_text").alias("rate")
     return quotes.select("payload_id", "currency", "source", rate_date, "rate_text", rate)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_label
 from ratemill.operators.entries import extract_entries, quarantined, unanswered_requests
-from ratemill.operators.payloads import settled_requests
 from ratemill.operators.reports import day_rows, report_lines, source_outcomes
 from ratemill.operators.skew import crowding
 from ratemill.sources.store import Store, StoredTable, Table
@@ -33,7 +32,7 @@ class Harvest:
     @classmethod
     def of(cls, payloads: DataFrame, specs: DataFrame, shapes: Sequence[str] | None = None) -> "Harvest":
         """Parse the current payload of each request, for the sources of some `shapes` or for all."""
-        entries = stage(extract_entries(settled_requests(payloads, specs, shapes), shapes))
+        entries = stage(extract_entries(payloads, specs, shapes))
         return cls(entries, crowding(entries, SOURCE_MONTH), shapes)
 
     def days(self) -> DataFrame:
@@ -57,15 +56,19 @@ class Harvest:
 
     def publish(self, store: Store, load_no: int = 1) -> DataFrame:
         """Replace the report and findings of just these source-months, and return the whole stored report."""
-        # Every source-month with a request is replaced, whether or not it still gives a report.
-        source_months = self.entries.select(*SOURCE_MONTH).distinct()
-        replace = partial(StoredTable.replace, keys=stage(source_months) if store[REPORT].exists() else source_months)
-        return write_tables(store, {REPORT: self.report(load_no), **self.findings()}, replace)[REPORT]
+        return self.replace_in(store, {REPORT: self.report(load_no), **self.findings()})[REPORT]
+
+    def replace_in(self, store: Store, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """Replace in each table every source-month that has a request, whether or not it still gives rows."""
+        keys = self.entries.select(*SOURCE_MONTH).distinct()
+        keys = stage(keys) if any(store.note(table.name) for table in contents) else keys
+        return write_tables(store, contents, partial(StoredTable.replace, keys=keys))
 
 
 def write_tables(
     store: Store, contents: Mapping[Table, DataFrame], write: Callable[[StoredTable, DataFrame], DataFrame]
 ) -> dict[Table, DataFrame]:
-    """Write several tables at once, all by the same method of `StoredTable`, and return them as stored."""
-    writes = (partial(write, store[table], rows) for table, rows in contents.items())
-    return dict(zip(contents, side_by_side(store.root.spark, *writes)))
+    """Write several tables in one transaction, all by the same method of `StoredTable`, and return them as stored."""
+    with store.transaction() as draft:
+        writes = (partial(write, draft[table], rows) for table, rows in contents.items())
+        return dict(zip(contents, side_by_side(store.root.spark, *writes)))

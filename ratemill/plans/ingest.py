@@ -1,4 +1,4 @@
-"""Read folders of downloaded files into tables. A file's name says where it came from."""
+"""Read folders of downloaded files into tables and reports. A listing beside the files says where each came from."""
 
 from functools import partial
 
@@ -7,42 +7,44 @@ from pyspark.sql import functions as F
 
 from ratemill.functions import csv
 from ratemill.functions.dates import to_date
-from ratemill.functions.expressions import column
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import decode_body, is_blank, trimmed_or_null
 from ratemill.jobs import job
-from ratemill.operators.grids import DOWNLOAD
+from ratemill.operators.grids import DOWNLOAD, grid_rows
 from ratemill.operators.layouts import LONG_CSV_FIELDS, WIDE_CSV_FIELDS
+from ratemill.operators.reports import REPORT_COLUMNS
 from ratemill.operators.skew import look_up
-from ratemill.sources.files import from_name_part, read_files, to_name_part
+from ratemill.plans.harvest import Harvest
+from ratemill.sources.files import read_downloads
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
-from ratemill.sources.workbooks import with_first_sheet
-from ratemill.vocabulary import LONG_CSV, RATE_COLUMNS, WIDE_CSV
+from ratemill.sources.workbooks import read_first_sheets
+from ratemill.vocabulary import CSV_SHAPES, LONG_CSV, RATE_COLUMNS, WIDE_CSV
 from ratemill.workspace import side_by_side, stage, temporary_staging
 
 LANDED_GRID = Table("landed_grid", order=("fetched_at", "row_no"), monthly=False)
 
+# What the listings of the two kinds of folder say of each `file_name`.
+CSV_LISTING = """payload_id bigint, source string, currency string, payload_date date, page_no int, status int,
+    charset string, fetched_at timestamp_ntz"""
+WORKBOOK_LISTING = "source string, fetched_at timestamp_ntz"
+
 # The schema of each shape of CSV file: the position of every field that is read.
 CSV_SCHEMAS = {WIDE_CSV: WIDE_CSV_FIELDS, LONG_CSV: LONG_CSV_FIELDS}
 
-# The first line of a published sheet is its title, so the grid begins in the second.
-FIRST_GRID_LINE = 2
-
-_CSV_NAME = r"^(-?[0-9]+)_(.*)\.([^.]*)\.csv$"
-_WORKBOOK_NAME = r"^([^_]+)_(.*)\.xlsx$"
-
-
-def csv_file_name(payload_id: Column | str, source: Column | str, charset: Column | str) -> Column:
-    """What a CSV download has to be called, such as `17_north-bank.cp1251.csv`."""
-    charset_part = F.replace(to_name_part(F.coalesce(charset, F.lit("utf-8"))), F.lit("."), F.lit("%2E"))
-    return F.format_string("%d_%s.%s.csv", payload_id, to_name_part(source), charset_part)
 
+@job
+@temporary_staging()
+def report_csv_folder(spark: SparkSession, input_dir: str, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the monthly reports of the CSV downloads in `folder`. `input_dir` holds their sources' specs.
 
-def workbook_file_name(source: Column | str, fetched_at: Column | str) -> Column:
-    """What a spreadsheet download has to be called, such as `2026-01-01T14~00~05_north-bank.xlsx`."""
-    time_part = F.translate(column(fetched_at).cast("string"), " :", "T~")
-    return F.format_string("%s_%s.xlsx", time_part, to_name_part(source))
+    Each request's latest successful download counts. Its source-months are replaced in the same stored report and
+    findings that the other jobs write and the workbooks are made from.
+    """
+    payloads = read_downloads(spark, folder, CSV_LISTING).dropna(subset="payload_id")
+    harvest = Harvest.of(payloads.withColumnRenamed("content", "body"), Landing(spark, input_dir).specs, CSV_SHAPES)
+    report = harvest.publish(Store.open(spark, output_dir)).filter(F.col("shape").isin(*CSV_SHAPES))
+    return report.select("source", "shape", *REPORT_COLUMNS[1:])
 
 
 @job
@@ -50,29 +52,24 @@ def workbook_file_name(source: Column | str, fetched_at: Column | str) -> Column
 def ingest_csv_folder(spark: SparkSession, input_dir: str, folder: str, output_dir: str | None = None) -> DataFrame:
     """Read the CSV downloads in `folder`, each in its own charset, into one typed table of records.
 
-    Files are named as by `csv_file_name`, and `input_dir` holds the specs of their sources. Records without
-    a date or with too few fields stay in the table with nulls, and are also quarantined with their fields.
-    So is, as a whole, a file that belongs to no CSV source.
+    `input_dir` holds the specs of their sources. Records without a date or with too few fields stay in the table
+    with nulls, and are also quarantined with their fields. So is, as a whole, a file that belongs to no CSV source.
     """
-    store = Store.open(spark, output_dir)
-    records = stage(csv_records(read_files(spark, folder), Landing(spark, input_dir).specs))
+    records = stage(csv_records(read_downloads(spark, folder, CSV_LISTING), Landing(spark, input_dir).specs))
     typed = records.filter(F.col("record_no").isNotNull()).drop("file_name", "reason", "fields")
     faulty = records.filter(F.col("reason").isNotNull()).drop("rate_date", "currency_name", *RATE_COLUMNS)
-    writes = partial(store.save, "csv_records", typed), partial(store.save, "csv_quarantine", faulty)
-    return side_by_side(spark, *writes)[0]
+    with Store.open(spark, output_dir).transaction() as draft:
+        writes = partial(draft.save, "csv_records", typed), partial(draft.save, "csv_quarantine", faulty)
+        return side_by_side(spark, *writes)[0]
 
 
 def csv_records(files: DataFrame, specs: DataFrame) -> DataFrame:
     """The typed records of CSV files. Those that are faulty have a `reason`, and keep their `fields`."""
-    payload_id, source, charset = (F.regexp_extract("file_name", _CSV_NAME, group) for group in (1, 2, 3))
-    named = files.withColumns(
-        {"payload_id": payload_id.try_cast("long"), "source": F.when(payload_id != "", from_name_part(source))}
-    )
     formats = specs.filter(F.col("shape").isin(*CSV_SCHEMAS)).select("source", "shape", "date_format", "decimal_style")
     shape = F.col("shape")
-    split = F.when(shape.isNotNull(), csv.records(decode_body("content", from_name_part(charset))))
+    split = F.when(shape.isNotNull(), csv.records(decode_body("content", "charset")))
     records = (
-        look_up(named, formats, ["source"], ["file_name"], "left")
+        look_up(files, formats, ["source"], ["file_name"], "left")
         .select("*", F.posexplode_outer(split).alias("record_no", "fields"))
         .filter(shape.isNull() | (F.col("record_no") >= F.when(shape == WIDE_CSV, 1).otherwise(0)))
         .withColumn("rate_date", to_date(_field("date")))
@@ -106,30 +103,20 @@ def _field(name: str) -> Column:
 @job
 @temporary_staging()
 def ingest_workbook_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the spreadsheets in `input_dir` to a table with the columns of `sheet_grid`, and return its cells.
+    """Add the spreadsheets downloaded to `input_dir` to a table with the columns of `sheet_grid`; return its cells.
 
-    Files are named as by `workbook_file_name`. Those that are not, or are no workbooks, are quarantined.
+    Files that are no workbooks, or that the listing gives no source and time, are quarantined.
     """
-    store = Store.open(spark, output_dir, sized_for=input_dir)
-    time_part, source = (F.regexp_extract("file_name", _WORKBOOK_NAME, group) for group in (1, 2))
-    named = read_files(spark, input_dir).withColumns(
-        {"source": from_name_part(source), "fetched_at": F.translate(time_part, "~", ":").try_cast("timestamp_ntz")}
-    )
-    is_misnamed = F.col("source").isNull() | F.col("fetched_at").isNull()
-    reason = F.coalesce("error", F.when(is_misnamed, "The name tells no source and time"))
-    sheets = stage(with_first_sheet(named).withColumn("reason", reason))
-
-    readable = sheets.filter(F.col("reason").isNull())
-    grid = (
-        readable.select(*DOWNLOAD, F.inline("lines"))
-        .filter(F.col("line_no") >= FIRST_GRID_LINE)
-        .select(*DOWNLOAD, (F.col("line_no") - FIRST_GRID_LINE).cast("int").alias("row_no"), "cells")
-    )
-    unreadable = sheets.filter(F.col("reason").isNotNull()).select("file_name", "reason")
-    landed, _ = side_by_side(
-        spark,
-        partial(store[LANDED_GRID].replace, grid, keys=readable.select(*DOWNLOAD)),
-        partial(store.save, "workbook_quarantine", unreadable),
-    )
+    files = read_downloads(spark, input_dir, WORKBOOK_LISTING)
+    is_listed = F.col("source").isNotNull() & F.col("fetched_at").isNotNull()
+    lines, errors = read_first_sheets(files.filter(is_listed), "file_name")
+    unlisted = files.filter(~is_listed).select("file_name", F.lit("The listing tells no source and time"))
+    grid, unusable = grid_rows(lines), errors.select("file_name", F.col("error").alias("reason")).union(unlisted)
+    with Store.open(spark, output_dir).transaction() as draft:
+        landed, _ = side_by_side(
+            spark,
+            partial(draft[LANDED_GRID].replace, grid.select(*DOWNLOAD, "row_no", "cells"), lines.select(*DOWNLOAD)),
+            partial(draft.save, "workbook_quarantine", unusable),
+        )
     cells = landed.select(*DOWNLOAD, "row_no", F.posexplode("cells").alias("col_no", "cell_text"))
     return cells.filter(~is_blank("cell_text"))

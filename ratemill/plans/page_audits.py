@@ -12,7 +12,7 @@ from ratemill.functions.json import top_level_field
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank
 from ratemill.jobs import job
-from ratemill.operators.entries import extract_entries, with_lines
+from ratemill.operators.entries import current_entries, layout_lines
 from ratemill.operators.layouts import (
     DAILY_TABLE_CELLS,
     DAILY_TABLE_ROWS,
@@ -50,9 +50,14 @@ NEXT_LINK_CLASS = "page-next"
 PAGER_CLASSES = {"button": "paginate_button", "next": "next", "off": "disabled"}
 
 
-def _pages(spark: SparkSession, input_dir: str, *shapes: str) -> DataFrame:
+def _pages(spark: SparkSession, input_dir: str, *shapes: str, **readings: Column) -> DataFrame:
     landing = Landing(spark, input_dir)
-    return current_pages(landing.payloads, landing.specs, shapes)
+    return current_pages(landing.payloads, landing.specs, shapes, **readings)
+
+
+def _entries(spark: SparkSession, input_dir: str, *shapes: str) -> DataFrame:
+    landing = Landing(spark, input_dir)
+    return current_entries(landing.payloads, landing.specs, shapes)
 
 
 def _first_place(values: Column, wanted: Column | str) -> Column:
@@ -86,7 +91,7 @@ def json_payload_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def layout_drift_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find daily tables on which reading by row position takes the wrong currency, or nothing."""
-    pages = _pages(spark, input_dir, DAILY_TABLE).withColumn("rows", table_rows("body_text"))
+    pages = _pages(spark, input_dir, DAILY_TABLE, rows=table_rows("body_text"))
     codes = F.transform("rows", lambda cells: F.get(cells, DAILY_TABLE_CELLS["code"]))
     fewest_cells = F.least(*(F.zeroifnull(F.array_size(F.get("rows", row))) for row in DAILY_TABLE_ROWS.values()))
     usd_in_place, eur_in_place = (F.get(codes, row).eqNullSafe(code) for code, row in DAILY_TABLE_ROWS.items())
@@ -120,7 +125,7 @@ def date_picker_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Date pickers count months from 0, and fill their first week with the end of the month before.
     """
-    pages = _pages(spark, input_dir, LABELLED_PAGE).withColumn("picker", _date_picker("body_text"))
+    pages = _pages(spark, input_dir, LABELLED_PAGE, picker=_date_picker("body_text"))
     month, day = (F.month("payload_date") - 1).cast("string"), F.day("payload_date").cast("string")
     cell_no = _first_place(F.col("picker.day.text"), day)
     cell_month = F.get("picker.day.month", cell_no)
@@ -144,12 +149,17 @@ def _currency_menu(page: Elements) -> pa.Array:
 @job
 def currency_menu_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find pages that were saved before the site had switched to the currency asked for."""
-    pages = _pages(spark, input_dir, PAGED_CLASS).withColumn("menu", _currency_menu("body_text"))
+    return menu_verdicts(spark, input_dir).drop("payload_date")
+
+
+def menu_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each current page that has a currency menu, with what that shows and whether it was asked for."""
+    pages = _pages(spark, input_dir, PAGED_CLASS, menu=_currency_menu("body_text"))
     label = F.get("menu.choices", 0)
     shown = F.coalesce(*(F.when(label == text, code) for code, text in MENU_LABELS.items()))
     verdict = F.when(shown == F.col("currency"), "ok").when(shown != F.col("currency"), "wrong_currency")
     return pages.select(
-        *("payload_id", "source", "currency"),
+        *("payload_id", "source", "currency", "payload_date"),
         label.alias("shown_label"),
         shown.alias("shown_currency"),
         verdict.otherwise("unknown").alias("verdict"),
@@ -169,12 +179,12 @@ def pagination_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check each paged listing for missing pages, a last page that was never fetched, and overlapping dates."""
     shapes, listing = (PAGED_CLASS, PAGED_TABLE), ("source", "payload_date", "currency")
     pages = stage(
-        with_lines(_pages(spark, input_dir, *shapes), shapes)
+        _pages(spark, input_dir, *shapes, lines=layout_lines(shapes), has_more=_offers_next_page("body_text"))
         .fillna({"currency": BOTH})
         .select(
             *listing,
             "page_no",
-            _offers_next_page("body_text").alias("has_more"),
+            "has_more",
             F.array_distinct(F.array_compact(F.transform("lines.date_text", lambda text: to_date(text)))).alias("days"),
         )
     )
@@ -202,7 +212,7 @@ def ordinal_zip_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     The reports align the currencies by date for this very reason.
     """
     shapes, listing = (CLASS_CELLS, PAGED_CLASS), ("source", "payload_date")
-    entries = extract_entries(_pages(spark, input_dir, *shapes), shapes).filter(F.col("entry_no").isNotNull())
+    entries = _entries(spark, input_dir, *shapes).filter(F.col("entry_no").isNotNull())
     entries = stage(entries.select(*listing, "currency", "page_no", "entry_no", "rate_date", "rate"))
     crowded = crowding(entries, listing)
     numbered = along(entries, [*listing, "currency"], ["page_no", "entry_no"], crowded, place=row_number())
@@ -226,7 +236,7 @@ def infer_date_format(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A text fits a format if it then names a day of the month asked for, which tells day-first from month-first.
     """
-    pages = with_lines(_pages(spark, input_dir, RANGE_TABLE), [RANGE_TABLE])
+    pages = _pages(spark, input_dir, RANGE_TABLE, lines=layout_lines([RANGE_TABLE]))
     texts = pages.select("source", "date_format", month_of("payload_date"), F.explode("lines.date_text").alias("text"))
     fits = (F.count_if(month_of(date_in_format("text", known)) == F.col("month_start")) for known in DATE_FORMATS)
     votes = texts.groupBy("source", "date_format").agg(F.count("*").alias("n_texts"), F.array(*fits).alias("votes"))
@@ -243,7 +253,7 @@ def trim_vs_clip_means(spark: SparkSession, input_dir: str) -> DataFrame:
     The report drops the first and last day of a download. That is harmless only if both are padding,
     which they are not when the day beside the month was a holiday.
     """
-    days = pooled_days(extract_entries(_pages(spark, input_dir, LONG_CSV), [LONG_CSV]))
+    days = pooled_days(_entries(spark, input_dir, LONG_CSV))
     is_kept = ~F.col("is_pool_end")
     months = days.groupBy(*SOURCE_MONTH).agg(
         F.count("*").cast("int").alias("n_clipped"),

@@ -4,6 +4,7 @@ Every job here also stores what it could not use (see `Harvest.findings`), and l
 affect another. Running one again replaces what it wrote before.
 """
 
+import dataclasses
 import datetime as dt
 from functools import partial
 
@@ -14,15 +15,17 @@ from ratemill import vocabulary
 from ratemill.functions.dates import reporting_window
 from ratemill.jobs import job
 from ratemill.operators.entries import extract_entries
-from ratemill.operators.payloads import in_months, settled_requests
+from ratemill.operators.payloads import in_months
 from ratemill.operators.reports import REPORT_COLUMNS, source_outcomes
 from ratemill.plans.harvest import OUTCOMES, REPORT, Harvest, write_tables
 from ratemill.plans.spreadsheets import publish_year_tables
 from ratemill.sources.landing import Landing
-from ratemill.sources.store import Store, StoredTable
+from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.vocabulary import PAYLOAD_SHAPES
 from ratemill.workspace import side_by_side, temporary_staging
 
+_LABELLED_LINE = ("month_label", "line_no", "date_text", "usd_rate", "eur_rate")
+
 
 @job
 @temporary_staging()
@@ -34,20 +37,19 @@ def monthly_run(
     This is the job to schedule. It checks the inputs' schemas, replaces that month in the stored report and
     findings, leaves other months alone, and refreshes the twelve-month table of the spreadsheet sources.
     """
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing = Landing(spark, input_dir)
     landing.check("source_spec", "raw_payload", "sheet_grid")
     first_day, last_day = reporting_window(as_of)
 
-    def publish_month() -> DataFrame:
+    def publish_month(store: Store) -> None:
         harvest = Harvest.of(in_months(landing.payloads, first_day, last_day), landing.specs)
         contents = {REPORT: harvest.report(), **harvest.findings()}
         contents[OUTCOMES] = _with_absent_sources(contents[OUTCOMES], landing.specs, first_day)
-        return write_tables(store, contents, partial(StoredTable.replace_months, months=[first_day]))[REPORT]
+        write_tables(store, contents, partial(StoredTable.replace_months, months=[first_day]))
 
-    report, _ = side_by_side(spark, publish_month, partial(publish_year_tables, landing, store))
-    return report.filter(F.col("month_start") == first_day).select(
-        "source", "shape", "month_start", "month_label", "line_no", "date_text", "usd_rate", "eur_rate"
-    )
+    with Store.open(spark, output_dir).transaction() as draft:
+        side_by_side(spark, partial(publish_month, draft), partial(publish_year_tables, landing, draft))
+    return draft[REPORT].read([first_day]).select("source", "shape", "month_start", *_LABELLED_LINE)
 
 
 def _with_absent_sources(outcomes: DataFrame, specs: DataFrame, month: dt.date) -> DataFrame:
@@ -63,7 +65,7 @@ def source_report(
     spark: SparkSession, input_dir: str, output_dir: str | None, source: str, first_day: dt.date, last_day: dt.date
 ) -> DataFrame:
     """Build and store just one source's reports, for the whole months from `first_day` to `last_day`."""
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     is_wanted = F.col("source") == source
     payloads = in_months(landing.payloads, first_day, last_day).filter(is_wanted)
     Harvest.of(payloads, landing.specs.filter(is_wanted)).publish(store)
@@ -71,17 +73,47 @@ def source_report(
     return store[REPORT].read_source(source).filter(in_window).select(*REPORT_COLUMNS)
 
 
+@job
+@temporary_staging()
+def date_window_report(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    date_from: dt.date = dt.date(2025, 11, 16),
+    date_to: dt.date = dt.date(2026, 2, 10),
+    sources: list[str] | None = None,
+) -> DataFrame:
+    """Report on any window of days, for some `sources` or all, with each month's means over just those days.
+
+    Months are filled and trimmed whole, so a rate may be carried in from before the window. The report and its
+    findings are stored below `windows/<date_from>_<date_to>`, and never replace a whole month.
+    """
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
+    is_wanted = F.lit(True) if sources is None else F.col("source").isin(sources)
+    harvest = Harvest.of(in_months(landing.payloads, date_from, date_to).filter(is_wanted), landing.specs)
+    report = harvest.report(days=harvest.days().filter(F.col("rate_date").between(date_from, date_to)))
+    contents = {REPORT: report, **harvest.findings()}
+    of_window = partial(window_table, date_from=date_from, date_to=date_to)
+    stored = harvest.replace_in(store, {of_window(table): rows for table, rows in contents.items()})
+    return stored[of_window(REPORT)].filter(is_wanted).select("source", "month_start", *_LABELLED_LINE)
+
+
+def window_table(table: Table, date_from: dt.date, date_to: dt.date) -> Table:
+    """Where `date_window_report` keeps a window's own version of the report or of a table of findings."""
+    return dataclasses.replace(table, name=f"windows/{date_from}_{date_to}/{table.name}")
+
+
 @job
 def run_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say for every source and landed month whether its requests were answered and its payloads readable."""
+    """Say for every source and landed month whether its requests were answered and gave a usable report."""
     landing = Landing(spark, input_dir)
-    return source_outcomes(extract_entries(settled_requests(landing.payloads, landing.specs)))
+    return source_outcomes(extract_entries(landing.payloads, landing.specs))
 
 
 @temporary_staging()
 def shape_report(spark: SparkSession, input_dir: str, output_dir: str | None, shape: str) -> DataFrame:
     """Build and store the reports of all landed months for the sources of one shape."""
-    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir)
+    landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
     report = Harvest.of(landing.payloads, landing.specs, [shape]).publish(store)
     return report.filter(F.col("shape") == shape).select(*REPORT_COLUMNS)
 

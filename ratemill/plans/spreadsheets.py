@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.jobs import job
+from ratemill.operators import grids
 from ratemill.operators.grids import YEAR_TABLE_COLUMNS, data_rows, downloads, lacking_columns, named_cells, year_table
-from ratemill.operators.ordering import Latest, along, before
-from ratemill.operators.skew import crowding
+from ratemill.operators.ordering import Latest, along, before, top_rows
+from ratemill.operators.payloads import succeeded
+from ratemill.operators.skew import crowding, look_up, spread
 from ratemill.sources.landing import Landing
 from ratemill.sources.store import Store, Table
+from ratemill.sources.workbooks import read_first_sheets
+from ratemill.vocabulary import MONTHLY_GRID
 from ratemill.workspace import side_by_side, stage, temporary_staging
 
 YEAR_TABLES = Table("year_tables", order=("row_no",), monthly=False)
@@ -25,21 +29,64 @@ def latest_year_tables(landing: Landing) -> DataFrame:
 def publish_year_tables(landing: Landing, store: Store) -> DataFrame:
     """Replace the twelve-month table of each source that has a download, and list those that lack a column."""
     latest = downloads(landing.grids, landing.specs, latest_only=True)
-    stored, _ = side_by_side(
-        landing.spark,
-        partial(store[YEAR_TABLES].replace, year_table(landing.grids, latest), latest.select("source")),
-        partial(store.save, "lacking_columns", lacking_columns(latest)),
-    )
+    with store.transaction() as draft:
+        stored, _ = side_by_side(
+            landing.spark,
+            partial(draft[YEAR_TABLES].replace, year_table(landing.grids, latest), latest.select("source")),
+            partial(draft.save, "lacking_columns", lacking_columns(latest)),
+        )
     return stored
 
 
 @job
 def grid_last_twelve(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the last twelve complete rows of month-end and average rates from each source's latest spreadsheet."""
-    stored = publish_year_tables(Landing(spark, input_dir), Store.open(spark, output_dir, sized_for=input_dir))
+    stored = publish_year_tables(Landing(spark, input_dir), Store.open(spark, output_dir))
     return stored.select("source", "row_no", "period_text", *YEAR_TABLE_COLUMNS)
 
 
+@job
+@temporary_staging()
+def xlsx_download_year_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the twelve-month table of each source's last good XLSX download, where the workbooks are made from.
+
+    A file is good if it came with status 200, is a whole workbook and has the four needed columns. A source without
+    one keeps its stored rows. `sheet_file_quarantine` lists the other files with their reason, and
+    `bad_latest_downloads` those of them that are their source's newest.
+    """
+    landing, newest_first = Landing(spark, input_dir), [F.desc("fetched_at"), F.desc("file_id")]
+    formats = landing.specs.select("source", "shape", "date_format", "decimal_style")
+    files = look_up(spread(landing.files, "file_id"), formats, ["source"], ["file_id"], "left")
+    files = files.filter(F.coalesce("shape", F.lit(MONTHLY_GRID)) == MONTHLY_GRID)
+    answered = files.filter(succeeded() & F.col("shape").isNotNull()).select("file_id", F.col("body").alias("content"))
+    lines, errors = read_first_sheets(answered, "file_id")
+    rows = grids.grid_rows(lines)
+
+    reason = (
+        F.when(F.col("shape").isNull(), "unknown_source")
+        .when(~succeeded(), "failed")
+        .when(F.col("error").isNotNull(), "unreadable")
+        .when(F.size("lacking_columns") > 0, "lacking_columns")
+    )
+    found = files.drop("body").join(errors, "file_id", "left").join(grids.file_headers(rows), "file_id", "left")
+    assessed = stage(found.distinct().select("*", grids.lacking_names()).withColumn("reason", reason))
+    chosen = stage(top_rows(assessed.filter("reason IS NULL"), ["source"], newest_first).drop("rank"))
+
+    def bad(some: DataFrame) -> DataFrame:
+        lacking = F.when(F.col("reason") == "lacking_columns", F.array_join("lacking_columns", ", "))
+        detail = F.coalesce("error", lacking).alias("detail")
+        return some.dropna(subset="reason").select("file_id", "source", "status", "fetched_at", "reason", detail)
+
+    with Store.open(spark, output_dir).transaction() as draft:
+        stored, *_ = side_by_side(
+            spark,
+            partial(draft[YEAR_TABLES].replace, grids.file_year_table(rows, chosen), chosen.select("source")),
+            partial(draft.save, "sheet_file_quarantine", bad(assessed)),
+            partial(draft.save, "bad_latest_downloads", bad(top_rows(assessed, ["source"], newest_first))),
+        )
+    return stored.dropna(subset="file_id").select("source", "row_no", "file_id", "period_text", *YEAR_TABLE_COLUMNS)
+
+
 @job
 def grid_unpivot(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each source's latest spreadsheet into one row per period, currency and measure."""

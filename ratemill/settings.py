@@ -22,5 +22,5 @@ CROWDED_ROWS = Setting("spark.ratemill.crowdedRows", 100_000)
 # An input up to this size is shuffled before it is parsed, because Spark reads it with too few tasks.
 SMALL_INPUT_BYTES = Setting("spark.ratemill.smallInputBytes", 16 << 20)
 
-# New stored tables get one bucket of sources for this many bytes of landed input.
-BYTES_PER_BUCKET = Setting("spark.ratemill.landedBytesPerBucket", 256 << 20)
+# A month of a stored table gets one bucket of sources for this many of its bytes.
+BYTES_PER_BUCKET = Setting("spark.ratemill.bytesPerBucket", 128 << 20)

@@ -1,4 +1,4 @@
-"""Whole files, read and written by tasks, with names that say what they hold."""
+"""Whole files, read and written by tasks."""
 
 import re
 import uuid
@@ -7,23 +7,33 @@ from contextlib import contextmanager
 from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.operators.skew import look_up
+
+# A folder of downloads has the files in the first, under any names, and a Parquet table about them in the second.
+FILES = "files"
+LISTING = "listing"
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth of the folder: its `file_name` and `content`."""
+    """One row per file that is not empty, at any depth of the folder: its `file_name` and `content`."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-
+    name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return files.select(name.alias("file_name"), "content")
 
-def to_name_part(text: Column | str) -> Column:
-    """Escape a text so that it is safe inside a file name. `from_name_part` reads it back."""
-    return F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
 
+def read_downloads(spark: SparkSession, folder: str, listed: str) -> DataFrame:
+    """The files of a folder of downloads, with the columns that are `listed` for their `file_name`.
 
-def from_name_part(part: Column | str) -> Column:
-    return F.try_url_decode(part)
+    A file that is not listed has nulls in these. A listed download whose file is empty or absent has no `content`.
+    """
+    files = read_files(spark, f"{folder}/{FILES}")
+    listing = spark.read.schema(f"file_name string, {listed}").parquet(f"{folder}/{LISTING}").distinct()
+    without_content = listing.join(files.select("file_name"), "file_name", "left_anti")
+    with_content = look_up(files, listing, ["file_name"], ["file_name"], "left")
+    return with_content.unionByName(without_content, allowMissingColumns=True)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ SCHEMAS = {
     "raw_payload": """payload_id bigint, source string, currency string, payload_date date, page_no int,
         status int, charset string, fetched_at timestamp_ntz, body binary""",
     "sheet_grid": "source string, fetched_at timestamp_ntz, row_no int, cells array<string>",
+    "sheet_file": "file_id bigint, source string, status int, fetched_at timestamp_ntz, body binary",
     "quote_archive": """quote_id bigint, source string, rate_date date, currency string, rate_text string,
         fetched_at timestamp_ntz""",
     "rate_lookup": """lookup_id bigint, source string, currency string, value_date date, amount double,
@@ -50,6 +51,11 @@ class Landing:
         """One row per row of a downloaded spreadsheet. Rows may be landed twice."""
         return self.read("sheet_grid")
 
+    @property
+    def files(self) -> DataFrame:
+        """One row per attempt to download a spreadsheet, with the XLSX file. Rows may be landed twice."""
+        return self.read("sheet_file")
+
     @property
     def quotes(self) -> DataFrame:
         """One row per archived quote, with its rate as printed. Rows may be landed twice."""

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill import settings
 from ratemill.folders import Location
 from ratemill.sources.store import BUCKET, source_bucket
 
@@ -18,9 +19,7 @@ SHEET_COLUMNS = {
     "eur_text": "string",
 }
 
-# Only a sheet with more lines than this, which no spreadsheet program opens, may continue in the next file.
-UNBROKEN_LINES = 1 << 20
-
+_BYTES_PER_LINE = 64
 _FOLDER_COLUMNS = {"month_start": "date", BUCKET: "int"}
 _BUCKET_COUNT = "_buckets"
 _DIALECT = {
@@ -32,11 +31,12 @@ _DIALECT = {
 }
 
 
-def write_sheets(lines: DataFrame, folder: Location, buckets: int) -> None:
-    """Replace the export in `folder`. The lines of a sheet stand together and in order. `lines` is read twice."""
+def write_sheets(lines: DataFrame, folder: Location) -> None:
+    """Replace the export in `folder`. A sheet of any length stands in one file, in order."""
+    largest_month = lines.groupBy("month_start").count().agg(F.max("count")).first()[0] or 0
+    buckets = 1 + largest_month * _BYTES_PER_LINE // settings.BYTES_PER_BUCKET.read(lines.sparkSession)
     placed, sheet = lines.select(*SHEET_COLUMNS, "month_start", source_bucket(buckets)), (*_FOLDER_COLUMNS, "source")
-    part_of_sheet = F.floor(F.col("line_no") / UNBROKEN_LINES)
-    ordered = placed.repartitionByRange(*sheet, part_of_sheet).sortWithinPartitions(*sheet, "line_no")
+    ordered = placed.repartitionByRange(*sheet).sortWithinPartitions(*sheet, "line_no")
     writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
     writer.partitionBy(*_FOLDER_COLUMNS).csv(folder.path)
     (folder / _BUCKET_COUNT).create_text(str(buckets))

@@ -1,14 +1,24 @@
-"""Stored outputs: plain Parquet datasets that jobs can rewrite in part, any number of times.
+"""Stored outputs: Parquet tables that jobs can rewrite in part, any number of times, and that change atomically.
 
-A table is partitioned by month and by a hash bucket of the source, and sorted by source within its
-files. A folder per source and month would mean millions of tiny files. This way a source-month is
-still found in one folder, and replacing it rewrites that folder alone.
+Files are never altered. A write puts its rows into a new folder, and one small manifest then says which folders
+are in force, for all tables of a transaction at once. Readers go by the manifest, so they never see unfinished work.
+
+A table is partitioned by month and by a hash bucket of the source, and sorted by source within its files. A folder
+per source and month would mean millions of tiny files. This way a source-month is still found in one folder, and
+replacing it rewrites that folder alone. Each month of each table has as many buckets as its size calls for.
 """
 
+import bisect
 import datetime as dt
 import json
-from collections.abc import Callable, Iterable
+import math
+import threading
+import uuid
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +26,21 @@ from pyspark.sql.types import StructType
 
 from ratemill import settings
 from ratemill.folders import Location
-from ratemill.operators.skew import look_up
+from ratemill.operators.skew import input_bytes, look_up
 from ratemill.workspace import new_folder
 
 BUCKET = "source_bucket"
-MAX_BUCKETS = 4096
+
+# About what a value takes in a Parquet file. Only used to size the buckets for rows that are not written yet.
+_BYTES_PER_VALUE = 4
+
+# The one month of a table that is not monthly.
+_ALWAYS = "all"
+
+_committing = threading.Lock()
 
 
-def source_bucket(buckets: int, source: Column | str = "source") -> Column:
+def source_bucket(buckets: Column | int, source: Column | str = "source") -> Column:
     """The bucket, from 0, that holds a source."""
     return F.pmod(F.xxhash64(source), F.lit(buckets)).cast("int").alias(BUCKET)
 
@@ -39,168 +56,224 @@ class Table:
 
 @dataclass(frozen=True)
 class Store:
-    """The output folder of a job, with one subfolder per table. Each table has one writer at a time."""
+    """The output folder of a job. One application writes to it at a time; any number may read."""
 
     root: Location
-    buckets: int = 1
+    _draft: dict | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, output_dir: str | None = None, sized_for: str | None = None) -> "Store":
-        """The store in `output_dir`, or a new one in the shared checkpoint folder.
-
-        New tables get as many buckets as suit the size of the input folder `sized_for`. Existing tables
-        keep their own number.
-        """
-        root = Location(spark, str(output_dir)) if output_dir else new_folder(spark, "output")
-        landed_bytes = Location(spark, str(sized_for)).size() if sized_for else 0
-        return cls(root, min(1 + landed_bytes // settings.BYTES_PER_BUCKET.read(spark), MAX_BUCKETS))
+    def open(cls, spark: SparkSession, output_dir: str | None = None) -> "Store":
+        """The store in `output_dir`, or a new one in the shared checkpoint folder."""
+        return cls(Location(spark, str(output_dir)) if output_dir else new_folder(spark, "output"))
 
     def __getitem__(self, table: Table) -> "StoredTable":
         return StoredTable(self, table)
 
+    @contextmanager
+    def transaction(self) -> Iterator["Store"]:
+        """What is written through the yielded store reaches other readers together at the end, or never."""
+        draft = self if self._draft is not None else Store(self.root, {})
+        yield draft
+        if draft is not self and draft._draft:
+            with _committing:
+                n_commits = self._count_commits()
+                self._commit(n_commits).create_text(json.dumps(self._manifest(n_commits) | draft._draft))
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """An entry of the manifest: the version of a table, or what a job has noted about its progress."""
+        return self._entries().get(name, default)
+
+    def set_note(self, name: str, value: Any) -> None:
+        with self.transaction() as draft:
+            draft._draft[name] = value
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, such as a list of findings, and return it as stored."""
-        path = (self.root / name).path
-        rows.write.mode("overwrite").parquet(path)
-        return self.root.spark.read.schema(rows.schema).parquet(path)
+        version = _new_version()
+        rows.write.parquet((self.root / name / version).path)
+        self.set_note(name, version)
+        return self.root.spark.read.schema(rows.schema).parquet((self.root / name / version).path)
 
     def load(self, name: str) -> DataFrame:
-        """Read a table that `save` wrote."""
-        return self.root.spark.read.parquet((self.root / name).path)
+        """Read a table that `save` wrote, or all those whose names begin with `name` and a slash."""
+        saved = {table: version for table, version in self._entries().items() if f"{table}/".startswith(f"{name}/")}
+        if not saved:
+            raise FileNotFoundError(f"No table {name} has been written to {self.root.path}")
+        return self.root.spark.read.parquet(*((self.root / table / version).path for table, version in saved.items()))
+
+    def _entries(self) -> dict:
+        return self._manifest(self._count_commits()) | (self._draft or {})
+
+    def _manifest(self, n_commits: int) -> dict:
+        return json.loads(self._commit(n_commits - 1).read_text()) if n_commits else {}
+
+    def _commit(self, number: int) -> Location:
+        return self.root / "_commits" / f"{number}.json"
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection and not by listing them all."""
+        bound = 1
+        while self._commit(bound - 1).exists():
+            bound *= 2
+        return bisect.bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self._commit(n).exists())
+
+
+class _Part(NamedTuple):
+    """The folder that holds one bucket of one month."""
+
+    month: str
+    bucket: int
+    version: str
+    size: int
 
 
 class StoredTable:
-    """A partitioned table of a `Store`."""
+    """A partitioned table of a `Store`, as it stood when it was taken from there or last written through this."""
 
     def __init__(self, store: Store, table: Table):
-        self.spark = store.root.spark
-        self.location = store.root / table.name
-        self._table = table
-        self._partitioning = ["month_start", BUCKET] if table.monthly else [BUCKET]
-        self._description = self.location / "_table.json"
-        self._redo = store.root / "_redo" / table.name
-        self._pending = self._redo / "_pending.json"
+        self.spark, self.location = store.root.spark, store.root / table.name
+        self._store, self._table = store, table
         self._schema: StructType | None = None
-        self._buckets = store.buckets
-        if self._description.exists():
-            description = json.loads(self._description.read_text())
-            self._schema, self._buckets = StructType.fromJson(description["schema"]), description["buckets"]
-
-    @property
-    def _names(self) -> list[str]:
-        return self._schema.names
+        self._buckets: dict[str, int] = {}
+        self._parts: list[_Part] = []
+        if version := store.note(table.name):
+            layout = json.loads((self.location / version / "_layout.json").read_text())
+            self._schema, self._buckets = StructType.fromJson(layout["schema"]), layout["buckets"]
+            self._parts = [_Part(*part) for part in layout["parts"]]
 
     def exists(self) -> bool:
         return self._schema is not None
 
-    def read(self) -> DataFrame:
-        """All rows. Filters on `month_start` skip the folders of other months."""
-        return self._scan(self.location).select(self._names)
+    def folders(self) -> list[str]:
+        """The folders that are in force, for readers without this library. Other bucket folders may be expired."""
+        return [self._path(part) for part in self._parts]
 
-    def read_source(self, source: str) -> DataFrame:
-        """The rows of one source, read from its bucket alone."""
-        wanted = (F.col(BUCKET) == source_bucket(self._buckets, F.lit(source))) & (F.col("source") == source)
-        return self._scan(self.location).filter(wanted).select(self._names)
+    def read(self, months: Iterable[dt.date] | None = None) -> DataFrame:
+        """All rows, or those of some months, which are read from their own folders alone."""
+        wanted = self._buckets if months is None else set(map(str, months))
+        return self._scan(part for part in self._parts if part.month in wanted)
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows of the partitions that hold the sources, and if given the months, in `keys`."""
-        self.recover()
-        columns = self._partitioning if "month_start" in keys.columns else [BUCKET]
-        return self._read_folders(self._folders_of(keys, columns), columns)
+    def read_source(self, source: str) -> DataFrame:
+        """The rows of one source, read from its buckets alone."""
+        key = self.spark.range(1, numPartitions=1).select(F.lit(source).alias("source"))
+        return self.read_near(key).filter(F.col("source") == source)
+
+    def read_near(self, keys: DataFrame, since: dt.date = dt.date.min) -> DataFrame:
+        """The rows of the folders that hold the sources, and if given the months, in `keys`, from a month on."""
+        if self._table.monthly and "month_start" not in keys.columns:
+            months = _literal([month for month in self._buckets if month >= str(since)], "array<date>")
+            keys = keys.select("source").distinct().withColumn("month_start", F.explode(months))
+        touched = self._places_of(keys)
+        return self._scan(part for part in self._parts if part[:2] in touched)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self.recover()
-        self._write(self._gather(rows), self.location, "static")
         self._schema = rows.schema
-        self._description.create_text(json.dumps({"schema": self._schema.jsonValue(), "buckets": self._buckets}))
-        return self.read()
+        return self._rewrite(rows, dropped=set(self._buckets))
 
     def replace_months(self, rows: DataFrame, months: Iterable[dt.date]) -> DataFrame:
-        """Put `rows` in the place of everything stored for the months. Other months are not touched."""
-        if not self.exists():
-            return self.overwrite(rows)
-        self.recover()
-        return self._rewrite(rows, self._folders_in(self.location, [f"month_start={month}" for month in months]))
+        """Put `rows`, which lie in the months, in the place of all that is stored for them."""
+        return self._rewrite(rows, dropped=set(map(str, months))) if self.exists() else self.overwrite(rows)
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Put `rows` in the place of the stored rows that equal a row of `keys` in all its columns.
 
         Every one of `rows` must itself match a key. A key without new rows just loses its old ones.
         """
-        if not self.exists():
-            return self.overwrite(rows)
-        self.recover()
-        touched = self._folders_of(keys, self._partitioning)
-        stored = self._read_folders(touched, self._partitioning)
-        kept = look_up(stored, keys.distinct(), keys.columns, ["source", *self._table.order], "left_anti")
-        return self._rewrite(kept.unionByName(rows), touched) if touched else self.read()
+
+        def with_others(stored: DataFrame) -> DataFrame:
+            salt = ["source", *self._table.order]
+            return look_up(stored, keys.distinct(), keys.columns, salt, "left_anti").unionByName(rows)
+
+        return self._amend(rows, keys, with_others) if self.exists() else self.overwrite(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add `rows` to their partitions, and let `combine` settle between old and new rows there."""
+        """Add `rows` to their folders, and let `combine` settle between old and new rows there."""
         if not self.exists():
             return self.overwrite(combine(rows))
-        self.recover()
-        touched = self._folders_of(rows, self._partitioning)
-        together = self._read_folders(touched, self._partitioning).unionByName(rows, allowMissingColumns=True)
-        return self._rewrite(combine(together), touched) if touched else self.read()
-
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped while its partitions were being swapped in."""
-        if self.exists() and self._pending.size():
-            self._publish()
-
-    def _rewrite(self, rows: DataFrame, touched: list[str]) -> DataFrame:
-        """Make `rows` the whole content of the touched partitions and of those that they fall into.
-
-        Spark swaps partitions in one at a time, and a stop between two steps would lose rows that were
-        only being kept. So the new content is saved first, with a list of the partitions that are pending.
-        That list is emptied last, and until then tells `recover` to finish the work.
-        """
-        self._write(self._gather(rows.select(self._names)), self._redo, "static")
-        self._pending.create_text(json.dumps(touched))
-        self._publish()
+        return self._amend(rows, rows, lambda stored: combine(stored.unionByName(rows, allowMissingColumns=True)))
+
+    def _amend(self, rows: DataFrame, keys: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        touched = self._places_of(keys)
+        return self._rewrite(rows, touched=touched, settle=settle) if touched else self.read()
+
+    def _rewrite(
+        self,
+        arriving: DataFrame,
+        dropped: Collection[str] = (),
+        touched: Collection[tuple] = (),
+        settle: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Forget the `dropped` months, and write `arriving`, or what `settle` makes of it and the `touched` folders."""
+        parts = [part for part in self._parts if part.month not in dropped]
+        buckets = {month: n for month, n in self._buckets.items() if month not in dropped}
+        version, wanted_size = _new_version(), settings.BYTES_PER_BUCKET.read(self.spark)
+        with self._measured(arriving, wanted_size) as sizes:
+            touched_months = {month for month, _ in touched}
+            for part in parts:
+                sizes[part.month] += part.size * (part.month in touched_months)
+            # A month is dealt anew only when it has doubled, so that costs no more than writing it twice in all.
+            grown = {month for month, size in sizes.items() if size > 2 * wanted_size * buckets.get(month, 0)}
+            buckets |= {month: math.ceil(sizes[month] / wanted_size) for month in grown}
+            opened = {part for part in parts if part.month in grown or part[:2] in touched}
+            written = self._write(settle(self._scan(sorted(opened))) if settle else arriving, buckets, version)
+
+        self._parts = sorted({*parts, *written} - opened)
+        self._buckets = {part.month: buckets.get(part.month, 1) for part in self._parts}
+        layout = {"schema": self._schema.jsonValue(), "buckets": self._buckets, "parts": self._parts}
+        (self.location / version / "_layout.json").create_text(json.dumps(layout))
+        self._store.set_note(self._table.name, version)
         return self.read()
 
-    def _publish(self) -> None:
-        touched = json.loads(self._pending.read_text())
-        saved = self._scan(self._redo)
-        self._write(saved, self.location, "dynamic")
-        refilled = self._folders_in(self._redo, {folder.partition("/")[0] for folder in touched})
-        for emptied in set(touched).difference(refilled):
-            saved.drop(*self._partitioning).limit(0).write.mode("overwrite").parquet((self.location / emptied).path)
-        self._pending.make_empty()
-
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; adaptive execution splits those of a very large source."""
-        return rows.withColumn(BUCKET, source_bucket(self._buckets)).hint("rebalance", *self._partitioning)
-
-    def _write(self, rows: DataFrame, target: Location, overwrite_mode: str) -> None:
-        ordered = rows.sortWithinPartitions(*self._partitioning, "source", *self._table.order)
-        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self._partitioning).parquet(target.path)
-
-    def _scan(self, folder: Location) -> DataFrame:
+    @contextmanager
+    def _measured(self, rows: DataFrame, bucket_size: int) -> Iterator[Counter]:
+        """The bytes that rows will take in each month. Those made from less than a bucket's worth are not counted."""
+        if input_bytes(rows) <= bucket_size:
+            yield Counter()
+            return
+        try:
+            counts = rows.persist().groupBy(self._month()).count().collect()
+            yield Counter({month: n * len(rows.columns) * _BYTES_PER_VALUE for month, n in counts})
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame, buckets: Mapping[str, int], version: str) -> list[_Part]:
+        place = ("month", BUCKET)
+        # Adaptive execution shares the rows of a very large source among several tasks.
+        placed = rows.select(*self._schema.names, *self._place(buckets)).hint("rebalance", *place)
+        ordered = placed.sortWithinPartitions(*place, "source", *self._table.order)
+        ordered.write.partitionBy(*place).parquet((self.location / version).path)
+        sizes = Counter()
+        for path, size in (self.location / version).file_sizes().items():
+            if path.endswith(".parquet"):
+                month, bucket = (folder.partition("=")[2] for folder in path.split("/")[-3:-1])
+                sizes[month, int(bucket)] += size
+        return [_Part(month, bucket, version, size) for (month, bucket), size in sizes.items()]
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.location.path}")
-        return self.spark.read.schema(StructType(list(self._schema)).add(BUCKET, "integer")).parquet(folder.path)
+        return self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
+
+    def _path(self, part: _Part) -> str:
+        return (self.location / part.version / f"month={part.month}" / f"{BUCKET}={part.bucket}").path
+
+    def _places_of(self, rows: DataFrame) -> set[tuple]:
+        """The months and buckets that rows fall into: no more than there are folders, however many rows."""
+        return set(map(tuple, rows.select(*self._place(self._buckets)).distinct().collect()))
+
+    def _place(self, buckets: Mapping[str, int]) -> tuple[Column, Column]:
+        several = {month: n for month, n in buckets.items() if n > 1}
+        n_buckets = F.coalesce(F.try_element_at(_literal(several, "map<string,int>"), self._month()), F.lit(1))
+        return self._month().alias("month"), source_bucket(n_buckets if several else 1)
 
-    def _read_folders(self, folders: list[str], columns: list[str]) -> DataFrame:
-        wanted = f"_folder IN ({', '.join(map(repr, folders))})" if folders else "false"
-        return self._scan(self.location).withColumn("_folder", _folder_name(columns)).filter(wanted).select(self._names)
+    def _month(self) -> Column:
+        return F.col("month_start").cast("string") if self._table.monthly else F.lit(_ALWAYS)
 
-    def _folders_of(self, rows: DataFrame, columns: list[str]) -> list[str]:
-        """The partition folders that rows fall into: at most months times buckets, however many rows."""
-        partitions = rows.withColumn(BUCKET, source_bucket(self._buckets)).select(columns).distinct()
-        return sorted(folder for (folder,) in partitions.select(_folder_name(columns)).collect())
 
-    def _folders_in(self, root: Location, top_folders: Iterable[str]) -> list[str]:
-        """The partition folders that exist at or below some of the top-level folders of `root`."""
-        present = sorted(set(top_folders).intersection(root.names()))
-        if not self._table.monthly:
-            return present
-        return [f"{month}/{name}" for month in present for name in (root / month).names() if name.startswith(BUCKET)]
+def _new_version() -> str:
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def _folder_name(columns: list[str]) -> Column:
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
+def _literal(value: Any, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)

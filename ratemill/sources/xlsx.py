@@ -4,57 +4,62 @@ import datetime as dt
 import io
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape, quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile
+from xml.sax.saxutils import quoteattr
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
-Line = tuple[int, Sequence[str | float | None]]
+# The kinds of cell. A blank one has none.
+TEXT, NUMBER, DATE = "text", "number", "date"
+
+MAX_LINES = 1 << 20
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _CONTENT_TYPE = "application/vnd.openxmlformats-{}+xml"
-_ROW, _CELL, _VALUE, _TEXT = (f"{{{_MAIN}}}{name}" for name in ("row", "c", "v", "t"))
 
 # Dates are numbers of days since this one, shown in one of these built-in formats or in a custom one.
 _DAY_ZERO = dt.date(1899, 12, 30)
 _DAY_ZERO_1904 = dt.date(1904, 1, 1)
-_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+_DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 
-# Characters that XML cannot hold are spelled `_xHHHH_`, as is an underscore that would look like that.
-_NEEDS_SPELLING = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
-_SPELLED = re.compile("_x([0-9A-Fa-f]{4})_")
+_SPELLED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 
-def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[Line]]]) -> None:
-    """Write named sheets of numbered lines, one line at a time. Cells that are None stay empty."""
+def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[bytes]]]) -> None:
+    """Write named sheets, each from its `row` elements as they come."""
     names = []
     with ZipFile(stream, "w", ZIP_DEFLATED) as package:
-        for name, lines in sheets:
+        for name, rows in sheets:
             names.append(name)
-            with io.TextIOWrapper(package.open(f"xl/worksheets/sheet{len(names)}.xml", "w"), "utf-8") as part:
-                part.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
-                part.writelines(_line_xml(*line) for line in lines)
-                part.write("</sheetData></worksheet>")
+            with package.open(f"xl/worksheets/sheet{len(names)}.xml", "w", force_zip64=True) as part:
+                part.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+                part.writelines(rows)
+                part.write(b"</sheetData></worksheet>")
         for path, content in _index_parts(names).items():
             with package.open(path, "w") as part:
                 part.write(content.encode())
 
 
-def read_sheet(content: bytes, position: int = 0) -> list[Line]:
-    """The lines of one sheet, with their numbers from 1 and their cells as texts. Dates read as `yyyy-MM-dd`."""
-    lines = []
-    with ZipFile(io.BytesIO(content)) as package, package.open(_sheet_path(package, position)) as sheet:
-        cell_text = _cell_reader(package)
-        for row in (element for _, element in ElementTree.iterparse(sheet) if element.tag == _ROW):
-            cells = []
-            for cell in row.iter(_CELL):
-                cells += [None] * (_column_position(cell.get("r", "")) - len(cells)) + [cell_text(cell)]
-            lines.append((int(row.get("r", lines[-1][0] + 1 if lines else 1)), cells))
-            row.clear()
-    return lines
+def read_sheet(content: bytes, position: int = 0) -> Iterator[tuple[int, list[str | None], list[str | None]]]:
+    """Each line of a sheet: its number from 1, its cells as texts, and their kinds. Dates read as `yyyy-MM-dd`."""
+    with ZipFile(io.BytesIO(content)) as package:
+        if damaged := package.testzip():
+            raise BadZipFile(f"{damaged} is damaged")
+        workbook, links = _part(package, "xl/workbook.xml"), _part(package, "xl/_rels/workbook.xml.rels")
+        sheet = workbook.findall("{*}sheets/{*}sheet")[position]
+        link_id = next(value for name, value in sheet.items() if name.endswith("}id"))
+        path = posixpath.join("/xl", {link.get("Id"): link.get("Target") for link in links}[link_id])
+        read_cell, line_no = _cell_reader(package, workbook), 0
+        for _, row in ElementTree.iterparse(package.open(posixpath.normpath(path).lstrip("/"))):
+            if row.tag.endswith("}row"):
+                cells, line_no = [], int(row.get("r", line_no + 1))
+                for cell in row.iterfind(row.tag.removesuffix("row") + "c"):
+                    cells += [(None, None)] * (_column_position(cell.get("r", "")) - len(cells)) + [read_cell(cell)]
+                yield line_no, [text for text, _ in cells], [kind for _, kind in cells]
+                row.clear()
 
 
 def _part(package: ZipFile, path: str) -> ElementTree.Element:
@@ -62,40 +67,29 @@ def _part(package: ZipFile, path: str) -> ElementTree.Element:
     return ElementTree.fromstring(package.read(path) if path in package.namelist() else "<absent/>")
 
 
-def _sheet_path(package: ZipFile, position: int) -> str:
-    sheet = _part(package, "xl/workbook.xml").findall("{*}sheets/{*}sheet")[position]
-    targets = {link.get("Id"): link.get("Target") for link in _part(package, "xl/_rels/workbook.xml.rels")}
-    return posixpath.join("/xl", targets[sheet.get(f"{{{_RELATIONS}}}id")]).lstrip("/")
-
-
-def _cell_reader(package: ZipFile) -> Callable[[ElementTree.Element], str | None]:
+def _cell_reader(package: ZipFile, workbook: ElementTree.Element) -> Callable[[ElementTree.Element], tuple]:
     shared = [_text_of(item) for item in _part(package, "xl/sharedStrings.xml")]
     date_styles = _date_styles(_part(package, "xl/styles.xml"))
-    properties = _part(package, "xl/workbook.xml").iterfind("{*}workbookPr")
+    properties = workbook.iterfind("{*}workbookPr")
     day_zero = _DAY_ZERO_1904 if any(item.get("date1904") in ("1", "true") for item in properties) else _DAY_ZERO
 
-    def cell_text(cell: ElementTree.Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(_VALUE)
-        if kind == "inlineStr":
-            return _text_of(cell)
-        if value and kind == "s":
-            return shared[int(value)]
-        if value and kind == "n" and cell.get("s") in date_styles:
-            return (day_zero + dt.timedelta(days=float(value))).isoformat()
-        return value
-
-    return cell_text
-
-
-def _line_xml(line_no: int, cells: Sequence[str | float | None]) -> str:
-    def cell_xml(address: str, value: str | float) -> str:
-        if not isinstance(value, str):
-            return f'<c r="{address}"><v>{value!r}</v></c>'
-        text = escape(_NEEDS_SPELLING.sub(lambda found: f"_x{ord(found[0]):04X}_", value))
-        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-
-    filled = (cell_xml(f"{_column_name(n)}{line_no}", value) for n, value in enumerate(cells) if value is not None)
-    return f'<row r="{line_no}">{"".join(filled)}</row>'
+    def read_cell(cell: ElementTree.Element) -> tuple[str | None, str | None]:
+        namespace = cell.tag.removesuffix("c")
+        kind, value, inline = cell.get("t", "n"), cell.findtext(f"{namespace}v"), cell.find(f"{namespace}is")
+        if inline is not None:
+            return _text_of(inline), TEXT
+        if not value or kind == "e":
+            return None, None
+        if kind == "d":
+            return value.partition("T")[0], DATE
+        if kind != "n":
+            return shared[int(value)] if kind == "s" else value, TEXT
+        if cell.get("s", "0") not in date_styles:
+            return value, NUMBER
+        day = day_zero.toordinal() + float(value) // 1
+        return dt.date.fromordinal(int(day)).isoformat() if 1 <= day <= dt.date.max.toordinal() else "#", DATE
+
+    return read_cell
 
 
 def _index_parts(sheet_names: list[str]) -> dict[str, str]:
@@ -123,25 +117,21 @@ def _index_parts(sheet_names: list[str]) -> dict[str, str]:
 
 
 def _text_of(item: ElementTree.Element) -> str:
-    text = "".join(run.text or "" for run in item.iter(_TEXT))
+    """The text of all runs, without the phonetic hints beside them."""
+    text = "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
     return _SPELLED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     """The positions of the cell styles that show a number as a date."""
-    date_formats = set(_DATE_FORMAT_IDS)
+    date_formats = set(map(str, _DATE_FORMAT_IDS))
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        if re.search("[dy]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode").lower())):
+        if re.search("[dy]|mmm", re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", custom.get("formatCode").lower())):
             date_formats.add(custom.get("numFmtId"))
     cell_styles = styles.iterfind("{*}cellXfs/{*}xf")
     return {str(position) for position, style in enumerate(cell_styles) if style.get("numFmtId") in date_formats}
 
 
-def _column_name(position: int) -> str:
-    higher, letter = divmod(position, 26)
-    return (_column_name(higher - 1) if higher else "") + chr(ord("A") + letter)
-
-
 def _column_position(address: str) -> int:
     position = 0
     for letter in address.rstrip("0123456789"):

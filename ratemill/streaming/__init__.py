@@ -2,6 +2,6 @@
 
 Corrections arrive months late and no row may be dropped, so there is no watermark that could ever evict
 state from Spark's state store. Instead each micro-batch is merged into stored tables, which are the only
-state. Every merge can be repeated without effect, so a stream resumes after a stop with nothing lost or
-doubled, and the result depends neither on the order of rows nor on how they fall into batches.
+state. A merge is committed together with the stream's position, so a stream resumes after a stop with nothing
+lost or doubled, and the result depends neither on the order of rows nor on how they fall into batches.
 """

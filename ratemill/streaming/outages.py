@@ -2,16 +2,20 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import moment, month_of
 from ratemill.jobs import job
-from ratemill.operators.ordering import before, whole
+from ratemill.operators.ordering import before
 from ratemill.operators.payloads import succeeded
-from ratemill.sources.store import Table
+from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.streaming.views import LiveView, PayloadLog
+from ratemill.vocabulary import SOURCE_MONTH
+from ratemill.workspace import stage
 
-OUTAGES = Table("outages", order=("started_at",), monthly=False)
+# An outage is stored under the month in which it ends, so a failure never concerns an earlier month than its reach.
+OUTAGES = Table("outages", order=("started_at",))
 
 # Failures that are at most this far apart belong to one outage.
 MAX_PAUSE = dt.timedelta(minutes=10)
@@ -27,31 +31,51 @@ class FetchOutages(LiveView):
     def wanted(self, stream: DataFrame) -> DataFrame:
         return stream.filter(~succeeded()).select("payload_id", "source", "status", "fetched_at")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        failures = PayloadLog(self.store.root / "failure_log", _FAILURE).append(batch, batch_id)
+    def absorb(self, batch: DataFrame, store: Store) -> None:
+        failures = PayloadLog(store, "failure_log", _FAILURE).append(batch)
         # All failures in one slot of `MAX_PAUSE` belong together, so the clock bounds a source's rows.
-        slots = failures.groupBy("source", "batch_id", F.window("fetched_at", f"{MAX_PAUSE.seconds} seconds")).agg(
+        slots = failures.groupBy("source", F.window("fetched_at", f"{MAX_PAUSE.seconds} seconds")).agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),
             F.count("*").alias("n_failures"),
             F.count_if(F.col("status").isNull()).alias("n_timeouts"),
         )
-        self.store[OUTAGES].merge(slots.drop("window").withColumn("is_new", F.lit(True)), _join_neighbours)
+        table, slots = store[OUTAGES], slots.drop("window")
+        if not table.exists():
+            table.overwrite(_joined(slots))
+            return
+        near = stage(_outages_near(table, failures))
+        joined = stage(_joined(slots.unionByName(near.drop("month_start"))))
+        table.replace(joined, keys=near.unionByName(joined).select(*SOURCE_MONTH, "started_at"))
 
     def read(self) -> DataFrame:
-        return self.store[OUTAGES].read().drop("batch_id")
+        return self.store[OUTAGES].read().drop("month_start")
 
 
-def _join_neighbours(spans: DataFrame) -> DataFrame:
-    """Join stored outages and new spans of failures. A batch that a source has already counted is skipped."""
+def _outages_near(table: StoredTable, failures: DataFrame) -> DataFrame:
+    """The stored outages that lie within `MAX_PAUSE` of one of their source's new failures."""
+    time = F.col("fetched_at")
+    # Two failures of one slot reach all that those between them do.
+    reaches = failures.groupBy("source", _slot(time).alias("slot")).agg(
+        (F.min(time) - MAX_PAUSE).alias("earliest"), (F.max(time) + MAX_PAUSE).alias("latest")
+    )
+    since = failures.agg(F.trunc(F.min(time - MAX_PAUSE), "month")).first()[0]
+    stored = table.read_near(failures, since or dt.date.max)
+    slots = F.sequence(_slot(F.col("started_at")) - 1, _slot(F.col("ended_at")) + 1)
+    met = stored.withColumn("slot", F.explode(slots)).join(reaches, ["source", "slot"])
+    return met.filter("started_at <= latest AND ended_at >= earliest").select(stored.columns).distinct()
+
+
+def _slot(time: Column) -> Column:
+    return F.floor(F.timestamp_diff("second", moment(dt.datetime.min), time) / MAX_PAUSE.seconds)
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Join the spans of failures that are at most `MAX_PAUSE` apart into outages."""
     in_time = Window.partitionBy("source").orderBy("started_at")
-    is_stored = F.col("is_new").isNull()
-    last_counted = F.max(F.when(is_stored, F.col("batch_id")).otherwise(-1)).over(whole(in_time))
     is_apart = F.col("started_at") > F.max("ended_at").over(before(in_time)) + MAX_PAUSE
     return (
-        spans.withColumn("last_counted", last_counted)
-        .filter(is_stored | (F.col("batch_id") > F.col("last_counted")))
-        .withColumn("is_apart", is_apart)
+        spans.withColumn("is_apart", is_apart)
         .withColumn("outage_no", F.count_if("is_apart").over(in_time))
         .groupBy("source", "outage_no")
         .agg(
@@ -59,7 +83,7 @@ def _join_neighbours(spans: DataFrame) -> DataFrame:
             F.max("ended_at").alias("ended_at"),
             F.sum("n_failures").alias("n_failures"),
             F.sum("n_timeouts").alias("n_timeouts"),
-            F.max("batch_id").alias("batch_id"),
+            month_of(F.max("ended_at")),
         )
         .drop("outage_no")
     )

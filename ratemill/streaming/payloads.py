@@ -9,12 +9,13 @@ from ratemill.functions.dates import month_of
 from ratemill.functions.expressions import of_currency
 from ratemill.functions.numbers import to_number
 from ratemill.jobs import job
-from ratemill.operators.entries import entries_of, extract_entries, quarantined, readable, with_lines
+from ratemill.operators.entries import entries_of, layout_lines, quarantined, readable
 from ratemill.operators.layouts import json_rate_text
 from ratemill.operators.payloads import FETCH_ORDER, best_attempts, current_pages, succeeded, with_body_text, with_spec
+from ratemill.operators.reports import summary_lines
 from ratemill.operators.skew import crowding, look_up, spread
 from ratemill.plans.harvest import REPORT, Harvest, write_tables
-from ratemill.sources.store import StoredTable, Table
+from ratemill.sources.store import Store, StoredTable, Table
 from ratemill.streaming.views import LiveView, PayloadLog
 from ratemill.vocabulary import EUR, JSON_RATE, REPORT_CURRENCIES, SOURCE_MONTH, USD
 from ratemill.workspace import side_by_side, stage
@@ -37,24 +38,29 @@ class _AnsweredPayloads(LiveView):
 class QuoteLog(_AnsweredPayloads):
     """The quotes of every successful fetch, superseded ones included, and a quarantine for the rest."""
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        entries = stage(extract_entries(with_body_text(with_spec(spread(batch, "payload_id"), self.landing.specs))))
+    def absorb(self, batch: DataFrame, store: Store) -> None:
+        pages = with_body_text(with_spec(spread(batch, "payload_id"), self.landing.specs))
+        entries = stage(entries_of(pages.withColumn("lines", layout_lines())))
         side_by_side(
             self.spark,
-            partial(self._quotes.append, readable(entries), batch_id),
-            partial(self.quarantine.append, quarantined(entries), batch_id),
+            partial(_quote_log(store).append, readable(entries)),
+            partial(_quarantine_log(store).append, quarantined(entries)),
         )
 
     def read(self) -> DataFrame:
-        return self._quotes.read().drop("batch_id")
+        return _quote_log(self.store).read()
 
     @property
     def quarantine(self) -> PayloadLog:
-        return PayloadLog(self.store.root / "quarantine_log", _LOGGED_FAULT)
+        return _quarantine_log(self.store)
+
+
+def _quote_log(store: Store) -> PayloadLog:
+    return PayloadLog(store, "quote_log", _LOGGED_QUOTE)
 
-    @property
-    def _quotes(self) -> PayloadLog:
-        return PayloadLog(self.store.root / "quote_log", _LOGGED_QUOTE)
+
+def _quarantine_log(store: Store) -> PayloadLog:
+    return PayloadLog(store, "quarantine_log", _LOGGED_FAULT)
 
 
 class LiveReport(_AnsweredPayloads):
@@ -64,10 +70,10 @@ class LiveReport(_AnsweredPayloads):
     without parsing any page a second time.
     """
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = with_lines(current_pages(batch, self.landing.specs)).drop("body_text")
+    def absorb(self, batch: DataFrame, store: Store) -> None:
+        parsed = current_pages(batch, self.landing.specs, lines=layout_lines())
         arrived = stage(parsed.withColumn("month_start", month_of("payload_date")))
-        pages, affected = self.store[PARSED_PAGES], arrived.select(*SOURCE_MONTH).distinct()
+        pages, affected = store[PARSED_PAGES], arrived.select(*SOURCE_MONTH).distinct()
         current = arrived
         if pages.exists():
             affected = stage(affected)
@@ -76,16 +82,10 @@ class LiveReport(_AnsweredPayloads):
 
         entries = entries_of(current.drop("month_start"))
         report = Harvest(entries, crowding(entries, SOURCE_MONTH)).report()
-        write_tables(self.store, {PARSED_PAGES: current, REPORT: report}, partial(StoredTable.replace, keys=affected))
+        write_tables(store, {PARSED_PAGES: current, REPORT: report}, partial(StoredTable.replace, keys=affected))
 
     def read(self) -> DataFrame:
-        summaries = self.store[REPORT].read().filter(F.col("rate_date").isNull())
-        return summaries.select(
-            *SOURCE_MONTH,
-            (F.col("line_no") - 1).cast("long").alias("n_days"),
-            F.col("usd_rate").alias("avg_usd"),
-            F.col("eur_rate").alias("avg_eur"),
-        )
+        return summary_lines(self.store[REPORT].read())
 
 
 class CurrencyPairs(_AnsweredPayloads):
@@ -94,7 +94,7 @@ class CurrencyPairs(_AnsweredPayloads):
     def wanted(self, stream: DataFrame) -> DataFrame:
         return super().wanted(stream).filter(F.col("currency").isin(*REPORT_CURRENCIES))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, store: Store) -> None:
         answers = spread(with_spec(batch, self.landing.specs, [JSON_RATE]), "payload_id", read_from=batch)
         answer = F.struct(*FETCH_ORDER, to_number("rate_text").alias("rate"))
         sides = (of_currency(code, answer).alias(code) for code in REPORT_CURRENCIES)
@@ -105,7 +105,7 @@ class CurrencyPairs(_AnsweredPayloads):
             days = old_and_new.groupBy(*SOURCE_MONTH, "payload_date")
             return days.agg(*(F.max(code).alias(code) for code in REPORT_CURRENCIES))
 
-        self.store[CURRENCY_PAIRS].merge(arrived, latest_sides)
+        store[CURRENCY_PAIRS].merge(arrived, latest_sides)
 
     def read(self) -> DataFrame:
         def lacks(field: str) -> Column:

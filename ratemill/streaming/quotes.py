@@ -8,7 +8,7 @@ from ratemill.jobs import job
 from ratemill.operators.ordering import top_rows
 from ratemill.operators.quotes import latest_per_day, standing_rates
 from ratemill.plans.daily_rates import FILLED_SERIES, refill
-from ratemill.sources.store import Table
+from ratemill.sources.store import Store, Table
 from ratemill.streaming.views import LiveView
 from ratemill.vocabulary import SERIES, SERIES_DAY
 from ratemill.workspace import stage
@@ -28,11 +28,11 @@ class RateBoard(LiveView):
 
     landed_table = "quote_archive"
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, store: Store) -> None:
         def settle(old_and_new: DataFrame) -> DataFrame:
             return _board(latest_per_day(old_and_new.repartition(*SERIES).select(*SERIES, F.inline("recent"))))
 
-        self.store[RATE_BOARD].merge(stage(_board(standing_rates(batch, self.landing.specs))), settle)
+        store[RATE_BOARD].merge(stage(_board(standing_rates(batch, self.landing.specs))), settle)
 
     def read(self) -> DataFrame:
         return self.store[RATE_BOARD].read().drop("recent")
@@ -58,8 +58,8 @@ class FilledRates(LiveView):
 
     landed_table = "quote_archive"
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        refill(self.store[FILLED_SERIES], standing_rates(batch, self.landing.specs))
+    def absorb(self, batch: DataFrame, store: Store) -> None:
+        refill(store[FILLED_SERIES], standing_rates(batch, self.landing.specs))
 
     def read(self) -> DataFrame:
         return self.store[FILLED_SERIES].read().select(*SERIES_DAY, "rate", "quote_date")

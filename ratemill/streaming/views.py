@@ -2,13 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratemill.folders import Location
 from ratemill.sources.landing import Landing, read_stream
 from ratemill.sources.store import Store
 from ratemill.workspace import temporary_staging
@@ -27,61 +27,79 @@ class LiveView(ABC):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.landing = Landing(spark, input_dir)
-        self.store = Store.open(spark, output_dir, sized_for=input_dir)
-        self._progress = self.store.root / "_streams" / type(self).__name__
+        self.store = Store.open(spark, output_dir)
+        self._name = f"_streams/{type(self).__name__}"
 
     def wanted(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that the view needs. Chosen here, they are all that the scan reads."""
         return stream
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the stored tables. After a stop, the last batch may come again."""
+    def absorb(self, batch: DataFrame, store: Store) -> None:
+        """Merge one batch into the tables of `store`. Each batch takes effect exactly once, and all at once."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as it is stored now."""
 
-    def follow(self, folder: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Start to absorb the new Parquet files in `folder`: those there now, or on and on `every` so often."""
+    def follow(
+        self, folder: str, files_per_batch: int | None = None, every: str | None = None, slices: int = 1
+    ) -> StreamingQuery:
+        """Start to absorb the new Parquet files in `folder`: those there now, or on and on `every` so often.
+
+        A view follows one folder for its whole life. A stream takes whole files, so to get smaller batches from
+        large ones, each micro-batch can be absorbed in several `slices`.
+        """
         stream = self.wanted(read_stream(self.spark, str(folder), self.landed_table, files_per_batch))
-        writer = stream.writeStream.foreachBatch(temporary_staging()(self.absorb))
+        writer = stream.writeStream.foreachBatch(partial(self._absorb_once, slices=slices))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", (self._progress / "checkpoint").path).start()
+        return writer.option("checkpointLocation", (self.store.root / self._name).path).start()
 
     def catch_up(self, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Stream what the landed table holds now through the view, in several batches, and return the result."""
-        landed, folder = self.landing.read(self.landed_table), self.landing.path(self.landed_table)
-        if len(landed.inputFiles()) == 1:
-            # A stream takes whole files, so a table of one file is cut up first.
-            folder = (self._progress / "inbox").path
-            rows_per_file = math.ceil(landed.count() / batches)
-            landed.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        n_files = len(self.spark.read.schema(landed.schema).parquet(folder).inputFiles())
-        self.follow(folder, files_per_batch=math.ceil(n_files / batches)).awaitTermination()
+        """Stream the landed table's files that the view has not had yet, in several batches, and return the result."""
+        landed = self.landing.read(self.landed_table)
+        n_files = max(len(landed.inputFiles()), 1)
+        # As a pattern, the path may name a folder or a single file.
+        path = self.landing.path(self.landed_table).removesuffix("t") + "[t]"
+        self.follow(path, math.ceil(n_files / batches), slices=math.ceil(batches / n_files)).awaitTermination()
+        if not self.store.note(self._name):
+            self._absorb_once(self.wanted(landed.limit(0)), batch_id=-1, slices=1)
         return self.read()
 
+    def _absorb_once(self, batch: DataFrame, batch_id: int, slices: int) -> None:
+        """After a stop, Spark offers the last micro-batch again. The store knows which slices it already holds."""
+        last_id, n_done, n_slices = self.store.note(self._name, (None, 0, slices))
+        if last_id != batch_id:
+            n_done, n_slices = 0, slices
+        for number in range(n_done, n_slices):
+            with temporary_staging(), self.store.transaction() as draft:
+                self.absorb(batch.filter(F.pmod(F.xxhash64("fetched_at"), n_slices) == number), draft)
+                draft.set_note(self._name, (batch_id, number + 1, n_slices))
+
 
 class PayloadLog:
     """An append-only table in which each payload appears in just one batch, however often it is landed.
 
-    Every batch has a folder of its own, which it overwrites if it is run again.
+    Every batch has a folder of its own, and the store notes how many of these are finished.
     """
 
-    def __init__(self, location: Location, schema: str):
-        self._location, self._schema = location, schema
+    def __init__(self, store: Store, name: str, schema: str):
+        self._store, self._name, self._schema = store, name, schema
+        self._location = store.root / name
 
     def read(self) -> DataFrame:
-        return self._location.spark.read.schema(f"{self._schema}, batch_id bigint").parquet(self._location.path)
+        logged = self._location.spark.read.schema(f"{self._schema}, batch_no bigint").parquet(self._location.path)
+        return logged.filter(F.col("batch_no") < self._store.note(self._name, 0)).drop("batch_no")
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
         """Log the rows of the payloads that no earlier batch had, and return them. `rows` is read twice."""
         self._location.make_folder()
-        logged = self.read()
+        logged, batch_no = self.read(), self._store.note(self._name, 0)
         # Copies of a payload have the same fetch time, so only files that overlap the batch's times are read.
         first, last = rows.agg(F.min("fetched_at").cast("string"), F.max("fetched_at").cast("string")).first()
         overlaps = F.col("fetched_at").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
-        seen = logged.filter((F.col("batch_id") < batch_id) & overlaps).select("payload_id")
-        fresh = rows.select(logged.drop("batch_id").columns).distinct().join(seen, "payload_id", "left_anti")
-        fresh.write.mode("overwrite").parquet((self._location / f"batch_id={batch_id}").path)
-        return self.read().filter(F.col("batch_id") == batch_id)
+        seen = logged.filter(overlaps).select("payload_id")
+        path = (self._location / f"batch_no={batch_no}").path
+        rows.join(seen, "payload_id", "left_anti").select(logged.columns).distinct().write.parquet(path, "overwrite")
+        self._store.set_note(self._name, batch_no + 1)
+        return self._location.spark.read.schema(self._schema).parquet(path)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from ratemill.folders import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _staged_here: ContextVar[list[Location]] = ContextVar("staged_here")
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -47,7 +49,21 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.mode("errorifexists").parquet(folder.path)
     _staged_here.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[staged] = folder
+    return staged
+
+
+def restage(staged: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage the next step of a loop, and remove the table, made by `stage`, that it started from."""
+    result = stage(step(staged))
+    _remove(_folder_of.pop(staged))
+    return result
+
+
+def _remove(staged: Location) -> None:
+    file_system, path = staged.resolve()
+    file_system.delete(path, True)
 
 
 @contextmanager
@@ -59,8 +75,7 @@ def temporary_staging() -> Iterator[None]:
     finally:
         _staged_here.reset(token)
         for folder in made:
-            file_system, path = folder.resolve()
-            file_system.delete(path, True)
+            _remove(folder)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -20,13 +20,14 @@ from tests.support import land
 
 SCENARIOS = ("sample", "awkward", "awkward_at_scale", "empty")
 CONCURRENT_RUNS = 5
+NO_SAMPLE = "TEST_DATA_DIR does not name a folder of sample tables"
 
 # Makes small tables take the ways of huge ones: no broadcast, salted keys, blocks and several buckets.
 AT_SCALE = {
     settings.BROADCAST_BYTES.key: 0,
     settings.SMALL_INPUT_BYTES.key: 0,
     settings.CROWDED_ROWS.key: 3,
-    settings.BYTES_PER_BUCKET.key: 150_000,
+    settings.BYTES_PER_BUCKET.key: 8_000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 3,
@@ -62,14 +63,19 @@ def spark_at_scale(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
+    return _sample_dir(pytestconfig) or pytest.skip(NO_SAMPLE)
+
+
+def _sample_dir(config) -> str | None:
+    samples = os.environ.get("TEST_DATA_DIR")
+    return samples and str(Path(samples) / config.getoption("sample"))
 
 
 @pytest.fixture(scope="session")
-def scenario_dirs(sample_dir, tmp_path_factory) -> dict[str, str]:
+def scenario_dirs(pytestconfig, tmp_path_factory) -> dict[str, str | None]:
     awkward = land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
     empty = land(tmp_path_factory.mktemp("empty"))
-    return {"sample": sample_dir, "awkward": awkward, "awkward_at_scale": awkward, "empty": empty}
+    return {"sample": _sample_dir(pytestconfig), "awkward": awkward, "awkward_at_scale": awkward, "empty": empty}
 
 
 @pytest.fixture(scope="session")
@@ -83,13 +89,13 @@ def runs(request, spark, spark_at_scale, scenario_dirs):
     selected = (item.callspec.params for item in request.session.items if "result" in item.fixturenames)
     wanted = dict.fromkeys((params["job_name"], params["scenario"]) for params in selected)
     pool = ThreadPoolExecutor(CONCURRENT_RUNS)
-    yield {key: pool.submit(inheritable_thread_target(spark)(run), *key) for key in wanted}
+    yield {key: pool.submit(inheritable_thread_target(spark)(run), *key) for key in wanted if scenario_dirs[key[1]]}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(params=SCENARIOS)
-def scenario(request) -> str:
-    return request.param
+def scenario(request, scenario_dirs) -> str:
+    return request.param if scenario_dirs[request.param] else pytest.skip(NO_SAMPLE)
 
 
 @pytest.fixture

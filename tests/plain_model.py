@@ -11,6 +11,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import cache, cached_property
 from html.parser import HTMLParser
 from itertools import zip_longest
+from operator import itemgetter
 from statistics import fmean
 from types import SimpleNamespace
 
@@ -230,8 +231,11 @@ def four_decimals(rate: float) -> str:
 class Model:
     """Each public method gives the rows of the job that it is named after."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, date_formats: dict | None = None):
+        self._folder = folder
         specs = {spec["source"]: spec for spec in landed_rows(folder, "source_spec")}
+        for source, date_format in (date_formats or {}).items():
+            specs[source]["date_format"] = date_format
         payloads = {row["payload_id"]: row for row in landed_rows(folder, "raw_payload") if row["status"] == 200}
         in_order = sorted(payloads.values(), key=lambda row: (row["fetched_at"], row["payload_id"]))
         self._answered = [Page(**{"shape": None, **specs.get(row["source"], {}), **row}) for row in in_order]
@@ -286,6 +290,49 @@ class Model:
             heading = source, month, shape, f"{month:%B, %Y}", self._month_numbers[source, month]
             yield *heading, len(days), *map(len, rates), *map(mean, rates)
 
+    def date_window_report(self):
+        for (source, month, _), days in self.reports.items():
+            kept = [row for row in days if dt.date(2025, 11, 16) <= row[0] <= dt.date(2026, 2, 10)]
+            lines = [(f"{day:%d.%m.%Y}", usd, eur) for day, usd, eur in kept]
+            lines += [(SUMMARY, mean(row[1] for row in kept), mean(row[2] for row in kept))] * bool(kept)
+            yield from ((source, month, f"{month:%B, %Y}", n, *line) for n, line in enumerate(lines, 1))
+
+    def infer_date_format(self):
+        for source, pages in grouped(self.pages("range_table"), lambda page: page.source).items():
+            texts = [(row[0], page.month) for page in pages for row in page.rows() if row]
+            fits = {
+                known: sum((date(text, known) or dt.date.min).replace(day=1) == month for text, month in texts)
+                for known in ("dd.MM.yyyy", "yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")
+            }
+            best = max(fits, key=fits.get) if any(fits.values()) else None
+            if texts:
+                yield source, len(texts), best, max(fits.values()), best == pages[0].date_format
+
+    def quarantine_replay(self):
+        formats = {source: best for source, _, best, _, agrees in self.infer_date_format() if best and not agrees}
+        models, month_of = (self, Model(self._folder, formats)), {page.payload_id: page.month for page in self.pages()}
+        set_aside = [Counter((row[3], month_of[row[0]]) for row in model.quarantine_entries()) for model in models]
+        before, after = ({row[:2]: row[2:] for row in model.stream_monthly_report()} for model in models)
+        for key in {(page.source, page.month) for page in self.pages()}:
+            counts = (quarantined[key] for quarantined in set_aside)
+            yield *key, formats.get(key[0]), *counts, before.get(key, [0])[0], *after.get(key, (0, None, None))
+
+    def report_release_gate(self):
+        request = itemgetter("source", "payload_date", "currency", "page_no")
+        unanswered = set(map(request, landed_rows(self._folder, "raw_payload")))
+        unanswered -= {(page.source, page.payload_date, page.currency, page.page_no) for page in self.pages()}
+        gaps = [*unanswered, *(row for row in self.pagination_audit() if row[5] or row[6])]
+        incomplete = {(source, asked_for.replace(day=1)) for source, asked_for, *_ in gaps}
+        audited = [*self.layout_drift_audit(), *self.currency_menu_audit()]
+        wrong_ids = {row[0] for row in audited if "wrong_currency" in row}
+        wrong = {(page.source, page.month) for page in self.pages() if page.payload_id in wrong_ids}
+        for (source, month, _), days in self.reports.items():
+            sides = [[row[side] for row in days if row[side] is not None] for side in (1, 2)]
+            implausible = any(not rates or min(rates) <= 0 or max(rates) > 5 * min(rates) for rates in sides)
+            faults = (source, month) in incomplete, (source, month) in wrong, implausible
+            means = (None, None) if any(faults) else map(mean, sides)
+            yield source, month, len(days), *faults, not any(faults), *means
+
     def backfill_restart(self):
         return [(*line, 1 if line[1] < dt.date(2026, 1, 1) else 2) for line in self.report_lines()]
 

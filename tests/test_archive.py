@@ -74,3 +74,13 @@ def test_runs_of_unknown_sources_are_reported(spark, tmp_path):
     folder, store = land(tmp_path, source_spec=[source], run_request=runs), Store.open(spark, tmp_path / "output")
     assert rows_of(fetching.request_manifest(spark, folder, store.root.path), "url") == [("x?28/1/2026-4/3/2026&BOTH",)]
     assert rows_of(store.load("runs_of_unknown_sources"), "run_id", "source") == [(2, "b")]
+
+
+def test_a_move_on_a_day_with_one_currency_ends_a_frozen_stretch(spark, tmp_path):
+    quotes = []
+    for source, usd_rates in {"moved": [7, 7, 9, 7, 7], "frozen": [7] * 5}.items():
+        for n, rate in enumerate(usd_rates, 1):
+            quotes.append(quote(len(quotes), source, f"2026-01-0{n}", rate))
+            quotes += [quote(len(quotes), source, f"2026-01-0{n}", 8, currency="EUR")] * (n != 3)
+    folder = land(tmp_path, source_spec=[spec("moved"), spec("frozen")], quote_archive=quotes)
+    assert rows_of(archive_audits.stale_rate_audit(spark, folder), "source", "n_days") == [("frozen", 4)]

@@ -1,6 +1,7 @@
 """Workbooks and CSV files, written and read back. The damaged files are made up for the tests."""
 
 import csv
+import datetime as dt
 import io
 from pathlib import Path
 from xml.etree import ElementTree
@@ -9,33 +10,61 @@ from zipfile import ZipFile
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ratemill.folders import Location
-from ratemill.plans import exports, ingest
-from ratemill.sources import xlsx
-from ratemill.sources.files import replacing
+from ratemill.plans import backfill, exports, ingest, reports, spreadsheets
+from ratemill.plans.harvest import OUTCOMES
+from ratemill.sources import workbooks, xlsx
+from ratemill.sources.files import FILES, LISTING, read_files, replacing
 from ratemill.sources.landing import Landing
-from ratemill.sources.sheets import read_sheet
+from ratemill.sources.sheets import SHEET_COLUMNS, read_sheet, write_sheets
 from ratemill.sources.store import Store
 from tests.plain_model import SUMMARY
-from tests.support import day, land, payload, rows_of, spec, time
+from tests.plain_sheets import year_rows
+from tests.support import assert_same_rows, checks, day, land, landed_rows, payload, rows_of, spec, time
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+LONG_NAME = "Банк " * 60
+HEADER = [[None, "US Dollar", None, "EURO"], [], ["x", *["End of Month", "Monthly Average"] * 2]]
 
 
-def workbook(*lines: xlsx.Line, **other_parts: str) -> bytes:
+def workbook(*lines: tuple[int, list], **other_parts: str) -> bytes:
+    """A file whose cells have no addresses, and whose dates are numbers in a date style."""
+
+    def cell(value) -> str:
+        if isinstance(value, dt.date):
+            return f'<c s="1"><v>{(value - dt.date(1899, 12, 30)).days}.75</v></c>'
+        if isinstance(value, str):
+            return '<c t="e"><v>#N/A</v></c>' if value == "#N/A" else f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+        return "<c/>" if value is None else f"<c><f>A1</f><v>{value}</v></c>"
+
+    rows = (f'<row r="{line_no}">{"".join(map(cell, cells))}</row>'.encode() for line_no, cells in lines)
     written, amended = io.BytesIO(), io.BytesIO()
-    xlsx.write_workbook(written, [("Figures", lines)])
+    xlsx.write_workbook(written, [("Figures", rows)])
+    styles = f'<styleSheet {MAIN}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>'
     with ZipFile(written) as original, ZipFile(amended, "w") as package:
-        for path, content in ({path: original.read(path) for path in original.namelist()} | other_parts).items():
+        parts = {path: original.read(path) for path in original.namelist()}
+        for path, content in (parts | {"xl/styles.xml": styles} | other_parts).items():
             package.writestr(path, content)
     return amended.getvalue()
 
 
-@settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text() | st.just("_x0041_"), max_size=60), st.integers(1, 10**6))
-def test_any_cells_survive_a_round_trip(cells, line_no):
-    assert xlsx.read_sheet(workbook((line_no, [*cells, 1.5]))) == [(line_no, [*cells, "1.5"])]
+def lines_of(content: bytes, position: int = 0) -> list[tuple]:
+    return [line[:2] for line in xlsx.read_sheet(content, position)]
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=8)
+@given(st.lists(st.lists(st.none() | st.text() | st.just("_x0041_"), max_size=60), min_size=12, max_size=20))
+def test_any_cells_survive_a_round_trip(spark, tmp_path_factory, drawn):
+    texts = [*drawn, ["<&>\r\n\x01_x0041\x02", *[None] * 800, "far right"], *[["many"]] * workbooks.LINES_AT_ONCE]
+    numbered = [(3 * n + 1, cells) for n, cells in enumerate(texts)]
+    lines = spark.createDataFrame(numbered, "line_no long, texts array<string>")
+    sheet = dict.fromkeys(("source", "file_name", "sheet_name", "sheet_order"), F.lit("a")) | {"numbers": F.lit([1.5])}
+    folder = Location(spark, str(tmp_path_factory.mktemp("round-trip")))
+    workbooks.write_workbooks(lines.withColumns(sheet), folder, xlsx.MAX_LINES).collect()
+    read, _ = workbooks.read_first_sheets(read_files(spark, folder.path), "file_name")
+    assert rows_of(read, "line_no", "cells") == [(line_no, [*cells, "1.5"]) for line_no, cells in numbered]
 
 
 def test_shared_strings_and_dates_of_spreadsheet_programs_are_read():
@@ -49,7 +78,8 @@ def test_shared_strings_and_dates_of_spreadsheet_programs_are_read():
         "xl/sharedStrings.xml": f"<sst {MAIN}><si><t>a</t></si><si><r><t>US </t></r><r><t>Dollar</t></r></si></sst>",
         "xl/styles.xml": f"<styleSheet {MAIN}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
     }
-    assert xlsx.read_sheet(workbook(**parts)) == [(3, ["2026-01-01", "2026-02-01", None, "US Dollar", "2.5"])]
+    texts, kinds = ["2026-01-01", "2026-02-01", None, "US Dollar", "2.5"], ["date", "date", None, "text", "number"]
+    assert list(xlsx.read_sheet(workbook(**parts))) == [(3, texts, kinds)]
 
 
 def test_a_stopped_write_leaves_the_earlier_file_whole(tmp_path):
@@ -62,11 +92,10 @@ def test_a_stopped_write_leaves_the_earlier_file_whole(tmp_path):
 
 @pytest.fixture
 def landed(tmp_path) -> str:
-    grid = [[None, "US Dollar", None, "EURO"], [], ["x", *["End of Month", "Monthly Average"] * 2]]
-    grid += [["1.10.2026", "1,5", "2", "3", "-"]]
+    grid = [*HEADER, ["1.10.2026", "1,5", "2", "3", "-"]]
     return land(
         tmp_path / "landed",
-        source_spec=[spec("a/b"), spec("grid", "monthly_grid"), spec("wide", "wide_csv"), spec("l o", "long_csv")],
+        source_spec=[spec("a/b"), spec("grid", "monthly_grid"), spec("wide", "wide_csv"), spec(LONG_NAME, "long_csv")],
         raw_payload=[
             payload(1, "a/b", "2026-04-02", '{"Cur_OfficialRate": 1.23455}', currency="USD"),
             payload(2, "a/b", "2026-03-09", '{"Cur_OfficialRate": 2}', currency="EUR"),
@@ -80,20 +109,20 @@ def landed(tmp_path) -> str:
 
 def test_each_source_gets_a_workbook_with_its_months_in_date_order(spark, landed, tmp_path):
     folder = tmp_path / "hand over" / "workbooks"
-    folder.mkdir(parents=True)
-    (folder / "grid_rates.xlsx").write_text("an earlier export")
+    names = dict(rows_of(exports.workbook_export(spark, landed, str(folder.parent)), "source", "file_name"))
+    (folder / names["grid"]).write_text("an earlier export")
     exports.workbook_export(spark, landed, str(folder.parent))
 
     monthly, yearly = (file.read_bytes() for file in sorted(folder.iterdir()))
-    with ZipFile(folder / "a%2Fb_rates.xlsx") as package:
+    with ZipFile(folder / names["a/b"]) as package:
         parts = {path: ElementTree.fromstring(package.read(path)) for path in package.namelist()}
     assert [sheet.get("name") for sheet in parts["xl/workbook.xml"][0]] == ["March, 2026", "April, 2026"]
-    assert xlsx.read_sheet(monthly, 1) == [
+    assert lines_of(monthly, 1) == [
         (1, ["date", "usd_rate", "eur_rate"]),
         (2, ["02.04.2026", "1.2346"]),
         (3, [SUMMARY, "1.2346", "nan"]),
     ]
-    assert xlsx.read_sheet(yearly) == [(1, list(exports.YEAR_SHEET_HEADER)), (2, ["01.10.2026", "1.5", "2.0", "3.0"])]
+    assert lines_of(yearly) == [(1, list(exports.YEAR_SHEET_HEADER)), (2, ["01.10.2026", "1.5", "2.0", "3.0"])]
 
 
 def test_a_csv_export_replaces_the_earlier_one_and_keeps_sheets_in_order(spark, landed, sample_dir, tmp_path):
@@ -110,42 +139,135 @@ def test_a_csv_export_replaces_the_earlier_one_and_keeps_sheets_in_order(spark,
     ]
 
 
-def downloads(folder: Path, files: dict[str, bytes]) -> str:
-    folder.mkdir()
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
+def test_a_sheet_that_is_too_long_keeps_its_earlier_workbook_and_stops_no_other(spark, landed, tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_LINES", 3)
+    names = dict(rows_of(exports.workbook_export(spark, landed, str(tmp_path)), "source", "file_name"))
+    (tmp_path / "workbooks" / names["a/b"]).write_text("an earlier export")
+
+    monkeypatch.setattr(xlsx, "MAX_LINES", 2)
+    assert rows_of(exports.workbook_export(spark, landed, str(tmp_path)), "source") == [("grid",)]
+    assert {file.name for file in (tmp_path / "workbooks").iterdir()} == set(names.values())
+    assert (tmp_path / "workbooks" / names["a/b"]).read_text() == "an earlier export"
+    assert rows_of(Store.open(spark, tmp_path).load("workbook_sheets").dropna(subset="error"), "source") == [("a/b",)]
+
+
+def test_workbook_names_follow_one_rule_and_tell_all_sources_apart(spark):
+    sources = ["", "a", "A", "a/b", "a b", "x" * 200, "x" * 201, LONG_NAME]
+    names = rows_of(spark.createDataFrame(zip(sources), "source string").select(exports.workbook_name()))
+    assert len({name.lower() for (name,) in names}) == len(sources)
+    assert all(name.isascii() and name.count("_") == 2 and len(name) < 80 for (name,) in names)
+
+
+def test_a_csv_sheet_of_any_length_stays_in_one_file(spark_at_scale, tmp_path):
+    constants = {name: F.lit(1).cast(kind) for name, kind in SHEET_COLUMNS.items()}
+    lines = spark_at_scale.range(xlsx.MAX_LINES + 200_000).withColumns(constants | {"line_no": F.col("id").cast("int")})
+    write_sheets(lines.withColumn("month_start", F.lit(day("2026-03-01"))), Location(spark_at_scale, str(tmp_path)))
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
+
+
+def test_the_monthly_job_delivers_one_month_from_a_backfilled_store(spark, landed, tmp_path):
+    backfill.backfill_all_sources(spark, landed, str(tmp_path))
+    for _ in range(2):
+        lines = exports.monthly_workbook_run(spark, landed, str(tmp_path), as_of=day("2026-04-30"))
+        assert rows_of(lines, "source", "line_no", "date_text", "eur_text", "usd_end") == [
+            ("a/b", 1, "09.03.2026", "2.0000", None),
+            ("a/b", 2, SUMMARY, "2.0000", None),
+            ("grid", 1, "01.10.2026", None, 1.5),
+        ]
+    assert exports.monthly_workbook_run(spark, landed, str(tmp_path), as_of=day("2026-09-01")).count() == 1
+    assert len(list((tmp_path / "workbooks").iterdir())) == 2
+
+
+def downloads(spark, folder: Path, listed: str, files: dict[str, tuple[bytes | None, dict | None]]) -> str:
+    (folder / FILES).mkdir(parents=True)
+    for name, (content, _) in files.items():
+        if content is not None:
+            (folder / FILES / name).write_bytes(content)
+    listing = [{**facts, "file_name": name} for name, (_, facts) in files.items() if facts]
+    spark.createDataFrame(listing, f"file_name string, {listed}").write.parquet(str(folder / LISTING))
     return str(folder)
 
 
 def test_csv_downloads_are_read_in_their_own_charsets(spark, landed, tmp_path):
     long = '01.11.2026," Лоант,\n""в""",EUR,1,"2,5"\r\n\r\nsoon,Варент,USD,1,3\r\n'
     files = {
-        "1_wide.utf-8.csv": 'Дата,EUR,USD\n01.11.2026,"4,5",3\n02.11.2026,5\n'.encode(),
-        "2_l+o.CP1251.csv": long.encode("cp1251"),
-        "3_wide.utf-8.csv": b"",
-        "notes.txt": b"1,2,3",
+        "1.csv": ('Дата,EUR,USD\n01.11.2026,"4,5",3\n02.11.2026,5\n'.encode(), {"payload_id": 1, "source": "wide"}),
+        "2 +%41.csv": (long.encode("cp1251"), {"payload_id": 2, "source": LONG_NAME, "charset": "CP1251"}),
+        "3.csv": (b"", {"payload_id": 3, "source": "wide"}),
+        "notes.txt": (b"1,2,3", None),
     }
-    store = Store.open(spark, tmp_path / "output")
-    assert rows_of(ingest.ingest_csv_folder(spark, landed, downloads(tmp_path / "csv", files), store.root.path)) == [
+    store, folder = Store.open(spark, tmp_path / "output"), downloads(spark, tmp_path, ingest.CSV_LISTING, files)
+    assert rows_of(ingest.ingest_csv_folder(spark, landed, folder, store.root.path)) == [
         (1, 1, "wide", day("2026-11-01"), None, 3.0, 4.5),
         (1, 2, "wide", day("2026-11-02"), None, None, 5.0),
-        (2, 0, "l o", day("2026-11-01"), 'Лоант,\n"в"', None, 2.5),
-        (2, 1, "l o", None, "Варент", 3.0, None),
+        (2, 0, LONG_NAME, day("2026-11-01"), 'Лоант,\n"в"', None, 2.5),
+        (2, 1, LONG_NAME, None, "Варент", 3.0, None),
     ]
     assert rows_of(store.load("csv_quarantine"), "file_name", "record_no", "reason") == [
-        ("1_wide.utf-8.csv", 2, "too_few_fields"),
-        ("2_l+o.CP1251.csv", 1, "bad_date"),
+        ("1.csv", 2, "too_few_fields"),
+        ("2 +%41.csv", 1, "bad_date"),
         ("notes.txt", None, "no_csv_source"),
     ]
 
 
+def test_a_folder_of_csv_downloads_gives_the_reports_of_the_same_payloads(spark, tmp_path):
+    payloads = [
+        payload(1, LONG_NAME, "2026-11-01", "Date,EUR,USD\n02.11.2026,9,9"),
+        payload(2, LONG_NAME, "2026-11-01", "Date,EUR,USD\n02.11.2026,4,3\n05.11.2026,6,5"),
+        payload(3, "emptied", "2026-11-01", "Date,EUR,USD\n02.11.2026,4,3"),
+        payload(4, "emptied", "2026-11-01", ""),
+        payload(5, "down", "2026-11-01", None, status=503),
+    ]
+    specs = [spec(source, "wide_csv") for source in (LONG_NAME, "emptied", "down")]
+    landed, store = land(tmp_path, source_spec=specs, raw_payload=payloads), Store.open(spark, tmp_path / "output")
+    files = {f"{row['payload_id']}.csv": (row["body"], row) for row in payloads}
+    folder = downloads(spark, tmp_path, ingest.CSV_LISTING, files)
+    report = ingest.report_csv_folder(spark, landed, folder, store.root.path)
+    assert_same_rows(report.drop("shape"), reports.wide_csv_report(spark, landed))
+    assert rows_of(store[OUTCOMES].read(), "outcome") == [("failed",), ("ok",), ("unreadable",)]
+
+
 def test_workbook_downloads_land_as_a_grid_and_broken_ones_stop_nothing(spark, landed, tmp_path):
     whole = workbook((1, ["Title"]), (2, [None, "EURO"]), (5, ["2026-01-01", None, 2.5]))
-    files = {"2026-03-08T02~30~00.5_a_b.xlsx": whole}
-    files |= {"2026-03-08T00~00~00_cut.xlsx": whole[:-40], "unnamed.xlsx": whole}
-    store = Store.open(spark, tmp_path / "output")
-    cells = ingest.ingest_workbook_folder(spark, downloads(tmp_path / "xlsx", files), store.root.path)
-    download = ("a_b", time("2026-03-08T02:30:00.5"))
+    torn = workbook(*((n, ["read before the tear"]) for n in range(1, 3000)), (3000, ["<"]))
+    facts = {"source": LONG_NAME, "fetched_at": time("2026-03-08T02:30:00.5")}
+    files = {"a.xlsx": (whole, facts), "cut.xlsx": (whole[:-40], facts | {"source": "cut"})}
+    files |= {"torn.xlsx": (torn, facts | {"source": "torn"}), "unlisted.xlsx": (whole, None)}
+    store, folder = Store.open(spark, tmp_path / "output"), downloads(spark, tmp_path, ingest.WORKBOOK_LISTING, files)
+    cells, download = ingest.ingest_workbook_folder(spark, folder, store.root.path), facts.values()
     assert rows_of(cells) == [(*download, 0, 1, "EURO"), (*download, 3, 0, "2026-01-01"), (*download, 3, 2, "2.5")]
     assert rows_of(store.load("workbook_quarantine"), "file_name") == [(name,) for name in list(files)[1:]]
     assert store[ingest.LANDED_GRID].read().dtypes == Landing(spark, landed).grids.dtypes
+
+
+def test_the_last_good_file_gives_the_year_table_whatever_formats_its_source_declares(spark, tmp_path):
+    def sheet(*rows: list, header: list = HEADER) -> bytes:
+        return workbook(*enumerate([["Title"], *header, *rows], 1))
+
+    months = [[dt.date(2025, month, 1), month, 2.5, 3, 4] for month in range(1, 13)]
+    typed = [["1.02.2026", "1,5", 2, "-", dt.date(2026, 1, 1)], [2026, 1, 2, 3, 4], ["1.03.2026", 1, "#N/A", 3, 4]]
+    attempts = [("a", sheet(*months)), ("a", sheet(*months, *typed)), ("a", sheet(*months, header=HEADER[::-1]))]
+    attempts += [("a", b"<h1>Closed</h1>"), ("stranger", sheet(*months)), ("b", sheet(*months))]
+    files = [
+        payload(n, source, "2026-01-01", body, file_id=n, status=500 if source == "b" else 200)
+        for n, (source, body) in enumerate(attempts)
+    ]
+    folder = land(tmp_path, source_spec=[spec(source, "monthly_grid") for source in "ab"], sheet_file=files * 2)
+    store = Store.open(spark, tmp_path / "output")
+    expected = [("a", month + 2, 1, f"01.{month:02}.2025", month, 2.5, 3, 4) for month in range(2, 13)]
+    table = spreadsheets.xlsx_download_year_table(spark, folder, store.root.path)
+    assert rows_of(table) == [*expected, ("a", 15, 1, "01.02.2026", 1.5, 2, None, None)]
+    reasons = [(2, "lacking_columns"), (3, "unreadable"), (4, "unknown_source"), (5, "failed")]
+    assert rows_of(store.load("sheet_file_quarantine"), "file_id", "reason") == reasons
+    assert rows_of(store.load("bad_latest_downloads"), "file_id", "reason") == reasons[1:]
+
+
+@checks("xlsx_download_year_table")
+def test_year_tables_of_files_agree_with_plain_python(result, tables):
+    specs = {row["source"]: row for row in landed_rows(tables, "source_spec") if row["shape"] == "monthly_grid"}
+    expected = {}
+    for file in sorted(landed_rows(tables, "sheet_file"), key=lambda file: (file["fetched_at"], file["file_id"])):
+        source = file["source"]
+        if source in specs and file["status"] == 200 and (rows := year_rows(file["body"], specs[source])) is not None:
+            expected[source] = [(source, row_no, file["file_id"], *figures) for row_no, *figures in rows[-12:]]
+    assert_same_rows(result, [row for rows in expected.values() for row in rows])

@@ -49,3 +49,16 @@ def test_panel_prefers_payloads_to_the_archive_to_published_figures(result, tabl
         for key, (origin, usd, eur) in months.items()
     ]
     assert_same_rows(result, expected)
+
+
+@checks("monthly_workbook_run")
+def test_delivered_workbooks_hold_the_printed_month_or_the_year_table(result, tables):
+    expected = [
+        (source, line_no, sheet_name, *texts, None, None, None, None)
+        for source, _, line_no, sheet_name, *texts in model_of(tables).report_sheet_export()
+        if sheet_name == "December, 2025"
+    ]
+    year_rows = rows_of(run_sql(tables, crosscheck.statement("grid_last_twelve")))
+    for source, rows in grouped(year_rows, lambda row: row[0]).items():
+        expected += [(source, n, "Курс за год", row[2], None, None, *row[3:]) for n, row in enumerate(rows, 1)]
+    assert_same_rows(result, expected)

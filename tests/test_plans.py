@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratemill.jobs import all_jobs
-from ratemill.operators.entries import extract_entries, quarantined
-from ratemill.operators.payloads import current_pages, in_months
+from ratemill.operators.entries import current_entries, quarantined
+from ratemill.operators.payloads import in_months
 from ratemill.operators.quotes import standing_pairs
 from ratemill.operators.reports import day_rows, report_lines
 from ratemill.plans.harvest import Harvest
@@ -39,7 +40,7 @@ def shuffles(plan: str) -> int:
 
 def test_all_shapes_are_parsed_in_one_scan_one_shuffle_and_one_trip_to_python(landing, plan_of):
     december = in_months(landing.payloads, day("2025-12-01"), day("2025-12-01"))
-    plan = plan_of(quarantined(extract_entries(current_pages(december, landing.specs))))
+    plan = plan_of(quarantined(current_entries(december, landing.specs)))
     assert (plan.count("raw_payload.parquet"), shuffles(plan), plan.count("EvalPython")) == (1, 1, 1)
     assert "EqualTo(status,200)" in plan or "EqualNullSafe(status,200)" in plan
     assert "LessThanOrEqual(payload_date,2025-12-31)" in plan
@@ -70,3 +71,24 @@ def test_audits_of_fetches_read_no_bodies(landing, plan_of, name):
 def test_lookups_and_comparisons_form_no_pairs_and_use_no_single_task(landing, plan_of, name):
     plan = plan_of(all_jobs()[name](landing.spark, landing.folder))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+def shuffled_columns(plan) -> set[str]:
+    children = [plan.children().apply(n) for n in range(plan.children().size())]
+    own = plan.schema().fieldNames() if plan.nodeName() == "Exchange" else []
+    return set(own).union(*map(shuffled_columns, children))
+
+
+@pytest.mark.parametrize("name", ["monthly_run", "backfill_all_sources", "extract_quotes", "report_release_gate"])
+def test_no_body_crosses_a_shuffle(landing, monkeypatch, name):
+    shuffled, write = set(), DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *arguments) -> None:
+        if writer._spark is landing.spark:
+            plan = writer._df._jdf.queryExecution().executedPlan()
+            shuffled.update(shuffled_columns(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+    all_jobs()[name](landing.spark, landing.folder)
+    assert "lines" in shuffled and not shuffled & {"body", "body_text"}

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratemill import cli
-from ratemill.plans import backfill, exports, reports
+from ratemill.plans import backfill, exports, releases, reports
 from ratemill.plans.backfill import Backfill
 from ratemill.plans.harvest import OUTCOMES, QUARANTINE, REPORT, UNANSWERED_REQUESTS
 from ratemill.plans.spreadsheets import YEAR_TABLES
@@ -25,7 +25,7 @@ def answer(payload_id: int, source: str, asked_for: str, currency: str, rate, **
 
 
 def report_files(output_dir: Path, month) -> set[Path]:
-    return set((output_dir / REPORT.name / f"month_start={month}").rglob("*.parquet"))
+    return set((output_dir / REPORT.name).glob(f"*/month={month}/*/*.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -119,11 +119,11 @@ def test_spreadsheet_sources_get_a_table_of_their_own(november):
 
 def test_a_stored_run_is_handed_over_as_workbooks(spark, november, tmp_path):
     sheets = exports.monthly_workbooks(spark, november.root.path, str(tmp_path), as_of=DECEMBER)
-    assert rows_of(sheets, "file_name", "sheet_name", "n_lines") == [
-        ("grid_rates.xlsx", "Курс за год", 1),
-        ("json_rates.xlsx", "November, 2026", 3),
-        ("long_rates.xlsx", "November, 2026", 5),
-        ("wide_rates.xlsx", "November, 2026", 7),
+    assert rows_of(sheets, "source", "sheet_name", "n_lines") == [
+        ("grid", "Курс за год", 1),
+        ("json", "November, 2026", 3),
+        ("long", "November, 2026", 5),
+        ("wide", "November, 2026", 7),
     ]
 
 
@@ -131,6 +131,58 @@ def test_a_stored_run_is_handed_over_as_workbooks(spark, november, tmp_path):
 def test_outcomes_account_for_every_entry(result, tables):
     assert sum(result["n_readable"].to_pylist()) == len(list(model_of(tables).extract_quotes()))
     assert sum(result["n_quarantined"].to_pylist()) == len(list(model_of(tables).quarantine_entries()))
+    assert sum(result["n_outside_month"].to_pylist()) == sum(not row[-1] for row in model_of(tables).extract_quotes())
+    reported = {key[:2] for key in model_of(tables).reports}
+    for *key, outcome in rows_of(result, "source", "month_start", "outcome"):
+        assert outcome == "unreadable" or (tuple(key) in reported) == (outcome in ("ok", "partial", "mostly_unusable"))
+
+
+def listing(*dates: str, rate: int = 3) -> str:
+    return "".join(f"<tr><td>{date}</td><td>1</td><td>{rate}</td><td>1</td><td>4</td></tr>" for date in dates)
+
+
+def test_a_month_that_gives_few_days_or_none_is_not_ok(spark, tmp_path):
+    pages = {"swapped": listing("11.11.2026", "11.12.2026", "11.13.2026"), "stale": listing("30.10.2026")}
+    folder = land(
+        tmp_path,
+        source_spec=[spec(source, "range_table") for source in pages],
+        raw_payload=[payload(n, source, "2026-11-01", page) for n, (source, page) in enumerate(pages.items())],
+    )
+    outcomes = rows_of(reports.run_outcomes(spark, folder), "source", "outcome", "n_outside_month")
+    assert outcomes == [("stale", "no_report", 2), ("swapped", "mostly_unusable", 2)]
+
+
+def test_a_window_is_stored_apart_and_a_source_does_not_depend_on_the_others(spark, landed, tmp_path):
+    store, window = Store.open(spark, tmp_path), (day("2026-11-02"), day("2026-11-03"))
+    whole_months = rows_of(reports.wide_csv_report(spark, landed, store.root.path))
+    alone = reports.date_window_report(spark, landed, store.root.path, *window, sources=["wide"])
+    assert rows_of(alone, *LINE[1:]) == [(text, 381.5, 440) for text in ("02.11.2026", "03.11.2026", SUMMARY)]
+    together = reports.date_window_report(spark, landed, store.root.path, *window)
+    assert_same_rows(together.filter("source = 'wide'"), alone)
+    assert rows_of(store[REPORT].read(), "source", "month_start", *LINE) == whole_months
+    assert ("down", "failed") in rows_of(store[reports.window_table(OUTCOMES, *window)].read(), "source", "outcome")
+
+
+def test_a_held_month_leaves_its_published_version_in_place(spark, tmp_path):
+    store, sound = Store.open(spark, tmp_path / "output"), listing("02.11.2026")
+    for n, page in enumerate([sound, sound + listing("03.11.2026", rate=300)]):
+        pages = [payload(1, "a", "2026-11-01", page)]
+        folder = land(tmp_path / f"{n}", source_spec=[spec("a", "range_table")], raw_payload=pages)
+        verdicts = releases.report_release_gate(spark, folder, store.root.path)
+    assert rows_of(verdicts) == [("a", NOVEMBER, 2, False, False, True, False, None, None)]
+    assert rows_of(store[releases.PUBLISHED].read(), *LINE) == [(1, "02.11.2026", 3, 4), (2, SUMMARY, 3, 4)]
+    assert rows_of(store[releases.HELD].read(), "reasons") == [(["implausible"],)] * 3
+
+
+def test_a_corrected_format_releases_the_quarantine_and_can_be_applied_again(spark, tmp_path):
+    pages = [payload(1, "a", "2026-11-01", listing("11/02/2026", "11/11/2026", "11/23/2026"))]
+    folder = land(tmp_path, source_spec=[spec("a", "range_table", date_format="dd/MM/yyyy")], raw_payload=pages)
+    store = Store.open(spark, tmp_path / "output")
+    changes = releases.quarantine_replay(spark, folder, store.root.path)
+    assert rows_of(changes) == [("a", NOVEMBER, "MM/dd/yyyy", 2, 0, 1, 3, 3, 4)]
+    report = rows_of(store[REPORT].read())
+    assert rows_of(releases.correct_date_formats(spark, folder, store.root.path)) == [("a", "dd/MM/yyyy", "MM/dd/yyyy")]
+    assert rows_of(store[REPORT].read()) == report and store[QUARANTINE].read().isEmpty()
 
 
 def test_runs_replace_their_own_month_only(spark, landed, november, tmp_path):
@@ -172,7 +224,10 @@ def test_a_stopped_backfill_hides_its_unfinished_month_and_resumes(spark, landed
         patch.setattr(backfill, "MONTHS_PER_STEP", 1)
         patch.setattr(backfill, "write_tables", write_then_stop_in_december)
         Backfill(store).attempt(landing.payloads, landing.specs)
-    assert set(rows_of(Backfill(store).read(), "month_start")) == {(NOVEMBER,)}
+    assert report_files(tmp_path, DECEMBER)
+    for seen in Backfill(store).read(), store[REPORT].read(), store[REPORT].read_source("json"), store[OUTCOMES].read():
+        assert set(rows_of(seen, "month_start")) == {(NOVEMBER,)}
+    assert exports.monthly_workbooks(spark, str(tmp_path), None, as_of=day("2027-01-01")).isEmpty()
 
     november_files = report_files(tmp_path, NOVEMBER)
     resumed = rows_of(backfill.resume_backfill(spark, landed, str(tmp_path)))
@@ -185,7 +240,6 @@ def test_a_stopped_backfill_hides_its_unfinished_month_and_resumes(spark, landed
 
 def test_late_payloads_replace_or_remove_their_source_months(spark, tmp_path):
     late = {"fetched_at": time("2027-02-02")}
-    listing = "<tr><td>02.11.2026</td><td>1</td><td>3</td><td>1</td><td>4</td></tr>"
     folder = land(
         tmp_path / "landed",
         source_spec=[spec("kept"), spec("corrected"), spec("withdrawn", "range_table")],
@@ -194,7 +248,7 @@ def test_late_payloads_replace_or_remove_their_source_months(spark, tmp_path):
             answer(2, "kept", "2026-11-01", "USD", 9, status=500, **late),
             answer(3, "corrected", "2026-11-01", "USD", 1),
             answer(4, "corrected", "2026-11-01", "USD", 2, **late),
-            payload(5, "withdrawn", "2026-11-01", listing),
+            payload(5, "withdrawn", "2026-11-01", listing("02.11.2026")),
             payload(6, "withdrawn", "2026-11-01", "<h1>Moved</h1>", **late),
         ],
     )

@@ -3,24 +3,35 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from ratemill import workspace
 from ratemill.folders import Location
-from ratemill.sources.store import Store, StoredTable, Table
+from ratemill.operators.components import connected_components
+from ratemill.settings import BYTES_PER_BUCKET
+from ratemill.sources.store import Store, Table
 from ratemill.workspace import CHECKPOINT_SETTING, side_by_side, stage, temporary_staging
 from tests.support import day, rows_of
 
-TABLE = Table("numbers", order=("n",))
+TABLE, OTHER = Table("numbers", order=("n",)), Table("others")
 MAY, JUNE = day("2026-05-01"), day("2026-06-01")
 ROWS = [("a", MAY, 1), ("a", MAY, 2), ("a", JUNE, 3), ("b", MAY, 4), ("c/d", MAY, 5)]
 
 
-@pytest.fixture(params=[1, 16], ids=["one_bucket", "many_buckets"])
+@pytest.fixture(params=[1 << 30, 3], ids=["one_bucket", "many_buckets"])
 def store(spark, tmp_path, request) -> Store:
-    store = Store(Location(spark, str(tmp_path)), request.param)
+    store = store_with_buckets_of(request.param, spark, tmp_path)
     store[TABLE].overwrite(numbers(store, ROWS))
     return store
 
 
+def store_with_buckets_of(n_bytes: int, spark, folder) -> Store:
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_BUCKET.key, n_bytes)
+    return Store.open(session, folder)
+
+
 def numbers(store: Store, rows: list[tuple]):
     return store.root.spark.createDataFrame(rows, "source string, month_start date, n int")
 
@@ -30,7 +41,7 @@ def keys(store: Store, *source_months: tuple):
 
 
 def files_of(store: Store, month) -> set[Path]:
-    return set(Path(store.root.path, TABLE.name, f"month_start={month}").rglob("*.parquet"))
+    return set(store[TABLE].read([month]).inputFiles())
 
 
 def test_one_source_month_is_replaced_alone(store):
@@ -49,22 +60,53 @@ def test_a_month_is_replaced_for_all_sources(store):
     assert rows_of(stored) == [("a", JUNE, 3), ("z", MAY, 9)]
 
 
-def test_a_table_keeps_its_buckets_and_finds_a_source_in_them(store):
-    assert rows_of(Store(store.root, buckets=5)[TABLE].read_source("c/d")) == ROWS[-1:]
+def test_a_table_keeps_its_buckets_and_finds_a_source_in_them(spark, store):
+    assert rows_of(Store.open(spark, store.root.path)[TABLE].read_source("c/d")) == ROWS[-1:]
 
 
-def test_a_rewrite_that_stops_while_swapping_loses_nothing(store, monkeypatch):
-    def lose_may_and_stop(table: StoredTable) -> None:
-        for file in files_of(store, MAY):
-            file.unlink()
-        raise KeyboardInterrupt
+def test_a_transaction_shows_all_its_tables_at_once_or_none(store):
+    def add_to_both(draft: Store) -> None:
+        draft[TABLE].merge(numbers(store, added), lambda rows: rows)
+        draft[OTHER].overwrite(draft[TABLE].read())
+        assert rows_of(store[TABLE].read()) == ROWS and not store[OTHER].exists()
 
     added = [(source, MAY, 9) for source in ("a", "b", "c/d")]
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_publish", lose_may_and_stop)
-        store[TABLE].merge(numbers(store, added), lambda rows: rows.distinct())
-    stored = store[TABLE].merge(numbers(store, added), lambda rows: rows.distinct())
-    assert rows_of(stored) == sorted(ROWS + added)
+    with pytest.raises(KeyboardInterrupt), store.transaction() as stopped:
+        add_to_both(stopped)
+        raise KeyboardInterrupt
+    with store.transaction() as finished:
+        add_to_both(finished)
+    assert rows_of(store[TABLE].read()) == rows_of(store[OTHER].read()) == sorted(ROWS + added)
+
+
+def test_an_overwrite_that_fails_leaves_the_old_table_whole(store):
+    failing = numbers(store, ROWS).withColumn("n", F.when(F.col("n") < 5, 0).otherwise(F.raise_error("stopped")))
+    store.save("plain", numbers(store, ROWS))
+    for write in (store[TABLE].overwrite, lambda rows: store.save("plain", rows)):
+        with pytest.raises(PySparkException, match="stopped"):
+            write(failing)
+    assert rows_of(store[TABLE].read()) == rows_of(store.load("plain")) == ROWS
+
+
+def test_buckets_grow_with_a_month_and_a_small_change_writes_one_of_them_once(spark, tmp_path):
+    store = store_with_buckets_of(4000, spark, tmp_path)
+    store[TABLE].overwrite(numbers(store, []))
+    store[TABLE].merge(numbers(store, [*ROWS, *((f"s{n}", MAY, n) for n in range(2000))]), lambda rows: rows)
+    folders, files = set(store[TABLE].folders()), set(tmp_path.rglob("*.parquet"))
+    assert len(files_of(store, MAY)) > 4 and len(files_of(store, JUNE)) == 1
+
+    assert store[TABLE].merge(numbers(store, [("s7", MAY, -1)]), lambda rows: rows).count() == 2006
+    (rewritten,) = set(store[TABLE].folders()) - folders
+    assert {file.parent for file in set(tmp_path.rglob("*.parquet")) - files} == {Path(rewritten)}
+
+
+def test_a_loop_leaves_only_its_last_table_behind(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    own, usual = Location(session, str(tmp_path)), workspace.shared_folder
+    monkeypatch.setattr(workspace, "shared_folder", lambda asking: own if asking is session else usual(asking))
+    roots = connected_components(session.range(12).selectExpr("id", "id + 1 AS next"))
+    assert set(rows_of(roots, "root")) == {(0,)} and len(list(tmp_path.glob("*/stage-*"))) == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

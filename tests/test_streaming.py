@@ -1,13 +1,17 @@
 """Streams that are stopped, fed again and fed late. Their final results are checked in `test_job_results`."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ratemill.streaming.outages import FetchOutages
+from ratemill.plans.daily_rates import FILLED_SERIES
+from ratemill.plans.harvest import REPORT
+from ratemill.settings import BYTES_PER_BUCKET
+from ratemill.streaming.outages import OUTAGES, FetchOutages
 from ratemill.streaming.payloads import CurrencyPairs, LiveReport, QuoteLog
-from ratemill.streaming.quotes import FilledRates, RateBoard
+from ratemill.streaming.quotes import RATE_BOARD, FilledRates, RateBoard
 from tests.support import day, land, payload, quote, rows_of, spec, time, write_rows
 
 MONTH = day("2026-11-01")
@@ -37,8 +41,8 @@ def feed(spark, tmp_path):
             os.utime(inbox / f"{n_earlier}.parquet", (LONG_AGO, LONG_AGO))
         stopping, resuming = (view_class(spark, landed, str(tmp_path / "output")) for _ in range(2))
 
-        def absorb_then_stop(batch, batch_id):
-            view_class.absorb(stopping, batch, batch_id)
+        def absorb_then_stop(batch, store):
+            view_class.absorb(stopping, batch, store)
             raise RuntimeError("stopped on purpose")
 
         stopping.absorb = absorb_then_stop
@@ -89,3 +93,80 @@ def test_late_quotes_repair_and_extend_the_filled_days(feed):
     feed(FilledRates, quote(1, "a", "2026-11-01", 1), quote(2, "a", "2026-11-04", 4))
     filled = feed(FilledRates, quote(3, "a", "2026-10-30", 9), quote(4, "a", "2026-11-02", 2))
     assert [rate for _, rate in rows_of(filled.read(), "rate_date", "rate")] == [9, 9, 1, 2, 2, 4]
+
+
+def test_an_outage_grows_across_the_end_of_a_month(feed):
+    def at(payload_id: int, moment: str) -> dict:
+        return failure(payload_id, 0) | {"fetched_at": time(moment)}
+
+    feed(FetchOutages, at(1, "2026-11-30T23:55"), at(2, "2026-11-30T23:34:59"), at(3, "2026-12-01T00:15:01"))
+    outages = feed(FetchOutages, at(4, "2026-12-01T00:05"), at(5, "2026-11-30T23:45"))
+    assert [row[3] for row in rows_of(outages.read())] == [1, 3, 1]
+
+
+class Dataset:
+    """A landed table that is a folder, into which files are delivered one by one."""
+
+    def __init__(self, folder: Path, table: str, sources: list[str]):
+        self.folder, self._table, self._n_files = str(folder), table, 0
+        write_rows(folder / "source_spec.parquet", "source_spec", map(spec, sources))
+        (folder / f"{table}.parquet").mkdir()
+
+    def deliver(self, rows: list[dict]) -> None:
+        self._n_files += 1
+        write_rows(Path(self.folder, f"{self._table}.parquet", f"{self._n_files}.parquet"), self._table, rows)
+
+
+def some_rows(view_class, ids: range, month: str = "2026-11", n_sources: int = 1) -> list[dict]:
+    days = [(n, f"s{n % n_sources}", f"{month}-{n % 5 + 1:02}") for n in ids]
+    if view_class.landed_table == "quote_archive":
+        return [quote(n, source, date, n) for n, source, date in days]
+    outcome = {"status": 500 if view_class is FetchOutages else 200, "currency": "USD"}
+    return [
+        payload(n, source, date, f'{{"Cur_OfficialRate": {n}}}', fetched_at=time(f"{date}T01:{n % 60:02}"), **outcome)
+        for n, source, date in days
+    ]
+
+
+@pytest.mark.parametrize("view_class", [QuoteLog, LiveReport, CurrencyPairs, FetchOutages, RateBoard, FilledRates])
+def test_catching_up_again_after_a_stop_and_a_second_file_equals_one_run(spark, tmp_path, view_class):
+    dataset, output = Dataset(tmp_path / "landed", view_class.landed_table, ["s0"]), tmp_path / "output"
+    dataset.deliver(some_rows(view_class, range(12)))
+    stopping, sizes = view_class(spark, dataset.folder, str(output)), []
+
+    def stop_in_second_batch(batch, store):
+        view_class.absorb(stopping, batch, store)
+        sizes.append(batch.count())
+        assert len(sizes) != 2, "stopped on purpose"
+
+    stopping.absorb = stop_in_second_batch
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        stopping.catch_up(batches=2)
+    dataset.deliver(some_rows(view_class, range(10, 16)))
+    resumed = rows_of(stopping.catch_up(batches=1))
+    assert resumed == rows_of(view_class(spark, dataset.folder).catch_up(batches=1))
+    assert 0 < sizes[0] < 12 and sum(sizes) - sizes[1] == 18
+
+    files = set(output.rglob("*"))
+    assert rows_of(view_class(spark, dataset.folder, str(output)).catch_up()) == resumed
+    assert set(output.rglob("*")) == files
+
+
+@pytest.mark.parametrize(
+    ("view_class", "table"),
+    [(LiveReport, REPORT), (FetchOutages, OUTAGES), (RateBoard, RATE_BOARD), (FilledRates, FILLED_SERIES)],
+)
+def test_a_batch_of_one_row_rewrites_one_folder_of_a_store_that_began_empty(spark, tmp_path, view_class, table):
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_BUCKET.key, 10_000)
+    dataset = Dataset(tmp_path, view_class.landed_table, [f"s{n}" for n in range(1500)])
+    view = view_class(session, dataset.folder)
+    assert view.catch_up().isEmpty()
+    months = {"2026-10": range(1500), "2026-11": range(1500, 3000)}
+    dataset.deliver([row for month, ids in months.items() for row in some_rows(view_class, ids, month, 1500)])
+    view.catch_up(batches=1)
+    folders = set(view.store[table].folders())
+
+    dataset.deliver(some_rows(view_class, range(3001, 3002)))
+    view.catch_up(batches=1)
+    assert len(folders) > 3 and len(folders - set(view.store[table].folders())) == 1

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import let
 from ratemill.llm.batches import chunks, lists_of, per_text, raw_bytes
 from ratemill.llm.steps import join_hot, store, stored
 
@@ -187,14 +188,14 @@ def _softmax(scores: Column) -> Column:
     def lowered(values: Column) -> Column:
         return F.zip_with(values, F.array_repeat(F.array_max(values), F.size(values)), lambda a, b: F.exp(a - b))
 
-    return _shares(F.transform(F.array(scores), lowered)[0])
+    return _shares(let(scores, lowered))
 
 
 def _shares(weights: Column) -> Column:
     def divided(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b, lambda n: F.transform(values, lambda x: x / n))
 
-    return F.transform(F.array(weights), divided)[0]
+    return let(weights, divided)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

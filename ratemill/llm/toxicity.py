@@ -40,6 +40,8 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = range(3, 9)
+_INNER_STEM = 5
+_LONGEST_WORD = 40
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -97,9 +99,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
 
 def features(text: str) -> list[str]:
-    """Each word of the text, closed by a point, and its beginnings, which its other forms share."""
-    words = _WORD.findall(text.casefold())
-    return [word + "." for word in words] + [word[:n] for word in words for n in _STEM_LENGTHS if n <= len(word)]
+    """Each word of the text, closed by a point, and its beginnings, which its other forms share.
+
+    In a run of letters that is too long to be one word, a word may begin anywhere.
+    """
+    found = []
+    for word in _WORD.findall(text.casefold()):
+        if len(word) <= _LONGEST_WORD:
+            found += [word + ".", *(word[:n] for n in _STEM_LENGTHS if n <= len(word))]
+        else:
+            found += dict.fromkeys(word[at : at + _INNER_STEM] for at in range(len(word) - _INNER_STEM + 1))
+    return found
 
 
 def counterfactuals(sentence: str, swaps: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, float]]:

@@ -1,7 +1,7 @@
 """A toxicity classifier that is trained not to care which group of people a sentence names.
 
 A text is read in passages of `PASSAGE_WORDS` words. A passage's logit is linear in its words and their beginnings,
-with no negative weight, and the text's logit is the soft maximum over its passages. So harmless words can neither
+with no negative weight, and the text's logit is that of its worst passage. So harmless words can neither
 add up to an alarm in a long text nor drown an abusive passage in it.
 
 Training adds counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text Classification through
@@ -177,7 +177,7 @@ class _Scorer:
         cut = _Passages(texts)
         weights = np.array(self._weight_of(cut.distinct), float)
         logits = np.bincount(cut.passage, weights[cut.word] * cut.count, cut.bounds[-1])
-        return pa.array(_sigmoid(_soft_maximum(logits, cut.bounds) + self._bias))
+        return pa.array(_sigmoid(np.maximum.reduceat(logits, cut.bounds[:-1]) + self._bias))
 
 
 _PASSAGE_ROWS = "key long, toxic int, n_passages long, cells array<struct<passage:long,feature:long,count:long>>"
@@ -238,9 +238,10 @@ def _descend(passages: pa.Table, products: pa.Table, lifts: np.ndarray, training
     fitted[-1] = -3
     for step in range(1, training.steps + 1):
         logits = np.bincount(passage, fitted[feature] * count, bounds[-1])
-        pooled = _soft_maximum(logits, bounds)
-        errors = _sigmoid(pooled + fitted[-1]) - labels
-        blame = np.repeat(errors, sizes) * np.exp(logits - np.repeat(pooled, sizes))
+        errors = _sigmoid(np.maximum.reduceat(logits, bounds[:-1]) + fitted[-1]) - labels
+        # A text's error is shared among the passages that are about its worst.
+        shares = np.exp(2 * logits - np.repeat(np.logaddexp.reduceat(2 * logits, bounds[:-1]), sizes))
+        blame = np.repeat(errors, sizes) * shares
         slope = np.bincount(feature, blame[passage] * count, len(scale)) + training.sparsity / scale
         slope += 2 * training.pairing * np.bincount(row, swap_product * fitted[column], len(scale))
         slope[-1] = errors.sum()
@@ -251,9 +252,5 @@ def _descend(passages: pa.Table, products: pa.Table, lifts: np.ndarray, training
     return fitted[:-1], float(fitted[-1])
 
 
-def _soft_maximum(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.logaddexp.reduceat(logits.astype(float), bounds[:-1])
-
-
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

@@ -84,8 +84,10 @@ def _cells(points: DataFrame, cosine: float, recall: float, cell_rows: int, samp
     wanted = max(4, math.ceil(math.sqrt(usual_space / cell_rows)))
     width = 2 * math.ceil(np.median(sample.value_lengths().to_numpy()) / 2)
     random, directions = np.random.default_rng(0), _directions(sample, width)
-    codebooks = multi_index.fit_codebooks(directions, min(wanted, len(sample) // _SAMPLE_ROWS_PER_CENTRE or 1), random)
-    visits = multi_index.cells_for_recall(directions, codebooks, cosine, recall, random)
+    # Vectors lie closer to centres that were fitted on them, so recall is tuned on a quarter that is held out.
+    fitting, held_out = directions[len(sample) // 4 :], directions[: len(sample) // 4 or 1]
+    codebooks = multi_index.fit_codebooks(fitting, min(wanted, len(fitting) // _SAMPLE_ROWS_PER_CENTRE or 1), random)
+    visits = multi_index.cells_for_recall(held_out, codebooks, cosine, recall, random)
 
     def visit(batch: pa.Array) -> pa.Array:
         blocks = (_directions(batch.slice(first, TILE_SIDE), width) for first in range(0, len(batch), TILE_SIDE))

@@ -91,10 +91,17 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every page, with a text model that is counted from all documents."""
-    model = language.fit_trigrams(read_documents(spark, folder))
-    return language.identify_languages(read_table(spark, folder, "pages"), model)
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page and every document, with a text model that is counted from the documents.
+
+    A row has either a `page_id` or a `doc_id`. A document declares no language, and its source stands for a host.
+    """
+    documents = read_documents(spark, folder)
+    model = language.fit_trigrams(documents)
+    as_pages = documents.select("doc_id", "source", F.replace("text", F.lit("<"), F.lit("&lt;")))
+    of_documents = language.identify_languages(as_pages.toDF("page_id", "url", "html"), model)
+    of_pages = language.identify_languages(read_table(spark, folder, "pages"), model)
+    return of_documents.withColumnRenamed("page_id", "doc_id").unionByName(of_pages, allowMissingColumns=True)
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

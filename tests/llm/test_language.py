@@ -60,7 +60,9 @@ def test_ties_empty_tables_and_a_model_without_languages(spark, model):
 
 
 def test_sample_pages_are_recognised_with_their_declarations_hidden(spark, sample_dir):
-    declared = dict(rows_of(queries.page_languages(spark, sample_dir), "page_id", "declared"))
+    everything = queries.corpus_languages(spark, sample_dir)
+    declared = dict(rows_of(everything.dropna(subset="page_id"), "page_id", "declared"))
+    assert everything.count() == len(declared) + read_table(spark, sample_dir, "documents").count()
     pages = read_table(spark, sample_dir, "pages").withColumn("html", F.regexp_replace("html", "<html[^>]*>", ""))
     found = identify_languages(pages, fit_trigrams(read_table(spark, sample_dir, "documents")))
     assert sum(declared[n] == lang for n, lang in rows_of(found, "page_id", "lang")) >= 0.95 * len(declared)

@@ -61,7 +61,12 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def crowding(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the keys that holds in the `crowded_groups`, or None if there are none. Runs a job."""
+    """A condition on the keys that holds in the `crowded_groups`, or None if there are none. Runs a job.
+
+    A small table fits one task as a whole, so its groups are not even counted.
+    """
+    if is_small(rows):
+        return None
     hashes = ",".join(f"{group}L" for group, _ in crowded_groups(rows, keys).collect())
     return F.expr(f"xxhash64({','.join(keys)}) IN ({hashes})") if hashes else None
 

@@ -1,6 +1,7 @@
 """Streams that are stopped, fed again and fed late. Their final results are checked in `test_job_results`."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from ratemill.settings import BYTES_PER_BUCKET
 from ratemill.streaming.outages import OUTAGES, FetchOutages
 from ratemill.streaming.payloads import CurrencyPairs, LiveReport, QuoteLog
 from ratemill.streaming.quotes import RATE_BOARD, FilledRates, RateBoard
+from ratemill.workspace import side_by_side
 from tests.support import day, land, payload, quote, rows_of, spec, time, write_rows
 
 MONTH = day("2026-11-01")
@@ -128,8 +130,12 @@ def some_rows(view_class, ids: range, month: str = "2026-11", n_sources: int = 1
     ]
 
 
-@pytest.mark.parametrize("view_class", [QuoteLog, LiveReport, CurrencyPairs, FetchOutages, RateBoard, FilledRates])
-def test_catching_up_again_after_a_stop_and_a_second_file_equals_one_run(spark, tmp_path, view_class):
+def test_catching_up_again_after_a_stop_and_a_second_file_equals_one_run(spark, tmp_path):
+    views = [QuoteLog, LiveReport, CurrencyPairs, FetchOutages, RateBoard, FilledRates]
+    side_by_side(spark, *(partial(assert_catches_up, spark, tmp_path / view.__name__, view) for view in views))
+
+
+def assert_catches_up(spark, tmp_path: Path, view_class) -> None:
     dataset, output = Dataset(tmp_path / "landed", view_class.landed_table, ["s0"]), tmp_path / "output"
     dataset.deliver(some_rows(view_class, range(12)))
     stopping, sizes = view_class(spark, dataset.folder, str(output)), []
@@ -152,11 +158,13 @@ def test_catching_up_again_after_a_stop_and_a_second_file_equals_one_run(spark,
     assert set(output.rglob("*")) == files
 
 
-@pytest.mark.parametrize(
-    ("view_class", "table"),
-    [(LiveReport, REPORT), (FetchOutages, OUTAGES), (RateBoard, RATE_BOARD), (FilledRates, FILLED_SERIES)],
-)
-def test_a_batch_of_one_row_rewrites_one_folder_of_a_store_that_began_empty(spark, tmp_path, view_class, table):
+def test_a_batch_of_one_row_rewrites_one_folder_of_a_store_that_began_empty(spark, tmp_path):
+    views = {LiveReport: REPORT, FetchOutages: OUTAGES, RateBoard: RATE_BOARD, FilledRates: FILLED_SERIES}
+    cases = ((tmp_path / table.name, view, table) for view, table in views.items())
+    side_by_side(spark, *(partial(assert_rewrites_one_folder, spark, *case) for case in cases))
+
+
+def assert_rewrites_one_folder(spark, tmp_path: Path, view_class, table) -> None:
     session = spark.newSession()
     session.conf.set(BYTES_PER_BUCKET.key, 10_000)
     dataset = Dataset(tmp_path, view_class.landed_table, [f"s{n}" for n in range(1500)])

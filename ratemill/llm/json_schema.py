@@ -7,10 +7,20 @@ checked, at any depth. Others are ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import let
+
 _OBJECT = "map<string,variant>"
 _NODES = "array<struct<path:string,value:variant,schema:variant>>"
 
 
+def parse_strictly(text: Column | str) -> Column:
+    """The JSON value that the whole text spells, else null."""
+    # Spark overlooks whatever follows the first value. The seal is reached only if nothing does.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return let(sealed.try_cast("array<variant>"), lambda both: F.when(F.get(both, 1).cast("string") == seal, both[0]))
+
+
 def violations(value: Column, schema: Column) -> Column:
     """An array of texts such as `$.filter.limit: maximum`, which name a place and the keyword that it breaks."""
 

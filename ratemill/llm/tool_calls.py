@@ -7,7 +7,7 @@ that it depends on and their results, and its own results must follow it at once
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.json_schema import violations
+from ratemill.llm.json_schema import parse_strictly, violations
 from ratemill.llm.steps import join_hot, store
 from ratemill.operators.ordering import along, row_number
 from ratemill.operators.skew import crowding, look_up
@@ -79,9 +79,9 @@ def _sorted_calls(messages: DataFrame) -> DataFrame:
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(F.try_parse_json(F.max("parameters")).alias("schema"))
+    schemas = tools.groupBy("name").agg(parse_strictly(F.max("parameters")).alias("schema"))
     schemas = store(schemas.withColumn("schema", F.coalesce("schema", F.parse_json(F.lit("{}")))))
-    calls = look_up(calls, schemas, ["name"], ["key"], "left").withColumn("parsed", F.try_parse_json("arguments"))
+    calls = look_up(calls, schemas, ["name"], ["key"], "left").withColumn("parsed", parse_strictly("arguments"))
     own = _named(
         invalid_json=F.col("parsed").isNull(),
         unknown_tool=F.col("schema").isNull(),
@@ -112,7 +112,7 @@ def _call_lines(calls: DataFrame, ledger: DataFrame) -> DataFrame:
         "call",
         place=F.col("place"),
         problems=F.concat("problems", problems),
-        arguments=F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")),
+        arguments=F.coalesce(parse_strictly("arguments"), F.col("arguments").cast("variant")),
         depends_on=F.when(F.array_size("depends_on") > 0, F.col("depends_on")),
         id=F.col("key.id"),
         name=F.col("name"),

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ratemill.llm.json_schema import violations
+from ratemill.llm.json_schema import parse_strictly, violations
 from ratemill.llm.tool_calls import TOOL_CALLS, link_tool_calls
 from tests.llm.support import table
 from tests.plain_model import grouped
@@ -86,6 +86,12 @@ def test_faulty_and_odd_rows_are_kept_with_their_problems(spark):
     assert link(spark, []).isEmpty()
 
 
+def test_arguments_must_be_exactly_one_json_value(spark):
+    cases = dict.fromkeys(["", '{"a": 1} and more', '"a": 1}', "1, 2", "1]", "{'a': 1}", '{"a": 1, "a": 2}'])
+    cases |= {' {"a": 1}\n': '{"a":1}', "null": "null"}
+    assert dict(rows_of(table(spark, enumerate(cases)).select("text", F.to_json(parse_strictly("text"))))) == cases
+
+
 def test_schemas_are_checked_at_any_depth(spark):
     stop = {"type": "object", "properties": {"by": {"enum": ["bus", 1, None]}}, "required": ["by"]}
     properties = {"n": {"type": "integer", "minimum": 1, "maximum": 5}, "x": {"type": ["number", "null"]}}

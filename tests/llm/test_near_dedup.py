@@ -9,6 +9,7 @@ from ratemill.llm import queries, set_sketch, similar_sets
 from ratemill.llm.near_dedup import near_duplicates
 from ratemill.llm.steps import join_hot
 from ratemill.llm.union_find import union_find
+from ratemill.settings import BROADCAST_BYTES
 from tests.llm.support import edited, jaccard_groups, least_reachable, sample_rows, table, words
 from tests.support import rows_of
 
@@ -92,6 +93,7 @@ def test_union_find_joins_long_paths_in_few_passes(spark, plans):
 
 def test_a_hot_key_is_shared_among_tasks_even_between_two_aggregates(spark):
     session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

@@ -77,10 +77,13 @@ def _is_usable() -> Column:
 
 def _cells(points: DataFrame, cosine: float, recall: float, cell_rows: int, sample_rows: int) -> Column:
     """Fit the index, and give the cells that each `vector` visits, its own first."""
-    sample = points.orderBy("content").limit(sample_rows).select("vector").toArrow()["vector"].combine_chunks()
-    if not len(sample):
+    sizes = points.groupBy("space").count()
+    n_points, usual_space = sizes.selectExpr("sum(count)", "sum(pow(count, 2)) / sum(count)").first()
+    if not n_points:
         return F.array().cast("array<int>")
-    usual_space = points.groupBy("space").count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0]
+    # Without this filter, every task would send its own least hashes to the one that takes the sample.
+    may_be_least = F.col("content.high") / 2.0**64 + 0.5 <= (2 * sample_rows + 100) / n_points
+    sample = points.filter(may_be_least).orderBy("content").limit(sample_rows).toArrow()["vector"].combine_chunks()
     wanted = max(4, math.ceil(math.sqrt(usual_space / cell_rows)))
     width = 2 * math.ceil(np.median(sample.value_lengths().to_numpy()) / 2)
     random, directions = np.random.default_rng(0), _directions(sample, width)

@@ -53,10 +53,12 @@ def workbook_name(source: Column | str = "source") -> Column:
     return F.format_string("rates_%s_%s.xlsx", readable, F.substring(F.sha2(source, 256), 1, 24))
 
 
-def deliver_workbooks(report: DataFrame, year_tables: DataFrame | None, store: Store) -> DataFrame:
+def deliver_workbooks(
+    report: DataFrame, year_tables: DataFrame | None, store: Store, max_lines: int = xlsx.MAX_LINES
+) -> DataFrame:
     """Write one XLSX workbook per source into the store's `workbooks` folder, and list the written sheets.
 
-    A source with a sheet that is too long for the format keeps its earlier workbook. The stored table
+    A source with a sheet of more than `max_lines` keeps its earlier workbook. The stored table
     `workbook_sheets` has a row with an `error` for it.
     """
     lines = sheet_lines(report).select(
@@ -70,7 +72,7 @@ def deliver_workbooks(report: DataFrame, year_tables: DataFrame | None, store: S
         cells = F.array("period_text"), F.array(*YEAR_TABLE_COLUMNS)
         lines = lines.union(year_tables.select("source", F.lit(YEAR_SHEET_NAME), line_no, *cells, F.lit(None)))
     lines = _under_headers(lines).withColumn("file_name", workbook_name())
-    receipts = store.save("workbook_sheets", write_workbooks(lines, store.root / WORKBOOKS, xlsx.MAX_LINES))
+    receipts = store.save("workbook_sheets", write_workbooks(lines, store.root / WORKBOOKS, max_lines))
     return receipts.filter(F.col("error").isNull()).drop("error")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratemill.folders import Location
 from ratemill.plans import backfill, exports, ingest, reports, spreadsheets
-from ratemill.plans.harvest import OUTCOMES
+from ratemill.plans.harvest import OUTCOMES, REPORT
 from ratemill.sources import workbooks, xlsx
 from ratemill.sources.files import FILES, LISTING, read_files, replacing
 from ratemill.sources.landing import Landing
@@ -139,16 +139,17 @@ def test_a_csv_export_replaces_the_earlier_one_and_keeps_sheets_in_order(spark,
     ]
 
 
-def test_a_sheet_that_is_too_long_keeps_its_earlier_workbook_and_stops_no_other(spark, landed, tmp_path, monkeypatch):
-    monkeypatch.setattr(xlsx, "MAX_LINES", 3)
-    names = dict(rows_of(exports.workbook_export(spark, landed, str(tmp_path)), "source", "file_name"))
+def test_a_sheet_that_is_too_long_keeps_its_earlier_workbook_and_stops_no_other(spark, landed, tmp_path):
+    store = Store.open(spark, tmp_path)
+    reports.monthly_run(spark, landed, store.root.path, as_of=day("2026-04-01"))
+    contents = store[REPORT].read(), store[spreadsheets.YEAR_TABLES].read()
+    names = dict(rows_of(exports.deliver_workbooks(*contents, store, max_lines=3), "source", "file_name"))
     (tmp_path / "workbooks" / names["a/b"]).write_text("an earlier export")
 
-    monkeypatch.setattr(xlsx, "MAX_LINES", 2)
-    assert rows_of(exports.workbook_export(spark, landed, str(tmp_path)), "source") == [("grid",)]
+    assert rows_of(exports.deliver_workbooks(*contents, store, max_lines=2), "source") == [("grid",)]
     assert {file.name for file in (tmp_path / "workbooks").iterdir()} == set(names.values())
     assert (tmp_path / "workbooks" / names["a/b"]).read_text() == "an earlier export"
-    assert rows_of(Store.open(spark, tmp_path).load("workbook_sheets").dropna(subset="error"), "source") == [("a/b",)]
+    assert rows_of(store.load("workbook_sheets").dropna(subset="error"), "source") == [("a/b",)]
 
 
 def test_workbook_names_follow_one_rule_and_tell_all_sources_apart(spark):

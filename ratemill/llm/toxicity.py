@@ -126,8 +126,8 @@ def _sample(documents: DataFrame, labels: DataFrame, rows_per_class: int) -> Dat
     clean, toxic = (by_lot.filter(F.col("toxic") == label).limit(rows_per_class) for label in (0, 1))
     chosen = documents.select("doc_id", "text").dropna().join(F.broadcast(clean.union(toxic)), "doc_id")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    examples = chosen.select("text", "toxic").repartition(tasks, "text").distinct()
-    return examples.withColumn("key", F.xxhash64("text", "toxic"))
+    examples = chosen.select("text", "toxic").distinct()
+    return examples.withColumn("key", F.xxhash64("text", "toxic")).repartition(tasks, "key")
 
 
 def _telling_features(examples: DataFrame, class_sizes: Counter, limit: int) -> dict[str, float]:

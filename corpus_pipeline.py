@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder, from which it reads
-labels or benchmark items. All stages but the last return the columns that they got, whatever these are. Documents
-with a null or empty text pass every filter, and no documents give no rows.
+labels or benchmark items. All stages but the last return the columns that they got, whatever these are. Texts of
+any length are read whole. A null or empty text passes every filter and is packed as the end id alone, and nulls in
+other columns, `doc_id` included, are passed on. Ties go to the least `doc_id`, and repeated rows stay or go together.
+No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

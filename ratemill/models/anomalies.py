@@ -46,8 +46,8 @@ def neighbourhoods(rates: DataFrame) -> DataFrame:
     days = days.select(
         *SERIES_DAY,
         "level",
-        median_of_three(*(F.lag(level, days).over(series) for days in (1, 2, 3))).alias("earlier"),
-        median_of_three(*(F.lead(level, days).over(series) for days in (1, 2, 3))).alias("later"),
+        median_of_three(*(F.lag(level, n).over(series) for n in (1, 2, 3))).alias("earlier"),
+        median_of_three(*(F.lead(level, n).over(series) for n in (1, 2, 3))).alias("later"),
         (level - F.lag(level).over(series)).alias("move"),
         F.row_number().over(series).alias("day_no"),
     )

@@ -14,15 +14,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.functions.expressions import let
 from ratemill.llm.similar_sets import BITMAP_WORDS, Jaccard, similar_groups
-from ratemill.llm.steps import join_hot, store, stored
+from ratemill.llm.steps import fenced, join_hot, store, stored
+
+_BLANKS = " \t\r"
 
 # In UTF-32 the n-th character is found without reading those before it.
 _CHARACTER_BYTES = 4
 
-# Shingles are hashed so many to a row, which spreads the cost of finding the line's minima among them.
-_SHINGLES_PER_ROW = 16
-
 # A sketch keeps three bits of each minimum, 21 of them to a long.
 _MARKS_PER_LONG = 21
 _LOW_BITS = int("1" * _MARKS_PER_LONG, 8)
@@ -35,7 +35,8 @@ _OUTLINED_CHARACTERS = 8192
 class LineSimilarity:
     """Lines are linked if their sets of `width` consecutive characters share `percent` of their union.
 
-    The default bands find 99.1% of the pairs at 80% similarity, 99.9% at 85%, and 99.99% at 90%.
+    The default bands find 99% of the pairs at 80% similarity, 99.9% at 85%, and 99.99% at 90%. Lines with fewer
+    shingles than minima fare worse right at 80%: 98% at 33 characters, and 87% at 15.
     """
 
     percent: int = 80
@@ -85,44 +86,51 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     groups = similar_groups(store(_sketches(lines, similarity)), lines.select("id", "text"), jaccard)
 
     grouped = groups.toDF("id", "root").union(groups.select("root", "root").distinct())
-    places = lines.select("id", "place").join(grouped.hint("shuffle_hash"), "id", "left")
+    places = join_hot(lines.select("id", "place"), grouped.hint("shuffle_hash"), "id", "left")
     leaders = places.filter("root IS NOT NULL").groupBy("root").agg(F.min("place").alias("place"))
     kept = places.filter("root IS NULL").select("place.*").union(leaders.select("place.*"))
-    return kept.groupBy(F.struct("doc_id", "version").alias("document")).agg(F.collect_list("number").alias("kept"))
+    # Gathering 64 numbers into one word first leaves far fewer rows for the slow aggregate that makes lists.
+    words = kept.groupBy("doc_id", "version", F.expr("number & -64 AS first"))
+    words = words.agg(F.expr("bit_or(1L << (number & 63)) AS bits"))
+    numbers = F.expr("filter(sequence(first, first + 63), number -> getbit(bits, number - first) = 1)")
+    document = F.struct("doc_id", "version").alias("document")
+    return words.groupBy(document).agg(F.flatten(F.collect_list(numbers)).alias("kept"))
 
 
 def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's `bands`, and a `sketch` by which most chance meetings in a band are told at once."""
-    size = similarity.width * _CHARACTER_BYTES
-    wide = lines.select("id", F.encode("text", "UTF-32").alias("wide"))
-    wide = wide.withColumn("last", _last_start(F.col("wide"), size))
-    starts = F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))
-    shingles = [f"substring(wide, least(at + {n * _CHARACTER_BYTES}, last), {size})" for n in range(_SHINGLES_PER_ROW)]
-    hashed = wide.withColumn("at", F.explode(starts)).selectExpr(
-        "id", *(f"int(xxhash64({shingle}) >> 32) AS h{n}" for n, shingle in enumerate(shingles))
-    )
-
-    def minimum(mask: int) -> Column:
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashed.columns[1:])}))")
-
-    masks = _masks(similarity.bands * similarity.band_size)
-    signatures = hashed.groupBy("id").agg(*(minimum(mask).alias(f"m{n}") for n, mask in enumerate(masks)))
-    minima = signatures.columns[1:]
-    bands = [F.xxhash64(F.lit(band), *minima[band :: similarity.bands]) for band in range(similarity.bands)]
+    signatures = _signatures(lines, similarity.width, similarity.bands * similarity.band_size)
+    minima, draw = signatures.columns[1:], random.Random(0)
+    # Neighbouring minima of a short line can be the same shingle, so a band takes one from each stretch of them.
+    stretches = [draw.sample(stretch, len(stretch)) for stretch in _runs_of(minima, similarity.bands)]
+    bands = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(zip(*stretches))]
     marks = [
-        F.expr(" | ".join(f"shiftleft({name} & 7, {3 * n})" for n, name in enumerate(minima[at:][:_MARKS_PER_LONG])))
-        for at in range(0, len(minima), _MARKS_PER_LONG)
+        F.expr(" | ".join(f"shiftleft({name} & 7L, {3 * place})" for place, name in enumerate(names)))
+        for names in _runs_of(minima, _MARKS_PER_LONG)
     ]
     return signatures.select("id", F.array(*bands).alias("bands"), F.array(*marks).alias("sketch"))
 
 
-def _masks(n: int) -> list[int]:
-    """Each mask turns the shingles' hashes into another uniformly random order.
+def _signatures(lines: DataFrame, width: int, n: int) -> DataFrame:
+    """`n` MinHash values from one hash per shingle (Shrivastava and Li, "Densifying One Permutation Hashing", 2014).
 
-    Their high bits are spaced evenly, so the minima tend to be different shingles, as in sampling without replacement.
+    The hash picks a bin, and each bin keeps its least hash. An empty bin takes that of the next one that has any.
     """
-    draw, step = random.Random(0), (1 << 32) // n
-    return [number * step + draw.randrange(step // 2) - (1 << 31) for number in range(n)]
+    size = width * _CHARACTER_BYTES
+    wide = lines.select("id", F.encode("text", "UTF-32").alias("wide"))
+    shingles = wide.withColumn("start", F.explode(_starts(F.col("wide"), size)))
+    hashes = shingles.select("id", F.xxhash64(F.substring("wide", "start", size)).alias("hash"))
+    binned = hashes.selectExpr("id", f"int((hash >>> 40) * {n} >> 24) AS bin", "int(hash & 2147483647) AS value")
+    minima = binned.groupBy("id").agg(*(F.expr(f"min(value) FILTER (WHERE bin = {at}) AS m{at}") for at in range(n)))
+    for bit in range(0, (n - 1).bit_length(), 2):
+        onward = [", ".join(f"m{(at + (k << bit)) % n}" for k in range(4)) for at in range(n)]
+        # Unfenced, the steps would make one method that is too long for the JIT compiler.
+        minima = fenced(minima.selectExpr("id", *(f"coalesce({names}) AS m{at}" for at, names in enumerate(onward))))
+    return minima
+
+
+def _runs_of(names: list[str], length: int) -> list[list[str]]:
+    return [names[first : first + length] for first in range(0, len(names), length)]
 
 
 def _agree_enough(a: Column, b: Column, similarity: LineSimilarity) -> Column:
@@ -135,33 +143,37 @@ def _agree_enough(a: Column, b: Column, similarity: LineSimilarity) -> Column:
     return reduce(operator.add, (F.bit_count(word.bitwiseAND(_LOW_BITS)) for word in unequal)) <= tolerated
 
 
-def _shingle_set(line: Column, width: int) -> Column:
+def _shingles(line: Column, width: int) -> Column:
     size = width * _CHARACTER_BYTES
 
     def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, size), F.lit(_CHARACTER_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, size)))
+        return F.transform(_starts(wide, size), lambda start: F.xxhash64(F.substring(wide, start, size)))
 
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+    return let(F.encode(line, "UTF-32"), hashes)
 
 
 def _overlap(a: Column, b: Column, width: int) -> Column:
-    a, b = _shingle_set(a, width), _shingle_set(b, width)
-    shared, total = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
-    return F.struct(shared.cast("long").alias("shared"), total.cast("long").alias("total"))
+    # Distinct values keep their order, so the separator's place tells the size of the first set.
+    first, second, separator = _shingles(a, width), _shingles(b, width), F.xxhash64(F.lit(b""))
+    both = F.array_distinct(F.concat(first, F.array(separator), second))
+    total = F.array_position(both, separator) - 1 + F.size(F.array_distinct(second))
+    return F.struct((total - (F.size(both) - 1)).alias("shared"), total.alias("total"))
 
 
 def _outline(lines: DataFrame, width: int) -> DataFrame:
     short = lines.filter(F.length("text") <= _OUTLINED_CHARACTERS)
-    shingles = short.select("id", F.explode(_shingle_set(F.col("text"), width)).alias("shingle"))
-    bits = shingles.selectExpr("id", f"pmod(shingle >> 6, {BITMAP_WORDS}) AS word", "1L << int(shingle & 63) AS bit")
-    words = (F.expr(f"bit_xor(if(word = {word}, bit, 0L))") for word in range(BITMAP_WORDS))
+    sets = short.select("id", F.array_distinct(_shingles(F.col("text"), width)).alias("set"))
+    shingles = sets.select("id", F.explode_outer("set").alias("shingle"))
+    bits = shingles.selectExpr("id", f"(shingle >>> 6) % {BITMAP_WORDS} AS word", "1L << int(shingle & 63) AS bit")
+    words = (F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)") for word in range(BITMAP_WORDS))
     return bits.groupBy("id").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
 
 
-def _last_start(wide: Column, size: int) -> Column:
-    return F.greatest(F.length(wide) - size + 1, F.lit(1))
+def _starts(wide: Column, size: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - size + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    # Spark reads a whole text to trim its end, so that is done only where there is something to trim.
+    ends_blank = reduce(operator.or_, map(line.endswith, _BLANKS))
+    return F.ltrim(F.when(ends_blank, F.rtrim(line, F.lit(_BLANKS))).otherwise(line), F.lit(_BLANKS))

@@ -1,14 +1,13 @@
 """From the band keys of texts to their groups under verified Jaccard links, without listing a bucket's pairs.
 
-1. Every member of a bucket is verified against the bucket's most central member. That alone joins a group of near
-   copies, of any size, with as many comparisons as it has members.
+1. Every text is verified against the most central one that it shares a bucket with, and each bucket of two is
+   verified. That alone joins a group of near copies, of any size, with about as many comparisons as it has members.
 2. Two members that are now in one group need no comparison. The few buckets that still span several groups are
    cut into tiles, in which an exact bound picks the pairs across groups that could be links. These are verified too.
 
 So the groups are those that verifying every pair of every bucket would give. Nothing is capped.
 """
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -48,12 +47,13 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, jaccard: Jaccard, *kno
     of ids that need no verification.
     """
     entries = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).filter("crowd > 1")
+    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).filter("crowd > 1"))
     members = store(join_hot(entries, shared.hint("shuffle_hash"), "bucket"))
-    centrality = members.groupBy("id").agg(F.sum("crowd").alias("centrality"))
-    candidates = store(texts.join(sketches.join(centrality.hint("shuffle_hash"), "id"), "id").distinct())
+    centrality = store(members.groupBy("id").agg(F.sum("crowd").alias("centrality"))).hint("shuffle_hash")
+    candidates = join_hot(texts, centrality, "id").join(join_hot(sketches, centrality, "id", "semi"), "id")
+    candidates = store(candidates.distinct())
 
-    links = _verified(_pairs_with_centres(members, candidates), candidates, jaccard)
+    links = _verified(_pairs_with_centres(members, centrality), candidates, jaccard)
     groups = union_find(reduce(DataFrame.union, known_links, links))
 
     unsettled = store(_members_of_mixed_buckets(members.filter("crowd > 2"), groups))
@@ -63,10 +63,11 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, jaccard: Jaccard, *kno
     return groups if links.isEmpty() else union_find(groups.union(links))
 
 
-def _pairs_with_centres(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    weighed = members.join(candidates.select("id", "centrality"), "id")
-    centres = weighed.groupBy("bucket").agg(F.max(F.struct("centrality", "id"))["id"].alias("centre"))
-    return join_hot(members, centres, "bucket").filter("id != centre").select("id", "centre")
+def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
+    weighed = join_hot(members, centrality, "id")
+    centres = weighed.groupBy("bucket").agg(F.max(F.struct("centrality", "id")).alias("centre"))
+    offers = join_hot(members, centres, "bucket").groupBy("id", F.when(F.col("crowd") == 2, F.col("centre.id")))
+    return offers.agg(F.max("centre")["id"].alias("centre")).filter("id != centre").select("id", "centre")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
@@ -82,7 +83,7 @@ def _verified(pairs: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> Data
 
 def _members_of_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """With each one's `root`, whether that is the bucket's `main` group, and how many `others` there are."""
-    placed = members.join(groups.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = join_hot(members, groups.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     parts = placed.groupBy("bucket", "root").count()
     mixed = parts.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("n"))
     return join_hot(placed, mixed.filter("n > 1"), "bucket").selectExpr(
@@ -92,23 +93,25 @@ def _members_of_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFram
 
 def _pairs_across_groups(unsettled: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
     outlines = jaccard.outline(candidates.join(unsettled, "id", "semi").select("id", "text"))
-    # As columns of their own, the words keep the join's generated code short enough for the JIT compiler.
-    outlines = outlines.selectExpr("id", "size", *(f"bitmap[{n}] AS word{n}" for n in range(BITMAP_WORDS)))
+    # As fields of a struct, the words are read only for pairs that get that far, by code short enough to be compiled.
+    words = ", ".join(f"bitmap[{n}] AS w{n}" for n in range(BITMAP_WORDS))
+    outlines = outlines.selectExpr("id", "size", f"struct({words}) AS bits")
     rows = store(unsettled.join(candidates.select("id", "bands"), "id").join(outlines, "id", "left"))
 
     def tiled(side: DataFrame, name: str) -> DataFrame:
         tile = tiles("id", name == "a", F.col("others"), F.col("crowd"), TILE_SIDE)
         return side.withColumn("tile", tile).alias(name)
 
+    def too_many(n_differing: str) -> str:
+        return f"{100 + jaccard.percent} * ({n_differing}) > {100 - jaccard.percent} * (a.size + b.size)"
+
     # Two bitmaps differ in no more bits than their sets differ in elements (Sandes et al., "Bitmap Filter", 2017).
-    differing = reduce(operator.add, (F.expr(f"bit_count(a.word{n} ^ b.word{n})") for n in range(BITMAP_WORDS)))
-    allowed = (100 - jaccard.percent) * F.expr("a.size + b.size")
-    may_link = [(100 + jaccard.percent) * least <= allowed for least in (F.expr("abs(a.size - b.size)"), differing)]
-    return (
-        tiled(rows.filter("NOT in_main"), "a")
-        .join(tiled(rows, "b"), ["bucket", "tile"])
-        .filter("b.in_main OR a.root < b.root")
-        .filter(F.coalesce(may_link[0] & may_link[1], F.lit(True)))
-        .filter("bucket <= array_min(array_intersect(a.bands, b.bands))")
-        .select("a.id", "b.id")
-    )
+    bits = [f"bit_count(a.bits.w{n} ^ b.bits.w{n})" for n in range(BITMAP_WORDS)]
+    # The cheap tests come first, in a CASE because the optimizer reorders a conjunction. Last, a pair that shares
+    # several buckets is taken from the least one only.
+    is_candidate = f"""CASE
+        WHEN NOT (b.in_main OR a.root < b.root) OR {too_many("abs(a.size - b.size)")} THEN false
+        WHEN {too_many(" + ".join(bits))} THEN false
+        ELSE bucket <= array_min(array_intersect(a.bands, b.bands)) END"""
+    met = tiled(rows.filter("NOT in_main"), "a").join(tiled(rows, "b"), ["bucket", "tile"])
+    return met.filter(is_candidate).select("a.id", "b.id")

@@ -7,6 +7,8 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.skew import estimated_bytes
+from ratemill.settings import BROADCAST_BYTES
 from ratemill.workspace import stage, temporary_staging
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,10 +42,13 @@ def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def join_hot(facts: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
     """Join facts, of which very many may share a key, to a table that grows with them.
 
-    Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. Hiding the three partitionings from the planner ensures that.
+    The table is broadcast only if it is known to be small. Otherwise adaptive execution splits the partition of a
+    hot key, provided that both sides come straight from a shuffle and no later step relies on the join's
+    partitioning. Hiding the three partitionings from the planner ensures that.
     """
-    return _unplaced(_unplaced(facts).join(_unplaced(table), on, how))
+    if estimated_bytes(table) <= BROADCAST_BYTES.read(facts.sparkSession):
+        return facts.join(F.broadcast(table), on, how)
+    return fenced(fenced(facts).join(fenced(table), on, how))
 
 
 def tiles(identity: str, is_left: bool, n_left: Column, n_right: Column, side: int) -> Column:
@@ -63,5 +68,6 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *columns).alias("high"), F.xxhash64(F.lit(2), *columns).alias("low"))
 
 
-def _unplaced(rows: DataFrame) -> DataFrame:
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, behind a step that ends both their known partitioning and generated code."""
     return rows.coalesce(_ALL_PARTITIONS)

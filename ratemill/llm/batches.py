@@ -16,8 +16,8 @@ CHUNK_BYTES = 4 << 20
 def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column of what `compute` makes of each text. It gets them in `chunks`."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*chunk) for chunk in chunks(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(*chunk) for texts in batches for chunk in chunks(texts))
 
     # The mark keeps the optimizer from copying the call into every filter and field access that uses it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text)
@@ -39,6 +39,7 @@ def chunks(*columns: pa.Array) -> Iterator[list[pa.Array]]:
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
     for first, last in pairwise([0, *cuts, len(ends)]):
         yield [texts.slice(first, last - first) for texts in columns]
+    pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,10 @@ def pack_documents(
         return group.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
     schema = pieces.selectExpr("*", "length AS sequence_id", "length AS offset").schema.toNullable()
-    groups = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids", F.lit(seed)), n_groups))
+    group = F.pmod(F.xxhash64("doc_id", "start", "ids", F.lit(seed)), n_groups).cast("int")
+    # Dealt in turn, and not by a hash, the groups load all tasks alike.
+    tasks = min(n_groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    groups = pieces.withColumn("group", group).repartitionById(tasks, "group")
     return groups.groupBy("group").applyInArrow(pack, schema)
 
 

@@ -2,7 +2,8 @@
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,8 @@ from ratemill.llm.batches import Memo, PerWorker, per_text, raw_bytes
 # Ids travel as binary values of little-endian unsigned 32-bit integers, which is what data loaders map.
 ID_BYTES = 4
 
+_WORDS_PER_CALL = 128
+
 # The first bytes of all characters that Unicode counts as white space, and the other ASCII controls.
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -38,6 +41,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_before = _bytes_that_start_words(json.loads(definition))
+        # A byte-level vocabulary spells every byte with one character. Added tokens stand as they are.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._ids_of = Memo(self._encode_words)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -55,9 +62,21 @@ class _Encoder:
         return _binaries(ids, id_bounds[np.searchsorted(bounds, offsets)]).cast(pa.binary())
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        batches = ([word.decode(errors="replace") for word in words[at : at + 512]] for at in range(0, len(words), 512))
-        return [array("I", word.ids).tobytes() for batch in batches for word in encode(batch, add_special_tokens=False)]
+        texts = [word.decode(errors="replace") for word in words]
+        can_follow = [len(word) > 1 and word[0] == ord(" ") and self._cuts_before[word[1]] for word in words]
+        joint = self._encode_jointly(list(compress(texts, can_follow)))
+        return [next(joint) if follows else self._encode(text).tobytes() for text, follows in zip(texts, can_follow)]
+
+    def _encode_jointly(self, words: list[str]) -> Iterator[bytes]:
+        """Words that could be cut apart can be put together too, which takes far fewer calls of the tokenizer."""
+        runs = ("".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate(list(map(self._encode, runs)))
+        _, word_bounds = raw_bytes(pa.array(words, pa.large_string()))
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_bounds, "right")
+        yield from _binaries(ids, bounds * ID_BYTES).to_numpy(zero_copy_only=False)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 def _bytes_that_start_words(definition: dict) -> np.ndarray:

@@ -1,8 +1,9 @@
 """A toxicity classifier that is trained not to care which group of people a sentence names.
 
-A text is read in passages of `PASSAGE_WORDS` words. A passage's logit is linear in its words and their beginnings,
-with no negative weight, and the text's logit is that of its worst passage. So harmless words can neither
-add up to an alarm in a long text nor drown an abusive passage in it.
+A text is read in passages of `PASSAGE_WORDS` words, which overlap by half so that no cut splits a sentence's
+evidence. A passage's logit is linear in its words and their beginnings, with no negative weight, and the text's
+logit is that of its worst passage. So harmless words can neither add up to an alarm in a long text nor drown an
+abusive passage in it.
 
 Training adds counterfactual logit pairing (Garg et al., "Counterfactual Fairness in Text Classification through
 Robustness", 2019): each identity term in a labelled sentence is swapped for the others of its kind, and the
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.batches import Memo, PerWorker, chunks, offsets_of, per_text, split_words
+from ratemill.llm.batches import Memo, PerWorker, Words, chunks, offsets_of, per_text, split_words
 from ratemill.llm.steps import store
 from ratemill.workspace import temporary_staging
 
@@ -51,12 +52,17 @@ _MAX_REPEATS = 2
 
 @dataclass(frozen=True)
 class Training:
-    """`rows_per_class` and `features` bound what is fitted outside Spark. `pairing` weighs the counterfactuals."""
+    """`rows_per_class` and `features` bound what is fitted outside Spark.
+
+    `pairing` weighs the counterfactuals, and `ridge` the squared weights, which makes the forms of a word share
+    their evidence. Toxic examples are the rarer ones, so each counts as `toxic_weight` clean ones.
+    """
 
     rows_per_class: int = 10_000
     features: int = 4096
     pairing: float = 1.0
-    sparsity: float = 0.1
+    ridge: float = 0.3
+    toxic_weight: float = 3.0
     steps: int = 300
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
@@ -156,16 +162,19 @@ def _word_features(word: bytes) -> list[str]:
 
 
 class _Passages:
-    """Texts cut into passages: each distinct `word` of each `passage` with its `count`, and the texts' `bounds`."""
+    """Texts cut into passages: each telling `word` of each `passage` with its `count`, and the texts' `bounds`."""
 
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts)
-        word_bounds = offsets_of(words.text, len(texts))
-        self.bounds = np.concatenate([[0], np.cumsum(np.maximum(1, -(-np.diff(word_bounds) // PASSAGE_WORDS)))])
-        passage = self.bounds[words.text] + (np.arange(len(words.text)) - word_bounds[words.text]) // PASSAGE_WORDS
-        cells, counts = np.unique(passage << 32 | words.index, return_counts=True)
-        self.distinct, self.passage, self.word = words.distinct, cells >> 32, cells & 0xFFFFFFFF
-        self.count = np.minimum(counts, _MAX_REPEATS)
+    def __init__(self, words: Words, n_texts: int, is_telling: np.ndarray):
+        stride, word_bounds = PASSAGE_WORDS // 2, offsets_of(words.text, n_texts)
+        sizes = np.maximum(1, (np.diff(word_bounds) - 1) // stride)
+        self.bounds = np.concatenate([[0], np.cumsum(sizes)])
+
+        position = np.flatnonzero(is_telling[words.index])
+        text = words.text[position]
+        within = (position - word_bounds[text]) // stride - np.array([[0], [1]])
+        cells = ((self.bounds[text] + within) << 32 | words.index[position])[(within >= 0) & (within < sizes[text])]
+        cells, counts = np.unique(cells, return_counts=True)
+        self.passage, self.word, self.count = cells >> 32, cells & 0xFFFFFFFF, np.minimum(counts, _MAX_REPEATS)
 
 
 class _Scorer:
@@ -174,8 +183,9 @@ class _Scorer:
         self._weight_of = Memo(lambda words: [sum(weights.get(f, 0) for f in _word_features(word)) for word in words])
 
     def score(self, texts: pa.Array) -> pa.Array:
-        cut = _Passages(texts)
-        weights = np.array(self._weight_of(cut.distinct), float)
+        words = split_words(texts)
+        weights = np.array(self._weight_of(words.distinct), float)
+        cut = _Passages(words, len(texts), weights > 0)
         logits = np.bincount(cut.passage, weights[cut.word] * cut.count, cut.bounds[-1])
         return pa.array(_sigmoid(np.maximum.reduceat(logits, cut.bounds[:-1]) + self._bias))
 
@@ -189,11 +199,11 @@ def _passage_rows(batches: Iterator[pa.RecordBatch], index: Mapping[str, int]) -
     for batch in batches:
         n_passages, cells = [], []
         for (texts,) in chunks(batch["text"]):
-            cut = _Passages(texts)
-            numbers = numbers_of(cut.distinct)
-            telling = np.array(list(map(bool, numbers)), bool)[cut.word]
-            text = np.searchsorted(cut.bounds, cut.passage[telling], "right") - 1
-            entries = np.stack([text, cut.passage[telling] - cut.bounds[text], cut.word[telling], cut.count[telling]])
+            words = split_words(texts)
+            numbers = numbers_of(words.distinct)
+            cut = _Passages(words, len(texts), np.array(list(map(bool, numbers)), bool))
+            text = np.searchsorted(cut.bounds, cut.passage, "right") - 1
+            entries = np.stack([text, cut.passage - cut.bounds[text], cut.word, cut.count])
             found = [[] for _ in range(len(texts))]
             for owner, passage, word, count in entries.T.tolist():
                 found[owner] += [(passage, number, count) for number in numbers[word]]
@@ -233,16 +243,17 @@ def _descend(passages: pa.Table, products: pa.Table, lifts: np.ndarray, training
     passage = passage + bounds[cells.value_parent_indices().to_numpy()]
     row, column, swap_product = (values.to_numpy() for values in products.columns)
 
+    costs = np.where(labels == 1, training.toxic_weight, 1)
     scale = np.append((lifts / lifts.max()) ** 2, 1)
     fitted, mean, square = np.zeros((3, len(scale)))
     fitted[-1] = -3
     for step in range(1, training.steps + 1):
         logits = np.bincount(passage, fitted[feature] * count, bounds[-1])
-        errors = _sigmoid(np.maximum.reduceat(logits, bounds[:-1]) + fitted[-1]) - labels
+        errors = costs * (_sigmoid(np.maximum.reduceat(logits, bounds[:-1]) + fitted[-1]) - labels)
         # A text's error is shared among the passages that are about its worst.
         shares = np.exp(2 * logits - np.repeat(np.logaddexp.reduceat(2 * logits, bounds[:-1]), sizes))
         blame = np.repeat(errors, sizes) * shares
-        slope = np.bincount(feature, blame[passage] * count, len(scale)) + training.sparsity / scale
+        slope = np.bincount(feature, blame[passage] * count, len(scale)) + training.ridge * fitted / scale
         slope += 2 * training.pairing * np.bincount(row, swap_product * fitted[column], len(scale))
         slope[-1] = errors.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.98 * square + 0.02 * slope**2

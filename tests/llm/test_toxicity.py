@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from ratemill.llm import queries
-from ratemill.llm.toxicity import Training, counterfactuals, drop_toxic, fit_toxicity
+from ratemill.llm.toxicity import PASSAGE_WORDS, ToxicityModel, Training, counterfactuals, drop_toxic, fit_toxicity
 from tests.llm.support import is_untouched, sample_rows, table, words
 from tests.support import rows_of
 
@@ -58,6 +58,15 @@ def test_whole_texts_are_scored_and_odd_ones_too(spark, model):
     assert null == empty < unspaced and long < 0.05 and ending > 0.7
 
 
+def test_words_close_together_add_up_wherever_they_stand_and_distant_ones_do_not(spark):
+    model, leads = ToxicityModel({"oaf.": 3.0, "dunce.": 3.0}, -4.0), range(2 * PASSAGE_WORDS + 2)
+
+    def scores_at(gap: int) -> list[float]:
+        return scores(spark, model, *("so " * lead + "oaf " + "so " * gap + "dunce" for lead in leads))
+
+    assert min(scores_at(0) + scores_at(PASSAGE_WORDS // 2 - 1)) > 0.7 > max(scores_at(PASSAGE_WORDS - 1))
+
+
 def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
     kept = drop_toxic(table(spark, [(1, "nitwit"), (2, None), (None, "hello"), (3, "hi"), (3, "hi")]), model, 0.7)
     assert rows_of(kept, "doc_id") == [(2,), (3,), (3,), (None,)] and is_untouched(kept)

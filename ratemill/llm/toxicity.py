@@ -12,17 +12,18 @@ squared change of the sentence's logit is penalised.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, product
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.llm.batches import Memo, PerWorker, Words, chunks, offsets_of, per_text, split_words
+from ratemill.llm.batches import Memo, PerWorker, Words, chunks, lists_of, offsets_of, per_text, split_words
 from ratemill.llm.steps import store
 from ratemill.workspace import temporary_staging
 
@@ -44,6 +45,7 @@ _STEM_LENGTHS = range(3, 9)
 _INNER_STEM = 5
 _LONGEST_WORD = 40
 _WORD = re.compile(r"\w+")
+_BETWEEN_WORDS = re.compile(r"\W")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 # A word counts at most so often in one passage.
@@ -118,6 +120,30 @@ def features(text: str) -> list[str]:
     return found
 
 
+class Lexicon:
+    """Finds those `features` of many words that it knows, in one pass over all their letters."""
+
+    def __init__(self, known: Iterable[str]):
+        self._numbers = {feature: number for number, feature in enumerate(known)}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for feature, number in self._numbers.items():
+            self._automaton.add_word("." + feature, number)
+        self._automaton.make_automaton()
+
+    def find(self, words: Sequence[bytes]) -> np.ndarray:
+        """For each occurrence, the number of its word and that of its feature. Words hold no white space."""
+        usual, inner = list(words), []
+        for at in np.flatnonzero(np.fromiter(map(len, words), np.int64) > _LONGEST_WORD):
+            usual[at] = b""
+            inner += [(at, self._numbers[f]) for f in _word_features(words[at]) if f in self._numbers]
+        lines = b"\n".join([b"", *usual, b""]).decode(errors="replace").casefold()
+        matches = self._automaton.iter(_BETWEEN_WORDS.sub(".", lines)) if self._numbers else ()
+        found = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2)
+        breaks = np.flatnonzero(np.frombuffer(lines.encode("utf-32-le"), "<u4") == ord("\n"))
+        found[:, 0] = np.searchsorted(breaks, found[:, 0]) - 1
+        return np.vstack([found, np.array(inner, np.int64).reshape(-1, 2)]).T
+
+
 def counterfactuals(sentence: str, swaps: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, float]]:
     """The sentence with one identity term swapped, in every way, each with its share among that term's swaps."""
     words = _WORD.findall(sentence.casefold())
@@ -179,36 +205,37 @@ class _Passages:
 
 class _Scorer:
     def __init__(self, weights: dict[str, float], bias: float):
-        self._bias = bias
-        self._weight_of = Memo(lambda words: [sum(weights.get(f, 0) for f in _word_features(word)) for word in words])
+        self._lexicon, self._weights, self._bias = Lexicon(weights), np.array(list(weights.values())), bias
 
     def score(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        weights = np.array(self._weight_of(words.distinct), float)
+        word, feature = self._lexicon.find(words.distinct)
+        weights = np.bincount(word, self._weights[feature], len(words.distinct))
         cut = _Passages(words, len(texts), weights > 0)
         logits = np.bincount(cut.passage, weights[cut.word] * cut.count, cut.bounds[-1])
         return pa.array(_sigmoid(np.maximum.reduceat(logits, cut.bounds[:-1]) + self._bias))
 
 
 _PASSAGE_ROWS = "key long, toxic int, n_passages long, cells array<struct<passage:long,feature:long,count:long>>"
-_CELLS = pa.list_(pa.struct([(name, pa.int64()) for name in ("passage", "feature", "count")]))
 
 
 def _passage_rows(batches: Iterator[pa.RecordBatch], index: Mapping[str, int]) -> Iterator[pa.RecordBatch]:
-    numbers_of = Memo(lambda words: [tuple(index[f] for f in _word_features(word) if f in index) for word in words])
+    lexicon = Lexicon(index)
     for batch in batches:
         n_passages, cells = [], []
         for (texts,) in chunks(batch["text"]):
             words = split_words(texts)
-            numbers = numbers_of(words.distinct)
-            cut = _Passages(words, len(texts), np.array(list(map(bool, numbers)), bool))
-            text = np.searchsorted(cut.bounds, cut.passage, "right") - 1
-            entries = np.stack([text, cut.passage - cut.bounds[text], cut.word, cut.count])
-            found = [[] for _ in range(len(texts))]
-            for owner, passage, word, count in entries.T.tolist():
-                found[owner] += [(passage, number, count) for number in numbers[word]]
+            word, feature = lexicon.find(words.distinct)
+            order = np.lexsort([feature, word])
+            word_bounds = offsets_of(word[order], len(words.distinct))
+            cut = _Passages(words, len(texts), np.diff(word_bounds) > 0)
+            numbers = lists_of(feature[order], word_bounds).take(cut.word)
+            cell = numbers.value_parent_indices().to_numpy()
+            text = np.searchsorted(cut.bounds, cut.passage[cell], "right") - 1
+            fields = [cut.passage[cell] - cut.bounds[text], numbers.flatten(), cut.count[cell]]
+            found = pa.StructArray.from_arrays(fields, ["passage", "feature", "count"])
             n_passages.append(np.diff(cut.bounds))
-            cells.append(pa.array(found, _CELLS))
+            cells.append(lists_of(found, offsets_of(text, len(texts))))
         columns = [batch["key"], batch["toxic"], np.concatenate(n_passages), pa.concat_arrays(cells)]
         yield pa.record_batch(columns, ["key", "toxic", "n_passages", "cells"])
 

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from ratemill.llm import queries
+from ratemill.llm import queries, toxicity
 from ratemill.llm.toxicity import PASSAGE_WORDS, ToxicityModel, Training, counterfactuals, drop_toxic, fit_toxicity
 from tests.llm.support import is_untouched, sample_rows, table, words
 from tests.support import rows_of
@@ -52,6 +52,18 @@ def test_every_identity_term_is_swapped_for_each_of_its_kind():
     assert sorted(counterfactuals("Deaf men", swaps)) == [("blind men", 0.5), ("deaf women", 1), ("young men", 0.5)]
 
 
+def test_the_lexicon_finds_the_same_features_as_reading_word_by_word():
+    draw = random.Random(2)
+    # The last part is invalid UTF-8 on purpose.
+    parts = [*map(str.encode, ["oaf", "OAF", "ß", "ΐ", "İ", "ﬃ", "字", "😀", ".", "-", "_", "7", "so" * 9]), b"\xe2\x82"]
+    given = [b"".join(draw.choices(parts, k=draw.randint(0, 8))) for _ in range(3000)]
+    own = [toxicity.features(word.decode(errors="replace")) for word in given]
+    known = {feature: n for n, feature in enumerate(sorted(set().union(*own))[::2])}
+    expected = [[at, known[feature]] for at, found in enumerate(own) for feature in found if feature in known]
+    assert sorted(toxicity.Lexicon(known).find(given).T.tolist()) == sorted(expected)
+    assert toxicity.Lexicon([]).find(given).size == toxicity.Lexicon(known).find([]).size == 0
+
+
 def test_whole_texts_are_scored_and_odd_ones_too(spark, model):
     calm = "all is well " * 100_000
     null, empty, long, ending, unspaced = scores(spark, model, None, "", calm, calm + "NITWIT!", "so" * 30 + "nitwit")

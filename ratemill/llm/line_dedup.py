@@ -6,7 +6,6 @@ that agree in a band of it are verified on their whole shingle sets, and union-f
 
 import math
 import operator
-import random
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -27,6 +26,9 @@ _CHARACTER_BYTES = 4
 _MARKS_PER_LONG = 21
 _LOW_BITS = int("1" * _MARKS_PER_LONG, 8)
 
+# A line with fewer characters than this for each bin is likely to leave one empty. This decides only the cost.
+_CHARACTERS_PER_BIN = 5
+
 # A bitmap is too full to tell longer lines apart.
 _OUTLINED_CHARACTERS = 8192
 
@@ -35,8 +37,8 @@ _OUTLINED_CHARACTERS = 8192
 class LineSimilarity:
     """Lines are linked if their sets of `width` consecutive characters share `percent` of their union.
 
-    The default bands find 99% of the pairs at 80% similarity, 99.9% at 85%, and 99.99% at 90%. Lines with fewer
-    shingles than minima fare worse right at 80%: 98% at 33 characters, and 87% at 15.
+    The default bands find 99% of the pairs at 80% similarity, 99.9% at 85%, and 99.99% at 90%, however short or
+    repetitive the lines are.
     """
 
     percent: int = 80
@@ -83,7 +85,7 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
         lambda a, b: _overlap(a, b, similarity.width),
         lambda texts: _outline(texts, similarity.width),
     )
-    groups = similar_groups(store(_sketches(lines, similarity)), lines.select("id", "text"), jaccard)
+    groups = similar_groups(_sketches(lines, similarity), lines.select("id", "text"), jaccard)
 
     grouped = groups.toDF("id", "root").union(groups.select("root", "root").distinct())
     places = join_hot(lines.select("id", "place"), grouped.hint("shuffle_hash"), "id", "left")
@@ -98,12 +100,26 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's `bands`, and a `sketch` by which most chance meetings in a band are told at once."""
-    signatures = _signatures(lines, similarity.width, similarity.bands * similarity.band_size)
-    minima, draw = signatures.columns[1:], random.Random(0)
-    # Neighbouring minima of a short line can be the same shingle, so a band takes one from each stretch of them.
-    stretches = [draw.sample(stretch, len(stretch)) for stretch in _runs_of(minima, similarity.bands)]
-    bands = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(zip(*stretches))]
+    """Each line's `bands`, and a `sketch` by which most chance meetings in a band are told at once.
+
+    Filling empty bins is costly and most long lines have none, so these are first tried without. A line's
+    signature is the same whichever way it takes.
+    """
+    n = similarity.bands * similarity.band_size
+
+    def sketched(chosen: DataFrame, fill: bool) -> DataFrame:
+        return store(_banded(_signatures(chosen, similarity.width, n, fill), similarity.band_size))
+
+    is_short, has_empty_bin = F.length("text") < _CHARACTERS_PER_BIN * n, F.exists("sketch", F.isnull)
+    tried = sketched(lines.filter(~is_short), fill=False)
+    unfilled = join_hot(lines, store(tried.filter(has_empty_bin).select("id")), "id", "semi")
+    return tried.filter(~has_empty_bin).union(sketched(lines.filter(is_short).unionByName(unfilled), fill=True))
+
+
+def _banded(signatures: DataFrame, band_size: int) -> DataFrame:
+    """A null minimum makes its word of the `sketch` null."""
+    minima = signatures.columns[1:]
+    bands = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(_runs_of(minima, band_size))]
     marks = [
         F.expr(" | ".join(f"shiftleft({name} & 7L, {3 * place})" for place, name in enumerate(names)))
         for names in _runs_of(minima, _MARKS_PER_LONG)
@@ -111,22 +127,25 @@ def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return signatures.select("id", F.array(*bands).alias("bands"), F.array(*marks).alias("sketch"))
 
 
-def _signatures(lines: DataFrame, width: int, n: int) -> DataFrame:
-    """`n` MinHash values from one hash per shingle (Shrivastava and Li, "Densifying One Permutation Hashing", 2014).
+def _signatures(lines: DataFrame, width: int, n: int, fill: bool) -> DataFrame:
+    """`n` MinHash values. A shingle's hash picks a bin, which keeps its least (Li et al., "One Permutation Hashing").
 
-    The hash picks a bin, and each bin keeps its least hash. An empty bin takes that of the next one that has any.
+    An empty bin is null, or with `fill` takes the least of all shingles under a hash of its own. Were it to copy
+    another bin, one differing shingle of a short line could spoil all bands at once.
     """
     size = width * _CHARACTER_BYTES
     wide = lines.select("id", F.encode("text", "UTF-32").alias("wide"))
     shingles = wide.withColumn("start", F.explode(_starts(F.col("wide"), size)))
     hashes = shingles.select("id", F.xxhash64(F.substring("wide", "start", size)).alias("hash"))
-    binned = hashes.selectExpr("id", f"int((hash >>> 40) * {n} >> 24) AS bin", "int(hash & 2147483647) AS value")
-    minima = binned.groupBy("id").agg(*(F.expr(f"min(value) FILTER (WHERE bin = {at}) AS m{at}") for at in range(n)))
-    for bit in range(0, (n - 1).bit_length(), 2):
-        onward = [", ".join(f"m{(at + (k << bit)) % n}" for k in range(4)) for at in range(n)]
-        # Unfenced, the steps would make one method that is too long for the JIT compiler.
-        minima = fenced(minima.selectExpr("id", *(f"coalesce({names}) AS m{at}" for at, names in enumerate(onward))))
-    return minima
+    # A bin's own values are negative, so they go before those that only fill it.
+    binned = hashes.selectExpr("*", f"int((hash >>> 40) * {n} >> 24) AS bin", "int(hash | -2147483648) AS value")
+
+    def least(at: int) -> str:
+        if fill:
+            return f"min(if(bin = {at}, value, int(xxhash64(hash ^ {at}) >>> 33)))"
+        return f"min(value) FILTER (WHERE bin = {at})"
+
+    return binned.groupBy("id").agg(*(F.expr(f"{least(at)} AS m{at}") for at in range(n)))
 
 
 def _runs_of(names: list[str], length: int) -> list[list[str]]:

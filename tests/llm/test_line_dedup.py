@@ -47,6 +47,25 @@ def test_the_default_bands_find_pairs_at_the_threshold_and_none_below(spark):
     assert sum(removed[::2]) >= 0.98 * 600 and sum(removed[1::2]) == 0
 
 
+def test_the_default_bands_find_pairs_of_lines_with_few_shingles(spark):
+    draw, pairs = random.Random(3), []
+    for _ in range(500):
+        # Each pair has a similarity of exactly 0.8. The last is long, but has only four and five distinct shingles.
+        for shorter, longer, repeats in [(10, 11, 1), (14, 16, 1), (22, 26, 1), (34, 41, 1), (4, 5, 100)]:
+            letters = "".join(map(chr, draw.sample(range(0x4E00, 0x9000), longer)))
+            pairs.append((line := letters[:shorter] * repeats, line + letters[shorter:]))
+    result = drop_repeated_lines(table(spark, enumerate(map("\n".join, pairs))))
+    removed = [count for _, count in rows_of(result, "doc_id", "n_removed")]
+    found = [sum(removed[shape::5]) for shape in range(5)]
+    assert min(found) >= 0.98 * 500, found
+
+
+def test_lines_with_the_same_shingles_meet_whatever_their_lengths(spark_at_scale):
+    rows = [(n, "-=" * n) for n in range(4, 400, 5)] + [(500, "Share this"), (501, "share this!")]
+    result = drop_repeated_lines(table(spark_at_scale, rows))
+    assert rows_of(result.filter("n_removed = 0"), "doc_id") == [(4,), (500,)]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, "First"), (1, None), (2, ""), (3, "first\r\n\n \nHi\nhi"), (4, "twice"), (4, "twice")]
     rows += [(5, "same id"), (5, "😀 other text"), (6, " TWICE\t")]

@@ -63,6 +63,21 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The file in `licence_files` that has a licence's whole text. Only a notice tells "only" from "or later".
+FILES = {
+    "Apache-2.0": "Apache-2.0.txt",
+    "CC0-1.0": "CC0-1.0.txt",
+    "GPL-2.0-only": "GPL-2.0.txt",
+    "GPL-3.0-only": "GPL-3.0.txt",
+    "GPL-3.0-or-later": "GPL-3.0.txt",
+    "LGPL-3.0-only": "LGPL-3.0.txt",
+    "MPL-2.0": "MPL-2.0.txt",
+    "Unlicense": "Unlicense.txt",
+}
+
+# What follows this line only tells how to apply the licence, and copies often leave it out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # What titles and notices call each licence.
 NAMES = {
     "0BSD": ["BSD Zero Clause"],

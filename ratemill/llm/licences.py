@@ -10,6 +10,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 import pyarrow as pa
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratemill.llm.batches import per_text
-from ratemill.llm.licence_texts import EQUIVALENT_WORDS, NAMES, NOTICE_SUBJECTS, NOTICE_VERBS, TEXTS
+from ratemill.llm.licence_texts import (
+    END_OF_TERMS,
+    EQUIVALENT_WORDS,
+    FILES,
+    NAMES,
+    NOTICE_SUBJECTS,
+    NOTICE_VERBS,
+    TEXTS,
+)
 from ratemill.llm.steps import store
 from ratemill.operators.skew import look_up
 
@@ -56,14 +65,18 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
 
 def common_licences(spark: SparkSession) -> DataFrame:
-    """A catalogue of widespread licences, with and without a title, and of one-line notices that name them."""
-    rows = list(TEXTS.items())
+    """A catalogue of widespread licences, with and without a title, and of one-line notices that name them.
+
+    The AGPL and the Creative Commons 4.0 licences are known by their notices only.
+    """
+    wordings = [*TEXTS.items(), *_whole_texts()]
+    rows = list(wordings)
     for licence, names in NAMES.items():
         titles = list(map(" ".join, product(["", "the"], [licence, *names], ["", "License"])))
         notices = product(NOTICE_SUBJECTS, NOTICE_VERBS, ["under"], titles)
         rows += [(licence, f"SPDX-License-Identifier: {licence}"), *((licence, " ".join(words)) for words in notices)]
-        if licence in TEXTS:
-            rows += [(licence, f"{title}{tag}\n{TEXTS[licence]}") for title in titles for tag in ("", f" ({licence})")]
+        for text in (text for name, text in wordings if name == licence):
+            rows += [(licence, f"{title}{tag}\n{text}") for title in titles for tag in ("", f" ({licence})")]
     return spark.createDataFrame(pa.table(list(zip(*rows)), ["licence", "text"]))
 
 
@@ -77,6 +90,14 @@ def canonical_line(line: str) -> str:
     return "".join(map(EQUIVALENT_WORDS.get, words, words))
 
 
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    """Each licence that has a file, with and without its appendix."""
+    for licence, name in FILES.items():
+        text = (files(__package__) / "licence_files" / name).read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        yield from ((licence, wording) for wording in dict.fromkeys([text, terms + end, terms]))
+
+
 def _with_units(texts: DataFrame, key: str) -> DataFrame:
     def digests(chunk: pa.Array) -> pa.Array:
         raw = chunk.cast(pa.binary()).to_pylist()

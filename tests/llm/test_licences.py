@@ -1,6 +1,7 @@
 """Licence lookup on made-up documents."""
 
 import textwrap
+from importlib.resources import files
 
 from ratemill.llm import queries
 from ratemill.llm.licence_texts import TEXTS
@@ -26,6 +27,21 @@ def test_every_licence_is_known_in_any_dress_but_not_when_altered(spark):
     ]
 
 
+def test_whole_texts_of_long_licences_are_known_but_not_when_altered(spark):
+    names = {name: [name] for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0", "Unlicense")}
+    names |= {name: [f"{name}-only"] for name in ("GPL-2.0", "LGPL-3.0")}
+    names["GPL-3.0"] = ["GPL-3.0-only", "GPL-3.0-or-later"]
+    texts = {name: (files("ratemill.llm") / "licence_files" / f"{name}.txt").read_text("utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    copies = [*texts.items(), *((name, textwrap.indent(text.upper(), "# ")) for name, text in texts.items())]
+    # The owner and the added condition are made up for the test.
+    copies += [("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Some One"))]
+    copies += [("Apache-2.0", apache.partition("APPENDIX")[0]), ("Unlicense", f"The Unlicense\n{texts['Unlicense']}")]
+    rows = [text for _, text in copies] + [f"{text}\nDo no evil." for text in texts.values()]
+    found = scan_licences(table(spark, enumerate(rows))).filter("is_licence")
+    assert rows_of(found, "doc_id", "licences") == [(n, names[name]) for n, (name, _) in enumerate(copies)]
+
+
 def test_notices_and_headers_are_found_with_their_lines_and_mere_mentions_are_not(spark):
     text = f"{TEXTS['MPL-2.0']}\n\nIt was never released under the MIT License.\n" + "filler\n" * 100_000
     (row,) = scan_licences(table(spark, [(1, text + "# SPDX-License-Identifier: Apache-2.0")])).collect()

@@ -1,16 +1,36 @@
 """Validate JSON values against JSON schemas, both as variant columns, with Spark functions alone.
 
-The keywords `type`, `enum`, `minimum`, `maximum`, `required`, `properties`, `additionalProperties` and `items` are
-checked, at any depth. Others are ignored.
+These keywords are checked, at any depth: `type`, `enum`, `const`, `minimum`, `maximum`, `exclusiveMinimum`,
+`exclusiveMaximum`, `multipleOf`, `minLength`, `maxLength`, `pattern` (as Java reads it), `items`, `prefixItems`,
+`minItems`, `maxItems`, `uniqueItems`, `required`, `properties`, `additionalProperties`, `minProperties`,
+`maxProperties`, `allOf`, `anyOf`, `oneOf`, `not`, and `$ref` with a JSON pointer into the same schema.
+
+Any other keyword but an annotation is reported as `unchecked_keyword`. So is one that cannot be applied, such as an
+invalid pattern, or a reference that leads nowhere or in a circle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratemill.functions.expressions import let
 
 _OBJECT = "map<string,variant>"
-_NODES = "array<struct<path:string,value:variant,schema:variant>>"
+_ARRAY = "array<variant>"
+
+# A `branch` names the alternative of a choice that a node lies in, and is empty outside of all. `refs` are the
+# references that were followed since the last step into the value.
+_NODES = "array<struct<path:string,value:variant,schema:variant,branch:string,refs:array<string>>>"
+_FOUND = "array<struct<branch:string,text:string>>"
+_CHOICES = "array<struct<branch:string,path:string,keyword:string,alternatives:array<string>>>"
+
+_CHOOSING = ("anyOf", "oneOf", "not")
+_BASIC = ("type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties")
+_ANNOTATIONS = (
+    *("$anchor", "$comment", "$defs", "$schema", "definitions"),
+    *("default", "deprecated", "description", "examples", "readOnly", "title", "writeOnly"),
+)
 
 
 def parse_strictly(text: Column | str) -> Column:
@@ -24,18 +44,87 @@ def parse_strictly(text: Column | str) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """An array of texts such as `$.filter.limit: maximum`, which name a place and the keyword that it breaks."""
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state.found, F.flatten(F.transform(state.nodes, _own_violations)))
-        return F.struct(F.flatten(F.transform(state.nodes, _children)).alias("nodes"), found.alias("found"))
+    def descend(state: Column, level: Column) -> Column:
+        def gathered(of_node: Callable[[Column, Column], Column]) -> Column:
+            return F.flatten(F.transform(state.nodes, lambda node, at: of_node(node, F.concat_ws(".", level, at))))
+
+        return F.struct(
+            gathered(lambda node, name: F.concat(_children(node), _subschemas(node, name, schema))).alias("nodes"),
+            F.concat(state.found, gathered(lambda node, _: _findings(node, schema))).alias("found"),
+            F.concat(gathered(_choices), state.choices).alias("choices"),
+        )
+
+    def conclude(state: Column) -> Column:
+        found = F.aggregate(state.choices, state.found, _settle)
+        return F.array_distinct(F.filter(found, lambda finding: finding.branch == "")["text"])
+
+    root = F.array(F.struct(F.lit("$"), value, schema, F.lit(""), F.array()))
+    start = F.struct(root, F.array(), F.array()).cast(f"struct<nodes:{_NODES},found:{_FOUND},choices:{_CHOICES}>")
+    # A schema is no deeper than it has opening braces. References may lead through it anew at each level of the value.
+    depth = F.regexp_count(F.to_json(schema), F.lit(r"\{"))
+    passes = F.when(F.to_json(schema).contains('"$ref"'), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")) + 1)
+    levels = F.sequence(F.lit(0), (depth + 1) * passes.otherwise(1))
+    return F.aggregate(
+        levels,
+        start,
+        lambda state, level: F.when(F.size(state.nodes) > 0, descend(state, level)).otherwise(state),
+        conclude,
+    )
+
 
-    root = F.array(F.struct(F.lit("$"), value, schema)).cast(_NODES)
-    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("found"))
-    # A schema is no deeper than it has opening braces.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    return F.aggregate(levels, start, descend, lambda state: state.found)
+def _findings(node: Column, root: Column) -> Column:
+    def of_keyword(entry: Column) -> Column:
+        broken = F.struct(node.branch.alias("branch"), F.concat_ws(": ", node.path, entry.key).alias("text"))
+        text = F.concat(node.path, F.lit(": unchecked_keyword "), entry.key)
+        unchecked = F.struct(F.lit("").alias("branch"), text.alias("text"))
+        return let(_breaks(node, entry, root), lambda breaks: F.when(breaks.isNull(), unchecked).when(breaks, broken))
+
+    basic = F.transform(_basic_violations(node), lambda text: F.struct(node.branch, text)).cast(_FOUND)
+    others = F.filter(_keywords(node), lambda entry: ~entry.key.isin(*_BASIC, *_ANNOTATIONS))
+    return F.concat(basic, F.array_compact(F.transform(others, of_keyword)))
+
+
+def _breaks(node: Column, entry: Column, root: Column) -> Column:
+    """Whether the value breaks a keyword, apart from its subschemas. Null if that cannot be told."""
+    value, rule = node["value"], entry["value"]
+    number, text, elements = value.try_cast("double"), value.try_cast("string"), value.try_cast(_ARRAY)
+    limit, wording = F.to_json(rule).try_cast("double"), rule.try_cast("string")
+    n_members = F.size(value.try_cast(_OBJECT))
+    n_distinct = F.size(F.array_distinct(F.transform(elements, lambda element: F.to_json(element))))
+    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), wording).isNotNull()
+    by_kind = {
+        ("integer", "number"): {
+            "exclusiveMinimum": number <= limit,
+            "exclusiveMaximum": number >= limit,
+            "multipleOf": F.try_mod(_decimal(value), _decimal(rule)) != 0,
+        },
+        ("string",): {
+            "minLength": F.length(text) < limit,
+            "maxLength": F.length(text) > limit,
+            "pattern": F.when(compiles, ~F.regexp_like(text, wording)),
+        },
+        ("array",): {
+            "minItems": F.size(elements) < limit,
+            "maxItems": F.size(elements) > limit,
+            "uniqueItems": rule.try_cast("boolean") & (n_distinct < F.size(elements)),
+        },
+        ("object",): {"minProperties": n_members < limit, "maxProperties": n_members > limit},
+    }
+    breaks = (
+        F.when(entry.key.isin("items", "not"), F.when(_kind(rule).isin("object", "boolean"), False))
+        .when(entry.key.isin("prefixItems", "allOf", "anyOf", "oneOf"), F.when(_kind(rule) == "array", False))
+        .when(entry.key == "$ref", F.when(_target(node, wording, root).isNotNull(), False))
+        .when(entry.key == "$id", F.when(wording == _get(root, "$id", "string"), False))
+        .when(entry.key == "const", F.to_json(value) != F.to_json(rule))
+    )
+    for kinds, rules in by_kind.items():
+        applies = _kind(value).isin(*kinds)
+        for keyword, is_broken in rules.items():
+            breaks = breaks.when(entry.key == keyword, applies & is_broken)
+    return breaks
 
 
-def _own_violations(node: Column) -> Column:
+def _basic_violations(node: Column) -> Column:
     value, schema = node["value"], node["schema"]
     kind = _kind(value)
     types = F.coalesce(_get(schema, "type", "array<string>"), F.array(_get(schema, "type", "string")))
@@ -61,10 +150,11 @@ def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
         named = F.try_element_at(_get(schema, "properties", _OBJECT), entry.key)
         rule = F.coalesce(named, _get(schema, "additionalProperties", "variant"))
-        return F.struct(F.concat(node.path, F.lit("."), entry.key), entry["value"], rule)
+        return F.struct(F.concat(node.path, F.lit("."), entry.key), entry["value"], rule, node.branch, F.array())
 
     def item(element: Column, place: Column) -> Column:
-        return F.struct(F.format_string("%s[%d]", node.path, place), element, _get(schema, "items", "variant"))
+        rule = F.coalesce(F.get(_get(schema, "prefixItems", _ARRAY), place), _get(schema, "items", "variant"))
+        return F.struct(F.format_string("%s[%d]", node.path, place), element, rule, node.branch, F.array())
 
     members = F.transform(F.map_entries(value.try_cast(_OBJECT)), member)
     items = F.transform(value.try_cast("array<variant>"), item)
@@ -72,6 +162,71 @@ def _children(node: Column) -> Column:
     return F.filter(children, lambda child: child["schema"].isNotNull())
 
 
+def _subschemas(node: Column, name: Column, root: Column) -> Column:
+    """The nodes that hold the same value against further schemas."""
+
+    def of_keyword(entry: Column) -> Column:
+        pointer = F.when(entry.key == "$ref", entry["value"].try_cast("string"))
+        rules = F.when(entry.key == "$ref", F.array(_target(node, pointer, root))).otherwise(_listed(entry))
+        refs = F.array_compact(F.array_append(node.refs, pointer))
+
+        def held(rule: Column, at: Column) -> Column:
+            branch = F.when(entry.key.isin(*_CHOOSING), _branch(name, entry, at)).otherwise(node.branch)
+            return F.struct(node.path, node["value"], rule, branch, refs)
+
+        return F.transform(F.filter(rules, lambda rule: rule.isNotNull()), held).cast(_NODES)
+
+    applying = F.filter(_keywords(node), lambda entry: entry.key.isin("$ref", "allOf", *_CHOOSING))
+    return F.flatten(F.transform(applying, of_keyword))
+
+
+def _choices(node: Column, name: Column) -> Column:
+    def choice(entry: Column) -> Column:
+        alternatives = F.transform(_listed(entry), lambda _, at: _branch(name, entry, at))
+        return F.struct(node.branch, node.path, entry.key, alternatives)
+
+    return F.transform(F.filter(_keywords(node), lambda entry: entry.key.isin(*_CHOOSING)), choice).cast(_CHOICES)
+
+
+def _settle(found: Column, choice: Column) -> Column:
+    """Add a finding if the wrong number of alternatives is free of findings. Inner choices must be settled first."""
+    n_met = F.size(F.array_except(choice.alternatives, found["branch"]))
+    holds = F.when(choice.keyword == "anyOf", n_met > 0).when(choice.keyword == "not", n_met == 0).otherwise(n_met == 1)
+    finding = F.array(F.struct(choice.branch, F.concat_ws(": ", choice.path, choice.keyword))).cast(_FOUND)
+    return F.when(holds, found).otherwise(F.concat(found, finding))
+
+
+def _target(node: Column, pointer: Column, root: Column) -> Column:
+    """The schema that a reference names, unless the node was reached through it."""
+
+    def step(schema: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(schema.try_cast(_OBJECT), key)
+        return F.coalesce(member, F.get(schema.try_cast(_ARRAY), key.try_cast("int")))
+
+    tokens = F.split(F.try_url_decode(F.replace(pointer, F.lit("+"), F.lit("%2B"))), "/")
+    target = F.aggregate(F.filter(tokens, lambda _, at: at > 0), root, step)
+    return F.when(pointer.rlike("^#(/|$)") & ~F.array_contains(node.refs, pointer), target)
+
+
+def _keywords(node: Column) -> Column:
+    return F.coalesce(F.map_entries(node["schema"].try_cast(_OBJECT)), F.array())
+
+
+def _listed(entry: Column) -> Column:
+    return F.coalesce(entry["value"].try_cast(_ARRAY), F.array(entry["value"]))
+
+
+def _branch(name: Column, entry: Column, at: Column) -> Column:
+    return F.concat_ws(".", name, entry.key, at)
+
+
+def _decimal(value: Column) -> Column:
+    """Null for a number that does not fit."""
+    exact = value.try_cast("decimal(38,18)")
+    return F.when(exact.cast("double") == value.try_cast("double"), exact)
+
+
 def _kind(value: Column) -> Column:
     name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
     return (

@@ -28,7 +28,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Nothing is dropped for its `problems`, which are sorted. Those of a call are `invalid_json`, `unknown_tool`,
     schema violations, `missing_id`, `repeated_id` (the first call owns an id), `no_result`, `cyclic_dependency`,
     `unknown_dependency`, and `later_dependency` on a call of a later message. Those of a result are
-    `several_results` and `no_call`, in which case it stays at its own turn.
+    `several_results` and `no_call`, in which case it stays at its own turn. A constraint of a schema that cannot be
+    checked gives the call a problem such as `$.day: unchecked_keyword format`.
 
     Repeated rows count once. Null `conv_id`s are one conversation, a null `turn` comes first, and messages of one
     turn go by a hash of their content. A message that only makes calls has no line of its own. Texts of any length

@@ -107,3 +107,29 @@ def test_schemas_are_checked_at_any_depth(spark):
     }
     found = violations(F.parse_json("text"), F.parse_json(F.lit(schema))).alias("found")
     assert dict(rows_of(table(spark, enumerate(cases)).select("text", found))) == cases
+
+
+def test_constraints_are_checked_or_reported_as_unchecked(spark):
+    onward = {"anyOf": [{"type": "null"}, {"$ref": "#/$defs/a~1b"}]}
+    chain = {"$ref": "#/$defs/a~1b", "$defs": {"a/b": {"type": "object", "properties": {"next": onward}}}}
+    either = {"oneOf": [{"type": "integer"}, {"anyOf": [{"minimum": 5}, {"const": 0.5}]}]}
+    rules = [
+        (chain, {"next": {"next": {"next": None}}}, {"next": {"next": {"next": 1}}}, "$.next: anyOf"),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[[]]]], [[[[1]]]], "$[0][0][0][0]: type"),
+        (either, 0.5, 7, "$: oneOf"),
+        (either, 1, 1.5, "$: oneOf"),
+        ({"allOf": [{"minimum": 1}, {"not": {"const": 2}}], "title": "x", "$id": "x"}, 1, 2.0, "$: not"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", 1], "$[1]: unexpected"),
+    ]
+    plain = [("const", None, None, 0), ("pattern", "b+$", "abb", "ba"), ("multipleOf", 0.1, 0.3, 0.35)]
+    plain += [("minLength", 2, 1, "😀"), ("maxLength", 1, "😀", "ab"), ("uniqueItems", True, [1, "1"], [1, 1.0])]
+    plain += [("minItems", 1, [None], []), ("maxItems", 0, [], [1]), ("minProperties", 1, {"a": 1}, {})]
+    plain += [("exclusiveMinimum", 1, 2, 1), ("exclusiveMaximum", 1, 0, 1), ("maxProperties", 0, {}, {"a": 1})]
+    rules += [({word: rule}, good, bad, f"$: {word}") for word, rule, good, bad in plain]
+    cases = [case for schema, good, bad, text in rules for case in [(schema, good, []), (schema, bad, [text])]]
+    for word, rule in [("format", "date"), ("pattern", "("), ("$ref", "#"), ("$ref", "#/no"), ("$ref", "other.json")]:
+        cases.append(({"anyOf": [{word: rule}]}, "a", [f"$: unchecked_keyword {word}"]))
+    rows = [(n, json.dumps(schema), json.dumps(value)) for n, (schema, value, _) in enumerate(cases)]
+    found = violations(F.parse_json("text"), F.parse_json("schema")).alias("found")
+    result = table(spark, rows, "n long, schema string, text string").select("n", found)
+    assert rows_of(result) == [(n, expected) for n, (*_, expected) in enumerate(cases)]

@@ -14,8 +14,8 @@ from ratemill.functions.expressions import of_currency
 from ratemill.functions.numbers import median_of_three
 from ratemill.jobs import job
 from ratemill.operators.ordering import whole
-from ratemill.operators.quotes import USABLE, along_series, latest_per_day, with_verdict
-from ratemill.operators.skew import look_up, spread
+from ratemill.operators.quotes import USABLE, last_fetched, latest_per_day, with_verdict
+from ratemill.operators.skew import crowding, look_up, spread, tasks_for
 from ratemill.sources.landing import Landing
 from ratemill.vocabulary import EUR, SERIES, SERIES_DAY, SOURCE_DAY, USD
 from ratemill.workspace import stage
@@ -34,17 +34,24 @@ DECIMAL_SLACK = 0.05
 # The level that a run stands off is looked for among so many runs on either side, as errors can follow one another.
 RUNS_IN_REACH = 3
 
+# The days of a series that have no positive rate are kept apart, so that they are nobody's neighbours.
+_TRACK = (*SERIES, "has_level")
+
 
 def neighbourhoods(rates: DataFrame) -> DataFrame:
     """For each day of a series, the log level `earlier` and `later`, and the series' `usual_move`.
 
     The levels are those of the days beside it, or those around its whole run if the series comes back from that.
     `is_shared` tells that the run began with a jump that the source's other currency made too.
+    Days without a positive `rate` get no levels. Other columns are kept, and rows that lie together by source
+    are not shuffled.
     """
-    series, level = along_series(), F.col("level")
-    days = rates.filter(F.col("rate") > 0).withColumn("level", F.log("rate"))
+    series, level = Window.partitionBy(*_TRACK).orderBy("rate_date"), F.col("level")
+    kept = rates.drop(*SERIES, "rate").columns
+    days = rates.withColumn("level", F.log("rate")).withColumn("has_level", level.isNotNull())
     days = days.select(
-        *SERIES_DAY,
+        *_TRACK,
+        *kept,
         "level",
         median_of_three(*(F.lag(level, n).over(series) for n in (1, 2, 3))).alias("earlier"),
         median_of_three(*(F.lead(level, n).over(series) for n in (1, 2, 3))).alias("later"),
@@ -55,9 +62,11 @@ def neighbourhoods(rates: DataFrame) -> DataFrame:
     days = days.withColumn("usual_move", F.greatest(F.avg(counted).over(whole(series)), F.lit(MOVE_FLOOR)))
     days = days.withColumn("run_no", F.count_if(F.abs("move") >= EVEN_ODDS_AT * F.col("usual_move")).over(series))
     usd, eur = (F.max(of_currency(code, "move")).over(Window.partitionBy(*SOURCE_DAY)) for code in (USD, EUR))
-    days = stage(days.withColumn("other_move", F.when(F.col("currency") == USD, eur).otherwise(usd)))
-    return days.join(_runs(days), [*SERIES, "run_no"]).select(
-        *SERIES_DAY,
+    days = days.withColumn("other_move", F.when(F.col("currency") == USD, eur).otherwise(usd))
+    runs = _runs(days, F.struct(*kept, "earlier", "later"))
+    return runs.select("*", F.inline_outer("days")).select(
+        *SERIES,
+        *kept,
         F.coalesce("around.earlier", "earlier").alias("earlier"),
         F.coalesce("around.later", "later").alias("later"),
         "usual_move",
@@ -65,13 +74,14 @@ def neighbourhoods(rates: DataFrame) -> DataFrame:
     )
 
 
-def _runs(days: DataFrame) -> DataFrame:
-    """The stretches between a series' jumps, with the levels `around` those that it comes back from."""
-    runs = days.groupBy(*SERIES, "run_no", "usual_move").agg(
+def _runs(days: DataFrame, day: Column) -> DataFrame:
+    """The stretches between a series' jumps, with their `days` and the levels `around` those it comes back from."""
+    runs = days.groupBy(*_TRACK, "run_no", "usual_move").agg(
         F.min(F.struct("day_no", "level", "move", "other_move")).alias("first"),
         F.max(F.struct("day_no", "level")).alias("last"),
+        F.collect_list(day).alias("days"),
     )
-    in_order, reach = Window.partitionBy(*SERIES).orderBy("run_no"), range(1, RUNS_IN_REACH + 1)
+    in_order, reach = Window.partitionBy(*_TRACK).orderBy("run_no"), range(1, RUNS_IN_REACH + 1)
     ends = F.struct("first", "last")
     runs = runs.withColumns({f"before_{n}": F.lag(ends, n).over(in_order) for n in reach})
     runs = runs.withColumns({f"after_{n}": F.lead(ends, n).over(in_order) for n in reach})
@@ -92,12 +102,35 @@ def _runs(days: DataFrame) -> DataFrame:
     is_shared = F.abs(F.col("first.other_move") - F.col("first.move")) < F.abs("first.move") / 4
     return runs.withColumn("best", best).select(
         *SERIES,
-        "run_no",
+        "usual_move",
+        "days",
         F.when(F.col("best.weight") > 0, F.col("best.levels")).alias("around"),
         is_shared.alias("is_shared"),
     )
 
 
+def _in_neighbourhoods(quotes: DataFrame, specs: DataFrame) -> DataFrame:
+    """Each quote once, with its `rate`, its `verdict` and the neighbourhood of its day.
+
+    A source's quotes are shuffled once and then travel with their day. Crowded sources have too many for that,
+    so they are reduced to days first, in which their quotes are looked up afterwards.
+    """
+    assessed = with_verdict(spread(quotes, "source"), specs).drop("rate_text")
+    crowded, n_tasks = crowding(quotes, ["source"]), tasks_for(quotes)
+    ordinary = (assessed if crowded is None else assessed.filter(~crowded)).repartition(n_tasks, "source")
+    days = ordinary.groupBy(*SERIES_DAY).agg(
+        last_fetched(F.when(F.col("verdict") == USABLE, F.col("rate")))["rate"].alias("rate"),
+        F.collect_set(F.struct("quote_id", "fetched_at", "rate", "verdict")).alias("quotes"),
+    )
+    carried = neighbourhoods(days).select("*", F.inline_outer("quotes")).drop("quotes")
+    if crowded is None:
+        return carried
+    polled = stage(assessed.filter(crowded).repartition(n_tasks, "quote_id").distinct())
+    rates = latest_per_day(polled.filter(F.col("verdict") == USABLE)).select(*SERIES_DAY, "rate")
+    around = stage(neighbourhoods(rates.repartition(tasks_for(polled), "source")))
+    return carried.unionByName(look_up(polled, around, SERIES_DAY, ["quote_id"], "left"))
+
+
 @job
 def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every quote from 0 to 1 by how likely it is an error, and name the likely `kind`.
@@ -108,8 +141,6 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     Quotes of unknown sources and those with `no_neighbours` cannot be assessed, and have no score.
     """
     landing = Landing(spark, input_dir)
-    quotes = stage(with_verdict(spread(landing.quotes, *SERIES_DAY), landing.specs).drop("rate_text").distinct())
-    around = neighbourhoods(latest_per_day(quotes.filter(F.col("verdict") == USABLE)))
 
     def distance(side: str) -> Column:
         return F.abs(F.log("rate") - F.col(side)) / F.col("usual_move")
@@ -138,7 +169,7 @@ def quote_anomaly_scores(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise(surprise**2 / (surprise**2 + EVEN_ODDS_AT**2))
     )
     return (
-        look_up(quotes, around, SERIES_DAY, ["quote_id"], "left")
+        _in_neighbourhoods(landing.quotes, landing.specs)
         .withColumn("expected", F.coalesce(nearer_side, "earlier", "later"))
         .withColumn("surprise", distance("expected"))
         .withColumns({"expected_rate": F.exp("expected"), "score": score, "kind": kind})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.expressions import of_currency
 from ratemill.functions.numbers import to_number
 from ratemill.functions.text import is_blank
-from ratemill.operators.skew import look_up, spread
+from ratemill.operators.skew import deal, look_up, spread
 from ratemill.vocabulary import RATE_COLUMNS, REPORT_CURRENCIES, SERIES, SERIES_DAY, SOURCE_DAY
 
 USABLE = "usable"
@@ -67,9 +67,15 @@ def latest_per_day(rated: DataFrame, *others: str) -> DataFrame:
     return days.filter(F.col("quote").isNotNull()).select(*SERIES_DAY, "quote.*")
 
 
+def _rated_by_source(quotes: DataFrame, specs: DataFrame) -> DataFrame:
+    """The quotes that may stand, with their `rate`. One shuffle serves both their days and the windows over these."""
+    rated = with_rate(in_series(quotes), specs).select(*SERIES_DAY, "fetched_at", "quote_id", "rate")
+    return deal(rated, ["source"], latest_per_day, read_from=quotes)
+
+
 def standing_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per series and day with a usable quote: its `rate`, `quote_id` and `fetched_at`."""
-    return latest_per_day(with_rate(in_series(quotes), specs))
+    return latest_per_day(_rated_by_source(quotes, specs))
 
 
 def positive_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
@@ -80,7 +86,8 @@ def positive_rates(quotes: DataFrame, specs: DataFrame) -> DataFrame:
 def standing_pairs(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per source and day with a USD or EUR standing rate: `usd_rate` and `eur_rate`."""
     rates = (last_fetched(of_currency(code))["rate"].alias(name) for name, code in RATE_COLUMNS.items())
-    days = with_rate(in_report_currencies(quotes), specs).groupBy(*SOURCE_DAY).agg(*rates)
+    reported = quotes.filter(F.col("currency").isin(*REPORT_CURRENCIES))
+    days = _rated_by_source(reported, specs).groupBy(*SOURCE_DAY).agg(*rates)
     return days.filter(F.coalesce(*RATE_COLUMNS).isNotNull())
 
 

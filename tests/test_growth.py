@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -85,3 +86,10 @@ def assert_same_when_crowded(name: str, spark, large, folder: str) -> None:
 def test_quotes_are_scored_after_one_shuffle(shuffles_with, spark, large, folder):
     assert len(shuffles_with("quote_anomaly_scores", "source")) == 1
     assert_same_when_crowded("quote_anomaly_scores", spark, large, folder)
+
+
+def test_quotes_are_sorted_only_in_tasks_whose_number_grows_with_the_archive(shuffles_with, spark, large, folder):
+    (shuffle,) = shuffles_with("stale_rate_audit", "source")
+    assert "Sort" not in shuffle.toString()
+    assert tasks_of(shuffle) >= Path(folder, "quote_archive.parquet").stat().st_size / TASK_BYTES
+    assert_same_when_crowded("stale_rate_audit", spark, large, folder)

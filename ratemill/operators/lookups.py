@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import month_of
 from ratemill.operators.ordering import Latest, along
 from ratemill.operators.quotes import in_series, with_rate
-from ratemill.operators.skew import crowding, look_up
+from ratemill.operators.skew import crowding, deal, look_up
 from ratemill.vocabulary import SERIES, SERIES_DAY
 from ratemill.workspace import stage
 
@@ -57,7 +57,7 @@ def with_quote_known_then(lookups: DataFrame, quotes: DataFrame, specs: DataFram
     The first step finds the latest day that had a usable quote by then. The second reads just those days
     again, to find each one's last quote by then.
     """
-    indexed = look_up(lookups, _first_fetches(with_rate(in_series(quotes), specs)), SERIES, ["lookup_id"], "left")
+    indexed = look_up(lookups, _first_fetches(quotes, specs), SERIES, ["lookup_id"], "left")
     dated = stage(indexed.select(*lookups.columns, _latest_day_known(F.col("months")).alias("rate_date")))
 
     asked_days = dated.select(*SERIES_DAY)
@@ -67,14 +67,18 @@ def with_quote_known_then(lookups: DataFrame, quotes: DataFrame, specs: DataFram
     return as_of_join(dated, candidates, SERIES_DAY, ("asked_at", "lookup_id"), ("fetched_at", "quote_id"), crowded)
 
 
-def _first_fetches(rated: DataFrame) -> DataFrame:
+def _first_fetches(quotes: DataFrame, specs: DataFrame) -> DataFrame:
     """For each series, `since` when each of its `months` and their `days` have had a usable quote, latest first."""
 
     def latest_first(*fields: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(*fields)), asc=False)
 
-    since = F.min(F.when(F.col("rate").isNotNull(), F.col("fetched_at")))
-    days = rated.groupBy(*SERIES_DAY).agg(since.alias("since")).dropna().repartition(*SERIES)
+    def earliest_per_day(fetches: DataFrame) -> DataFrame:
+        return fetches.groupBy(*SERIES_DAY).agg(F.min("since").alias("since"))
+
+    since = F.when(F.col("rate").isNotNull(), F.col("fetched_at")).alias("since")
+    fetches = with_rate(in_series(quotes), specs).select(*SERIES_DAY, since)
+    days = earliest_per_day(deal(fetches, ["source"], earliest_per_day, read_from=quotes)).dropna()
     months = days.groupBy(*SERIES, month_of("rate_date")).agg(
         latest_first("rate_date", "since").alias("days"), F.min("since").alias("since")
     )

@@ -93,3 +93,11 @@ def test_quotes_are_sorted_only_in_tasks_whose_number_grows_with_the_archive(shu
     assert "Sort" not in shuffle.toString()
     assert tasks_of(shuffle) >= Path(folder, "quote_archive.parquet").stat().st_size / TASK_BYTES
     assert_same_when_crowded("stale_rate_audit", spark, large, folder)
+
+
+def test_lookups_sort_the_archive_only_in_tasks_of_bounded_size(shuffles_with, spark, large, folder):
+    large.conf.set(settings.BROADCAST_BYTES.key, 0)
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    n_tasks = [tasks_of(shuffle) for shuffle in shuffles_with("known_at_rate_lookup", "rate_text")]
+    assert min(n_tasks) >= Path(folder, "quote_archive.parquet").stat().st_size / TASK_BYTES
+    assert_same_when_crowded("known_at_rate_lookup", spark, large, folder)

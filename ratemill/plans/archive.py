@@ -29,7 +29,7 @@ from ratemill.sources.store import Store, Table
 from ratemill.vocabulary import RATE_COLUMNS, SOURCE_DAY, SOURCE_MONTH
 from ratemill.workspace import side_by_side, stage, temporary_staging
 
-USABLE_QUOTES = Table("usable_quotes", order=("currency", "rate_date"))
+USABLE_QUOTES = Table("usable_quotes", order=("currency", "rate_date", "quote_id"))
 RATES = Table("rates", order=("currency", "rate_date"))
 ARCHIVE_REPORT = Table("archive_report", order=("line_no",))
 
@@ -42,13 +42,13 @@ def normalize_quotes(spark: SparkSession, input_dir: str, output_dir: str | None
     The usable quotes are stored as a typed table, and the others are quarantined with their text.
     """
     landing, store = Landing(spark, input_dir), Store.open(spark, output_dir)
-    assessed = stage(_assessed(spread(landing.quotes, "quote_id"), landing.specs).distinct())
+    assessed = stage(_assessed(spread(landing.quotes, "quote_id"), landing.specs))
     is_usable = F.col("verdict") == USABLE
     usable = assessed.filter(is_usable).drop("rate_text", "verdict").withColumn("month_start", month_of("rate_date"))
     stored, quarantined = side_by_side(
         spark,
-        partial(store[USABLE_QUOTES].overwrite, usable),
-        partial(store.save, "quote_quarantine", assessed.filter(~is_usable)),
+        partial(store[USABLE_QUOTES].overwrite, usable, reduce=lambda rows: rows.distinct()),
+        partial(store.save, "quote_quarantine", assessed.filter(~is_usable).distinct()),
     )
     both = stored.withColumn("verdict", F.lit(USABLE)).unionByName(quarantined, allowMissingColumns=True)
     return both.select("quote_id", "source", "rate_date", "currency", "rate", "verdict")

@@ -16,7 +16,7 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -26,10 +26,16 @@ from pyspark.sql.types import StructType
 
 from ratemill import settings
 from ratemill.folders import Location
-from ratemill.operators.skew import input_bytes, look_up
-from ratemill.workspace import new_folder
+from ratemill.operators.skew import input_bytes, look_up, tasks_for
+from ratemill.workspace import cached, new_folder
 
 BUCKET = "source_bucket"
+PLACE = ("month", BUCKET)
+
+# Settles between rows that are equal in `PLACE`, source and a table's `order`, in the task that writes them. It must
+# keep the `PLACE` columns, and needs no shuffle of its own if it groups by all of these. The rows that it is given
+# for are read several times, so they should be stored or cached.
+Reduce = Callable[[DataFrame], DataFrame]
 
 # About what a value takes in a Parquet file. Only used to size the buckets for rows that are not written yet.
 _BYTES_PER_VALUE = 4
@@ -166,10 +172,10 @@ class StoredTable:
         touched = self._places_of(keys)
         return self._scan(part for part in self._parts if part[:2] in touched)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return it as stored."""
-        self._schema = rows.schema
-        return self._rewrite(rows, dropped=set(self._buckets))
+    def overwrite(self, rows: DataFrame, reduce: Reduce | None = None) -> DataFrame:
+        """Replace the whole table by `rows`, or by what `reduce` leaves of them, and return it as stored."""
+        self._schema = (reduce(rows.select("*", *self._place({}))).drop(*PLACE) if reduce else rows).schema
+        return self._rewrite(rows, dropped=set(self._buckets), reduce=reduce)
 
     def replace_months(self, rows: DataFrame, months: Iterable[dt.date]) -> DataFrame:
         """Put `rows`, which lie in the months, in the place of all that is stored for them."""
@@ -203,12 +209,13 @@ class StoredTable:
         dropped: Collection[str] = (),
         touched: Collection[tuple] = (),
         settle: Callable[[DataFrame], DataFrame] | None = None,
+        reduce: Reduce | None = None,
     ) -> DataFrame:
         """Forget the `dropped` months, and write `arriving`, or what `settle` makes of it and the `touched` folders."""
         parts = [part for part in self._parts if part.month not in dropped]
         buckets = {month: n for month, n in self._buckets.items() if month not in dropped}
         version, wanted_size = _new_version(), settings.BYTES_PER_BUCKET.read(self.spark)
-        with self._measured(arriving, wanted_size) as sizes:
+        with self._measured(arriving, wanted_size, keep=reduce is None) as sizes:
             touched_months = {month for month, _ in touched}
             for part in parts:
                 sizes[part.month] += part.size * (part.month in touched_months)
@@ -216,7 +223,7 @@ class StoredTable:
             grown = {month for month, size in sizes.items() if size > 2 * wanted_size * buckets.get(month, 0)}
             buckets |= {month: math.ceil(sizes[month] / wanted_size) for month in grown}
             opened = {part for part in parts if part.month in grown or part[:2] in touched}
-            written = self._write(settle(self._scan(sorted(opened))) if settle else arriving, buckets, version)
+            written = self._write(settle(self._scan(sorted(opened))) if settle else arriving, buckets, version, reduce)
 
         self._parts = sorted({*parts, *written} - opened)
         self._buckets = {part.month: buckets.get(part.month, 1) for part in self._parts}
@@ -226,23 +233,25 @@ class StoredTable:
         return self.read()
 
     @contextmanager
-    def _measured(self, rows: DataFrame, bucket_size: int) -> Iterator[Counter]:
+    def _measured(self, rows: DataFrame, bucket_size: int, keep: bool) -> Iterator[Counter]:
         """The bytes that rows will take in each month. Those made from less than a bucket's worth are not counted."""
         if input_bytes(rows) <= bucket_size:
             yield Counter()
             return
-        try:
-            counts = rows.persist().groupBy(self._month()).count().collect()
+        with cached(rows) if keep else nullcontext():
+            counts = rows.groupBy(self._month()).count().collect()
             yield Counter({month: n * len(rows.columns) * _BYTES_PER_VALUE for month, n in counts})
-        finally:
-            rows.unpersist()
-
-    def _write(self, rows: DataFrame, buckets: Mapping[str, int], version: str) -> list[_Part]:
-        place = ("month", BUCKET)
-        # Adaptive execution shares the rows of a very large source among several tasks.
-        placed = rows.select(*self._schema.names, *self._place(buckets)).hint("rebalance", *place)
-        ordered = placed.sortWithinPartitions(*place, "source", *self._table.order)
-        ordered.write.partitionBy(*place).parquet((self.location / version).path)
+
+    def _write(self, rows: DataFrame, buckets: Mapping[str, int], version: str, reduce: Reduce | None) -> list[_Part]:
+        order = (*PLACE, "source", *self._table.order)
+        if reduce:
+            # Ranges keep equal rows together, and still share those of a very large source among several tasks.
+            ranges = rows.select("*", *self._place(buckets)).repartitionByRange(tasks_for(rows), *order)
+            placed = reduce(ranges).select(*self._schema.names, *PLACE)
+        else:
+            # Adaptive execution shares the rows of a very large source among several tasks.
+            placed = rows.select(*self._schema.names, *self._place(buckets)).hint("rebalance", *PLACE)
+        placed.sortWithinPartitions(*order).write.partitionBy(*PLACE).parquet((self.location / version).path)
         sizes = Counter()
         for path, size in (self.location / version).file_sizes().items():
             if path.endswith(".parquet"):

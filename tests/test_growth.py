@@ -101,3 +101,9 @@ def test_lookups_sort_the_archive_only_in_tasks_of_bounded_size(shuffles_with, s
     n_tasks = [tasks_of(shuffle) for shuffle in shuffles_with("known_at_rate_lookup", "rate_text")]
     assert min(n_tasks) >= Path(folder, "quote_archive.parquet").stat().st_size / TASK_BYTES
     assert_same_when_crowded("known_at_rate_lookup", spark, large, folder)
+
+
+def test_copies_of_usable_quotes_are_dropped_in_the_shuffle_that_stores_them(shuffles_with):
+    moved = shuffles_with("normalize_quotes", "quote_id")
+    (usable,) = (shuffle for shuffle in moved if "NOT (verdict" not in shuffle.toString())
+    assert "source_bucket" in usable.schema().fieldNames()

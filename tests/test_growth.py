@@ -107,3 +107,10 @@ def test_copies_of_usable_quotes_are_dropped_in_the_shuffle_that_stores_them(shu
     moved = shuffles_with("normalize_quotes", "quote_id")
     (usable,) = (shuffle for shuffle in moved if "NOT (verdict" not in shuffle.toString())
     assert "source_bucket" in usable.schema().fieldNames()
+
+
+def test_parsed_pages_are_not_sorted_in_the_task_that_scans_them(shuffles_with, spark, large, folder):
+    (shuffle,) = shuffles_with("extraction_rule_induction", "headings")
+    assert "Sort" not in shuffle.toString() and not {"body", "body_text"} & set(shuffle.schema().fieldNames())
+    assert tasks_of(shuffle) >= Path(folder, "raw_payload.parquet").stat().st_size / TASK_BYTES
+    assert_same_when_crowded("extract_quotes", spark, large, folder)

@@ -61,10 +61,13 @@ def last_fetched(rate: Column, *others: str) -> Column:
     return F.max(F.when(rate.isNotNull(), F.struct("fetched_at", "quote_id", rate.alias("rate"), *others)))
 
 
-def latest_per_day(rated: DataFrame, *others: str) -> DataFrame:
-    """Keep the last quote with a `rate` of each series and day. Applying it again to merged results is safe."""
-    days = rated.groupBy(*SERIES_DAY).agg(last_fetched(F.col("rate"), *others).alias("quote"))
-    return days.filter(F.col("quote").isNotNull()).select(*SERIES_DAY, "quote.*")
+def latest_per_day(rated: DataFrame, *others: str, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the last quote with a `rate` of each series and day. Applying it again to merged results is safe.
+
+    `within` names columns that follow from the series and day, and by which the rows lie together already.
+    """
+    days = rated.groupBy(*within, *SERIES_DAY).agg(last_fetched(F.col("rate"), *others).alias("quote"))
+    return days.filter(F.col("quote").isNotNull()).select(*within, *SERIES_DAY, "quote.*")
 
 
 def _rated_by_source(quotes: DataFrame, specs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from ratemill.operators.skew import look_up, spread
 from ratemill.plans.harvest import Harvest
 from ratemill.plans.spreadsheets import latest_year_tables
 from ratemill.sources.landing import Landing
-from ratemill.sources.store import Store, Table
+from ratemill.sources.store import PLACE, Store, Table
 from ratemill.vocabulary import RATE_COLUMNS, SOURCE_DAY, SOURCE_MONTH
 from ratemill.workspace import side_by_side, stage, temporary_staging
 
@@ -74,11 +74,11 @@ def merge_delivery(store: Store, quotes: DataFrame, specs: DataFrame, load_no: i
         return rates.withColumn("month_start", month_of("rate_date"))
 
     def settle(old_and_new: DataFrame) -> DataFrame:
-        return in_months(latest_per_day(old_and_new, "load_no"))
+        return in_months(latest_per_day(old_and_new, "load_no", within=PLACE))
 
     rates, _ = side_by_side(
         store.root.spark,
-        partial(store[RATES].merge, in_months(assessed.filter(is_usable)), settle),
+        partial(store[RATES].merge, in_months(assessed.filter(is_usable).drop("rate_text", "verdict")), reduce=settle),
         partial(store.save, f"delivery_quarantine/load={load_no}", assessed.filter(~is_usable).distinct()),
     )
     return rates.select("source", "currency", "rate_date", "rate", "quote_id", "fetched_at", "load_no")

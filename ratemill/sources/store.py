@@ -193,15 +193,24 @@ class StoredTable:
 
         return self._amend(rows, keys, with_others) if self.exists() else self.overwrite(rows)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Add `rows` to their folders, and let `combine` settle between old and new rows there."""
-        if not self.exists():
-            return self.overwrite(combine(rows))
-        return self._amend(rows, rows, lambda stored: combine(stored.unionByName(rows, allowMissingColumns=True)))
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        reduce: Reduce | None = None,
+    ) -> DataFrame:
+        """Add `rows` to their folders, and let `combine` or `reduce` settle between old and new rows there."""
+
+        def with_stored(stored: DataFrame) -> DataFrame:
+            return combine(stored.unionByName(rows, allowMissingColumns=True))
 
-    def _amend(self, rows: DataFrame, keys: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._amend(rows, rows, with_stored, reduce) if self.exists() else self.overwrite(combine(rows), reduce)
+
+    def _amend(
+        self, rows: DataFrame, keys: DataFrame, settle: Callable[[DataFrame], DataFrame], reduce: Reduce | None = None
+    ) -> DataFrame:
         touched = self._places_of(keys)
-        return self._rewrite(rows, touched=touched, settle=settle) if touched else self.read()
+        return self._rewrite(rows, touched=touched, settle=settle, reduce=reduce) if touched else self.read()
 
     def _rewrite(
         self,
@@ -239,7 +248,7 @@ class StoredTable:
             yield Counter()
             return
         with cached(rows) if keep else nullcontext():
-            counts = rows.groupBy(self._month()).count().collect()
+            counts = _with_month_text(rows.groupBy(self._month()).count()).collect()
             yield Counter({month: n * len(rows.columns) * _BYTES_PER_VALUE for month, n in counts})
 
     def _write(self, rows: DataFrame, buckets: Mapping[str, int], version: str, reduce: Reduce | None) -> list[_Part]:
@@ -269,15 +278,22 @@ class StoredTable:
 
     def _places_of(self, rows: DataFrame) -> set[tuple]:
         """The months and buckets that rows fall into: no more than there are folders, however many rows."""
-        return set(map(tuple, rows.select(*self._place(self._buckets)).distinct().collect()))
+        return set(map(tuple, _with_month_text(rows.select(*self._place(self._buckets)).distinct()).collect()))
 
     def _place(self, buckets: Mapping[str, int]) -> tuple[Column, Column]:
         several = {month: n for month, n in buckets.items() if n > 1}
-        n_buckets = F.coalesce(F.try_element_at(_literal(several, "map<string,int>"), self._month()), F.lit(1))
-        return self._month().alias("month"), source_bucket(n_buckets if several else 1)
+        months = _literal(list(several), "array<date>" if self._table.monthly else "array<string>")
+        by_month = F.map_from_arrays(months, _literal(list(several.values()), "array<int>"))
+        n_buckets = F.coalesce(F.try_element_at(by_month, self._month()), F.lit(1))
+        return self._month(), source_bucket(n_buckets if several else 1)
 
     def _month(self) -> Column:
-        return F.col("month_start").cast("string") if self._table.monthly else F.lit(_ALWAYS)
+        return (F.col("month_start") if self._table.monthly else F.lit(_ALWAYS)).alias("month")
+
+
+def _with_month_text(rows: DataFrame) -> DataFrame:
+    """Spell `month` as the folders do. Printing a date is slow, so this is for rows that are aggregated already."""
+    return rows.withColumn("month", F.col("month").cast("string"))
 
 
 def _new_version() -> str:

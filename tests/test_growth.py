@@ -114,3 +114,8 @@ def test_parsed_pages_are_not_sorted_in_the_task_that_scans_them(shuffles_with,
     assert "Sort" not in shuffle.toString() and not {"body", "body_text"} & set(shuffle.schema().fieldNames())
     assert tasks_of(shuffle) >= Path(folder, "raw_payload.parquet").stat().st_size / TASK_BYTES
     assert_same_when_crowded("extract_quotes", spark, large, folder)
+
+
+def test_a_delivery_is_merged_and_stored_in_one_shuffle(shuffles_with):
+    moved = shuffles_with("rate_store_upsert", "quote_id")
+    assert sum("NOT (verdict" not in shuffle.toString() for shuffle in moved) == 3

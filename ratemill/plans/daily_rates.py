@@ -5,16 +5,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import moment, month_of, month_starts
+from ratemill.functions.dates import moment, month_of
 from ratemill.jobs import job
 from ratemill.operators.filling import fill_days
-from ratemill.operators.ordering import whole
+from ratemill.operators.ordering import top_rows, whole
 from ratemill.operators.quotes import along_series, standing_pairs, standing_rates
-from ratemill.operators.skew import look_up
+from ratemill.operators.skew import look_up, tasks_for
 from ratemill.sources.landing import Landing
-from ratemill.sources.store import Store, StoredTable, Table
+from ratemill.sources.store import PLACE, Store, StoredTable, Table
 from ratemill.vocabulary import RATE_COLUMNS, SERIES, SERIES_DAY, SOURCE_DAY
-from ratemill.workspace import stage, temporary_staging
+from ratemill.workspace import cached, stage, temporary_staging
 
 DAILY_RATES = Table("daily_rates", order=("rate_date",))
 FILLED_SERIES = Table("filled_series", order=("currency", "rate_date"))
@@ -46,6 +46,7 @@ def filled_series(rates: DataFrame, stored: DataFrame | None = None) -> DataFram
         # The first of each month brings in the quote that the month opens with. Other carried days add nothing.
         anchors = stored.filter((F.col("rate_date") == F.col("quote_date")) | (F.day("rate_date") == 1))
         quotes = quotes.union(anchors.select(quotes.columns))
+        quotes = quotes.repartition(tasks_for(quotes), *SERIES)
     series = along_series()
     in_force = quotes.select(
         *SERIES_DAY,
@@ -71,21 +72,23 @@ def months_at_stake(table: StoredTable, delivered: DataFrame) -> DataFrame:
     return look_up(recent, starts, SERIES, ["rate_date"]).filter(reaches(F.col("start"))).drop("start")
 
 
+def _upsert_days(table: StoredTable, days: DataFrame) -> None:
+    """Store days in the place of their earlier versions. None ever vanishes, so no join has to find the old ones."""
+
+    def newest(old_and_new: DataFrame) -> DataFrame:
+        return top_rows(old_and_new, [*PLACE, *SERIES_DAY], [F.desc_nulls_last("is_new")]).drop("rank", "is_new")
+
+    table.merge(days.withColumn("is_new", F.lit(True)), reduce=newest)
+
+
 def refill(table: StoredTable, rates: DataFrame) -> None:
     """Merge standing rates into `FILLED_SERIES`, by filling anew the months that they can affect."""
     if not table.exists():
         table.overwrite(filled_series(rates))
         return
     delivered = stage(rates)
-    stored = months_at_stake(table, delivered)
-    month = F.trunc("rate_date", "month")
-    affected = (
-        delivered.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*SERIES)
-        .agg(F.min(month).alias("first"), F.max(month).alias("last"))
-        .select(*SERIES, F.explode(month_starts("first", "last")).alias("month_start"))
-    )
-    table.replace(filled_series(delivered, stored), keys=stage(affected))
+    with cached(filled_series(delivered, months_at_stake(table, delivered))) as days:
+        _upsert_days(table, days)
 
 
 @temporary_staging()

@@ -119,3 +119,10 @@ def test_parsed_pages_are_not_sorted_in_the_task_that_scans_them(shuffles_with,
 def test_a_delivery_is_merged_and_stored_in_one_shuffle(shuffles_with):
     moved = shuffles_with("rate_store_upsert", "quote_id")
     assert sum("NOT (verdict" not in shuffle.toString() for shuffle in moved) == 3
+
+
+def test_a_batch_moves_the_filled_days_once(shuffles_with, large):
+    large.conf.set(settings.BROADCAST_BYTES.key, 0)
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    moved = shuffles_with("stream_filled_rates", "month_start")
+    assert len(moved) == 3

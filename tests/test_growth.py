@@ -126,3 +126,8 @@ def test_a_batch_moves_the_filled_days_once(shuffles_with, large):
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     moved = shuffles_with("stream_filled_rates", "month_start")
     assert len(moved) == 3
+
+
+def test_a_backfill_shares_its_entries_among_more_tasks_as_they_grow(shuffles_with, large):
+    large.conf.set("spark.sql.shuffle.partitions", 2)
+    assert min(tasks_of(shuffle) for shuffle in shuffles_with("backfill_restart", "rate")) > 2

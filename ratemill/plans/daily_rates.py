@@ -108,8 +108,7 @@ def refresh_filled_series(store: Store, quotes: DataFrame, specs: DataFrame) ->
     changes = days.select(*SERIES_DAY, kind.alias("change"), old_rate.alias("old_rate"), new_rate.alias("new_rate"))
     listed = store.save("filled_series_changes", changes.dropna(subset="change"))
 
-    altered = stage(days.filter(~content.eqNullSafe(F.col("old"))).select(*SERIES, "month_start").distinct())
-    table.replace(days.drop("old").join(altered, altered.columns, "left_semi"), keys=altered)
+    _upsert_days(table, days.filter(~content.eqNullSafe(F.col("old"))).drop("old"))
     return listed
 
 

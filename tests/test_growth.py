@@ -131,3 +131,8 @@ def test_a_batch_moves_the_filled_days_once(shuffles_with, large):
 def test_a_backfill_shares_its_entries_among_more_tasks_as_they_grow(shuffles_with, large):
     large.conf.set("spark.sql.shuffle.partitions", 2)
     assert min(tasks_of(shuffle) for shuffle in shuffles_with("backfill_restart", "rate")) > 2
+
+
+def test_a_refresh_moves_the_filled_days_once_for_each_write(shuffles_with, spark, large, folder):
+    assert len(shuffles_with("filled_rates_refresh", "month_start")) == 2
+    assert_same_when_crowded("filled_rates_refresh", spark, large, folder)

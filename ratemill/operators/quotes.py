@@ -1,8 +1,8 @@
 """From archived quotes to *standing rates*: the one rate that counts for a series on a day.
 
 A series that is polled all day can hold a large share of the archive. Everything here first reduces
-it to one row per day, partly before the shuffle, so the windows of later steps see at most one row
-per calendar day.
+it to one row per day, before the shuffle if its source is crowded, so the windows of later steps see at
+most one row per calendar day.
 """
 
 from collections.abc import Sequence

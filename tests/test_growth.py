@@ -134,5 +134,7 @@ def test_a_backfill_shares_its_entries_among_more_tasks_as_they_grow(shuffles_wi
 
 
 def test_a_refresh_moves_the_filled_days_once_for_each_write(shuffles_with, spark, large, folder):
-    assert len(shuffles_with("filled_rates_refresh", "month_start")) == 2
+    moved = shuffles_with("filled_rates_refresh", "month_start")
+    # Between the two writes lies the join that compares the refilled days with their old rates.
+    assert ["source_bucket" in shuffle.schema().fieldNames() for shuffle in moved] == [True, False, True]
     assert_same_when_crowded("filled_rates_refresh", spark, large, folder)

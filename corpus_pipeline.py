@@ -5,11 +5,14 @@ labels or benchmark items. All stages but the last return the columns that they
 any length are read whole. A null or empty text passes every filter and is packed as the end id alone, and nulls in
 other columns, `doc_id` included, are passed on. Ties go to the least `doc_id`, and repeated rows stay or go together.
 No documents give no rows.
+
+The stages share executors, whose heaps the shuffles fill. So those that run Python limit the session's Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.llm.batches import limit_batches
 from ratemill.llm.decontamination import drop_contaminated
 from ratemill.llm.line_dedup import drop_repeated_lines
 from ratemill.llm.near_dedup import drop_near_duplicates
@@ -23,6 +26,7 @@ from ratemill.llm.toxicity import drop_toxic
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. It learns from the folder's labelled documents."""
+    limit_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
@@ -38,16 +42,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are linked by 80% of their five-word shingles, keep the one with the least id."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, percent=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten words in a row of a benchmark item, or all of a shorter one."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a sequence of at most 2,048 ids."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
 
 

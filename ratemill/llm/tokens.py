@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from ratemill.llm.batches import Memo, PerWorker, per_text, raw_bytes
+from ratemill.llm.batches import PackedMemo, PerWorker, per_text, raw_bytes
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers, which is what data loaders map.
 ID_BYTES = 4
@@ -45,7 +45,7 @@ class _Encoder:
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        self._ids_of = Memo(self._encode_words)
+        self._ids_of = PackedMemo(self._encode_words)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -57,8 +57,7 @@ class _Encoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = _binaries(data, bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = raw_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices))
+        ids, id_bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
         return _binaries(ids, id_bounds[np.searchsorted(bounds, offsets)]).cast(pa.binary())
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from array import array
 
@@ -41,6 +42,23 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     assert tokens._Encoder(tokenizer.to_str()).encode(pa.array(texts)).to_pylist() == expected
 
 
+@needs_tokenizers
+def test_what_the_encoder_remembers_is_bounded_in_bytes():
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(tokens.tokenizer_file(queries.TOKENIZER))
+    # Made-up texts without blanks, so that each is one long word.
+    letters = list(map(chr, range(0x4E00, 0x9000)))
+    chunks = [pa.array(["".join(draw.choices(letters, k=1000)) for _ in range(300)]) for _ in range(12)]
+    encoder, before = tokens._Encoder(tokenizer.to_str()), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for chunk in [*chunks, chunks[0], chunks[-1]]:
+            expected = tokenizer.encode(chunk[7].as_py(), add_special_tokens=False).ids
+            assert encoder.encode(chunk)[7].as_py() == array("I", expected).tobytes()
+            assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 32 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @needs_tokenizers
 def test_documents_can_be_read_back_from_their_sequences(spark, spark_at_scale):
     draw, path = random.Random(2), tokens.tokenizer_file(queries.TOKENIZER)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ratemill.llm import batches
 from ratemill.llm.tables import read_table
 from ratemill.workspace import stage
 from tests.llm.support import edited, is_untouched, sample_rows, table, words
@@ -46,3 +47,24 @@ def test_a_whole_run_packs_each_text_at_most_once(spark, sample_dir, tmp_path, i
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") if texts[doc_id]}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed)
     assert 0.6 * len(texts) <= len(packed) <= 0.9 * len(texts)
+
+
+def test_packing_sends_python_no_more_than_a_chunk_at_a_time(spark, monkeypatch):
+    chunks, most = batches.chunks, batches.CHUNK_BYTES
+
+    def checked(texts):
+        if texts.nbytes > most:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return chunks(texts)
+
+    monkeypatch.setattr(batches, "chunks", checked)
+    session = spark.newSession()
+    docs = session.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat(' word', 1000) AS text")
+    assert rows_of(corpus_pipeline.pack(session, docs, ""), "doc_id", "length") == [(n, 1001) for n in range(2000)]
+
+
+def test_a_session_keeps_its_own_limit_on_batches(spark):
+    session = spark.newSession()
+    session.conf.set(batches.BATCH_BYTES_SETTING, "9m")
+    batches.limit_batches(session)
+    assert session.conf.get(batches.BATCH_BYTES_SETTING) == "9m"

@@ -6,6 +6,7 @@ that agree in a band of it are verified on their whole shingle sets, and union-f
 
 import math
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.expressions import let
 from ratemill.llm.similar_sets import BITMAP_WORDS, Jaccard, similar_groups
-from ratemill.llm.steps import fenced, join_hot, store, stored
+from ratemill.llm.steps import join_hot, setting, store, stored
 
 _BLANKS = " \t\r"
 
@@ -29,6 +30,15 @@ _LOW_BITS = int("1" * _MARKS_PER_LONG, 8)
 # A line with fewer characters than this for each bin is likely to leave one empty. This decides only the cost.
 _CHARACTERS_PER_BIN = 5
 
+# A bin is first offered about so many values, and gets none once in 3,000 times. This too decides only the cost.
+_OFFERS_PER_BIN = 8
+
+# A long line may repeat itself, so it offers at least this share of its shingles.
+_LEAST_SHARE = 0.25
+
+# How many different values a shingle can offer to a bin.
+_VALUES = 1 << 31
+
 # A bitmap is too full to tell longer lines apart.
 _OUTLINED_CHARACTERS = 8192
 
@@ -58,12 +68,14 @@ def drop_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineS
     and `text` are one document, and each gets its result.
     """
     version = F.xxhash64("text")
-    kept = _kept_lines(documents.select("doc_id", version.alias("version"), "text"), similarity)
+    # What is stored on the way are hashes and distinct lines, for which a dictionary would be built in vain.
+    with setting(documents.sparkSession, "parquet.enable.dictionary", False):
+        kept = _kept_lines(documents.select("doc_id", version.alias("version"), "text"), similarity)
     rows = documents.select(F.struct("*").alias("row"), F.struct("doc_id", version.alias("version")).alias("document"))
     rows = join_hot(rows, kept.hint("shuffle_hash"), "document", "left")
 
     rows = rows.select("row", F.coalesce("kept", F.array()).alias("kept"), F.split("row.text", "\n").alias("lines"))
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number)))
+    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_is_blank(line), number)))
     rows = rows.withColumn("blank", blank)
     staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.col("lines")[number])
     n_lines = F.coalesce(F.array_size("lines") - F.array_size("blank"), F.lit(0))
@@ -77,7 +89,8 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     occurrences = documents.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     place = F.struct("doc_id", "version", "number")
     firsts = occurrences.groupBy(F.lower(_trimmed(F.col("line"))).alias("text")).agg(F.min(place).alias("place"))
-    lines = store(firsts.withColumn("id", F.monotonically_increasing_id())).filter(F.col("text") != "")
+    lines = store(firsts.withColumns({"id": F.monotonically_increasing_id(), "length": F.length("text")}))
+    lines = lines.filter("length > 0")
 
     jaccard = Jaccard(
         similarity.percent,
@@ -93,8 +106,8 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     kept = places.filter("root IS NULL").select("place.*").union(leaders.select("place.*"))
     # Gathering 64 numbers into one word first leaves far fewer rows for the slow aggregate that makes lists.
     words = kept.groupBy("doc_id", "version", F.expr("number & -64 AS first"))
-    words = words.agg(F.expr("bit_or(1L << (number & 63)) AS bits"))
-    numbers = F.expr("filter(sequence(first, first + 63), number -> getbit(bits, number - first) = 1)")
+    words = words.agg(F.expr("bit_or(1L << (number & 63)) AS bits"), F.max("number").alias("last"))
+    numbers = F.expr("filter(sequence(first, last), number -> getbit(bits, number - first) = 1)")
     document = F.struct("doc_id", "version").alias("document")
     return words.groupBy(document).agg(F.flatten(F.collect_list(numbers)).alias("kept"))
 
@@ -102,52 +115,78 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's `bands`, and a `sketch` by which most chance meetings in a band are told at once.
 
-    Filling empty bins is costly and most long lines have none, so these are first tried without. A line's
-    signature is the same whichever way it takes.
+    Keeping a minimum costs more than hashing, so a bin is first offered only the values that are small enough to be
+    its least. The few lines in which a bin got none are done again. A signature is the same whichever way it takes.
     """
-    n = similarity.bands * similarity.band_size
+    width, n = similarity.width, similarity.bands * similarity.band_size
+    share = _OFFERS_PER_BIN * n / F.greatest(F.col("length") - width + 1, F.lit(1))
+    own_limit, fill_limit = _quantile(F.greatest(share, F.lit(_LEAST_SHARE))) - _VALUES, _quantile((share - 1) / n)
+    limited = lines.withColumns({"own_limit": own_limit, "fill_limit": fill_limit})
+    is_short = F.col("length") < _CHARACTERS_PER_BIN * n
+
+    long = _minima(_binned(limited.filter(~is_short), width).filter("value <= own_limit"), n)
+    short = _minima(_binned(limited.filter(is_short), width), n, lambda at: f"{_filler(at)} <= fill_limit")
+    tried = store(_banded(long.union(short), similarity.band_size))
 
-    def sketched(chosen: DataFrame, fill: bool) -> DataFrame:
-        return store(_banded(_signatures(chosen, similarity.width, n, fill), similarity.band_size))
+    unfilled = store(tried.filter("empty != 0").select("id", "empty"))
+    # Any bin of a short line may lack values of its own, as it may have been filled the first time.
+    empty = F.coalesce(F.when(~is_short, F.col("empty")), F.lit(-1))
+    again = _binned(join_hot(lines, unfilled.hint("shuffle_hash"), "id").withColumn("empty", empty), width)
+    filled = _banded(_minima(again, n, lambda at: f"empty & (1L << {at}) != 0"), similarity.band_size)
+    return tried.filter("empty = 0").union(store(filled)).drop("empty")
 
-    is_short, has_empty_bin = F.length("text") < _CHARACTERS_PER_BIN * n, F.exists("sketch", F.isnull)
-    tried = sketched(lines.filter(~is_short), fill=False)
-    unfilled = join_hot(lines, store(tried.filter(has_empty_bin).select("id")), "id", "semi")
-    return tried.filter(~has_empty_bin).union(sketched(lines.filter(is_short).unionByName(unfilled), fill=True))
+
+def _quantile(share: Column) -> Column:
+    # A limit that cannot be null keeps the code of the aggregate short enough to be compiled.
+    return F.coalesce((F.least(share, F.lit(1)) * _VALUES).cast("long"), F.lit(0))
 
 
 def _banded(signatures: DataFrame, band_size: int) -> DataFrame:
-    """A null minimum makes its word of the `sketch` null."""
+    """A null minimum sets a bit of `empty`, that of its number modulo 64."""
     minima = signatures.columns[1:]
     bands = [F.xxhash64(F.lit(number), *band) for number, band in enumerate(_runs_of(minima, band_size))]
     marks = [
         F.expr(" | ".join(f"shiftleft({name} & 7L, {3 * place})" for place, name in enumerate(names)))
         for names in _runs_of(minima, _MARKS_PER_LONG)
     ]
-    return signatures.select("id", F.array(*bands).alias("bands"), F.array(*marks).alias("sketch"))
+    bits = f"transform(array({', '.join(minima)}), (minimum, at) -> if(minimum IS NULL, 1L << at, 0L))"
+    is_whole = reduce(operator.and_, map(F.isnotnull, marks))
+    empty = F.when(is_whole, 0).otherwise(F.expr(f"aggregate({bits}, 0L, (word, bit) -> word | bit)"))
+    return signatures.select("id", F.array(*bands), F.array(*marks), empty).toDF("id", "bands", "sketch", "empty")
+
 
+def _binned(lines: DataFrame, width: int) -> DataFrame:
+    """A row for each shingle of a line, with its `hash` and the negative `value` that it offers to its own bin."""
+    size = width * _CHARACTER_BYTES
+    wide = lines.withColumn("wide", F.encode("text", "UTF-32"))
+    shingles = wide.withColumn("start", F.explode(_starts(F.col("wide"), size)))
+    # The optimizer would hash anew for a filter, but leaves alone a column that seems to depend on the task.
+    once = F.when(F.spark_partition_id() >= 0, F.xxhash64(F.substring("wide", "start", size))).otherwise(0)
+    hashes = shingles.withColumn("hash", once)
+    return hashes.selectExpr("*", f"int(hash | -{_VALUES}) AS value")
 
-def _signatures(lines: DataFrame, width: int, n: int, fill: bool) -> DataFrame:
+
+def _minima(shingles: DataFrame, n: int, may_fill: Callable[[int], str] | None = None) -> DataFrame:
     """`n` MinHash values. A shingle's hash picks a bin, which keeps its least (Li et al., "One Permutation Hashing").
 
-    An empty bin is null, or with `fill` takes the least of all shingles under a hash of its own. Were it to copy
-    another bin, one differing shingle of a short line could spoil all bands at once.
+    An empty bin takes the least of the shingles that `may_fill` it, under a hash of its own, or else is null. Were
+    it to copy another bin, one differing shingle of a short line could spoil all bands at once.
     """
-    size = width * _CHARACTER_BYTES
-    wide = lines.select("id", F.encode("text", "UTF-32").alias("wide"))
-    shingles = wide.withColumn("start", F.explode(_starts(F.col("wide"), size)))
-    hashes = shingles.select("id", F.xxhash64(F.substring("wide", "start", size)).alias("hash"))
-    # A bin's own values are negative, so they go before those that only fill it.
-    binned = hashes.selectExpr("*", f"int((hash >>> 40) * {n} >> 24) AS bin", "int(hash | -2147483648) AS value")
 
     def least(at: int) -> str:
-        if fill:
-            return f"min(if(bin = {at}, value, int(xxhash64(hash ^ {at}) >>> 33)))"
+        if may_fill:
+            return f"min(if(bin = {at}, value, int({_filler(at)}))) FILTER (WHERE bin = {at} OR {may_fill(at)})"
         return f"min(value) FILTER (WHERE bin = {at})"
 
+    binned = shingles.selectExpr("*", f"int((hash >>> 40) * {n} >> 24) AS bin")
     return binned.groupBy("id").agg(*(F.expr(f"{least(at)} AS m{at}") for at in range(n)))
 
 
+def _filler(at: int) -> str:
+    """What a shingle offers to another bin than its own. It is not negative, so that bin's own values go first."""
+    return f"(xxhash64(hash ^ {at}) >>> 33)"
+
+
 def _runs_of(names: list[str], length: int) -> list[list[str]]:
     return [names[first : first + length] for first in range(0, len(names), length)]
 
@@ -192,6 +231,10 @@ def _starts(wide: Column, size: int) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.length(wide) - size + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
 
 
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) == ""
+
+
 def _trimmed(line: Column) -> Column:
     # Spark reads a whole text to trim its end, so that is done only where there is something to trim.
     ends_blank = reduce(operator.or_, map(line.endswith, _BLANKS))

@@ -93,10 +93,11 @@ def _members_of_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFram
 
 def _pairs_across_groups(unsettled: DataFrame, candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
     outlines = jaccard.outline(candidates.join(unsettled, "id", "semi").select("id", "text"))
-    # As fields of a struct, the words are read only for pairs that get that far, by code short enough to be compiled.
-    words = ", ".join(f"bitmap[{n}] AS w{n}" for n in range(BITMAP_WORDS))
-    outlines = outlines.selectExpr("id", "size", f"struct({words}) AS bits")
     rows = store(unsettled.join(candidates.select("id", "bands"), "id").join(outlines, "id", "left"))
+    # As fields of a struct, the words are read only for pairs that get that far, and with no checks for null.
+    # A text without an outline is told by its null `size`.
+    words = ", ".join(f"coalesce(bitmap[{n}], 0) AS w{n}" for n in range(BITMAP_WORDS))
+    rows = rows.withColumn("bits", F.expr(f"struct({words})"))
 
     def tiled(side: DataFrame, name: str) -> DataFrame:
         tile = tiles("id", name == "a", F.col("others"), F.col("crowd"), TILE_SIDE)

@@ -1,8 +1,9 @@
 """Line deduplication against a comparison of all pairs of lines. All texts are made up."""
 
 import random
+import re
 
-from ratemill.llm import similar_sets
+from ratemill.llm import line_dedup, similar_sets, steps
 from ratemill.llm.line_dedup import LineSimilarity, drop_repeated_lines
 from tests.llm.support import edited, is_untouched, jaccard_groups, table, words
 from tests.support import rows_of
@@ -66,6 +67,42 @@ def test_lines_with_the_same_shingles_meet_whatever_their_lengths(spark_at_scale
     assert rows_of(result.filter("n_removed = 0"), "doc_id") == [(4,), (500,)]
 
 
+def test_signatures_equal_those_for_which_every_bin_sees_every_shingle(spark):
+    draw = random.Random(4)
+    texts = [" ".join(words(draw, n)) for n in (*range(1, 200), 5000)]
+    texts += [" ".join(words(draw, n)) * 50 for n in range(1, 40)]
+    lines = table(spark, enumerate(texts)).selectExpr("doc_id AS id", "text", "length(text) AS length")
+    plain = line_dedup._banded(line_dedup._minima(line_dedup._binned(lines, 7), 36, lambda at: "true"), 4)
+    assert rows_of(line_dedup._sketches(lines, LineSimilarity())) == rows_of(plain.drop("empty"))
+
+
+def rows_into_minima(plan, is_below: bool = False) -> int:
+    rows = plan.metrics().get("numOutputRows")
+    if is_below and rows.isDefined():
+        return rows.get().value()
+    is_below, children = is_below or "partial_min" in plan.simpleString(5), plan.children()
+    return sum(rows_into_minima(children.apply(n), is_below) for n in range(children.size()))
+
+
+def test_few_shingles_of_long_lines_reach_the_minima_and_by_compiled_code(spark, monkeypatch, capsys):
+    session, stage, draw, offered = spark.newSession(), steps.stage, random.Random(5), []
+    session.conf.set("spark.sql.adaptive.enabled", False)
+
+    def counted(rows):
+        rows.collect()
+        rows.explain("codegen")
+        offered.append(rows_into_minima(rows._jdf.queryExecution().executedPlan()))
+        return stage(rows)
+
+    monkeypatch.setattr(steps, "stage", counted)
+    texts = [" ".join(words(draw, 500)) for _ in range(100)]
+    lines = stage(table(session, enumerate(texts)).selectExpr("doc_id AS id", "text", "length(text) AS length"))
+    assert line_dedup._sketches(lines, LineSimilarity()).count() == len(texts)
+    assert 0 < sum(offered) < sum(map(len, texts)) / 3
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, "First"), (1, None), (2, ""), (3, "first\r\n\n \nHi\nhi"), (4, "twice"), (4, "twice")]
     rows += [(5, "same id"), (5, "😀 other text"), (6, " TWICE\t")]

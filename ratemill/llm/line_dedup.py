@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.expressions import let
 from ratemill.llm.similar_sets import BITMAP_WORDS, Jaccard, similar_groups
-from ratemill.llm.steps import join_hot, setting, store, stored
+from ratemill.llm.steps import compacted, join_hot, setting, store, stored
 
 _BLANKS = " \t\r"
 
@@ -109,7 +109,7 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     words = words.agg(F.expr("bit_or(1L << (number & 63)) AS bits"), F.max("number").alias("last"))
     numbers = F.expr("filter(sequence(first, last), number -> getbit(bits, number - first) = 1)")
     document = F.struct("doc_id", "version").alias("document")
-    return words.groupBy(document).agg(F.flatten(F.collect_list(numbers)).alias("kept"))
+    return compacted(words.groupBy(document).agg(F.flatten(F.collect_list(numbers)).alias("kept")))
 
 
 def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -126,14 +126,14 @@ def _sketches(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     long = _minima(_binned(limited.filter(~is_short), width).filter("value <= own_limit"), n)
     short = _minima(_binned(limited.filter(is_short), width), n, lambda at: f"{_filler(at)} <= fill_limit")
-    tried = store(_banded(long.union(short), similarity.band_size))
+    tried = store(compacted(_banded(long.union(short), similarity.band_size)))
 
-    unfilled = store(tried.filter("empty != 0").select("id", "empty"))
+    unfilled = store(compacted(tried.filter("empty != 0").select("id", "empty")))
     # Any bin of a short line may lack values of its own, as it may have been filled the first time.
     empty = F.coalesce(F.when(~is_short, F.col("empty")), F.lit(-1))
     again = _binned(join_hot(lines, unfilled.hint("shuffle_hash"), "id").withColumn("empty", empty), width)
     filled = _banded(_minima(again, n, lambda at: f"empty & (1L << {at}) != 0"), similarity.band_size)
-    return tried.filter("empty = 0").union(store(filled)).drop("empty")
+    return tried.filter("empty = 0").union(store(compacted(filled))).drop("empty")
 
 
 def _quantile(share: Column) -> Column:

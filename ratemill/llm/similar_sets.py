@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.steps import join_hot, store, tiles
+from ratemill.llm.steps import compacted, join_hot, store, tiles
 from ratemill.llm.union_find import union_find
 
 BITMAP_WORDS = 32
@@ -47,9 +47,9 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, jaccard: Jaccard, *kno
     of ids that need no verification.
     """
     entries = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).filter("crowd > 1"))
+    shared = store(compacted(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).filter("crowd > 1")))
     members = store(join_hot(entries, shared.hint("shuffle_hash"), "bucket"))
-    centrality = store(members.groupBy("id").agg(F.sum("crowd").alias("centrality"))).hint("shuffle_hash")
+    centrality = store(compacted(members.groupBy("id").agg(F.sum("crowd").alias("centrality")))).hint("shuffle_hash")
     candidates = join_hot(texts, centrality, "id").join(join_hot(sketches, centrality, "id", "semi"), "id")
     candidates = store(candidates.distinct())
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.steps import join_hot, store
+from ratemill.llm.steps import compacted, join_hot, store
 
 
 def union_find(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def union_find(links: DataFrame) -> DataFrame:
         halved = join_hot(united, least.toDF("root", "above"), "root", "left").selectExpr(
             "node", "coalesce(above, root) AS root", "moved OR above IS NOT NULL AS moved"
         )
-        outcome = store(halved.groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        outcome = store(compacted(halved.groupBy("node", "root").agg(F.max("moved").alias("moved"))))
         forest = outcome.drop("moved")
         if outcome.filter("moved").isEmpty():
             return forest
